@@ -5,13 +5,15 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 
+CHUNK_ROWS = 131_072
+
 
 def coordinates(frame: pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
     """The named columns as an array of shape (axes, points)."""
     return np.stack([frame[axis].to_numpy(dtype=np.float64) for axis in axes])
 
 
-def lengths(differences: np.ndarray) -> np.ndarray:
+def lengths(differences: np.ndarray | Sequence[np.ndarray]) -> np.ndarray:
     """Euclidean lengths along the first dimension, bit for bit those of ``geometry.distance``."""
     total = differences[0] * differences[0]
     for part in differences[1:]:
@@ -19,7 +21,7 @@ def lengths(differences: np.ndarray) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
-def gather(batches: Iterable[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
+def gather(batches: Iterable[pd.DataFrame], n_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
     """Join a task's Arrow batches into chunks of about ``n_rows`` rows."""
     held, n_held = [], 0
     for batch in batches:

@@ -91,17 +91,10 @@ def tiles_within(index: str, margin: int, tile_bits: int) -> Column:
     return F.expr(f"explode(sequence(({index} - {margin}) >> {tile_bits}, ({index} + {margin}) >> {tile_bits}))")
 
 
-def z_order(x: str, y: str) -> Column:
-    """A sort key along the Z curve, on which points that are close in the plane tend to be close.
+def cell_key(indexes: Sequence[str]) -> Column:
+    """The low bits of several cell indexes in one bigint, on which Spark sorts and joins fastest.
 
-    Coordinates are scaled to 52 bits and interleaved half by half. Reading binary digits in base 4
-    is what spreads the bits apart.
+    Nearby cells have different keys, but very distant ones may share one.
     """
-
-    def interleave(half: str) -> Column:
-        spread = [
-            f"bigint(conv(bin(floor(({axis} + {2**30}d) * {2**21}d) {half}), 4, 10))" for axis in (x, y)
-        ]
-        return F.expr(f"2 * {spread[0]} + {spread[1]}")
-
-    return F.struct(interleave(">> 26").alias("coarse"), interleave(f"& {2**26 - 1}").alias("fine"))
+    bits = 63 // len(indexes)
+    return F.expr(" | ".join(f"(({index} & {2**bits - 1}) << {place * bits})" for place, index in enumerate(indexes)))

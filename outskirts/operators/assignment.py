@@ -21,8 +21,6 @@ MAX_BROADCAST_VALUES = 200_000
 # Below this many point-center pairs, comparing them all is faster than narrowing further.
 BLOCK_PAIRS = 32_768
 
-CHUNK_ROWS = 131_072
-
 
 def nearest_in_array(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point the index of its nearest center (ties: lowest), and the distance to it.
@@ -35,7 +33,7 @@ def nearest_in_array(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarra
     pending = [(np.arange(points.shape[1]), np.arange(centers.shape[1]))] if points.size else []
     while pending:
         rows, rivals = pending.pop()
-        block, sites = points[:, rows], centers[:, rivals]
+        block, sites = points.take(rows, axis=1), centers.take(rivals, axis=1)
         low, high = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
         closest = lengths(np.maximum(np.maximum(low - sites, sites - high), 0))
         rivals = rivals[closest <= lengths(np.maximum(sites - low, high - sites)).min()]
@@ -44,8 +42,9 @@ def nearest_in_array(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarra
             order = np.argpartition(block[(high - low).argmax()], middle)
             pending += [(rows[order[:middle]], rivals), (rows[order[middle:]], rivals)]
         else:
-            table = lengths(block[:, None, :] - centers[:, rivals, None])
-            owners[rows], distances[rows] = rivals[table.argmin(axis=0)], table.min(axis=0)
+            table = lengths(block[:, None, :] - centers.take(rivals, axis=1)[:, :, None])
+            distances[rows] = least = table.min(axis=0)
+            owners[rows] = rivals[(table == least).argmax(axis=0)]
     return owners, distances
 
 
@@ -67,25 +66,17 @@ def assign_to_centers(
     if known is None:
         sites = centers.groupBy(*axes).agg(F.min(center_id).alias(center_id), F.count("*").alias("weight"))
         return BoxTree(sites, center_id, axes).kth_nearest(points).withColumnRenamed("nearest_id", center_id)
-    return assign_to_known_centers(points, known, center_id, axes).withColumn(
-        center_id, F.col(center_id).cast(centers.schema[center_id].dataType)
-    )
-
-
-def assign_to_known_centers(
-    points: DataFrame, centers: pd.DataFrame, center_id: str, axes: Sequence[str] = PLANE
-) -> DataFrame:
-    """``assign_to_centers`` for centers that are already in memory."""
-    centers = centers.sort_values(center_id)
-    shared = points.sparkSession.sparkContext.broadcast((centers[center_id].to_numpy(), coordinates(centers, axes)))
+    known = known.sort_values(center_id)
+    shared = points.sparkSession.sparkContext.broadcast((known[center_id].to_numpy(), coordinates(known, axes)))
 
-    @F.pandas_udf(f"{center_id} bigint, distance double")
-    def nearest(batch: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf(f"{center_id} {dict(centers.dtypes)[center_id]}, distance double")
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, sites = shared.value
-        owners, distances = nearest_in_array(coordinates(batch, axes), sites)
-        return pd.DataFrame({center_id: ids[owners], "distance": distances})
+        for chunk in gather(batches):
+            owners, distances = nearest_in_array(coordinates(chunk, axes), sites)
+            yield pd.DataFrame({center_id: ids[owners], "distance": distances})
 
-    served = points.where(F.lit(not centers.empty))
+    served = points.where(F.lit(not known.empty))
     return served.withColumn("_nearest", nearest(F.struct(*axes))).select(*points.columns, "_nearest.*")
 
 
@@ -118,7 +109,7 @@ def covering_radii(
         shared = points.sparkSession.sparkContext.broadcast(sets)
 
         def worst_served(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in gather(batches, CHUNK_ROWS):
+            for chunk in gather(batches):
                 ids, coords = chunk[id_col].to_numpy(), coordinates(chunk, axes)
                 for name, sites in shared.value.items():
                     _, distances = nearest_in_array(coords, sites)

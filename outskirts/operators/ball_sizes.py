@@ -7,52 +7,71 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import PLANE, cell_index, tiles_within
+from outskirts.functions.arrays import coordinates
+from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index
+from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
-from outskirts.operators.skew import balanced_join, lookup_join, spread
+from outskirts.operators.skew import HotKeys, balanced_join, lookup_join, spread
+from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, points_with_margin
 from outskirts.params import positive_decimal, share
 from outskirts.workspace import materialize
 
-# A cell with more distinct positions than this is a crowd, and is not searched pair by pair.
+# A square one radius wide with more distinct positions than this is a crowd.
 MAX_CELL_POSITIONS = 1_024
 
-# Estimates are computed in tiles of 256 x 256 cells, which bounds the rows of one group.
+# All other positions are counted in tiles this many radii wide, which bounds the rows of one group.
+TILE_RADII = 64
+
+# Estimates are computed in tiles of 256 x 256 cells.
 TILE_BITS = 8
 
 
 class BallCounter:
     """Counts exactly how many points of a fixed set lie within ``radius`` of any given point.
 
-    Coinciding points are folded first. Ordinary cells are then searched with a grid join, and crowds
-    of distinct positions with a ``BoxTree``, which counts whole boxes at once.
+    No pairs are listed. Coinciding points are folded, ordinary areas are counted tile by tile from
+    prefix sums, and crowds of distinct positions through a ``BoxTree``, whole boxes at a time.
     """
 
     def __init__(self, points: DataFrame, radius: float):
         self._radius = positive_decimal("radius", radius)
-        self._grid = SearchGrid(self._radius, cell_radii=1.0)
         self.positions = materialize(spread(fold_positions(points), *PLANE))
         self._scattered = self.positions
         self._crowds = None
 
-        located = self._grid.locate(self.positions)
-        crowded = located.groupBy(*self._grid.keys).count().where(F.col("count") > MAX_CELL_POSITIONS)
+        grid = SearchGrid(self._radius, cell_radii=1.0)
+        located = grid.locate(self.positions)
+        crowded = located.groupBy(*grid.keys).count().where(F.col("count") > MAX_CELL_POSITIONS)
         if not crowded.isEmpty():
-            flagged = lookup_join(located, crowded, self._grid.keys, "left")
-            self._scattered = flagged.where("count IS NULL").select(*self.positions.columns)
+            flagged = lookup_join(located, crowded, grid.keys, "left")
+            self._scattered = flagged.where("count IS NULL")
             self._crowds = BoxTree(flagged.where("count IS NOT NULL"), "point_id")
 
     def count_around(self, positions: DataFrame) -> DataFrame:
-        """``x, y, n_neighbors`` for those of the distinct ``positions`` that have any point in reach."""
+        """``x, y, n_neighbors`` for each of the distinct ``positions``."""
         probes = positions.select(*PLANE)
-        grid = self._grid
-        targets = grid.as_targets(self._scattered.select(*PLANE, "weight"))
-        # Here it is the probes that may be crowded, so they are the side to be split.
-        pairs = balanced_join(grid.as_probes(probes), targets, grid.keys, condition=grid.is_near)
-        weights = pairs.selectExpr(*PLANE, "other_weight AS weight")
-        if self._crowds:
-            weights = weights.unionByName(self._crowds.weights_within(probes, self._radius))
-        return weights.groupBy(*PLANE).agg(F.sum("weight").alias("n_neighbors"))
+        counts = self._count_scattered(probes)
+        if self._crowds is None:
+            return counts
+        parts = counts.union(self._crowds.weights_within(probes, self._radius))
+        return parts.groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
+
+    def _count_scattered(self, probes: DataFrame) -> DataFrame:
+        radius = self._radius
+        side = TILE_RADII * max(radius, BORDER_SLACK)
+
+        def count(tile: pd.DataFrame) -> pd.DataFrame:
+            coords, weights = coordinates(tile, PLANE), tile["weight"].to_numpy()
+            x, y = asked = coords[:, weights == 0]
+            counts = Strips(coords[:, weights > 0], radius).weight_within(asked, weights[weights > 0])
+            return pd.DataFrame({"x": x, "y": y, "n_neighbors": counts})
+
+        probes = in_own_tile(probes, side).withColumn("weight", F.lit(0))
+        targets = points_with_margin(self._scattered.select(*PLANE, "weight"), side, radius)
+        probes, targets, keys = HotKeys(probes, TILE).split(probes, targets)
+        tiles = spread(probes.unionByName(targets), *keys).groupBy(*keys)
+        return tiles.applyInPandas(count, "x double, y double, n_neighbors bigint")
 
 
 def exact_ball_sizes(points: DataFrame, radius: float) -> DataFrame:
@@ -72,21 +91,15 @@ def approx_ball_sizes(points: DataFrame, radius: float, tolerance: float = 0.1)
     margin = math.floor(disc_radius)
 
     def sum_discs(tile: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        i, j = cells["_i"].to_numpy(), cells["_j"].to_numpy()
+        i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
         own = (i >> TILE_BITS == tile[0]) & (j >> TILE_BITS == tile[1])
         sums = _disc_sums(i, j, cells["count"].to_numpy(), own, disc_radius)
-        return pd.DataFrame({"_i": i[own], "_j": j[own], "est_neighbors": sums})
-
-    located = points.withColumns({"_i": cell_index("x", side), "_j": cell_index("y", side)})
-    tiled = (
-        located.groupBy("_i", "_j")
-        .count()
-        .withColumn("_tile_i", tiles_within("_i", margin, TILE_BITS))
-        .withColumn("_tile_j", tiles_within("_j", margin, TILE_BITS))
-    )
-    tiles = spread(tiled, "_tile_i", "_tile_j").groupBy("_tile_i", "_tile_j")
-    estimates = tiles.applyInPandas(sum_discs, "_i bigint, _j bigint, est_neighbors bigint")
-    return balanced_join(located, estimates, ["_i", "_j"]).drop("_i", "_j")
+        return pd.DataFrame({"i": i[own], "j": j[own], "est_neighbors": sums})
+
+    located = points.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)})
+    tiled = cells_with_margin(located.groupBy("i", "j").count(), TILE_BITS, margin)
+    estimates = spread(tiled, *TILE).groupBy(*TILE).applyInPandas(sum_discs, "i bigint, j bigint, est_neighbors bigint")
+    return balanced_join(located, estimates, ["i", "j"]).drop("i", "j")
 
 
 def _disc_sums(i: np.ndarray, j: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, radius: float) -> np.ndarray:

@@ -13,13 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import (
-    PLANE,
-    bounding_box,
-    distance_across_box,
-    distance_to_box,
-    z_order,
-)
+from outskirts.functions.geometry import PLANE, bounding_box, distance_across_box, distance_to_box
 from outskirts.functions.literals import each_of
 from outskirts.operators.ordering import number_rows
 from outskirts.operators.skew import balanced_join, spread
@@ -32,6 +26,27 @@ MAX_ROOTS = 4
 # A level with more entries than this is joined by a salted shuffle instead of a broadcast.
 MAX_BROADCAST_ENTRIES = 250_000
 
+# Shifting by these amounts and masking, in turn, moves bit b of a 32-bit number to bit 2b.
+_BIT_SPREAD = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
+
+
+def _with_z_order(points: DataFrame, x: str, y: str) -> DataFrame:
+    """Add ``_z_whole`` and ``_z_fraction``: the interleaved bits of the coordinates' two parts."""
+    parts = {f"_{name}_whole": f"floor({axis}) + {2**30}" for name, axis in (("x", x), ("y", y))}
+    parts |= {f"_{name}_fraction": f"floor({axis} * {2**31}) & {2**31 - 1}" for name, axis in (("x", x), ("y", y))}
+    rows = points.selectExpr("*", *(f"{value} AS {name}" for name, value in parts.items()))
+    for shift, mask in _BIT_SPREAD.items():
+        rows = rows.selectExpr(*points.columns, *(f"({name} | ({name} << {shift})) & {mask} AS {name}" for name in parts))
+    return rows.selectExpr(
+        *points.columns, "2 * _x_whole + _y_whole AS _z_whole", "2 * _x_fraction + _y_fraction AS _z_fraction"
+    )
+
 
 class BoxTree:
     """A hierarchy of bounding boxes over distinct positions, each with an id and a ``weight``.
@@ -43,9 +58,8 @@ class BoxTree:
     def __init__(self, positions: DataFrame, id_col: str, axes: Sequence[str] = PLANE, by: Sequence[str] = ()):
         self._axes = list(axes)
         self._by = list(by)
-        keyed = positions.select(*by, *axes, id_col, "weight", z_order(axes[0], axes[-1]).alias("_curve"))
-        numbered, self.n_positions = number_rows(keyed, [*by, "_curve", *axes], "_entry")
-        self.positions = numbered.drop("_curve", "_entry")
+        keyed = _with_z_order(positions.select(*by, *axes, id_col, "weight"), axes[0], axes[-1])
+        numbered, self.n_positions = number_rows(keyed, [*by, "_z_whole", "_z_fraction", *axes], "_entry")
 
         self._depth = 1
         while self.n_positions > MAX_ROOTS * FANOUT**self._depth:
@@ -67,17 +81,17 @@ class BoxTree:
         self._levels += [boxes.where(f"_level = {level}").drop("_level") for level in levels]
         self._sizes += [sizes[f"level_{level}"] for level in levels]
 
-    def kth_nearest(self, probes: DataFrame, k: int = 1) -> DataFrame:
+    def kth_nearest(self, probes: DataFrame, k: int = 1, within: float = math.inf) -> DataFrame:
         """Add ``nearest_id`` and ``distance`` of the position that holds each probe's k-th nearest point.
 
         Equally distant positions are taken by lowest id. Probes that see fewer than ``k`` points
-        give no row.
+        ``within`` that distance give no row.
         """
         probe = probes.columns
         per_probe = Window.partitionBy(*probe)
         # A box with k points proves that the answer is no farther than the box's far corner.
         proven = F.min(F.when(F.col("_weight") >= k, distance_across_box(self._axes))).over(per_probe)
-        frontier = self._at_roots(spread(probes, *probe)).withColumn("_limit", F.lit(math.inf))
+        frontier = self._at_roots(spread(probes, *probe)).withColumn("_limit", F.lit(float(within)))
         for level in range(self._depth - 1, 0, -1):
             frontier = (
                 self._open(frontier, level)

@@ -1,16 +1,19 @@
-"""Connected components of a graph whose edges are short, such as links between neighboring points.
+"""Connected components, put together from overlapping pieces.
 
-Most components lie inside one tile and are found there. Only the pieces that touch across tile
-borders remain as a much smaller graph, which is contracted until it is small enough to finish.
+Callers find connected pieces locally, for example tile by tile. Pieces that share a node belong
+together, and only those overlaps remain as a graph: a far smaller one, which is contracted until one
+task can finish it.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.randomness import random_bits
-from outskirts.operators.skew import balanced_join, spread
+from outskirts.operators.skew import balanced_join
 from outskirts.workspace import materialize, materialize_counted, materialize_measured
 
 # The largest graph that one task finishes.
@@ -19,31 +22,33 @@ MAX_TASK_EDGES = 1_000_000
 _LABELS = "node bigint, component bigint"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every end of an edge; a component is named by its lowest node.
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, given those so far and further edges between node indexes."""
+    ends = np.stack([a, b])
+    while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    return roots
+
+
+def merge_pieces(pieces: DataFrame, node: Sequence[str]) -> DataFrame:
+    """The ``node`` columns and ``component``, the lowest ``piece`` that a chain of overlaps leads to.
 
-    ``edges`` has the node ids ``a, b`` and a tile ``tile_i, tile_j`` that holds a bounded number of them.
+    ``pieces`` has a row for each node and bigint ``piece`` that it belongs to, a few per node.
     """
-    tiles = spread(edges.select("tile_i", "tile_j", "a", "b"), "tile_i", "tile_j").groupBy("tile_i", "tile_j")
-    pieces = tiles.applyInPandas(_label_edges, _LABELS)
+    lowest = F.min("piece").over(Window.partitionBy(*node))
     pieces, measured = materialize_measured(
-        pieces.withColumn("piece", F.min("component").over(Window.partitionBy("node"))),
-        n_links=F.expr("count_if(component != piece)"),
+        pieces.withColumn("lowest", lowest), n_links=F.expr("count_if(piece != lowest)")
     )
-    links = pieces.where("component != piece").selectExpr("component AS a", "piece AS b")
-    return _relabel(pieces.select("node", "piece").distinct(), _finish(links, measured["n_links"]))
+    links = pieces.where("piece != lowest").selectExpr("piece AS a", "lowest AS b")
+    once_each = pieces.where("piece = lowest").select(*node, "piece").distinct()
+    return _relabel(once_each, _finish(links, measured["n_links"]))
 
 
 def _label_edges(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label edges held in memory: hook roots onto lower roots, flatten the trees, and repeat."""
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"node": nodes, "component": nodes[unite(np.arange(len(nodes)), *ends.reshape(2, -1))]})
 
 
 def _finish(edges: DataFrame, n_edges: int, step: int = 0) -> DataFrame:
@@ -68,6 +73,6 @@ def _finish(edges: DataFrame, n_edges: int, step: int = 0) -> DataFrame:
 
 
 def _relabel(pieces: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give each ``node`` the component of its ``piece``; a piece without links is a whole component."""
+    """Replace each row's ``piece`` by its ``component``; a piece without links is a whole component."""
     joined = balanced_join(pieces, labels.withColumnRenamed("node", "piece"), ["piece"], "left")
-    return joined.selectExpr("node", "coalesce(component, piece) AS component")
+    return joined.withColumn("component", F.coalesce("component", "piece")).drop("piece")

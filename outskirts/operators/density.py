@@ -1,30 +1,33 @@
-"""Connected areas: clusters of the non-outliers (as in DBSCAN), and groups of the outliers."""
+"""Connected areas: clusters of the non-outliers (as in DBSCAN), and groups of the outliers.
 
+The graph is over grid cells, not points: cells are so small that the points of one are all neighbors.
+"""
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import (
-    PLANE,
-    bounding_box,
-    cell_index,
-    distance_between_boxes,
-    distance_sql,
-)
+from outskirts.functions.arrays import coordinates
+from outskirts.functions.geometry import PLANE, bounding_box, cell_index
+from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
-from outskirts.operators.components import connected_components
+from outskirts.operators.components import merge_pieces, unite
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side
 from outskirts.operators.outliers import split_positions
-from outskirts.operators.skew import balanced_join, first_rows, spread
-from outskirts.workspace import materialize, materialize_measured
+from outskirts.operators.skew import balanced_join, lookup_join, spread
+from outskirts.operators.tiles import TILE, cells_with_margin
+from outskirts.workspace import materialize
 
-# Components are first sought in tiles of 256 x 256 cells.
-TILE_BITS = 8
+CELL = ["i", "j"]
 
-# Two cells are compared through at most this many positions each; a tree search settles the rest.
-PACKED_POSITIONS = 256
+# A point's neighbors lie at most this many cells away.
+CELL_REACH = 2
 
-# The cells that can hold a neighbor of a point in cell (0, 0), each pair of cells taken once.
-FORWARD_STEPS = [(di, dj) for di in range(3) for dj in range(-2, 3) if (di, dj) > (0, 0)]
+# Cells are linked in tiles of 128 x 128. Those with more positions than this are linked by tree
+# search instead, which bounds the rows of a tile.
+TILE_BITS = 7
+MAX_CELL_POSITIONS = 256
 
 
 def density_clusters(points: DataFrame, radius: float, max_neighbors: int) -> DataFrame:
@@ -33,92 +36,86 @@ def density_clusters(points: DataFrame, radius: float, max_neighbors: int) -> Da
     Non-outliers are ``core`` points, and share a cluster if a chain of core points joins them in
     steps of at most ``radius``; its id is their lowest ``point_id``. An outlier within ``radius`` of
     a core point is ``border`` and joins the nearest one's cluster (ties: lowest id). Others are ``noise``.
-
-    The graph is over cells, not points: the core points of a cell are all neighbors of each other.
     """
-    side = checked_clique_side(radius)
     outliers, inliers = split_positions(points, radius, max_neighbors)
-    core = materialize(inliers.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)}))
-    cells = materialize(spread(_pack_cells(core), "i", "j"))
-    components = connected_components(_touching_cells(cells, core, radius))
-    clusters = cells.selectExpr("i", "j", "cell.node").join(components, "node", "left")
-    core = materialize(
-        balanced_join(core, clusters, ["i", "j"]).selectExpr(
-            "point_id", *PLANE, "coalesce(component, node) AS cluster_id"
-        )
-    )
-    border = (
-        SearchGrid(radius)
-        .pairs(outliers.select(*PLANE), core)
-        .groupBy(*PLANE)
-        .agg(F.min_by("other_cluster_id", F.struct("distance", "other_point_id")).alias("cluster_id"))
-    )
-    labels = core.selectExpr(*PLANE, "cluster_id", "'core' AS kind").union(border.selectExpr("*", "'border'"))
-    return balanced_join(points, labels, PLANE, "left").fillna({"kind": "noise"})
-
-
-def _pack_cells(core: DataFrame) -> DataFrame:
-    """``i, j`` and a struct ``cell`` with the lowest id, bounding box and first positions of each cell."""
-    summaries = core.groupBy("i", "j").agg(
-        F.min("point_id").alias("node"), (F.count("*") > PACKED_POSITIONS).alias("has_more"), *bounding_box()
+    core = materialize(_with_cells(inliers, radius))
+    pieces = _pieces_in_tiles(core, radius)
+    crowded = core.groupBy(*CELL).agg(F.count("*").alias("size"), F.min("point_id").alias("piece"))
+    crowded = crowded.where(F.col("size") > MAX_CELL_POSITIONS).drop("size")
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        pieces = _pieces_in_tiles(lookup_join(core, crowded, CELL, "left_anti"), radius)
+        pieces = pieces.unionByName(_pieces_around_crowds(core, crowded, radius))
+    clusters = materialize(merge_pieces(pieces, CELL))
+
+    nearest_cell = F.expr("min_by(struct(other_i AS i, other_j AS j), (distance, other_point_id)) AS cell")
+    near_core = SearchGrid(radius).pairs(outliers.select("point_id", *PLANE), core.drop("weight"))
+    attached = near_core.groupBy("point_id").agg(nearest_cell).select("point_id", "cell.*").join(clusters, CELL)
+    # A cell has at most max_neighbors outliers, so they fit in its row and one join labels all points.
+    exceptions = (
+        _with_cells(outliers.join(attached.drop(*CELL), "point_id", "left"), radius)
+        .groupBy(*CELL)
+        .agg(F.expr("map_from_entries(collect_list((point_id, component))) AS _outliers"))
     )
-    heads = first_rows(core, ["i", "j"], [F.xxhash64("point_id")], PACKED_POSITIONS)
-    packs = heads.groupBy("i", "j").agg(F.collect_list(F.struct(*PLANE)).alias("positions"))
-    packed = summaries.join(packs, ["i", "j"])
-    return packed.select("i", "j", F.struct(*packed.columns).alias("cell"))
-
-
-def _touching_cells(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
-    """The edges between cells that have positions within ``radius`` of each other."""
-    steps = ", ".join(f"struct(i + {di} AS i, j + {dj} AS j)" for di, dj in FORWARD_STEPS)
-    apart = distance_sql(["p.x", "p.y"], ["q.x", "q.y"])
-    judged, measured = materialize_measured(
-        cells.selectExpr("cell AS one", f"inline(array({steps}))")
-        .join(cells.withColumnRenamed("cell", "two"), ["i", "j"])
-        .where(distance_between_boxes("one", "two") <= radius)
-        .selectExpr(
-            "one.node AS a",
-            "two.node AS b",
-            "one.i AS from_i",
-            "one.j AS from_j",
-            "i",
-            "j",
-            "one.has_more OR two.has_more AS has_more",
-            f"exists(one.positions, p -> exists(two.positions, q -> {apart} <= {float(radius)!r}d)) AS touch",
-        ),
-        n_open=F.expr("count_if(has_more AND NOT touch)"),
+    labeled = balanced_join(_with_cells(points, radius), clusters.join(exceptions, CELL, "full"), CELL)
+    is_outlier = F.expr("map_contains_key(_outliers, point_id)")
+    joined_cluster = F.expr("try_element_at(_outliers, point_id)")
+    return labeled.select(
+        *points.columns,
+        F.when(joined_cluster.isNotNull(), "border").when(is_outlier, "noise").otherwise("core").alias("kind"),
+        F.when(is_outlier, joined_cluster).otherwise(F.col("component")).alias("cluster_id"),
     )
-    edges = judged.where("touch").select("a", "b", "i", "j")
-    if measured["n_open"]:
-        edges = edges.unionByName(_search_crowded_pairs(judged.where("has_more AND NOT touch"), core, radius))
-    return edges.selectExpr("a", "b", f"i >> {TILE_BITS} AS tile_i", f"j >> {TILE_BITS} AS tile_j")
-
-
-def _search_crowded_pairs(pairs: DataFrame, core: DataFrame, radius: float) -> DataFrame:
-    """The cell pairs in which some position of the first cell has its nearest of the second in reach."""
-    second_cells = pairs.select("i", "j").distinct()
-    tree = BoxTree(balanced_join(core, second_cells, ["i", "j"], "left_semi"), "point_id", by=["i", "j"])
-    origins = core.selectExpr("i AS from_i", "j AS from_j", *PLANE)
-    probes = balanced_join(origins, pairs, ["from_i", "from_j"]).select("a", "b", "i", "j", *PLANE)
-    return tree.kth_nearest(probes).where(F.col("distance") <= radius).select("a", "b", "i", "j").distinct()
 
 
 def outlier_groups(outliers: DataFrame, radius: float) -> DataFrame:
     """``group_id, n_points`` and bounding box of each chain of outliers with steps of at most ``radius``.
 
-    ``outliers`` must have been found at this radius, which gives each only a few neighbors.
+    ``outliers`` must have been found at this radius, which keeps them from crowding a cell.
     """
-    tile_side = checked_clique_side(radius) * 2**TILE_BITS
-    outliers = materialize(outliers.select("point_id", *PLANE))
-    edges = (
-        SearchGrid(radius)
-        .pairs_with_scattered(outliers, outliers)
-        .where("point_id < other_point_id")
-        .withColumnsRenamed({"point_id": "a", "other_point_id": "b"})
-        .withColumns({"tile_i": cell_index("x", tile_side), "tile_j": cell_index("y", tile_side)})
-    )
+    located = materialize(_with_cells(outliers.select("point_id", *PLANE), radius))
     return (
-        outliers.join(connected_components(edges), F.expr("point_id = node"), "left")
-        .groupBy(F.coalesce("component", "point_id").alias("group_id"))
+        located.join(merge_pieces(_pieces_in_tiles(located, radius), CELL), CELL)
+        .groupBy(F.col("component").alias("group_id"))
         .agg(F.count("*").alias("n_points"), *bounding_box())
     )
+
+
+def _with_cells(points: DataFrame, radius: float) -> DataFrame:
+    side = checked_clique_side(radius)
+    return points.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)})
+
+
+def _pieces_in_tiles(points: DataFrame, radius: float) -> DataFrame:
+    """``i, j, piece``: the cells that are connected within a tile and its margin, named by their lowest id."""
+    tiled = cells_with_margin(points.select("point_id", *PLANE, *CELL), TILE_BITS, CELL_REACH)
+    tiles = spread(tiled, *TILE).groupBy(*TILE)
+    return tiles.applyInPandas(lambda tile: _link_cells(tile, radius), "i bigint, j bigint, piece bigint")
+
+
+def _link_cells(tile: pd.DataFrame, radius: float) -> pd.DataFrame:
+    """Link cells through one point each; only where that leaves nearby cells apart, try all their points."""
+    tile = tile.sort_values("point_id")
+    cell_of, _ = pd.factorize(tile["i"].to_numpy() + 1j * tile["j"].to_numpy())
+    _, firsts = np.unique(cell_of, return_index=True)
+    coords = coordinates(tile, PLANE)
+    leaders = coords[:, firsts]
+
+    roots = np.arange(len(firsts))
+    for a, b in Strips(leaders, radius).pairs(leaders):
+        roots = unite(roots, a, b)
+    # If two cells touch, their leaders are at most a radius and two diagonals apart.
+    is_open = np.zeros(len(firsts), dtype=bool)
+    for a, b in Strips(leaders, 3 * radius).pairs(leaders):
+        is_open[a[roots[a] != roots[b]]] = True
+    rest = np.flatnonzero(is_open[cell_of])
+    for a, b in Strips(coords[:, rest], radius).pairs(coords[:, rest]):
+        roots = unite(roots, cell_of[rest[a]], cell_of[rest[b]])
+    return tile.iloc[firsts][CELL].assign(piece=tile["point_id"].to_numpy()[firsts[roots]])
+
+
+def _pieces_around_crowds(core: DataFrame, crowded: DataFrame, radius: float) -> DataFrame:
+    """``i, j, piece``: each crowded cell as a piece, together with the cells that have a position in its reach."""
+    tree = BoxTree(lookup_join(core, crowded, CELL), "point_id", by=["piece"])
+    surroundings = cells_with_margin(crowded, 0, CELL_REACH).selectExpr("tile_i AS i", "tile_j AS j", "piece")
+    probes = lookup_join(core.select(*CELL, *PLANE), surroundings, CELL)
+    return tree.kth_nearest(probes, within=radius).select(*CELL, "piece").distinct()

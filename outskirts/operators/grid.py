@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import cell_index, tiles_within
+from outskirts.functions.geometry import cell_index, cell_key
 from outskirts.functions.literals import each_of
 from outskirts.operators.skew import balanced_join, spread
+from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.params import positive_decimal, positive_int
 from outskirts.workspace import materialize
 
@@ -25,8 +26,8 @@ from outskirts.workspace import materialize
 INNER_MARGIN = 1
 OUTER_MARGIN = 3
 
-# Block sums are computed in tiles of 128 x 128 cells; about a tenth of the cells lie in a margin.
-TILE_BITS = 7
+# Cells meet their surroundings in tiles of 16 x 16, which copies each about twice instead of 49 times.
+TILE_BITS = 4
 
 RADII_PER_SCAN = 32
 
@@ -52,32 +53,23 @@ def count_cells(points: DataFrame, radius: float | Column, by: Sequence[str] = (
 def with_block_sums(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``i, j, size, n3, n7`` of every occupied cell.
 
-    Cells are shuffled once, to their tile and to tiles whose margin they lie in. There a block sum
-    separates into a sum along ``j`` and a moving sum along ``i``, neither of which shuffles again.
+    Each cell is joined with the cells of its tile and that tile's margin. A tile has a fixed number of
+    cells however many points it holds, so the join cannot be skewed.
     """
-    tile = [*by, "_tile_i", "_tile_j"]
-    tiled = cells.withColumn("_tile_i", tiles_within("i", OUTER_MARGIN, TILE_BITS)).withColumn(
-        "_tile_j", tiles_within("j", OUTER_MARGIN, TILE_BITS)
+    own = cells.withColumn("_tile", cell_key([f"(i >> {TILE_BITS})", f"(j >> {TILE_BITS})"]))
+    around = cells_with_margin(cells, TILE_BITS, OUTER_MARGIN).select(
+        cell_key(TILE).alias("_tile"), *by, *(F.col(name).alias(f"_near_{name}") for name in ("i", "j", "size"))
     )
-    strips = (
-        spread(tiled, *tile)
-        .withColumn("_step", each_of(range(-OUTER_MARGIN, OUTER_MARGIN + 1)))
-        .withColumn("j", F.expr("j + _step"))
-        .where(f"j >> {TILE_BITS} = _tile_j")
-        .groupBy(*tile, "i", "j")
-        .agg(
-            F.expr("sum(if(_step = 0, size, 0)) AS size"),
-            F.expr(f"sum(if(abs(_step) <= {INNER_MARGIN}, size, 0)) AS _inner"),
-            F.expr("sum(size) AS _outer"),
-        )
+    tile = ["_tile", *by]
+    return (
+        spread(own, *tile)
+        .join(spread(around, *tile).hint("merge"), tile)
+        .withColumn("_steps", F.expr("greatest(abs(i - _near_i), abs(j - _near_j))"))
+        .where(f"_steps <= {OUTER_MARGIN}")
+        .groupBy(*tile, "i", "j", "size")
+        .agg(F.expr(f"sum(if(_steps <= {INNER_MARGIN}, _near_size, 0)) AS n3"), F.sum("_near_size").alias("n7"))
+        .drop("_tile")
     )
-    row = Window.partitionBy(*tile, "j").orderBy("i")
-    sums = {
-        "n3": F.sum("_inner").over(row.rangeBetween(-INNER_MARGIN, INNER_MARGIN)),
-        "n7": F.sum("_outer").over(row.rangeBetween(-OUTER_MARGIN, OUTER_MARGIN)),
-    }
-    own_cells = strips.withColumns(sums).where(f"size > 0 AND i >> {TILE_BITS} = _tile_i")
-    return own_cells.select(*by, "i", "j", "size", "n3", "n7")
 
 
 def neighborhoods(points: DataFrame, radius: float | Column, by: Sequence[str] = ()) -> DataFrame:

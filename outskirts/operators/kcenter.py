@@ -4,16 +4,18 @@ The two-stage method (Malkomes et al., 2015) traverses groups of the points on t
 the groups' picks together. Its radius is at most four times the best possible.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.arrays import coordinates, gather
 from outskirts.functions.geometry import PLANE
 from outskirts.functions.literals import each_of
 from outskirts.functions.randomness import random_bits
-from outskirts.operators.assignment import assign_to_centers, assign_to_known_centers, cluster_extents
+from outskirts.operators.assignment import assign_to_centers, cluster_extents, nearest_in_array
 from outskirts.operators.ordering import number_rows
 from outskirts.operators.skew import lookup_join
 from outskirts.operators.traversal import traverse, traverse_groups
@@ -90,16 +92,31 @@ def refine_to_means(
 ) -> DataFrame:
     """Lloyd's iterations from ranked ``centers``: move each to the mean of its members, if it has any.
 
-    Every iteration is one scan of the points that brings back one row per center.
+    Every iteration is one scan of the points, in which tasks emit only their sums per center.
     """
-    current = centers.select("center_rank", *axes).toArrow().to_pandas().set_index("center_rank")
+    points = points.select(*axes)
+    current = centers.select("center_rank", *axes).toArrow().to_pandas().set_index("center_rank").sort_index()
     for _ in range(n_iterations):
-        assigned = assign_to_known_centers(points.select(*axes), current.reset_index(), "center_rank", axes)
-        means = assigned.groupBy("center_rank").agg(*(F.avg(axis).alias(axis) for axis in axes))
-        current.update(means.toArrow().to_pandas().set_index("center_rank"))
+        moved = _cluster_means(points, current).combine_first(current)
+        if moved.equals(current):
+            break
+        current = moved
     return points.sparkSession.createDataFrame(pa.Table.from_pandas(current.reset_index()))
 
 
+def _cluster_means(points: DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
+    axes = points.columns
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in gather(batches):
+            owners, _ = nearest_in_array(coordinates(chunk, axes), coordinates(centers, axes))
+            yield chunk.assign(center_rank=centers.index[owners], n=1).groupby("center_rank", as_index=False).sum()
+
+    sums = points.mapInPandas(partial_sums, f"center_rank int, {points.schema.toDDL()}, n bigint")
+    means = sums.groupBy("center_rank").agg(*(F.expr(f"sum({axis}) / sum(n) AS {axis}") for axis in axes))
+    return means.toArrow().to_pandas().set_index("center_rank")
+
+
 def distance_profile(assigned: DataFrame, center_id: str = "center_id", id_col: str = "point_id") -> DataFrame:
     """``n_points, mean_distance, median_distance, radius`` per center that has members.
 

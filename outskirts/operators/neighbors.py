@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cells_within, clique_side, distance
+from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cell_key, cells_within, clique_side, distance
 from outskirts.operators.skew import balanced_join, spread
 from outskirts.params import positive_decimal
 from outskirts.workspace import materialize
@@ -37,6 +37,8 @@ class SearchGrid:
     A pair has the probe's columns, the target's prefixed with ``other_``, and their ``distance``.
     """
 
+    keys = ("_cell",)
+
     def __init__(
         self,
         radius: float | Column,
@@ -46,14 +48,14 @@ class SearchGrid:
     ):
         self._radius = radius
         self._side = F.greatest(F.lit(radius * cell_radii), F.lit(BORDER_SLACK))
-        self._cell_axes = {f"_cell_{axis}": axis for axis in grid_axes or axes}
-        self.keys = list(self._cell_axes)
+        self._indexes = {f"_index_{axis}": axis for axis in grid_axes or axes}
         self.distance = distance(axes, [f"other_{axis}" for axis in axes])
         self.is_near = self.distance <= radius
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the cell of each point."""
-        return points.withColumns({key: cell_index(axis, self._side) for key, axis in self._cell_axes.items()})
+        indexes = {name: cell_index(axis, self._side) for name, axis in self._indexes.items()}
+        return self._keyed(points.withColumns(indexes))
 
     def as_targets(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The target side of the join."""
@@ -62,21 +64,19 @@ class SearchGrid:
 
     def as_probes(self, points: DataFrame) -> DataFrame:
         """The probe side of the join."""
-        for key, axis in self._cell_axes.items():
-            points = points.withColumn(key, cells_within(axis, self._radius, self._side))
-        return points
+        for name, axis in self._indexes.items():
+            points = points.withColumn(name, cells_within(axis, self._radius, self._side))
+        return self._keyed(points)
 
     def pairs(self, probes: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The pairs that also agree in ``by``. Cells crowded with targets are split over many tasks."""
         joined = balanced_join(
-            self.as_targets(targets, by), self.as_probes(probes), [*by, *self.keys], condition=self.is_near
+            self.as_targets(targets, by), self.as_probes(probes), [*self.keys, *by], condition=self.is_near
         )
         return joined.drop(*self.keys).withColumn("distance", self.distance)
 
-    def pairs_with_scattered(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
-        """Like ``pairs``, without the census, for sides known to have few rows in any one cell."""
-        joined = self.as_probes(probes).join(self.as_targets(targets), self.keys).where(self.is_near)
-        return joined.drop(*self.keys).withColumn("distance", self.distance)
+    def _keyed(self, indexed: DataFrame) -> DataFrame:
+        return indexed.withColumn("_cell", cell_key(list(self._indexes))).drop(*self._indexes)
 
 
 def radius_pairs(points: DataFrame, radius: float) -> DataFrame:

@@ -5,25 +5,26 @@ reaches only one radius further in each peel. So a tile with a margin of several
 many peels on its own, and one shuffle serves them all.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cells_within
-from outskirts.operators.neighbors import SearchGrid
+from outskirts.functions.arrays import coordinates
+from outskirts.functions.geometry import BORDER_SLACK, PLANE
+from outskirts.functions.strips import Strips
 from outskirts.operators.outliers import suspects, with_ball_sizes
 from outskirts.operators.skew import spread
+from outskirts.operators.tiles import TILE, in_own_tile, points_with_margin
 from outskirts.params import positive_decimal
-from outskirts.workspace import materialize, materialize_measured
+from outskirts.workspace import materialize_measured
 
 # A tile is this many radii wide. Suspects are thinly spread, so that bounds the rows of a tile.
 TILE_RADII = 192
 PEELS_PER_SHUFFLE = 24
 
-_TILE = ["_tile_i", "_tile_j"]
-_STATE = "point_id bigint, x double, y double, n_neighbors bigint, neighbors array<bigint>, peel_round int"
-
 
 def peel_outliers(points: DataFrame, radius: float, max_neighbors: int) -> DataFrame:
     """``point_id, peel_round, n_neighbors`` of every point that some peel removes.
@@ -32,61 +33,45 @@ def peel_outliers(points: DataFrame, radius: float, max_neighbors: int) -> DataF
     is the ball size at that moment. There is no limit on the number of peels.
     """
     radius = positive_decimal("radius", radius)
-    points = points.select("point_id", *PLANE)
-    counted = materialize(with_ball_sizes(suspects(points, radius, max_neighbors), points, radius))
-    remaining = (
-        SearchGrid(radius)
-        .pairs_with_scattered(counted, counted.drop("n_neighbors"))
-        .groupBy(*counted.columns)
-        .agg(F.collect_list("other_point_id").alias("neighbors"))
-        .withColumn("peel_round", F.lit(0))
-    )
-    is_due = F.expr(f"peel_round = 0 AND n_neighbors <= {max_neighbors}")
-    due = counted.where(F.col("n_neighbors") <= max_neighbors)
-    removed, n_done = None, 0
-    while True:
-        state, measured = materialize_measured(
-            _peel_tiles(remaining, due, radius, max_neighbors, n_done), n_due=F.count_if(is_due)
-        )
-        peeled = state.where("peel_round > 0").select("point_id", "peel_round", "n_neighbors")
-        removed = peeled if removed is None else removed.union(peeled)
-        if not measured["n_due"]:
-            return removed
-        remaining, due, n_done = state.where("peel_round = 0"), state.where(is_due), n_done + PEELS_PER_SHUFFLE
-
-
-def _peel_tiles(remaining: DataFrame, due: DataFrame, radius: float, max_neighbors: int, n_done: int) -> DataFrame:
-    """Do the next peels in every tile that has a ``due`` point in reach; leave the others as they are."""
     side = TILE_RADII * (radius + BORDER_SLACK)
     margin = PEELS_PER_SHUFFLE * (radius + BORDER_SLACK)
-    peels = range(n_done + 1, n_done + PEELS_PER_SHUFFLE + 1)
 
-    def in_tiles(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_tile_i", cells_within("x", margin, side))
-        return rows.withColumn("_tile_j", cells_within("y", margin, side))
+    def peel_tiles(tiled: DataFrame, n_done: int) -> DataFrame:
+        def peel(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            rows = _peel_frame(rows.drop(columns=TILE), radius, max_neighbors, n_done)
+            return rows[(np.floor(rows["x"] / side) == tile[0]) & (np.floor(rows["y"] / side) == tile[1])]
 
-    def peel(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = _peel_frame(rows.drop(columns=_TILE), max_neighbors, peels)
-        return rows[(np.floor(rows["x"] / side) == tile[0]) & (np.floor(rows["y"] / side) == tile[1])]
+        schema = "point_id bigint, x double, y double, n_neighbors bigint, peel_round int"
+        return spread(tiled, *TILE).groupBy(*TILE).applyInPandas(peel, schema)
 
-    active = in_tiles(due).select(*_TILE).distinct()
-    at_home = remaining.withColumns({"_tile_i": cell_index("x", side), "_tile_j": cell_index("y", side)})
-    idle = at_home.join(active, _TILE, "left_anti").drop(*_TILE)
-    busy = spread(in_tiles(remaining).join(active, _TILE, "left_semi"), *_TILE)
-    return busy.groupBy(*_TILE).applyInPandas(peel, _STATE).unionByName(idle)
+    points = points.select("point_id", *PLANE)
+    counted = with_ball_sizes(suspects(points, radius, max_neighbors), points, radius)
+    is_due = F.expr(f"peel_round = 0 AND n_neighbors <= {max_neighbors}")
+    state, removed = peel_tiles(points_with_margin(counted, side, margin), 0), []
+    while True:
+        state, measured = materialize_measured(state, n_due=F.count_if(is_due))
+        removed.append(state.where("peel_round > 0").select("point_id", "peel_round", "n_neighbors"))
+        if not measured["n_due"]:
+            return reduce(DataFrame.union, removed)
+        # From here on, only tiles with a point about to leave within their margin have work.
+        active = points_with_margin(state.where(is_due), side, margin).select(*TILE).distinct()
+        remaining = state.where("peel_round = 0")
+        busy = points_with_margin(remaining, side, margin).join(active, TILE, "left_semi")
+        idle = in_own_tile(remaining, side).join(active, TILE, "left_anti").drop(*TILE)
+        state = peel_tiles(busy, len(removed) * PEELS_PER_SHUFFLE).unionByName(idle)
 
 
-def _peel_frame(rows: pd.DataFrame, max_neighbors: int, peels: range) -> pd.DataFrame:
-    """Run the peels on suspects held in memory, lowering the counts of each removed point's neighbors."""
-    sources = np.repeat(np.arange(len(rows)), rows["neighbors"].map(len))
-    targets = pd.Index(rows["point_id"]).get_indexer(np.concatenate(rows["neighbors"].to_numpy()))
-    sources, targets = sources[targets >= 0], targets[targets >= 0]
+def _peel_frame(rows: pd.DataFrame, radius: float, max_neighbors: int, n_done: int) -> pd.DataFrame:
+    """Run the next peels on one tile's suspects; ``peel_round`` is 0 for those that remain."""
+    coords = coordinates(rows, PLANE)
+    strips = Strips(coords, radius)
     counts = rows["n_neighbors"].to_numpy().copy()
     removed_in = np.zeros(len(rows), dtype=np.int32)
-    for number in peels:
+    for number in range(n_done + 1, n_done + PEELS_PER_SHUFFLE + 1):
         leaving = (removed_in == 0) & (counts <= max_neighbors)
         if not leaving.any():
             break
         removed_in[leaving] = number
-        counts -= np.bincount(targets[leaving[sources]], minlength=len(rows)) * (removed_in == 0)
+        for _, neighbors in strips.pairs(coords[:, leaving]):
+            np.subtract.at(counts, neighbors[removed_in[neighbors] == 0], 1)
     return rows.assign(n_neighbors=counts, peel_round=removed_in)

@@ -49,21 +49,27 @@ class HotKeys:
         shards = [math.ceil(sizes.get(number, 1) / shard_rows) for number in range(n_buckets)]
         self._n_shards = integer_at(shards, bucket) if max(shards) > 1 else None
 
-    def join(
-        self, large: DataFrame, other: DataFrame, how: str = "inner", condition: Column | None = None
-    ) -> DataFrame:
-        """Join on the keys and ``condition``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    def split(self, large: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides, and the keys on which they now meet evenly.
 
         The rows of a hot key in ``large`` are dealt over its shards, and its rows in ``other`` are
-        copied to each shard. All other keys join as usual.
+        copied to each shard. All other keys have one shard.
         """
-        keys = self.keys
-        if self._n_shards is not None:
-            # The partition id separates rows that are copies of each other.
-            salt = F.xxhash64(*large.columns, F.spark_partition_id())
-            large = large.withColumn("_shard", F.pmod(salt, self._n_shards))
-            other = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._n_shards - 1)))
-            keys = [*keys, "_shard"]
+        if self._n_shards is None:
+            return large, other, self.keys
+        # The partition id separates rows that are copies of each other.
+        salt = F.xxhash64(*large.columns, F.spark_partition_id())
+        return (
+            large.withColumn("_shard", F.pmod(salt, self._n_shards)),
+            other.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._n_shards - 1))),
+            [*self.keys, "_shard"],
+        )
+
+    def join(
+        self, large: DataFrame, other: DataFrame, how: str = "inner", condition: Column | None = None
+    ) -> DataFrame:
+        """Join on the keys and ``condition``; ``how`` is inner, left, left_semi or left_anti."""
+        large, other, keys = self.split(large, other)
         twins = {key: f"_twin_{key}" for key in keys}
         on = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
         joined = large.join(other.withColumnsRenamed(twins), on if condition is None else on & condition, how)

@@ -33,8 +33,7 @@ from outskirts.workspace import materialize
 # A group with more coordinate values than this (32 MB) is never brought together in one task.
 MAX_TASK_VALUES = 4_000_000
 
-# Larger sets are scanned in chunks of this many points, against a broadcast of at most so many values.
-CHUNK_ROWS = 131_072
+# Larger sets are scanned chunk by chunk, against a broadcast shortlist of at most this many values.
 MAX_SHARED_VALUES = 4_000_000
 
 # Runners-up that are kept per rank. They often turn out to be later picks, which saves scans.
@@ -124,7 +123,7 @@ def _traverse_in_passes(points: DataFrame, k: int, id_col: str, axes: Sequence[s
         shared = spark.sparkContext.broadcast(dict(list(shortlist[columns].assign(weight=0).groupby(_GROUP))))
 
         def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in gather(batches, CHUNK_ROWS):
+            for chunk in gather(batches):
                 for key, own in chunk.assign(weight=1).groupby(_GROUP):
                     yield _traverse_frame(pd.concat([own, shared.value.get(key)]), k, id_col, axes)
 

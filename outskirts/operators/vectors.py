@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import distance_sql
 from outskirts.operators.neighbors import SearchGrid
-from outskirts.operators.skew import HotKeys, first_rows
+from outskirts.operators.skew import first_rows, lookup_join
 from outskirts.params import positive_decimal, positive_int
+from outskirts.workspace import materialize
 
 # Cells six radii wide copy a probe 4/3 times per gridded axis.
 CELL_RADII = 6.0
@@ -19,8 +19,9 @@ MAX_GRID_AXES = 8
 MAX_SLAB_COLLISIONS = 0.5
 SLAB_BUCKETS = 4_096
 
-# Each vector is first compared with this many vectors of its cell, per neighbor that it needs.
-WITNESSES_PER_NEIGHBOR = 8
+# In a crowded cell, vectors are first compared with this many of them per neighbor that they need.
+WITNESSES_PER_NEIGHBOR = 16
+CROWD_FACTOR = 8
 
 
 def fit_grid(vectors: DataFrame, radius: float, axes: Sequence[str]) -> SearchGrid:
@@ -55,21 +56,21 @@ def vector_outliers(
 ) -> DataFrame:
     """The id and ``n_neighbors`` of vectors with at most ``max_neighbors`` within ``radius``, itself included.
 
-    In many dimensions a full cell proves nothing about distances. Instead, a few random witnesses per
-    cell clear nearly all vectors of dense clusters, and the rest are counted exactly.
+    In many dimensions a full cell proves nothing about distances. Instead, a few random witnesses of
+    each crowded cell clear nearly all of its vectors, and all others are counted exactly.
     """
     n_witnesses = WITNESSES_PER_NEIGHBOR * (positive_int("max_neighbors", max_neighbors) + 1)
-    vectors = vectors.select(id_col, *axes)
+    vectors = doubtful = vectors.select(id_col, *axes)
     grid = fit_grid(vectors, radius, axes)
     located = grid.locate(vectors)
-    hot_cells = HotKeys(located, grid.keys)
 
-    heads = first_rows(located, grid.keys, [F.xxhash64(id_col)], n_witnesses)
-    witnesses = heads.groupBy(*grid.keys).agg(F.collect_list(F.struct(*axes)).alias("_witnesses"))
-    apart = distance_sql(axes, [f"witness.{axis}" for axis in axes])
-    cleared = F.expr(f"size(filter(_witnesses, witness -> {apart} <= {float(radius)!r}d)) > {max_neighbors}")
-    doubtful = hot_cells.join(located, witnesses, "left_anti", cleared).drop(*grid.keys)
+    crowded = located.groupBy(*grid.keys).count().where(F.col("count") > CROWD_FACTOR * n_witnesses)
+    if not crowded.isEmpty():
+        members = materialize(lookup_join(located, crowded, grid.keys, "left_semi"))
+        witnesses = first_rows(members, grid.keys, [F.xxhash64(id_col)], n_witnesses).select(*axes)
+        vouched = lookup_join(members, grid.as_targets(witnesses), grid.keys).where(grid.is_near)
+        cleared = vouched.groupBy(id_col).count().where(F.col("count") > max_neighbors)
+        doubtful = vectors.join(cleared, id_col, "left_anti")
 
-    pairs = hot_cells.join(grid.as_targets(vectors), grid.as_probes(doubtful), condition=grid.is_near)
-    counted = pairs.groupBy(id_col).agg(F.count("*").alias("n_neighbors"))
+    counted = grid.pairs(doubtful, vectors.drop(id_col)).groupBy(id_col).agg(F.count("*").alias("n_neighbors"))
     return counted.where(F.col("n_neighbors") <= max_neighbors)

@@ -115,6 +115,15 @@ def clean_lines(lines: DataFrame, radius: float, max_neighbors: int, output_dir:
     return cleaned
 
 
+def clean_folder(
+    spark: SparkSession, path: str, radius: float | str, max_neighbors: int | str, output_dir: str
+) -> DataFrame:
+    """Clean the point files at ``path`` as ``clean_lines`` does, and tell how many points each has left."""
+    radius, max_neighbors = positive_decimal("radius", radius), positive_int("max_neighbors", max_neighbors)
+    cleaned = clean_lines(point_files.read_lines(spark, path), radius, max_neighbors, output_dir)
+    return cleaned.read().groupBy("file_name").agg(F.count("*").alias("n_points"))
+
+
 def clean_point_files(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,6 +19,12 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Batch work wants throughput from the collector, and many short queries generate much code.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def cluster_session(app_name: str = "outskirts") -> SparkSession:
     """A session whose master, resources and shared folder come from ``spark-submit``."""
@@ -28,6 +35,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] |
     """A quiet single-machine session for tests and trials."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

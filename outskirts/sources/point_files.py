@@ -3,6 +3,8 @@
 Lines travel as DataFrames of ``line_id, file_name, line``.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,17 @@ class BadLineError(ValueError):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, of all files below a folder, or of those that match a pattern.
 
-    ``line_id`` is unique and rises within a file, but it is not a line number.
+    ``file_name`` is relative to the folder. ``line_id`` is unique and rises within a file, but it is not
+    a line number.
     """
-    if not filesystem.glob(spark, path):
+    if not (found := filesystem.glob(spark, path)):
         raise FileNotFoundError(f"no point file or folder at {path}")
+    depth = len(posixpath.commonpath(found).split("/"))
+    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
+    below_folder = F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts))
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.array_join(below_folder, "/").alias("file_name"),
         F.col("value").alias("line"),
     )
 

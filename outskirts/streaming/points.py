@@ -9,13 +9,14 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import PLANE, cell_index, has_position, tiles_within
+from outskirts.functions.geometry import PLANE, cell_index, has_position
 from outskirts.functions.times import utc_date
 from outskirts.operators import grid
 from outskirts.operators.assignment import assign_to_centers, cluster_extents, covering_radius
 from outskirts.operators.ball_sizes import BallCounter
 from outskirts.operators.kcenter import two_stage_centers
 from outskirts.operators.skew import balanced_join, lookup_join, shuffle_width
+from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.sources.tables import SCHEMAS
 from outskirts.streaming.job import StreamJob, once_per_id
@@ -65,20 +66,13 @@ class GridOutliersJob(_FeedJob):
         self.cells.upsert(grown.withColumn("size", F.expr("coalesce(size, 0) + n_added")), version)
 
         tile = {"tile_i": F.shiftright("i", self.TILE_BITS), "tile_j": F.shiftright("j", self.TILE_BITS)}
-        tiles = self._tiles_to_refresh(added)
-        nearby = lookup_join(self.cells.read(version).withColumns(tile), tiles, list(tile), "left_semi")
-        classified = grid.with_status(grid.with_block_sums(nearby.drop(*tile)), self._max_neighbors)
-        affected = classified.withColumns(tile).join(tiles.where("is_affected"), list(tile), "left_semi")
+        touched = cells_with_margin(added, self.TILE_BITS, grid.OUTER_MARGIN).select(*TILE)
+        tiles = materialize(grid.with_surrounding_ring(touched))
+        nearby = lookup_join(self.cells.read(version).withColumns(tile), tiles, TILE, "left_semi")
+        classified = grid.with_status(grid.with_block_sums(nearby.drop(*TILE)), self._max_neighbors)
+        affected = classified.withColumns(tile).join(tiles.where("is_affected"), TILE, "left_semi")
         self.flagged.upsert(affected, version, delete_if=F.expr("status = 'inlier'"))
 
-    def _tiles_to_refresh(self, changed_cells: DataFrame) -> DataFrame:
-        """The tiles whose block sums a change affects, and the ring of tiles that those sums read."""
-        affected = (
-            changed_cells.withColumn("tile_i", tiles_within("i", grid.OUTER_MARGIN, self.TILE_BITS))
-            .select("tile_i", tiles_within("j", grid.OUTER_MARGIN, self.TILE_BITS).alias("tile_j"))
-        )
-        return materialize(grid.with_surrounding_ring(affected))
-
 
 class ScorePointsJob(_FeedJob):
     """Appends to ``flagged`` the feed points that would be outliers among the ``stored_points``.

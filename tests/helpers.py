@@ -65,10 +65,10 @@ def _naive(value):
     return value.astimezone(UTC).replace(tzinfo=None) if is_instant else value
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, inexact: Iterable[str] = ()) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str, inexact: Iterable[str] = ()) -> None:
     """The same columns and rows. Only the ``inexact`` columns may differ, in their last digits."""
     expected = duck(data_dir).sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     actual_rows, expected_rows = rows_of(result), rows_of(expected)
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows, strict=True):
