@@ -80,7 +80,7 @@ class PointFolder:
     """Published point files, with one subfolder of text per source file name."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, "value string, file_name string", file_format="text")
+        self._table = StoredTable(spark, path, "x double, y double, file_name string", file_format="csv")
 
     @property
     def current_path(self) -> str:
@@ -89,13 +89,10 @@ class PointFolder:
 
     def write(self, points: DataFrame) -> None:
         """Replace the content with ``file_name, x, y`` rows. Doubles are printed without loss."""
-        text = points.selectExpr("concat(x, ',', y) AS value", "url_encode(file_name) AS file_name")
+        named = points.selectExpr("x", "y", "url_encode(file_name) AS file_name")
         # Rebalancing gathers each file's points, yet splits a huge file over several tasks.
-        self._table.replace(text.hint("rebalance", "file_name"), partition_by=["file_name"])
+        self._table.replace(named.hint("rebalance", "file_name"), partition_by=["file_name"])
 
     def read(self) -> DataFrame:
         """``file_name, x, y`` as the files hold them."""
-        lines = self._table.read().selectExpr(
-            "url_decode(coalesce(file_name, '')) AS file_name", "value AS line"
-        )
-        return planar_points(lines)
+        return self._table.read().selectExpr("url_decode(coalesce(file_name, '')) AS file_name", "x", "y")

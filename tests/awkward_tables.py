@@ -12,12 +12,12 @@ BAD_POSITIONS = [(None, 1.0), (1.0, None), (math.nan, 0.0), (0.0, math.inf), (1e
 
 ODD_LINES = [
     *(None, "", " \t\r", "x,y", "# note", "1;2", "1 2", '"1","2"', "1,", ",1", "1,2,", "NaN,1", "inf,1", "1_0,1"),
-    *("2.5d,1", "0x1p3,1", "−1,2", "１,2", "﻿1,2", "1, 2", "1,2\n", "1\r,2", ".,1", "1e,1"),
+    *("2.5d,1", "0x1p3,1", "\u22121,2", "\uff11,2", "\ufeff1,2", "1,\u00a02", "1,2\n", "1\r,2", ".,1", "1e,1"),
     *("1e400,1", "1e400,x", "1000000001,0", "1e-400,5.", "+.5,-5.E0", " 7\t,\t8 \r", "3", "1,2,3", "1e10,1,1"),
     *(",".join(["1"] * 600), "9" * 6_000 + "x", "0." + "0" * 900 + "1,0e99999999999"),
 ]
 
-ODD_ITEMS = [None, "", "07", "+7", " 7", "7\t", "7\n", "-0", "0", "-3", "٧", "seven", "\U0001f600", "9" * 19]
+ODD_ITEMS = [None, "", "07", "+7", " 7", "7\t", "7\n", "-0", "0", "-3", "\u0667", "seven", "\U0001f600", "9" * 19]
 
 
 def positions(rng: random.Random) -> list[tuple[float, float]]:
@@ -74,7 +74,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     places = positions(rng) + BAD_POSITIONS
     # A third of the ids share one remainder, and some are negative.
     ids = [64 * number + (number % 3 and rng.randrange(64)) for number in range(-200, len(places) - 200)]
-    lines = [(rng.choice(["big.csv", "big.csv", "a b/é=%.csv", "007", ""]), f"{x},{y}") for x, y in places]
+    lines = [(rng.choice(["big.csv", "big.csv", "a b/\u00e9=%.csv", "007", ""]), f"{x},{y}") for x, y in places]
     lines += [("big.csv", line) for line in ODD_LINES] + [("junk.csv", "x,y")] + [("one.csv", "900,900")] * 3
     feed_places = rng.sample(places, len(places))
     log_times = arrival_times(rng, 3_000)
@@ -122,7 +122,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             for number, arguments in enumerate(
                 [("10", "5"), ("10.0", "05"), (".00000001", "1"), ("999999999", "999999999"), ("5.", "300")]
                 + [(text, "5") for text in (None, "", ".", "0.0", "1e1", "+1", " 1", "1\n", "1.2.5", "1234567890")]
-                + [("10", text) for text in (None, "0", "5.0", "five", "٥")]
+                + [("10", text) for text in (None, "0", "5.0", "five", "\u0665")]
             )
         ],
         "events": [
