@@ -1,5 +1,6 @@
 """Neighbor search among the points of one tile, inside a task."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,20 +8,26 @@ import numpy as np
 from outskirts.functions.arrays import lengths
 from outskirts.functions.geometry import BORDER_SLACK
 
-STRIPS_PER_RADIUS = 2
 PROBES_PER_BLOCK = 1_024
+MAX_THIN_STRIPS = 128
 
 
 class Strips:
     """Planar points cut into horizontal strips and sorted along each, so a ball is a few index ranges.
 
-    Points and probes are arrays of shape (2, n).
+    Points and probes are arrays of shape (2, n). Strips are half a radius high, or thinner if the points
+    are so close together that a strip would hold many more than the square root of their number.
     """
 
     def __init__(self, points: np.ndarray, radius: float):
         self._radius = radius
         self._slack = BORDER_SLACK + radius * 1e-12
-        self._height = (radius + self._slack) / STRIPS_PER_RADIUS
+        y = np.sort(points[1]) if points.size else np.zeros(1)
+        middle_half = y[3 * len(y) // 4] - y[len(y) // 4]
+        thinnest = (y[-1] - y[0]) / MAX_THIN_STRIPS
+        self._height = min(radius / 2, max(4 * middle_half / math.sqrt(len(y)), thinnest)) + self._slack
+        self._reach = math.ceil((radius + self._slack) / self._height)
+        self._lowest, self._highest = np.floor(y[[0, -1]] / self._height)
         keys = self._keys_of(points)
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
@@ -54,11 +61,11 @@ class Strips:
     def _ranges(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Per strip and probe, where the ball may begin, has begun, is not yet over, and is over."""
         order = np.argsort(self._keys_of(probes))
-        steps = np.arange(-STRIPS_PER_RADIUS, STRIPS_PER_RADIUS + 1)[:, None]
+        steps = np.arange(min(2 * self._reach, self._highest - self._lowest) + 1)[:, None]
         for start in range(0, len(order), PROBES_PER_BLOCK):
             rows = order[start : start + PROBES_PER_BLOCK]
             x, y = probes[0][rows], probes[1][rows]
-            strips = np.floor(y / self._height) + steps
+            strips = np.maximum(np.floor(y / self._height) - self._reach, self._lowest) + steps
             to_middle = np.abs((strips + 0.5) * self._height - y)
             outer = _half_chord(self._radius + self._slack, np.maximum(to_middle - self._height / 2, 0))
             inner = _half_chord(max(self._radius - self._slack, 0), to_middle + self._height / 2)

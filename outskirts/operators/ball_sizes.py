@@ -30,13 +30,14 @@ TILE_BITS = 8
 class BallCounter:
     """Counts exactly how many points of a fixed set lie within ``radius`` of any given point.
 
-    No pairs are listed. Coinciding points are folded, ordinary areas are counted tile by tile from
-    prefix sums, and crowds of distinct positions through a ``BoxTree``, whole boxes at a time.
+    No pairs are listed. Coinciding points are folded, and ordinary areas are counted tile by tile from
+    prefix sums. Crowds of distinct positions go into a ``BoxTree``: boxes inside a ball count as a whole,
+    and the blocks on its rim are counted like tiles.
     """
 
     def __init__(self, points: DataFrame, radius: float):
         self._radius = positive_decimal("radius", radius)
-        self.positions = materialize(spread(fold_positions(points), *PLANE))
+        self.positions = materialize(fold_positions(points))
         self._scattered = self.positions
         self._crowds = None
 
@@ -50,28 +51,29 @@ class BallCounter:
 
     def count_around(self, positions: DataFrame) -> DataFrame:
         """``x, y, n_neighbors`` for each of the distinct ``positions``."""
-        probes = positions.select(*PLANE)
-        counts = self._count_scattered(probes)
+        radius, probes = self._radius, positions.select(*PLANE)
+        side = TILE_RADII * max(radius, BORDER_SLACK)
+        scattered = points_with_margin(self._scattered.select(*PLANE, "weight"), side, radius)
+        counts = _count_in_groups(in_own_tile(probes, side), scattered, TILE, radius)
         if self._crowds is None:
             return counts
-        parts = counts.union(self._crowds.weights_within(probes, self._radius))
+        inside, on_rim = self._crowds.cover(probes, radius)
+        parts = counts.union(inside).union(_count_in_groups(on_rim, self._crowds.blocks, ["block"], radius))
         return parts.groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
 
-    def _count_scattered(self, probes: DataFrame) -> DataFrame:
-        radius = self._radius
-        side = TILE_RADII * max(radius, BORDER_SLACK)
 
-        def count(tile: pd.DataFrame) -> pd.DataFrame:
-            coords, weights = coordinates(tile, PLANE), tile["weight"].to_numpy()
-            x, y = asked = coords[:, weights == 0]
-            counts = Strips(coords[:, weights > 0], radius).weight_within(asked, weights[weights > 0])
-            return pd.DataFrame({"x": x, "y": y, "n_neighbors": counts})
-
-        probes = in_own_tile(probes, side).withColumn("weight", F.lit(0))
-        targets = points_with_margin(self._scattered.select(*PLANE, "weight"), side, radius)
-        probes, targets, keys = HotKeys(probes, TILE).split(probes, targets)
-        tiles = spread(probes.unionByName(targets), *keys).groupBy(*keys)
-        return tiles.applyInPandas(count, "x double, y double, n_neighbors bigint")
+def _count_in_groups(probes: DataFrame, targets: DataFrame, keys: list[str], radius: float) -> DataFrame:
+    """Each probe's count among the targets of its group. Groups with many probes are split."""
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        coords, weights = coordinates(group, PLANE), group["weight"].to_numpy()
+        x, y = asked = coords[:, weights == 0]
+        counts = Strips(coords[:, weights > 0], radius).weight_within(asked, weights[weights > 0])
+        return pd.DataFrame({"x": x, "y": y, "n_neighbors": counts})
+
+    probes, targets, keys = HotKeys(probes, keys, heavy=True).split(probes, targets)
+    groups = spread(probes.withColumn("weight", F.lit(0)).unionByName(targets), *keys).groupBy(*keys)
+    return groups.applyInPandas(count, "x double, y double, n_neighbors bigint")
 
 
 def exact_ball_sizes(points: DataFrame, radius: float) -> DataFrame:

@@ -23,6 +23,9 @@ FANOUT_BITS = 4
 FANOUT = 2**FANOUT_BITS
 MAX_ROOTS = 4
 
+# The boxes of this level, with 4,096 positions each, are the blocks that ``cover`` stops at.
+BLOCK_LEVEL = 3
+
 # A level with more entries than this is joined by a salted shuffle instead of a broadcast.
 MAX_BROADCAST_ENTRIES = 250_000
 
@@ -67,11 +70,9 @@ class BoxTree:
         corners = [f"{axis} AS {end}_{axis}" for axis in axes for end in ("min", "max")]
         self._levels = [numbered.selectExpr(*by, "_entry", *corners, "weight AS _weight", f"{id_col} AS _id")]
         self._sizes = [self.n_positions]
-        if self._depth > 1:
-            self._add_box_levels(numbered)
+        self.blocks = numbered.selectExpr(*axes, "weight", f"_entry >> {BLOCK_LEVEL * FANOUT_BITS} AS block")
 
-    def _add_box_levels(self, numbered: DataFrame) -> None:
-        levels = range(1, self._depth)
+        levels = range(1, max(self._depth, BLOCK_LEVEL + 1))
         boxes, sizes = materialize_measured(
             numbered.withColumn("_level", each_of(levels))
             .groupBy(*self._by, "_level", F.expr(f"_entry >> (_level * {FANOUT_BITS})").alias("_entry"))
@@ -87,11 +88,13 @@ class BoxTree:
         Equally distant positions are taken by lowest id. Probes that see fewer than ``k`` points
         ``within`` that distance give no row.
         """
-        probe = probes.columns
+        # Spreading by a hash keeps each probe's boxes in one partition through all broadcast levels.
+        probes = spread(probes.withColumn("_hash", F.xxhash64(*probes.columns)), "_hash")
+        probe = ["_hash", *probes.columns[:-1]]
         per_probe = Window.partitionBy(*probe)
         # A box with k points proves that the answer is no farther than the box's far corner.
         proven = F.min(F.when(F.col("_weight") >= k, distance_across_box(self._axes))).over(per_probe)
-        frontier = self._at_roots(spread(probes, *probe)).withColumn("_limit", F.lit(float(within)))
+        frontier = self._at_roots(probes, self._depth).withColumn("_limit", F.lit(float(within)))
         for level in range(self._depth - 1, 0, -1):
             frontier = (
                 self._open(frontier, level)
@@ -105,33 +108,27 @@ class BoxTree:
             .where("_gap <= _limit")
             .withColumn("_so_far", F.sum("_weight").over(per_probe.orderBy("_gap", "_id")))
             .where(f"_so_far >= {k} AND _so_far - _weight < {k}")
-            .selectExpr(*probe, "_id AS nearest_id", "_gap AS distance")
+            .selectExpr(*probe[1:], "_id AS nearest_id", "_gap AS distance")
         )
 
-    def weights_within(self, probes: DataFrame, radius: float) -> DataFrame:
-        """Rows of probe and ``weight`` whose sum per probe is its number of points within ``radius``.
+    def cover(self, probes: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+        """Cover each probe's ball with boxes that lie inside it and ``blocks`` that its rim crosses.
 
-        A box inside the ball counts as a whole, so only boxes on the ball's rim are opened.
+        Returns rows of probe and ``weight`` for the former, and of probe and ``block`` for the latter.
         """
         probe = probes.columns
-        in_reach = F.col("_gap") <= radius
         on_rim = F.when(distance_across_box(self._axes) > radius, F.col("_entry"))
-        frontier = self._at_roots(spread(probes, *probe))
-        parts = []
-        for level in range(self._depth - 1, 0, -1):
-            boxes = materialize(
-                self._open(frontier, level)
-                .where(in_reach)
-                .groupBy(*probe, on_rim.alias("_parent"))
-                .agg(F.sum("_weight").alias("weight"))
-            )
-            parts.append(boxes.where("_parent IS NULL").drop("_parent"))
+        depth = max(self._depth, BLOCK_LEVEL + 1)
+        frontier, inside = self._at_roots(probes, depth), []
+        for level in range(depth - 1, BLOCK_LEVEL - 1, -1):
+            in_reach = self._open(frontier, level).where(F.col("_gap") <= radius)
+            boxes = materialize(in_reach.select(*probe, on_rim.alias("_parent"), F.col("_weight").alias("weight")))
+            inside.append(boxes.where("_parent IS NULL").drop("_parent"))
             frontier = boxes.where("_parent IS NOT NULL").drop("weight")
-        parts.append(self._open(frontier, 0).where(in_reach).selectExpr(*probe, "_weight AS weight"))
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.union, inside), frontier.withColumnRenamed("_parent", "block")
 
-    def _at_roots(self, probes: DataFrame) -> DataFrame:
-        last_root = max(self.n_positions - 1, 0) // FANOUT**self._depth
+    def _at_roots(self, probes: DataFrame, depth: int) -> DataFrame:
+        last_root = max(self.n_positions - 1, 0) // FANOUT**depth
         return probes.withColumn("_parent", F.expr(f"explode(sequence(0L, {last_root}L))"))
 
     def _open(self, frontier: DataFrame, level: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates
-from outskirts.functions.geometry import PLANE, bounding_box, cell_index
+from outskirts.functions.geometry import PLANE, bounding_box, cell_index, distance, distance_to_box
 from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.components import merge_pieces, unite
@@ -17,7 +17,7 @@ from outskirts.operators.neighbors import SearchGrid, checked_clique_side
 from outskirts.operators.outliers import split_positions
 from outskirts.operators.skew import balanced_join, lookup_join, spread
 from outskirts.operators.tiles import TILE, cells_with_margin
-from outskirts.workspace import materialize
+from outskirts.workspace import materialize, materialize_measured
 
 CELL = ["i", "j"]
 
@@ -40,8 +40,7 @@ def density_clusters(points: DataFrame, radius: float, max_neighbors: int) -> Da
     outliers, inliers = split_positions(points, radius, max_neighbors)
     core = materialize(_with_cells(inliers, radius))
     pieces = _pieces_in_tiles(core, radius)
-    crowded = core.groupBy(*CELL).agg(F.count("*").alias("size"), F.min("point_id").alias("piece"))
-    crowded = crowded.where(F.col("size") > MAX_CELL_POSITIONS).drop("size")
+    crowded = core.groupBy(*CELL).count().where(F.col("count") > MAX_CELL_POSITIONS)
     if not crowded.isEmpty():
         crowded = materialize(crowded)
         pieces = _pieces_in_tiles(lookup_join(core, crowded, CELL, "left_anti"), radius)
@@ -114,8 +113,25 @@ def _link_cells(tile: pd.DataFrame, radius: float) -> pd.DataFrame:
 
 
 def _pieces_around_crowds(core: DataFrame, crowded: DataFrame, radius: float) -> DataFrame:
-    """``i, j, piece``: each crowded cell as a piece, together with the cells that have a position in its reach."""
-    tree = BoxTree(lookup_join(core, crowded, CELL), "point_id", by=["piece"])
-    surroundings = cells_with_margin(crowded, 0, CELL_REACH).selectExpr("tile_i AS i", "tile_j AS j", "piece")
-    probes = lookup_join(core.select(*CELL, *PLANE), surroundings, CELL)
-    return tree.kth_nearest(probes, within=radius).select(*CELL, "piece").distinct()
+    """``i, j, piece``: each crowded cell as a piece, together with the cells that have a position in its reach.
+
+    One member of the crowd and its bounding box decide nearly all cells; a tree search settles the rest.
+    """
+    crowds = lookup_join(core, crowded, CELL, "left_semi").groupBy(*CELL)
+    crowds = crowds.agg(F.min(F.struct("point_id", *PLANE, *CELL)).alias("leader"), *bounding_box())
+    surroundings = cells_with_margin(crowds, 0, CELL_REACH).drop(*CELL).withColumnsRenamed({"tile_i": "i", "tile_j": "j"})
+    candidates = balanced_join(core.select(*CELL, *PLANE), materialize(surroundings), CELL)
+    candidates = candidates.where(distance_to_box() <= radius).withColumn("piece", F.col("leader.point_id"))
+    near_leader = distance(PLANE, ["leader.x", "leader.y"]) <= radius
+    pairs, measured = materialize_measured(
+        candidates.groupBy(*CELL, "piece", "leader").agg(F.bool_or(near_leader).alias("is_linked")),
+        n_open=F.expr("count_if(NOT is_linked)"),
+    )
+    linked = pairs.where("is_linked").select(*CELL, "piece")
+    if not measured["n_open"]:
+        return linked
+    still_open = pairs.where("NOT is_linked")
+    members = lookup_join(core, still_open.select("leader.i", "leader.j", "piece").distinct(), CELL)
+    probes = lookup_join(core.select(*CELL, *PLANE), still_open.select(*CELL, "piece"), CELL)
+    reaching = BoxTree(members, "point_id", by=["piece"]).kth_nearest(probes, within=radius)
+    return linked.union(reaching.select(*CELL, "piece").distinct())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cell_key, cells_within, clique_side, distance
-from outskirts.operators.skew import balanced_join, spread
+from outskirts.operators.skew import HotKeys
 from outskirts.params import positive_decimal
 from outskirts.workspace import materialize
 
@@ -68,11 +68,14 @@ class SearchGrid:
             points = points.withColumn(name, cells_within(axis, self._radius, self._side))
         return self._keyed(points)
 
-    def pairs(self, probes: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The pairs that also agree in ``by``. Cells crowded with targets are split over many tasks."""
-        joined = balanced_join(
-            self.as_targets(targets, by), self.as_probes(probes), [*self.keys, *by], condition=self.is_near
-        )
+    def pairs(self, probes: DataFrame, targets: DataFrame, by: Sequence[str] = (), *, dense: bool = False) -> DataFrame:
+        """The pairs that also agree in ``by``. Cells crowded with targets are split over many tasks.
+
+        Say ``dense`` if the probes may be crowded too, so that pairs far outnumber points.
+        """
+        targets = self.as_targets(targets, by)
+        hot_cells = HotKeys(targets, [*self.keys, *by], heavy=dense)
+        joined = hot_cells.join(targets, self.as_probes(probes), condition=self.is_near)
         return joined.drop(*self.keys).withColumn("distance", self.distance)
 
     def _keyed(self, indexed: DataFrame) -> DataFrame:
@@ -86,9 +89,9 @@ def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
     row stands for. A position with several points pairs with itself.
     """
     grid = SearchGrid(positive_decimal("radius", radius))
-    positions = materialize(spread(fold_positions(points), *PLANE))
+    positions = materialize(fold_positions(points))
     return (
-        grid.pairs(positions, positions)
+        grid.pairs(positions, positions, dense=True)
         .where("point_id < other_point_id OR (point_id = other_point_id AND weight > 1)")
         .selectExpr(
             "point_id AS id_a",

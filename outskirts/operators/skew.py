@@ -15,7 +15,7 @@ MAX_BUCKETS = 65_536
 
 # A bucket is split once it exceeds both this many average buckets and this many rows.
 HOT_FACTOR = 4
-MIN_SHARD_ROWS = 5_000
+MIN_SHARD_ROWS = 1_000
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -33,21 +33,33 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's limit for broadcasting a table."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 class HotKeys:
     """A census of a table's join keys that says into how many shards each key must be split.
 
-    Taking it costs one scan of the key columns. It can serve several joins on parts of that table.
+    Taking it costs one scan of the key columns, and it can serve several joins on parts of its table.
+    A small table needs none, unless the work is ``heavy``: far larger than the rows that go in.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *, heavy: bool = False):
         self.keys = list(keys)
+        self._heavy = heavy
+        self._n_shards = self._count_shards(rows) if heavy or not _is_small(rows) else None
+
+    def _count_shards(self, rows: DataFrame) -> Column | None:
+        """The number of shards of a row's key, or None if no key needs more than one."""
         n_buckets = min(BUCKETS_PER_PARTITION * shuffle_width(rows), MAX_BUCKETS)
-        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+        typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in self.keys]
         bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_buckets))
         sizes = dict(rows.groupBy(bucket).count().collect())
         shard_rows = max(MIN_SHARD_ROWS, HOT_FACTOR * sum(sizes.values()) / n_buckets)
         shards = [math.ceil(sizes.get(number, 1) / shard_rows) for number in range(n_buckets)]
-        self._n_shards = integer_at(shards, bucket) if max(shards) > 1 else None
+        return integer_at(shards, bucket) if max(shards) > 1 else None
 
     def split(self, large: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides, and the keys on which they now meet evenly.
@@ -70,6 +82,8 @@ class HotKeys:
     ) -> DataFrame:
         """Join on the keys and ``condition``; ``how`` is inner, left, left_semi or left_anti."""
         large, other, keys = self.split(large, other)
+        if self._heavy:
+            large, other = spread(large, *keys), spread(other, *keys).hint("merge")
         twins = {key: f"_twin_{key}" for key in keys}
         on = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
         joined = large.join(other.withColumnsRenamed(twins), on if condition is None else on & condition, how)

@@ -30,7 +30,8 @@ from outskirts.operators.skew import lookup_join, spread
 from outskirts.params import positive_int
 from outskirts.workspace import materialize
 
-# A group with more coordinate values than this (32 MB) is never brought together in one task.
+# A group with more rows or more coordinate values than this is never brought together in one task.
+MAX_TASK_ROWS = 200_000
 MAX_TASK_VALUES = 4_000_000
 
 # Larger sets are scanned chunk by chunk, against a broadcast shortlist of at most this many values.
@@ -169,7 +170,7 @@ def traverse_groups(
     """
     k = positive_int("k", k)
     inputs = _inputs(points, group, id_col, axes)
-    task_rows = MAX_TASK_VALUES // len(axes)
+    task_rows = min(MAX_TASK_ROWS, MAX_TASK_VALUES // len(axes))
     large = inputs.groupBy(_GROUP).count().where(F.col("count") > task_rows)
     n_large = 0 if max_group_rows is not None and max_group_rows <= task_rows else large.count()
     if n_large == 0:

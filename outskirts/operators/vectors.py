@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.randomness import uniform
 from outskirts.operators.neighbors import SearchGrid
-from outskirts.operators.skew import first_rows, lookup_join
-from outskirts.params import positive_decimal, positive_int
-from outskirts.workspace import materialize
+from outskirts.operators.skew import lookup_join
+from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
+from outskirts.workspace import materialize, materialize_measured
 
 # Cells six radii wide copy a probe 4/3 times per gridded axis.
 CELL_RADII = 6.0
@@ -19,9 +20,10 @@ MAX_GRID_AXES = 8
 MAX_SLAB_COLLISIONS = 0.5
 SLAB_BUCKETS = 4_096
 
-# In a crowded cell, vectors are first compared with this many of them per neighbor that they need.
+# The vectors of a crowded cell first meet this many of them per neighbor that they need. Those still
+# in doubt meet WITNESS_GROWTH times as many, and so on while that is a small part of the cell.
 WITNESSES_PER_NEIGHBOR = 16
-CROWD_FACTOR = 8
+WITNESS_GROWTH = 8
 
 
 def fit_grid(vectors: DataFrame, radius: float, axes: Sequence[str]) -> SearchGrid:
@@ -47,7 +49,7 @@ def fit_grid(vectors: DataFrame, radius: float, axes: Sequence[str]) -> SearchGr
 def vector_pairs(vectors: DataFrame, radius: float, axes: Sequence[str], id_col: str = "vector_id") -> DataFrame:
     """``id_a, id_b, distance`` of each pair of different vectors within ``radius``, once."""
     vectors = vectors.select(id_col, *axes)
-    pairs = fit_grid(vectors, radius, axes).pairs(vectors, vectors)
+    pairs = fit_grid(vectors, radius, axes).pairs(vectors, vectors, dense=True)
     return pairs.selectExpr(f"{id_col} AS id_a", f"other_{id_col} AS id_b", "distance").where("id_a < id_b")
 
 
@@ -56,21 +58,26 @@ def vector_outliers(
 ) -> DataFrame:
     """The id and ``n_neighbors`` of vectors with at most ``max_neighbors`` within ``radius``, itself included.
 
-    In many dimensions a full cell proves nothing about distances. Instead, a few random witnesses of
-    each crowded cell clear nearly all of its vectors, and all others are counted exactly.
+    In many dimensions a full cell proves nothing about distances. Instead, random witnesses from a crowded
+    cell clear most of its vectors, each about as soon as it has met enough neighbors. All vectors that
+    are not cleared are counted exactly.
     """
     n_witnesses = WITNESSES_PER_NEIGHBOR * (positive_int("max_neighbors", max_neighbors) + 1)
     vectors = doubtful = vectors.select(id_col, *axes)
     grid = fit_grid(vectors, radius, axes)
-    located = grid.locate(vectors)
 
-    crowded = located.groupBy(*grid.keys).count().where(F.col("count") > CROWD_FACTOR * n_witnesses)
-    if not crowded.isEmpty():
-        members = materialize(lookup_join(located, crowded, grid.keys, "left_semi"))
-        witnesses = first_rows(members, grid.keys, [F.xxhash64(id_col)], n_witnesses).select(*axes)
-        vouched = lookup_join(members, grid.as_targets(witnesses), grid.keys).where(grid.is_near)
-        cleared = vouched.groupBy(id_col).count().where(F.col("count") > max_neighbors)
-        doubtful = vectors.join(cleared, id_col, "left_anti")
+    cell_sizes = grid.locate(vectors).groupBy(*grid.keys).count()
+    crowded, measured = materialize_measured(
+        cell_sizes.where(F.col("count") > WITNESS_GROWTH * n_witnesses), largest=F.max("count")
+    )
+    while (measured["largest"] or 0) > WITNESS_GROWTH * n_witnesses:
+        crowds = lookup_join(grid.locate(vectors), crowded.where(F.col("count") > WITNESS_GROWTH * n_witnesses), grid.keys)
+        witnesses = crowds.where(uniform("witness", id_col, DEFAULT_SEED) * F.col("count") < n_witnesses)
+        # Here the witnesses are the few and the doubtful the many, so it is the doubtful that are split up.
+        met = grid.pairs(witnesses.select(*axes), doubtful, dense=True)
+        cleared = met.groupBy(F.col(f"other_{id_col}").alias(id_col)).count().where(F.col("count") > max_neighbors)
+        doubtful = materialize(doubtful.join(cleared, id_col, "left_anti"))
+        n_witnesses *= WITNESS_GROWTH
 
-    counted = grid.pairs(doubtful, vectors.drop(id_col)).groupBy(id_col).agg(F.count("*").alias("n_neighbors"))
-    return counted.where(F.col("n_neighbors") <= max_neighbors)
+    pairs = grid.pairs(doubtful, vectors.drop(id_col), dense=True)
+    return pairs.groupBy(id_col).agg(F.count("*").alias("n_neighbors")).where(F.col("n_neighbors") <= max_neighbors)

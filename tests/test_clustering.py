@@ -34,7 +34,7 @@ def test_shared_scans_agree_on_the_exact_traversal(spark):
 
 
 def test_small_and_large_groups_are_traversed_alike(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "MAX_TASK_VALUES", 2 * 100)
+    monkeypatch.setattr(traversal, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(traversal, "MAX_SHARED_VALUES", 400)
     groups = {"a": POINTS[:300], "b": POINTS[300:500], "c": POINTS[500:700], "small": POINTS[700:]}
     rows = [(name, *point) for name, points in groups.items() for point in points]

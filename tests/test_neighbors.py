@@ -67,9 +67,10 @@ def test_strips_are_exact_on_lattices_full_of_ties(steps, unit, origin, reach):
     assert sorted(np.hstack(list(strips.pairs(coords))).T.tolist()) == np.argwhere(is_near).tolist()
 
 
-@pytest.mark.parametrize("max_cell_positions", [0, 4])
-def test_ball_sizes_inside_crowds(spark, monkeypatch, max_cell_positions):
+@pytest.mark.parametrize(("max_cell_positions", "block_level"), [(0, 1), (4, 3)])
+def test_ball_sizes_inside_crowds(spark, monkeypatch, max_cell_positions, block_level):
     monkeypatch.setattr(ball_sizes, "MAX_CELL_POSITIONS", max_cell_positions)
+    monkeypatch.setattr(box_tree, "BLOCK_LEVEL", block_level)
     counted = ball_sizes.exact_ball_sizes(frame(spark, POINTS), 30)
     assert dict(rows_of(counted, "point_id", "n_neighbors")) == brute_force.ball_sizes(POINTS, 30)
 
@@ -108,7 +109,7 @@ def test_a_misleading_pilot_does_not_change_the_radius_for_a_share(spark, monkey
 
 
 def test_vector_outliers_in_a_crowded_cell(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CROWD_FACTOR", 1)
+    monkeypatch.setattr(vectors, "WITNESS_GROWTH", 2)
     rng = random.Random(3)
     rows = [(number, *(rng.gauss(3, 0.8) for _ in range(3))) for number in range(500)] + [(-1, 3.0, 3.0, 100.0)]
     found = vectors.vector_outliers(frame(spark, rows, "vector_id bigint, a double, b double, c double"), 1, 3, ["a", "b", "c"])

@@ -10,8 +10,9 @@ from tests.helpers import assert_matches_sql, frame, rows_of
 
 
 @pytest.fixture
-def lopsided(spark):
-    """60,000 rows, of which a third are copies of one."""
+def lopsided(spark, setting):
+    """60,000 rows, of which a third are copies of one, in a session that takes no table for small."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     return spark.range(60_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
 
@@ -32,8 +33,7 @@ def test_salting_does_not_change_a_join(spark, lopsided, how):
     assert rows_of(skew.balanced_join(lopsided, other, ["key"], how)) == rows_of(lopsided.join(other, "key", how))
 
 
-def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, lopsided, monkeypatch, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
     for label, is_broadcast in (("short", True), ("long" * 1_000, False)):
         joined = skew.lookup_join(lopsided, frame(spark, [(0, label)], "key bigint, label string"), ["key"])
