@@ -85,11 +85,16 @@ def build_parser() -> argparse.ArgumentParser:
     frequent.add_argument("phi", type=float, help="the share from which an item is frequent")
     frequent.add_argument("epsilon", type=float, help="how far below phi sticky sampling may report")
     frequent.add_argument("delta", type=float, help="the chance that sticky sampling may miss an item")
-    frequent.add_argument("host", nargs="?", help="the host of a line socket")
-    frequent.add_argument("port", nargs="?", type=int, help="its port")
-    frequent.add_argument("--folder", help="a folder of item_batches files to read instead of a socket")
     frequent.add_argument("--idle-seconds", type=float, help="how long to wait for more lines before failing")
 
+    ingest = command("ingest", streams.ingest_lines, "land the lines of a stream in a stored table")
+    ingest.add_argument("--follow", action="store_true", help="keep waiting for new files in the folder")
+
+    for sub in (frequent, ingest):
+        sub.add_argument("host", nargs="?", help="the host of a line socket")
+        sub.add_argument("port", nargs="?", type=int, help="its port")
+        sub.add_argument("--folder", help="a folder of item_batches files to read instead of a socket")
+
     run = command("run", _run_table_job, "run a job on a folder of input tables")
     run.add_argument("name", choices=sorted(table_jobs()), metavar="JOB", help="one of: %(choices)s")
     run.add_argument("data_dir", help="the folder of input tables")

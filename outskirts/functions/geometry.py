@@ -58,14 +58,6 @@ def distance_across_box(axes: Sequence[str] = PLANE) -> Column:
     return _length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in axes)
 
 
-def distance_between_boxes(left: str, right: str, axes: Sequence[str] = PLANE) -> Column:
-    """The gap between the bounding boxes in two struct columns."""
-    return _length(
-        f"greatest({left}.min_{axis} - {right}.max_{axis}, {right}.min_{axis} - {left}.max_{axis}, 0d)"
-        for axis in axes
-    )
-
-
 def cell_index(axis: str, side: float | Column) -> Column:
     """The cell of a coordinate on a grid anchored at the origin; negative values go down."""
     return F.floor(F.col(axis) / side)

@@ -12,7 +12,7 @@ from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index
 from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
-from outskirts.operators.skew import HotKeys, balanced_join, lookup_join, spread
+from outskirts.operators.skew import HotKeys, balanced_join, crowded_keys, lookup_join, spread
 from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, points_with_margin
 from outskirts.params import positive_decimal, share
 from outskirts.workspace import materialize
@@ -37,28 +37,33 @@ class BallCounter:
 
     def __init__(self, points: DataFrame, radius: float):
         self._radius = positive_decimal("radius", radius)
-        self.positions = materialize(fold_positions(points))
-        self._scattered = self.positions
+        self._tile_side = TILE_RADII * max(self._radius, BORDER_SLACK)
+        self._positions = scattered = materialize(fold_positions(points))
         self._crowds = None
 
         grid = SearchGrid(self._radius, cell_radii=1.0)
-        located = grid.locate(self.positions)
-        crowded = located.groupBy(*grid.keys).count().where(F.col("count") > MAX_CELL_POSITIONS)
-        if not crowded.isEmpty():
-            flagged = lookup_join(located, crowded, grid.keys, "left")
-            self._scattered = flagged.where("count IS NULL")
-            self._crowds = BoxTree(flagged.where("count IS NOT NULL"), "point_id")
-
-    def count_around(self, positions: DataFrame) -> DataFrame:
-        """``x, y, n_neighbors`` for each of the distinct ``positions``."""
-        radius, probes = self._radius, positions.select(*PLANE)
-        side = TILE_RADII * max(radius, BORDER_SLACK)
-        scattered = points_with_margin(self._scattered.select(*PLANE, "weight"), side, radius)
-        counts = _count_in_groups(in_own_tile(probes, side), scattered, TILE, radius)
+        located = grid.locate(self._positions)
+        crowded = crowded_keys(located, grid.keys, MAX_CELL_POSITIONS)
+        if not crowded.is_empty:
+            scattered = crowded.join(located, grid.keys, "left_anti")
+            self._crowds = BoxTree(crowded.join(located, grid.keys, "left_semi"), "point_id")
+        self._tiled = points_with_margin(scattered.select(*PLANE, "weight"), self._tile_side, self._radius)
+
+    def own_counts(self) -> DataFrame:
+        """``x, y, n_neighbors`` for each position of the set itself."""
+        return self._count(self._positions.select(*PLANE), self._tiled)
+
+    def count_around(self, points: DataFrame) -> DataFrame:
+        """``x, y, n_neighbors`` for each position of other points. Only the tiles that these lie in are shuffled."""
+        visited = in_own_tile(points, self._tile_side).select(*TILE).distinct()
+        return self._count(points.select(*PLANE).distinct(), lookup_join(self._tiled, visited, TILE, "left_semi"))
+
+    def _count(self, probes: DataFrame, tiled: DataFrame) -> DataFrame:
+        counts = _count_in_groups(in_own_tile(probes, self._tile_side), tiled, TILE, self._radius)
         if self._crowds is None:
             return counts
-        inside, on_rim = self._crowds.cover(probes, radius)
-        parts = counts.union(inside).union(_count_in_groups(on_rim, self._crowds.blocks, ["block"], radius))
+        inside, on_rim = self._crowds.cover(probes, self._radius)
+        parts = counts.union(inside).union(_count_in_groups(on_rim, self._crowds.blocks, ["block"], self._radius))
         return parts.groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
 
 
@@ -78,8 +83,7 @@ def _count_in_groups(probes: DataFrame, targets: DataFrame, keys: list[str], rad
 
 def exact_ball_sizes(points: DataFrame, radius: float) -> DataFrame:
     """Add ``n_neighbors``: the number of points within ``radius``, the point itself included."""
-    counter = BallCounter(points, radius)
-    return balanced_join(points, counter.count_around(counter.positions), PLANE)
+    return balanced_join(points, BallCounter(points, radius).own_counts(), PLANE)
 
 
 def approx_ball_sizes(points: DataFrame, radius: float, tolerance: float = 0.1) -> DataFrame:

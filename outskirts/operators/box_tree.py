@@ -45,7 +45,8 @@ def _with_z_order(points: DataFrame, x: str, y: str) -> DataFrame:
     parts |= {f"_{name}_fraction": f"floor({axis} * {2**31}) & {2**31 - 1}" for name, axis in (("x", x), ("y", y))}
     rows = points.selectExpr("*", *(f"{value} AS {name}" for name, value in parts.items()))
     for shift, mask in _BIT_SPREAD.items():
-        rows = rows.selectExpr(*points.columns, *(f"({name} | ({name} << {shift})) & {mask} AS {name}" for name in parts))
+        wider = [f"({name} | ({name} << {shift})) & {mask} AS {name}" for name in parts]
+        rows = rows.selectExpr(*points.columns, *wider)
     return rows.selectExpr(
         *points.columns, "2 * _x_whole + _y_whole AS _z_whole", "2 * _x_fraction + _y_fraction AS _z_fraction"
     )

@@ -15,7 +15,7 @@ from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.components import merge_pieces, unite
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side
 from outskirts.operators.outliers import split_positions
-from outskirts.operators.skew import balanced_join, lookup_join, spread
+from outskirts.operators.skew import balanced_join, crowded_keys, lookup_join, spread
 from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.workspace import materialize, materialize_measured
 
@@ -39,12 +39,10 @@ def density_clusters(points: DataFrame, radius: float, max_neighbors: int) -> Da
     """
     outliers, inliers = split_positions(points, radius, max_neighbors)
     core = materialize(_with_cells(inliers, radius))
-    pieces = _pieces_in_tiles(core, radius)
-    crowded = core.groupBy(*CELL).count().where(F.col("count") > MAX_CELL_POSITIONS)
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
-        pieces = _pieces_in_tiles(lookup_join(core, crowded, CELL, "left_anti"), radius)
-        pieces = pieces.unionByName(_pieces_around_crowds(core, crowded, radius))
+    crowded = crowded_keys(core, CELL, MAX_CELL_POSITIONS)
+    pieces = _pieces_in_tiles(crowded.join(core, CELL, "left_anti"), radius)
+    if not crowded.is_empty:
+        pieces = pieces.unionByName(_pieces_around_crowds(core, crowded.join(core, CELL, "left_semi"), radius))
     clusters = materialize(merge_pieces(pieces, CELL))
 
     nearest_cell = F.expr("min_by(struct(other_i AS i, other_j AS j), (distance, other_point_id)) AS cell")
@@ -112,14 +110,14 @@ def _link_cells(tile: pd.DataFrame, radius: float) -> pd.DataFrame:
     return tile.iloc[firsts][CELL].assign(piece=tile["point_id"].to_numpy()[firsts[roots]])
 
 
-def _pieces_around_crowds(core: DataFrame, crowded: DataFrame, radius: float) -> DataFrame:
+def _pieces_around_crowds(core: DataFrame, in_crowds: DataFrame, radius: float) -> DataFrame:
     """``i, j, piece``: each crowded cell as a piece, together with the cells that have a position in its reach.
 
     One member of the crowd and its bounding box decide nearly all cells; a tree search settles the rest.
     """
-    crowds = lookup_join(core, crowded, CELL, "left_semi").groupBy(*CELL)
-    crowds = crowds.agg(F.min(F.struct("point_id", *PLANE, *CELL)).alias("leader"), *bounding_box())
-    surroundings = cells_with_margin(crowds, 0, CELL_REACH).drop(*CELL).withColumnsRenamed({"tile_i": "i", "tile_j": "j"})
+    crowds = in_crowds.groupBy(*CELL).agg(F.min(F.struct("point_id", *PLANE, *CELL)).alias("leader"), *bounding_box())
+    copies = cells_with_margin(crowds, tile_bits=0, margin=CELL_REACH)
+    surroundings = copies.drop(*CELL).withColumnsRenamed({"tile_i": "i", "tile_j": "j"})
     candidates = balanced_join(core.select(*CELL, *PLANE), materialize(surroundings), CELL)
     candidates = candidates.where(distance_to_box() <= radius).withColumn("piece", F.col("leader.point_id"))
     near_leader = distance(PLANE, ["leader.x", "leader.y"]) <= radius
@@ -131,7 +129,7 @@ def _pieces_around_crowds(core: DataFrame, crowded: DataFrame, radius: float) ->
     if not measured["n_open"]:
         return linked
     still_open = pairs.where("NOT is_linked")
-    members = lookup_join(core, still_open.select("leader.i", "leader.j", "piece").distinct(), CELL)
+    members = lookup_join(in_crowds, still_open.select("leader.i", "leader.j", "piece").distinct(), CELL)
     probes = lookup_join(core.select(*CELL, *PLANE), still_open.select(*CELL, "piece"), CELL)
     reaching = BoxTree(members, "point_id", by=["piece"]).kth_nearest(probes, within=radius)
     return linked.union(reaching.select(*CELL, "piece").distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cells_within, has_position
 from outskirts.operators.grid import count_cells, with_cells, with_surrounding_ring
 from outskirts.operators.outliers import exact_outliers
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import Lookup
 from outskirts.params import positive_decimal
 from outskirts.sources.stored_table import StoredTable
 from outskirts.sources.tables import SCHEMAS
@@ -161,11 +161,11 @@ class StoredOutliers(_Follower):
         side = self._radius + BORDER_SLACK
         columns = _moves(changes).withColumn("i", cells_within("x", self._radius, side))
         affected = columns.select("i", cells_within("y", self._radius, side).alias("j"))
-        cells = materialize(with_surrounding_ring(affected))
+        cells = Lookup(with_surrounding_ring(affected))
 
         def nearby(rows: DataFrame) -> DataFrame:
             located = rows.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)})
-            return lookup_join(located, cells, ["i", "j"]).drop("i", "j")
+            return cells.join(located, ["i", "j"]).drop("i", "j")
 
         after = self._build(materialize(nearby(self.store.points().drop("origin")))).where("is_affected")
         before = nearby(self.table.read()).where("is_affected").selectExpr("point_id", "n_neighbors AS n_before")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.items import item_form, numeric_order
 from outskirts.operators.ordering import RankSelector, number_rows
+from outskirts.operators.skew import Lookup
 from outskirts.params import share
-from outskirts.workspace import materialize
 
 # With this many buckets per possible frequent item, under 1/32 of the tail shares a bucket with one.
 BUCKETS_PER_ITEM = 32
@@ -56,29 +56,28 @@ def frequent_items(items: DataFrame, phi: float) -> DataFrame:
 
 
 def candidate_counts(items: DataFrame, phi: float, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Per group the counts of every item that may be frequent in any group, and each group's ``n_total``."""
+    """The counts, in all groups, of every item that may be frequent in some group; and the groups.
+
+    Both have the group's ``n_total``. The counts also have ``item, n_occurrences, is_frequent``.
+    """
     loads = items.groupBy(*by, F.expr(_bucket_sql(phi)).alias("bucket")).count()
-    heavy = F.expr(f"filter(loads, load -> load.count >= {phi!r}d * n_total).bucket")
-    groups = materialize(
+    groups = Lookup(
         loads.groupBy(*by)
         .agg(F.sum("count").alias("n_total"), F.collect_list(F.struct("bucket", "count")).alias("loads"))
-        .select(*by, "n_total", heavy.alias("heavy"))
+        .selectExpr(*by, "n_total", f"filter(loads, load -> load.count >= {phi!r}d * n_total).bucket AS heavy")
     )
-    buckets = [row[0] for row in groups.select(F.explode("heavy")).distinct().collect()]
-    return count_items(items.where(_in_buckets(phi, buckets)), by), groups.drop("heavy")
-
-
-def _is_frequent(phi: float) -> Column:
-    return F.col("n_occurrences") >= F.col("n_total") * float(phi)
+    buckets = [row[0] for row in groups.rows.select(F.explode("heavy")).distinct().collect()]
+    counts = groups.join(count_items(items.where(_in_buckets(phi, buckets)), by), by).drop("heavy")
+    is_frequent = F.col("n_occurrences") >= F.col("n_total") * float(phi)
+    return counts.withColumn("is_frequent", is_frequent), groups.rows.drop("heavy")
 
 
 def frequent_items_by(items: DataFrame, phi: float, by: Sequence[str]) -> DataFrame:
     """``item, n_occurrences, n_total, frequent_overall`` of the items that are frequent within a group."""
-    counts, totals = candidate_counts(items, phi, by)
+    counts, groups = candidate_counts(items, phi, by)
     overall = F.sum("n_occurrences").over(Window.partitionBy("item"))
-    grand_total = totals.agg(F.sum("n_total")).scalar()
-    flagged = counts.withColumn("frequent_overall", overall >= grand_total * float(phi))
-    return flagged.join(totals, list(by)).where(_is_frequent(phi))
+    flagged = counts.withColumn("frequent_overall", overall >= groups.agg(F.sum("n_total")).scalar() * float(phi))
+    return flagged.where("is_frequent").drop("is_frequent")
 
 
 def daily_changes(items: DataFrame, phi: float) -> DataFrame:
@@ -86,16 +85,12 @@ def daily_changes(items: DataFrame, phi: float) -> DataFrame:
 
     ``trend`` is ``steady``, ``new`` or ``gone``. Only dates with an occurrence give rows.
     """
-    counts, totals = candidate_counts(items, phi, ["log_date"])
-    both_days = (
-        counts.join(totals, "log_date")
-        .withColumn("frequent", _is_frequent(phi))
-        .selectExpr(
-            "item",
-            """stack(2, log_date, n_occurrences, frequent, 0L, false,
-                        log_date + 1, 0L, false, n_occurrences, frequent)
-               AS (log_date, n_today, today, n_before, before)""",
-        )
+    counts, dates = candidate_counts(items, phi, ["log_date"])
+    both_days = counts.selectExpr(
+        "item",
+        """stack(2, log_date, n_occurrences, is_frequent, 0L, false,
+                    log_date + 1, 0L, false, n_occurrences, is_frequent)
+           AS (log_date, n_today, today, n_before, before)""",
     )
     return (
         both_days.groupBy("log_date", "item")
@@ -108,7 +103,7 @@ def daily_changes(items: DataFrame, phi: float) -> DataFrame:
             .alias("trend"),
         )
         .where("trend IS NOT NULL")
-        .join(totals, "log_date", "left_semi")
+        .join(dates, "log_date", "left_semi")
     )
 
 

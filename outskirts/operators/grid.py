@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import cell_index, cell_key
 from outskirts.functions.literals import each_of
-from outskirts.operators.skew import balanced_join, spread
+from outskirts.operators.skew import balanced_join
 from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.params import positive_decimal, positive_int
 from outskirts.workspace import materialize
@@ -62,8 +62,7 @@ def with_block_sums(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     tile = ["_tile", *by]
     return (
-        spread(own, *tile)
-        .join(spread(around, *tile).hint("merge"), tile)
+        own.join(around.hint("merge"), tile)
         .withColumn("_steps", F.expr("greatest(abs(i - _near_i), abs(j - _near_j))"))
         .where(f"_steps <= {OUTER_MARGIN}")
         .groupBy(*tile, "i", "j", "size")

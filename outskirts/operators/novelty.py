@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import PLANE
 from outskirts.operators.assignment import assign_to_centers
 from outskirts.operators.kcenter import describe_clusters, two_stage_centers
+from outskirts.operators.skew import lookup_join
 from outskirts.sources.stored_table import StoredTable
 
 
@@ -42,7 +43,7 @@ class NoveltyModel:
     def score(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``center_rank``, the ``distance`` to it, its ``radius`` and ``is_novel``."""
         assigned = assign_to_centers(points, self.clusters, "center_rank", self.axes)
-        scored = assigned.join(self.clusters.select("center_rank", "radius"), "center_rank")
+        scored = lookup_join(assigned, self.clusters.select("center_rank", "radius"), ["center_rank"])
         return scored.withColumn("is_novel", F.expr("distance > radius"))
 
 

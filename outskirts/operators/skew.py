@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from outskirts.functions.literals import integer_at
 from outskirts.workspace import materialize_measured
@@ -21,8 +22,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session's shuffles start with."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -101,14 +104,40 @@ def balanced_join(
     return HotKeys(large, keys).join(large, other, how, condition)
 
 
+class Lookup:
+    """A table that is usually small, computed once and measured so that joins can choose their way.
+
+    Within ``MAX_BROADCAST_BYTES`` it is broadcast, and beyond that it takes a ``balanced_join``.
+    """
+
+    def __init__(self, rows: DataFrame):
+        sizes = [
+            "16L" if isinstance(field.dataType, NumericType) else f"16L + nvl(octet_length(string({field.name})), 0)"
+            for field in rows.schema
+        ]
+        self.rows, measured = materialize_measured(rows, n_bytes=F.sum(F.expr(" + ".join(sizes))))
+        self._n_bytes = measured["n_bytes"] or 0
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._n_bytes == 0
+
+    def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``large``, on the left, with this table."""
+        if self._n_bytes <= MAX_BROADCAST_BYTES:
+            return large.join(F.broadcast(self.rows), list(keys), how)
+        return balanced_join(large, self.rows, keys, how)
+
+
 def lookup_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a flat table that is usually small: broadcast if measured to be, else ``balanced_join``."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = F.expr(" + ".join([f"{16 * len(lookup.columns)}L", *texts]))
-    lookup, measured = materialize_measured(lookup, n_bytes=F.sum(row_bytes))
-    if (measured["n_bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        return large.join(F.broadcast(lookup), list(keys), how)
-    return balanced_join(large, lookup, keys, how)
+    """A single join with a ``Lookup``."""
+    return Lookup(lookup).join(large, keys, how)
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Lookup:
+    """The keys that have more than ``max_rows`` rows, with their ``count``."""
+    return Lookup(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
 
 
 def first_rows(

@@ -24,10 +24,10 @@ class DailySummaries:
 
     def load(self, items: DataFrame) -> None:
         """Summarize whole days of ``log_date, item`` rows, replacing earlier summaries of those dates."""
-        counts, totals = candidate_counts(items, self._kept_share, ["log_date"])
-        is_kept = F.col("n_occurrences") >= F.col("n_total") * self._kept_share
-        kept = F.collect_list(F.when(is_kept, F.struct("item", "n_occurrences")))
-        self.table.upsert(totals.join(counts, "log_date", "left").groupBy(*totals.columns).agg(kept.alias("counts")))
+        counts, dates = candidate_counts(items, self._kept_share, ["log_date"])
+        entries = F.collect_list(F.struct("item", "n_occurrences")).alias("counts")
+        kept = counts.where("is_frequent").groupBy("log_date").agg(entries)
+        self.table.upsert(dates.join(kept, "log_date", "left").withColumn("counts", F.coalesce("counts", F.array())))
 
     def trailing_frequent_items(self, phi: float, n_days: int) -> DataFrame:
         """``log_date, item, est_count, n_period`` for the ``n_days`` up to each stored date.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates, gather, lengths
 from outskirts.functions.geometry import PLANE
-from outskirts.operators.skew import lookup_join, spread
+from outskirts.operators.skew import crowded_keys, spread
 from outskirts.params import positive_int
 from outskirts.workspace import materialize
 
@@ -171,14 +171,14 @@ def traverse_groups(
     k = positive_int("k", k)
     inputs = _inputs(points, group, id_col, axes)
     task_rows = min(MAX_TASK_ROWS, MAX_TASK_VALUES // len(axes))
-    large = inputs.groupBy(_GROUP).count().where(F.col("count") > task_rows)
-    n_large = 0 if max_group_rows is not None and max_group_rows <= task_rows else large.count()
-    if n_large == 0:
+    is_vouched_for = max_group_rows is not None and max_group_rows <= task_rows
+    if is_vouched_for or (large := crowded_keys(inputs, [_GROUP], task_rows)).is_empty:
         return _outputs(_traverse_in_tasks(inputs, k, id_col, axes), group)
 
-    n_waves = math.ceil(n_large * _shortlist_values(k, axes) / MAX_SHARED_VALUES)
-    waves = large.select(_GROUP, F.pmod(F.xxhash64(_GROUP), F.lit(n_waves)).alias("wave"))
-    routed = materialize(lookup_join(inputs, waves, [_GROUP], "left"), partition_by=["wave"])
+    # Large groups are taken in as many waves as it needs to keep the broadcast within its limit.
+    n_waves = math.ceil(large.rows.count() * _shortlist_values(k, axes) / MAX_SHARED_VALUES)
+    own_wave = F.when(F.isnotnull("count"), F.pmod(F.xxhash64(_GROUP), F.lit(n_waves))).alias("wave")
+    routed = materialize(large.join(inputs, [_GROUP], "left").select(*inputs.columns, own_wave), partition_by=["wave"])
     parts = [_traverse_in_tasks(routed.where("wave IS NULL").drop("wave"), k, id_col, axes)]
     for wave in range(n_waves):
         parts.append(_traverse_in_passes(routed.where(f"wave = {wave}").drop("wave"), k, id_col, axes))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.randomness import uniform
 from outskirts.operators.neighbors import SearchGrid
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import crowded_keys
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
-from outskirts.workspace import materialize, materialize_measured
+from outskirts.workspace import materialize
 
 # Cells six radii wide copy a probe 4/3 times per gridded axis.
 CELL_RADII = 6.0
@@ -66,12 +66,10 @@ def vector_outliers(
     vectors = doubtful = vectors.select(id_col, *axes)
     grid = fit_grid(vectors, radius, axes)
 
-    cell_sizes = grid.locate(vectors).groupBy(*grid.keys).count()
-    crowded, measured = materialize_measured(
-        cell_sizes.where(F.col("count") > WITNESS_GROWTH * n_witnesses), largest=F.max("count")
-    )
-    while (measured["largest"] or 0) > WITNESS_GROWTH * n_witnesses:
-        crowds = lookup_join(grid.locate(vectors), crowded.where(F.col("count") > WITNESS_GROWTH * n_witnesses), grid.keys)
+    crowded = crowded_keys(grid.locate(vectors), grid.keys, WITNESS_GROWTH * n_witnesses)
+    largest = 0 if crowded.is_empty else crowded.rows.agg(F.max("count")).first()[0]
+    while largest > WITNESS_GROWTH * n_witnesses:
+        crowds = crowded.join(grid.locate(vectors), grid.keys).where(F.col("count") > WITNESS_GROWTH * n_witnesses)
         witnesses = crowds.where(uniform("witness", id_col, DEFAULT_SEED) * F.col("count") < n_witnesses)
         # Here the witnesses are the few and the doubtful the many, so it is the doubtful that are split up.
         met = grid.pairs(witnesses.select(*axes), doubtful, dense=True)

@@ -10,7 +10,7 @@ from outskirts.operators import grid
 from outskirts.operators.assignment import covering_radius
 from outskirts.operators.kcenter import two_stage_centers
 from outskirts.operators.outliers import exact_outliers, top_outliers
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import Lookup
 from outskirts.operators.traversal import traverse_groups
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.plans.defaults import MAX_NEIGHBORS, RADIUS
@@ -181,7 +181,7 @@ def auto_radius_per_file(
     by = ["file_name"]
     points = materialize(point_files.planar_points(read_table(spark, data_dir, "point_lines")))
     picks = traverse_groups(points, k, "file_name", "line_id")
-    files = materialize(picks.groupBy(*by).agg(F.sum("weight").alias("n_points"), F.min("radius").alias("radius")))
-    scaled = lookup_join(points, files.where("radius > 0"), by)
+    files = Lookup(picks.groupBy(*by).agg(F.sum("weight").alias("n_points"), F.min("radius").alias("radius")))
+    scaled = files.join(points, by).where("radius > 0")
     bounds = grid.outlier_bounds(grid.neighborhoods(scaled, F.col("radius"), by), max_neighbors, by)
-    return files.join(bounds.drop("n_points"), by, "left")
+    return files.rows.join(bounds.drop("n_points"), by, "left")

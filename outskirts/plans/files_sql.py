@@ -2,7 +2,7 @@
 
 from outskirts.plans.common_sql import FIELD, LINE_POINTS, PADDING, balls, blocks, bounds, traversal
 
-_JUDGED = f"""judged AS (
+_CHECKED = f"""checked AS (
     SELECT line_id, file_name, string_split(line, ',') AS fields,
            [try_cast(trim(field, {PADDING}) AS double) FOR field IN fields] AS coords,
            CASE WHEN coalesce(trim(line, {PADDING}), '') = '' THEN 'blank'
@@ -13,14 +13,14 @@ _JUDGED = f"""judged AS (
     FROM point_lines)"""
 
 READ_POINTS = f"""
-WITH {_JUDGED}
+WITH {_CHECKED}
 SELECT line_id, generate_subscripts(coords, 1)::int AS axis, len(coords)::int AS n_dims, unnest(coords) AS coordinate
-FROM judged WHERE verdict IN ('ok', 'wrong_arity')
+FROM checked WHERE verdict IN ('ok', 'wrong_arity')
 """
 
 POINT_FILE_AUDIT = f"""
-WITH {_JUDGED}
-SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id FROM judged GROUP BY ALL
+WITH {_CHECKED}
+SELECT file_name, verdict, count(*) AS n_lines, min(line_id) AS first_line_id FROM checked GROUP BY ALL
 """
 
 CLEAN_POINT_FILES = f"WITH {LINE_POINTS} SELECT file_name, x, y FROM {balls()} WHERE n_neighbors > 5"

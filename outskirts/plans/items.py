@@ -109,7 +109,10 @@ def item_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how large an exact count table would be, per endpoint and for the whole log."""
     return frequent.estimate_distinct(load_items(spark, data_dir), "endpoint").selectExpr(
-        "if(is_total, 'all', 'endpoint') AS scope", "coalesce(endpoint, '') AS endpoint", "n_occurrences", "est_distinct"
+        "if(is_total, 'all', 'endpoint') AS scope",
+        "coalesce(endpoint, '') AS endpoint",
+        "n_occurrences",
+        "est_distinct",
     )
 
 

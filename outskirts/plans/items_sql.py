@@ -47,7 +47,9 @@ days AS (
            count(*) >= 15e-3 * sum(count(*)) OVER (PARTITION BY log_date) AS frequent
     FROM items GROUP BY log_date, item)
 SELECT log_date, item, coalesce(today.n, 0) AS n_occurrences, coalesce(earlier.n, 0) AS n_day_before,
-       CASE WHEN today.frequent AND earlier.frequent THEN 'steady' WHEN today.frequent THEN 'new' ELSE 'gone' END AS trend
+       CASE WHEN today.frequent AND earlier.frequent THEN 'steady'
+            WHEN today.frequent THEN 'new'
+            ELSE 'gone' END AS trend
 FROM days today FULL JOIN (SELECT * REPLACE (log_date + 1 AS log_date) FROM days) earlier USING (log_date, item)
 WHERE (today.frequent OR earlier.frequent) AND log_date IN (SELECT log_date FROM days)
 """

@@ -28,7 +28,8 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def _default_length(spark: SparkSession, data_dir: str) -> int:
     """The default share of all lines in the stored batches."""
-    sizes = read_table(spark, data_dir, "item_batches").selectExpr("batch_id", "array_size(array_compact(payload)) AS n")
+    batches = read_table(spark, data_dir, "item_batches")
+    sizes = batches.selectExpr("batch_id", "array_size(array_compact(payload)) AS n")
     return (sizes.distinct().agg(F.sum("n")).first()[0] or 0) * PREFIX_PERCENT // 100
 
 
@@ -60,6 +61,29 @@ def frequent_lines_report(
     return report.select("method", "item", "place", "is_frequent", "structure_size")
 
 
+def ingest_lines(
+    spark: SparkSession,
+    *,
+    folder: str | None = None,
+    host: str | None = None,
+    port: int | None = None,
+    follow: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Append each line of a socket or folder once to a stored table, and return that table.
+
+    A folder is read up to the files that have arrived. A socket, or a folder with ``follow``, is read
+    until the query is stopped.
+    """
+    job = LandLinesJob(spark, _folder(spark, output_dir))
+    stream = line_stream(spark, folder=folder, host=host, port=port)
+    if follow or folder is None:
+        job.start(stream).awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.lines.read()
+
+
 def stream_frequent_items(
     spark: SparkSession,
     data_dir: str,
@@ -81,9 +105,7 @@ def stream_frequent_items(
 
 def read_item_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each streamed line once, with the batch that it came in."""
-    job = LandLinesJob(spark, _folder(spark, output_dir))
-    job.catch_up(line_stream(spark, folder=table_pattern(data_dir, "item_batches")))
-    return job.lines.read()
+    return ingest_lines(spark, folder=table_pattern(data_dir, "item_batches"), output_dir=output_dir)
 
 
 def stream_first_n(

@@ -30,7 +30,8 @@ WITH windowed AS (
     SELECT item, time_bucket(INTERVAL 6 HOUR, make_timestamp(epoch_us(sent_at))) - to_hours(6 * back) AS window_start
     FROM item_log, range(4) r(back)
     WHERE item IS NOT NULL AND epoch_us(received_at) - epoch_us(sent_at) BETWEEN 0 AND 3600000000)
-SELECT window_start, item, count(*) AS n_occurrences, (sum(count(*)) OVER (PARTITION BY window_start))::bigint AS n_window
+SELECT window_start, item, count(*) AS n_occurrences,
+       (sum(count(*)) OVER (PARTITION BY window_start))::bigint AS n_window
 FROM windowed GROUP BY window_start, item QUALIFY n_occurrences >= 15e-3 * n_window
 """
 

@@ -1,11 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def _open(spark: SparkSession | SparkContext, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -21,7 +23,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    files, location = _open(spark, path)
+    files.createNewFile(location)
+
+
+def remover(spark: SparkSession | SparkContext, folder: str) -> Callable[[], object]:
+    """A function that deletes a folder which this process named and created, even after ``spark.stop()``."""
+    files, location = _open(spark, folder)
+    return lambda: files.delete(location, True)
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this process named and created."""
-    files, location = _open(spark, folder)
-    files.delete(location, True)
+    remover(spark, folder)()

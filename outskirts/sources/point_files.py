@@ -58,11 +58,11 @@ def split_points(lines: DataFrame, *, strict: bool = False) -> tuple[DataFrame,
 
     With ``strict`` the first bad line raises ``BadLineError`` instead.
     """
-    judged = lines.withColumn("verdict", line_verdict("line"))
-    rejects = judged.where("verdict != 'ok'")
+    checked = lines.withColumn("verdict", line_verdict("line"))
+    rejects = checked.where("verdict != 'ok'")
     if strict and (bad := rejects.orderBy("line_id").first()):
         raise BadLineError(f"line {bad.line_id} of {bad.file_name} is {bad.verdict}: {bad.line!r}")
-    points = judged.where("verdict = 'ok'").withColumn("coords", parse_fields("line"))
+    points = checked.where("verdict = 'ok'").withColumn("coords", parse_fields("line"))
     return points.drop("line", "verdict"), rejects
 
 

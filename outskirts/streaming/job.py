@@ -5,6 +5,7 @@ version ``n - 1``. When Spark replays a batch after a stop, the writes that had
 and the others see the same input as before.
 """
 
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from outskirts.sources import filesystem
 from outskirts.sources.stored_table import StoredTable
 from outskirts.workspace import materialize, scratch_scope
 
@@ -34,7 +36,8 @@ def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains in ``folder``.
 
-    To resume after a stop, make the same job on the same folder and start it again.
+    To resume after a stop, make the same job on the same folder and start it again. ``settings`` are
+    the parameters that the stored state depends on; resuming with others is refused.
     """
 
     output_mode = "append"
@@ -42,9 +45,10 @@ class StreamJob(ABC):
     # Whether ``prepare`` uses Spark's state store. Such a micro-batch must be computed exactly once.
     stateful = False
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
+        self._signature = ",".join([type(self).__name__, *(f"{name}={value}" for name, value in settings.items())])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations in front of ``absorb``."""
@@ -56,6 +60,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the query; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
+        self._claim_folder()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -73,6 +78,13 @@ class StreamJob(ABC):
         """Where Spark keeps the query's offsets and state."""
         return f"{self.folder}/checkpoint"
 
+    def _claim_folder(self) -> None:
+        markers = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.folder)}/settings/*")
+        if not markers:
+            filesystem.touch(self.spark, f"{self.folder}/settings/{self._signature}")
+        elif (earlier := posixpath.basename(markers[0])) != self._signature:
+            raise ValueError(f"{self.folder} holds the state of {earlier}; {self._signature} needs a folder of its own")
+
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key=key)
 

@@ -6,6 +6,7 @@ A socket delivers bare lines, which are packed into the same layout. Each ``batc
 
 import time
 from abc import abstractmethod
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ class FirstLinesJob(_BatchedLinesJob):
 
     POLL_SECONDS = 0.2
 
-    def __init__(self, spark: SparkSession, folder: str, n: int):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, n: int, **settings: object):
+        super().__init__(spark, folder, n=n, **settings)
         if n < 0:
             raise ValueError(f"n must not be negative, got {n}")
         self.n = n
@@ -87,25 +88,29 @@ class FirstLinesJob(_BatchedLinesJob):
     def _land(self, lines: DataFrame, version: int, n_landed: int) -> None:
         self.lines.append(lines, version, mark=n_landed)
 
+    def _n_done(self) -> int:
+        return self.lines.mark()
+
     def run(self, stream: DataFrame, idle_seconds: float | None = None) -> None:
         """Read until ``n`` lines are landed and stop the stream, or raise ``StreamEndedError``.
 
         Without ``idle_seconds`` the stream ends with the files that have arrived. With it the job waits
         for more, as a socket requires, until nothing has come for that long.
         """
-        if self.lines.mark() >= self.n:
+        self._claim_folder()
+        if self._n_done() >= self.n:
             return
         query = self.start(stream) if idle_seconds else self.start(stream, availableNow=True)
         try:
             last_busy = time.monotonic()
-            while not query.awaitTermination(self.POLL_SECONDS) and self.lines.mark() < self.n:
+            while not query.awaitTermination(self.POLL_SECONDS) and self._n_done() < self.n:
                 if query.status["isDataAvailable"]:
                     last_busy = time.monotonic()
                 elif idle_seconds and time.monotonic() - last_busy > idle_seconds:
                     break
         finally:
             query.stop()
-        if (n_landed := self.lines.mark()) < self.n:
+        if (n_landed := self._n_done()) < self.n:
             raise StreamEndedError(f"the stream ended after {n_landed} of {self.n} lines")
 
 
@@ -113,17 +118,19 @@ class FrequentLinesJob(FirstLinesJob):
     """Feeds the same first ``n`` lines to exact counting, a reservoir and a sticky table."""
 
     def __init__(self, spark: SparkSession, folder: str, n: int, frequency: Frequency, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder, positive_int("n", n))
+        super().__init__(spark, folder, positive_int("n", n), seed=seed, **asdict(frequency))
         self._frequency = frequency
         self._reservoir = ReservoirJob(spark, folder, frequency.reservoir_size, seed)
         self._sticky = StickyJob(spark, folder, frequency.admission_rate(self.n), seed)
 
     def _land(self, lines: DataFrame, version: int, n_landed: int) -> None:
-        items = lines.selectExpr("stream_index AS seq", "item")
+        super()._land(lines, version, n_landed)
+        items = self.lines.appended(version).selectExpr("stream_index AS seq", "item")
         self._reservoir.absorb(items, version)
         self._sticky.absorb(items, version)
-        # Landing comes last because its mark is what declares the job finished.
-        super()._land(lines, version, n_landed)
+
+    def _n_done(self) -> int:
+        return self.lines.mark(as_of=self._sticky.tracked.version)
 
     def comparison(self) -> MethodComparison:
         """What the three methods report, once ``run`` has returned."""

@@ -15,7 +15,7 @@ from outskirts.operators import grid
 from outskirts.operators.assignment import assign_to_centers, cluster_extents, covering_radius
 from outskirts.operators.ball_sizes import BallCounter
 from outskirts.operators.kcenter import two_stage_centers
-from outskirts.operators.skew import balanced_join, lookup_join, shuffle_width
+from outskirts.operators.skew import Lookup, balanced_join, shuffle_width
 from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.sources.tables import SCHEMAS
@@ -26,8 +26,8 @@ from outskirts.workspace import materialize
 class _FeedJob(StreamJob):
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings: object):
+        super().__init__(spark, folder, **settings)
         self.quarantine = self._table("quarantine", SCHEMAS["point_feed"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class GridOutliersJob(_FeedJob):
     TILE_BITS = 4
 
     def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, radius=float(radius), max_neighbors=max_neighbors)
         self._radius = positive_decimal("radius", radius)
         self._max_neighbors = positive_int("max_neighbors", max_neighbors)
         self.cells = self._table("cells", "i bigint, j bigint, size bigint", key=["i", "j"])
@@ -67,10 +67,10 @@ class GridOutliersJob(_FeedJob):
 
         tile = {"tile_i": F.shiftright("i", self.TILE_BITS), "tile_j": F.shiftright("j", self.TILE_BITS)}
         touched = cells_with_margin(added, self.TILE_BITS, grid.OUTER_MARGIN).select(*TILE)
-        tiles = materialize(grid.with_surrounding_ring(touched))
-        nearby = lookup_join(self.cells.read(version).withColumns(tile), tiles, TILE, "left_semi")
+        tiles = Lookup(grid.with_surrounding_ring(touched))
+        nearby = tiles.join(self.cells.read(version).withColumns(tile), TILE, "left_semi")
         classified = grid.with_status(grid.with_block_sums(nearby.drop(*TILE)), self._max_neighbors)
-        affected = classified.withColumns(tile).join(tiles.where("is_affected"), TILE, "left_semi")
+        affected = classified.withColumns(tile).join(tiles.rows.where("is_affected"), TILE, "left_semi")
         self.flagged.upsert(affected, version, delete_if=F.expr("status = 'inlier'"))
 
 
@@ -81,15 +81,14 @@ class ScorePointsJob(_FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_points: DataFrame, radius: float, max_neighbors: int):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, radius=float(radius), max_neighbors=max_neighbors)
         self._max_neighbors = positive_int("max_neighbors", max_neighbors)
         self._counter = BallCounter(stored_points, radius)
         self.flagged = self._table("flagged", "feed_id bigint, x double, y double, n_neighbors bigint")
 
     def _absorb_points(self, points: DataFrame, version: int) -> None:
-        counts = self._counter.count_around(points.select(*PLANE).distinct())
-        counted = balanced_join(points.select("feed_id", *PLANE), counts, PLANE, "left")
-        with_itself = counted.withColumn("n_neighbors", F.expr("coalesce(n_neighbors, 0) + 1"))
+        counted = balanced_join(points.select("feed_id", *PLANE), self._counter.count_around(points), PLANE)
+        with_itself = counted.withColumn("n_neighbors", F.col("n_neighbors") + 1)
         self.flagged.append(with_itself.where(F.col("n_neighbors") <= self._max_neighbors), version)
 
 
@@ -134,11 +133,13 @@ class KCenterJob(_FeedJob):
     EXACT = -2_000
 
     def __init__(self, spark: SparkSession, folder: str, k: int, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, k=k)
         self._k = positive_int("k", k)
         self._seed = seed
         self.candidates = self._table("candidates", "feed_id bigint, x double, y double")
-        self.centers = self._table("centers", "feed_id bigint, x double, y double, n_points bigint, radius_bound double")
+        self.centers = self._table(
+            "centers", "feed_id bigint, x double, y double, n_points bigint, radius_bound double"
+        )
 
     def _absorb_points(self, points: DataFrame, version: int) -> None:
         n_new = points.count()
@@ -161,5 +162,7 @@ class KCenterJob(_FeedJob):
     def _one_per_cell(self, points: DataFrame, exponent: int) -> DataFrame:
         side = math.ldexp(1, exponent)
         # From 2**53 sides on, every double is a cell of its own and the index could overflow.
-        cell = [F.when(F.abs(axis) < side * 2**53, cell_index(axis, side) * side).otherwise(F.col(axis)) for axis in PLANE]
+        cell = [
+            F.when(F.abs(axis) < side * 2**53, cell_index(axis, side) * side).otherwise(F.col(axis)) for axis in PLANE
+        ]
         return points.groupBy(*cell).agg(F.min(F.struct("feed_id", *PLANE)).alias("first")).select("first.*")

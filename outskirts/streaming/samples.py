@@ -23,7 +23,7 @@ class ReservoirJob(_ItemJob):
     """Keeps in ``sample`` a uniform sample of ``size`` occurrences, the same however the stream is cut."""
 
     def __init__(self, spark: SparkSession, folder: str, size: int, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, size=size, seed=seed)
         self._size = positive_int("size", size)
         self._seed = seed
         self.sample = self._table("sample", "seq bigint, item string")
@@ -37,7 +37,7 @@ class StickyJob(_ItemJob):
     """Keeps in ``tracked`` the sticky-sampling table of a stream whose batches come in ``seq`` order."""
 
     def __init__(self, spark: SparkSession, folder: str, rate: float, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, rate=rate, seed=seed)
         self._rate = share("rate", rate)
         self._seed = seed
         self.tracked = self._table("tracked", "item string, admitted_seq bigint, est_count bigint")
@@ -57,7 +57,7 @@ class HeavyHittersJob(_ItemJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, phi: float, epsilon: float):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, epsilon=epsilon)
         if not 0 < epsilon < share("phi", phi):
             raise ValueError(f"need 0 < epsilon < phi, got epsilon={epsilon}, phi={phi}")
         self._n_counters = math.ceil(2 / epsilon)

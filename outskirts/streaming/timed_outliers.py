@@ -1,8 +1,8 @@
 """Exact outliers of a ``point_feed`` stream among the points observed around the same time.
 
 Rows arrive in ``received_at`` order and count only if received at most an hour after ``observed_at``.
-So everything observed more than an hour before the latest arrival is complete and can be judged for
-good. Only the rows that may still be needed are kept, which also serves to recognize repeats.
+So everything observed more than an hour before the latest arrival is complete and its results are
+final. Only the rows that may still be needed are kept, which also serves to recognize repeats.
 """
 
 from abc import abstractmethod
@@ -26,29 +26,34 @@ _BEGINNING = -(2**62)
 class _TimedJob(StreamJob):
     """Appends final results to ``closed``, once, and rows that do not count to ``set_aside``.
 
-    ``pending`` holds the rows still needed; its mark is the time before which all is judged.
+    ``pending`` holds the rows still needed; its mark is the time before which all is final.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, step_micros: int, lookback_micros: int):
-        super().__init__(spark, folder)
-        self._step = step_micros
+    # The schema of the results, and the unit of time in which they become final.
+    RESULT: str
+    STEP_MICROS: int
+
+    def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int, lookback_micros: int = 0):
+        self._radius = positive_decimal("radius", radius)
+        self._max_neighbors = positive_int("max_neighbors", max_neighbors)
         self._lookback = lookback_micros
-        self.closed = self._table("closed", schema)
-        self.still_open = self._table("still_open", schema)
+        super().__init__(spark, folder, radius=self._radius, max_neighbors=max_neighbors, lookback=lookback_micros)
+        self.closed = self._table("closed", self.RESULT)
+        self.still_open = self._table("still_open", self.RESULT)
         self.pending = self._table("pending", "feed_id bigint, x double, y double, observed_at timestamp")
         self.set_aside = self._table("set_aside", f"{SCHEMAS['point_feed']}, reason string")
 
     @abstractmethod
-    def _judge(self, rows: DataFrame, is_due: Column) -> DataFrame:
+    def _evaluate(self, rows: DataFrame, is_due: Column) -> DataFrame:
         """The results for those ``rows`` that satisfy ``is_due``."""
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         observed = F.unix_micros("observed_at")
-        judged_until = self.pending.mark(as_of=version - 1, default=_BEGINNING)
+        closed_until = self.pending.mark(as_of=version - 1, default=_BEGINNING)
         reason = F.coalesce(
             F.when(~has_position(), "bad_position"),
             timing_fault("observed_at", "received_at", MAX_DELAY_MICROS),
-            F.when(observed < judged_until, "already_judged"),
+            F.when(observed < closed_until, "already_closed"),
         )
         batch, measured = materialize_measured(
             batch.dropDuplicates(["feed_id"]).withColumn("reason", reason), latest=F.max(F.unix_micros("received_at"))
@@ -59,12 +64,12 @@ class _TimedJob(StreamJob):
 
         earlier = self.pending.read(version - 1)
         fresh = batch.where("reason IS NULL").join(earlier, "feed_id", "left_anti").select(*earlier.columns)
-        complete_until = (measured["latest"] - MAX_DELAY_MICROS) // self._step * self._step
-        if complete_until <= judged_until:
-            self.pending.append(fresh, version, mark=judged_until)
+        complete_until = (measured["latest"] - MAX_DELAY_MICROS) // self.STEP_MICROS * self.STEP_MICROS
+        if complete_until <= closed_until:
+            self.pending.append(fresh, version, mark=closed_until)
             return
         rows = earlier.union(fresh)
-        self.closed.append(self._judge(rows, (observed >= judged_until) & (observed < complete_until)), version)
+        self.closed.append(self._evaluate(rows, (observed >= closed_until) & (observed < complete_until)), version)
         self.pending.replace(rows.where(observed >= complete_until - self._lookback), version, mark=complete_until)
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -77,7 +82,7 @@ class _TimedJob(StreamJob):
         if (version := self.pending.version) >= 0:
             is_open = F.unix_micros("observed_at") >= self.pending.mark(version)
             with scratch_scope(self.spark):
-                self.still_open.replace(self._judge(self.pending.read(version), is_open), version)
+                self.still_open.replace(self._evaluate(self.pending.read(version), is_open), version)
 
     def result(self) -> DataFrame:
         """The final results, and the open ones if they were published after the latest batch."""
@@ -89,12 +94,10 @@ class _TimedJob(StreamJob):
 class DailyOutliersJob(_TimedJob):
     """The exact outliers of each UTC date of ``observed_at``, among that date's points."""
 
-    def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int):
-        super().__init__(spark, folder, "feed_id bigint, observed_date date, n_neighbors bigint", DAY_MICROS, 0)
-        self._radius = positive_decimal("radius", radius)
-        self._max_neighbors = positive_int("max_neighbors", max_neighbors)
+    RESULT = "feed_id bigint, observed_date date, n_neighbors bigint"
+    STEP_MICROS = DAY_MICROS
 
-    def _judge(self, rows: DataFrame, is_due: Column) -> DataFrame:
+    def _evaluate(self, rows: DataFrame, is_due: Column) -> DataFrame:
         dated = rows.where(is_due).select("feed_id", *PLANE, utc_date("observed_at").alias("observed_date"))
         return exact_outliers(dated, self._radius, self._max_neighbors, by=["observed_date"])
 
@@ -102,12 +105,12 @@ class DailyOutliersJob(_TimedJob):
 class RecentOutliersJob(_TimedJob):
     """Alerts for points with few neighbors among those observed in the ``hours`` up to them."""
 
+    RESULT = "feed_id bigint, observed_at timestamp, n_recent bigint"
+    STEP_MICROS = 1
+
     def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int, hours: int = 6):
-        lookback = positive_int("hours", hours) * HOUR_MICROS
-        super().__init__(spark, folder, "feed_id bigint, observed_at timestamp, n_recent bigint", 1, lookback)
-        self._radius = positive_decimal("radius", radius)
-        self._max_neighbors = positive_int("max_neighbors", max_neighbors)
+        super().__init__(spark, folder, radius, max_neighbors, positive_int("hours", hours) * HOUR_MICROS)
 
-    def _judge(self, rows: DataFrame, is_due: Column) -> DataFrame:
+    def _evaluate(self, rows: DataFrame, is_due: Column) -> DataFrame:
         points = rows.select("feed_id", *PLANE, "observed_at")
         return recent_outliers(points, self._radius, self._max_neighbors, "observed_at", self._lookback).where(is_due)

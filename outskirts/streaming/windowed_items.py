@@ -34,7 +34,7 @@ class WindowFrequentItemsJob(StreamJob):
         slide_hours: int = 6,
         max_delay_hours: int = 1,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, phi=phi, window=window_hours, slide=slide_hours, delay=max_delay_hours)
         self._phi = share("phi", phi)
         self._window_hours = positive_int("window_hours", window_hours)
         self._slide_hours = positive_int("slide_hours", slide_hours)

@@ -1,16 +1,21 @@
 """Intermediate tables in the cluster's shared folder.
 
 Writing a result out cuts its lineage, survives the loss of any executor, and tells the optimizer
-its true size. Everything goes below ``spark.checkpoint.dir``.
+its true size. Everything goes below ``spark.checkpoint.dir``. Intermediate tables are removed when
+their ``scratch_scope`` ends, or else when the process exits.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +38,27 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    parent = _scope.get() or f"{shared_root(spark)}/outskirts-{spark.sparkContext.applicationId}"
+    return _unused_path(_scope.get() or f"{shared_root(spark)}/outskirts", label)
+
+
+def _unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _process_scope(context: SparkContext, root: str) -> str:
+    """The folder for intermediate tables that are made outside any ``scratch_scope``."""
+    folder = _unused_path(f"{root}/outskirts", "scope")
+    remove = filesystem.remover(context, folder)
+
+    @atexit.register
+    def remove_unless_spark_is_gone() -> None:
+        with suppress(Py4JError, ConnectionError):
+            remove()
+
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block when it ends. Use its DataFrames inside the block."""
@@ -54,7 +76,7 @@ def materialize(
 ) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table, in ``session`` if given."""
     spark = session or rows.sparkSession
-    path = new_folder(spark, "step")
+    path = _unused_path(_scope.get() or _process_scope(spark.sparkContext, shared_root(spark)), "step")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -61,6 +61,10 @@ def item(rng: random.Random, progress: float) -> str | None:
     return rng.choices(choices, weights=[33, 8, 24, 35])[0]
 
 
+def payload(rng: random.Random, size: int | None, progress: float) -> list[str | None] | None:
+    return None if size is None else [item(rng, progress) for _ in range(size)]
+
+
 def vectors(rng: random.Random) -> list[list | None]:
     hubs = [[rng.uniform(-40, 40) * axis for axis in range(1, 9)] for _ in range(12)]
     found = [[round(value + rng.gauss(0, 0.9), 1) for value in rng.choice(hubs)] for _ in range(150)]
@@ -102,8 +106,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "item_batches": redelivered(
             rng,
             [
-                (2 * number, START + number * HOUR, [item(rng, number / 60) for _ in range(size)] if size >= 0 else None)
-                for number, size in enumerate([40, -1, 0, 1] + [rng.randrange(90) for _ in range(56)])
+                (2 * number, START + number * HOUR, payload(rng, size, number / 60))
+                for number, size in enumerate([40, None, 0, 1] + [rng.randrange(90) for _ in range(56)])
             ],
         ),
         "item_log": [

@@ -112,4 +112,5 @@ def test_a_saved_model_scores_without_the_training_points(spark, tmp_path):
         NoveltyModel.load(spark, str(tmp_path))
     NoveltyModel.fit(frame(spark, [(1, 0, 0), (2, 3, 4), (3, 100, 0)]), 2, 2).save(str(tmp_path))
     scored = NoveltyModel.load(spark, str(tmp_path)).score(frame(spark, [(7, 0, -5), (8, 0, 6), (9, 101, 0)]))
-    assert rows_of(scored, "point_id", "center_rank", "radius", "is_novel") == [(7, 1, 5, False), (8, 1, 5, True), (9, 2, 0, True)]
+    expected = [(7, 1, 5, False), (8, 1, 5, True), (9, 2, 0, True)]
+    assert rows_of(scored, "point_id", "center_rank", "radius", "is_novel") == expected

@@ -7,7 +7,8 @@ from outskirts.plans.vectors import embedding_isolation_scores
 from tests import brute_force
 from tests.helpers import duck, rows_of, write_tables
 
-USABLE = "SELECT vec_id, embedding FROM embeddings WHERE len([v FOR v IN embedding IF isfinite(v)]) = 64 AND len(embedding) = 64"
+USABLE = """SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([value FOR value IN embedding IF isfinite(value)]) = 64"""
 
 
 def assert_accurate(spark, data_dir):
@@ -15,7 +16,8 @@ def assert_accurate(spark, data_dir):
     ids = [vector[0] for vector in vectors]
     table = brute_force.distances(vectors, vectors)
     truth = np.sort(table, axis=1)[:, 3]
-    vec_ids, neighbor_ids, scores = map(np.array, zip(*rows_of(embedding_isolation_scores(spark, data_dir)), strict=True))
+    found = rows_of(embedding_isolation_scores(spark, data_dir))
+    vec_ids, neighbor_ids, scores = map(np.array, zip(*found, strict=True))
     assert vec_ids.tolist() == ids
     assert (neighbor_ids != vec_ids).all()
     assert np.array_equal(scores, table[np.arange(len(ids)), np.searchsorted(ids, neighbor_ids)])

@@ -18,8 +18,17 @@ from tests.helpers import frame, rows_of
 POINTS = brute_force.awkward_points()
 
 # Ids 1 and 2 coincide; 3-5 and 6-7 are exactly 5 apart.
-NINE = list(enumerate([(0.5, 0.5), (0.5, 0.5), (1, 1), (-0.5, 0.5), (4, 5), (20, 20), (23, 24), (-30, -30), (-4, 0.5)], 1))
-NINE = [(point_id, *place) for point_id, place in NINE]
+NINE = [
+    (1, 0.5, 0.5),
+    (2, 0.5, 0.5),
+    (3, 1, 1),
+    (4, -0.5, 0.5),
+    (5, 4, 5),
+    (6, 20, 20),
+    (7, 23, 24),
+    (8, -30, -30),
+    (9, -4, 0.5),
+]
 
 
 @pytest.mark.parametrize(
@@ -95,7 +104,8 @@ def test_tree_finds_the_kth_nearest_however_far(spark, monkeypatch, k, max_broad
 
 def test_ranking_is_filled_up_with_points_of_reach_zero(spark):
     points = frame(spark, [(number, 1.0, 1.0) for number in range(7)] + [(9, 4.0, 5.0)])
-    assert rows_of(isolation.most_isolated(points, 5, 3), "place", "point_id", "reach") == [(1, 9, 5), (2, 0, 0), (3, 1, 0)]
+    ranking = isolation.most_isolated(points, 5, 3)
+    assert rows_of(ranking, "place", "point_id", "reach") == [(1, 9, 5), (2, 0, 0), (3, 1, 0)]
     assert rows_of(isolation.most_isolated(points.where("point_id < 5"), 5, 3)) == []
 
 
@@ -112,7 +122,8 @@ def test_vector_outliers_in_a_crowded_cell(spark, monkeypatch):
     monkeypatch.setattr(vectors, "WITNESS_GROWTH", 2)
     rng = random.Random(3)
     rows = [(number, *(rng.gauss(3, 0.8) for _ in range(3))) for number in range(500)] + [(-1, 3.0, 3.0, 100.0)]
-    found = vectors.vector_outliers(frame(spark, rows, "vector_id bigint, a double, b double, c double"), 1, 3, ["a", "b", "c"])
+    table = frame(spark, rows, "vector_id bigint, a double, b double, c double")
+    found = vectors.vector_outliers(table, 1, 3, ["a", "b", "c"])
     assert rows_of(found) == brute_force.outliers(rows, 1, 3)
 
 

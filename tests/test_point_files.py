@@ -27,7 +27,8 @@ def folder(tmp_path):
 
 
 def quarantined(spark, output_dir):
-    return rows_of(StoredTable(spark, f"{output_dir}/quarantine", "file_name string, line string, verdict string").read())
+    table = StoredTable(spark, f"{output_dir}/quarantine", "file_name string, line string, verdict string")
+    return rows_of(table.read())
 
 
 def test_outlier_report(spark, folder, tmp_path):

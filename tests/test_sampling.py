@@ -1,6 +1,7 @@
 """The jobs that sample or summarize the item log, held to their guarantees by counting in plain Python."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -14,6 +15,19 @@ from tests.helpers import duck, frame, is_plausible, rows_of
 
 PHI, EPSILON, DELTA = 0.015, 0.005, 0.01
 
+JOBS = [
+    jobs.reservoir_sample,
+    jobs.reservoir_frequent_items,
+    jobs.sticky_counts,
+    jobs.sticky_frequent_items,
+    jobs.label_estimates,
+    jobs.frequent_items_report,
+    jobs.sticky_epsilon_sweep,
+    jobs.approx_distinct_items,
+    jobs.merge_reservoirs,
+    jobs.merge_item_summaries,
+]
+
 
 class Log:
     """A whole item log in memory."""
@@ -40,6 +54,13 @@ def log(request, table_dirs):
     return Log(table_dirs[request.param])
 
 
+@pytest.fixture(scope="module")
+def results(spark, log):
+    """The rows that each job returns for the log."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return dict(zip(JOBS, pool.map(lambda job: rows_of(job(spark, log.data_dir)), JOBS), strict=True))
+
+
 def assert_uniform(chosen_seqs: set[int], rows: list[tuple], size: int):
     """The right size, and the right share of every item, endpoint and tenth of the order."""
     assert len(chosen_seqs) == min(size, len(rows))
@@ -65,8 +86,8 @@ def test_threshold_is_inclusive_in_doubles_and_order_is_numeric(spark):
         assert [item for _, item in ranked] == ["-3", "07", "7", "10", "9" * 19, "x"]
 
 
-def test_reservoir_is_uniform(spark, log):
-    sample = rows_of(jobs.reservoir_sample(spark, log.data_dir))
+def test_reservoir_is_uniform(results, log):
+    sample = results[jobs.reservoir_sample]
     assert set(sample) <= {row[:2] for row in log.rows}
     assert_uniform({seq for seq, _ in sample}, log.rows, 1_000)
 
@@ -78,8 +99,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_partitioning(spark):
     assert rows_of(sampling.uniform_sample(rows, 20, seed=1)) != sample
 
 
-def test_reservoir_estimate(spark, log):
-    found = rows_of(jobs.reservoir_frequent_items(spark, log.data_dir))
+def test_reservoir_estimate(results, log):
+    found = results[jobs.reservoir_frequent_items]
     assert sum(row[1] for row in found) == min(67, log.n)
     assert sorted(row[3] for row in found) == list(range(1, len(found) + 1))
     for item, n_sampled, is_frequent, _ in found:
@@ -87,8 +108,8 @@ def test_reservoir_estimate(spark, log):
         assert n_sampled <= log.counts[item] and is_plausible(n_sampled, 67 * log.counts[item] / log.n)
 
 
-def test_sticky_table_counts_exactly_from_each_admission(spark, log):
-    table = rows_of(jobs.sticky_counts(spark, log.data_dir))
+def test_sticky_table_counts_exactly_from_each_admission(results, log):
+    table = results[jobs.sticky_counts]
     admitted = {item: seq for item, seq, _ in table}
     assert {(seq, item) for item, seq in admitted.items()} <= {row[:2] for row in log.rows}
     counted = Counter(item for seq, item, *_ in log.rows if seq >= admitted.get(item, seq + 1))
@@ -97,19 +118,19 @@ def test_sticky_table_counts_exactly_from_each_admission(spark, log):
     assert is_plausible(len(table), log.expected_tracked())
 
 
-def test_sticky_estimate(spark, log):
-    found = rows_of(jobs.sticky_frequent_items(spark, log.data_dir))
+def test_sticky_estimate(results, log):
+    found = results[jobs.sticky_frequent_items]
     assert log.with_share(PHI) <= {row[0] for row in found} <= log.with_share(PHI - EPSILON)
     for item, est_count, n_occurrences, is_frequent, _ in found:
         assert n_occurrences - 2 * EPSILON * log.n <= est_count <= n_occurrences == log.counts[item]
         assert is_frequent == (n_occurrences >= PHI * log.n)
 
 
-def test_report_sums_up_the_labeled_estimates(spark, log):
+def test_report_sums_up_the_labeled_estimates(results, log):
     frequent = log.with_share(PHI)
-    labeled = rows_of(jobs.label_estimates(spark, log.data_dir))
+    labeled = results[jobs.label_estimates]
     assert all(is_frequent == (item in frequent) for _, item, is_frequent in labeled)
-    exact, reservoir, sticky = rows_of(jobs.frequent_items_report(spark, log.data_dir))
+    exact, reservoir, sticky = results[jobs.frequent_items_report]
     assert exact == ("exact", len(log.counts), len(frequent), 0, 0)
     assert reservoir[1] == 67 and is_plausible(sticky[1], log.expected_tracked())
     for method, _, *figures in (reservoir, sticky):
@@ -117,8 +138,8 @@ def test_report_sums_up_the_labeled_estimates(spark, log):
         assert figures == [len(reported), len(reported - frequent), len(frequent - reported)]
 
 
-def test_epsilon_sweep(spark, log):
-    found = rows_of(jobs.sticky_epsilon_sweep(spark, log.data_dir))
+def test_epsilon_sweep(results, log):
+    found = results[jobs.sticky_epsilon_sweep]
     assert [row[0] for row in found] == [1, 2, 5, 10]
     for permille, n_tracked, n_reported, n_false, n_frequent in found:
         assert is_plausible(n_tracked, log.expected_tracked(permille / 1000))
@@ -126,27 +147,27 @@ def test_epsilon_sweep(spark, log):
         assert n_reported - n_false == n_frequent == len(log.with_share(PHI))
 
 
-def test_distinct_estimates(spark, log):
+def test_distinct_estimates(results, log):
     scopes = defaultdict(list, {("all", ""): [row[1] for row in log.rows]})
     for _, item, endpoint, _ in log.rows:
         scopes["endpoint", endpoint].append(item)
-    found = rows_of(jobs.approx_distinct_items(spark, log.data_dir))
+    found = results[jobs.approx_distinct_items]
     assert [row[:3] for row in found] == sorted((*scope, len(items)) for scope, items in scopes.items())
     for *scope, _, estimate in found:
         n_distinct = len(set(scopes[tuple(scope)]))
         assert abs(estimate - n_distinct) <= max(3, 0.05 * n_distinct)
 
 
-def test_merged_reservoirs(spark, log):
-    found = rows_of(jobs.merge_reservoirs(spark, log.data_dir))
+def test_merged_reservoirs(results, log):
+    found = results[jobs.merge_reservoirs]
     assert_uniform({seq for seq, _, _, in_merged in found if in_merged}, log.rows, 1_000)
     for endpoint in {row[2] for row in log.rows}:
         own_rows = [row for row in log.rows if row[2] == endpoint]
         assert_uniform({row[0] for row in found if row[1] == endpoint}, own_rows, 1_000)
 
 
-def test_weekly_answers_from_daily_summaries(spark, log):
-    found = rows_of(jobs.merge_item_summaries(spark, log.data_dir))
+def test_weekly_answers_from_daily_summaries(results, log):
+    found = results[jobs.merge_item_summaries]
     dates = {row[3] for row in log.rows}
     assert {row[0] for row in found} == dates
     for last in dates:

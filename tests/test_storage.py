@@ -11,6 +11,7 @@ from outskirts import workspace
 from outskirts.operators.edits import PointStore, StoredCellCounts, StoredOutliers
 from outskirts.operators.grid import count_cells
 from outskirts.plans import edits, edits_sql, grid
+from outskirts.plans.common_sql import USABLE
 from outskirts.sources import stored_table
 from outskirts.sources.stored_table import StoredTable
 from outskirts.sources.tables import load_points, read_table
@@ -94,7 +95,7 @@ def test_applying_the_same_edits_again_changes_nothing(spark, table_dirs, tmp_pa
     assert_matches_sql(merged.toArrow(), edits_sql.MERGE_POINT_EDITS, data_dir)
     store = PointStore(spark, str(tmp_path))
     assert store.table.version == 1
-    unusable = "SELECT DISTINCT edit_id FROM point_edits WHERE (is_delete OR abs(x) <= 1e9 AND abs(y) <= 1e9) IS NOT TRUE"
+    unusable = f"SELECT DISTINCT edit_id FROM point_edits WHERE (is_delete OR {USABLE}) IS NOT TRUE"
     assert rows_of(store.ignored_edits.read(), "edit_id") == sorted(duck(data_dir).sql(unusable).fetchall()) != []
 
 

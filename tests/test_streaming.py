@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -23,8 +24,9 @@ from tests.awkward_tables import HOUR, START
 from tests.helpers import arrow_table, assert_matches_sql, duck, frame, rows_of
 
 TABLES = awkward_tables.build()
-BATCHES = dict((row[0], row[2] or []) for row in TABLES["item_batches"])
+BATCHES = {row[0]: row[2] or [] for row in TABLES["item_batches"]}
 LINES = [line for payload in BATCHES.values() for line in payload if line is not None]
+FIRST_LINES = LINES[:-7]
 FREQUENCY = Frequency(0.05, 0.03, 0.1)
 
 
@@ -48,7 +50,7 @@ class Arrivals:
             os.utime(path, (1e9 + self._n_files,) * 2)
         return folder_stream(self._spark, str(self._folder), table, max_files=1)
 
-    def run_with_crash(self, table, job_class, *arguments, crash_on):
+    def run_with_crash(self, job_class, table, crash_on, arguments):
         """Stop just before the second batch is written to the table ``crash_on``, then resume in a new job."""
         stream = self.deliver(table)
         doomed, resumed = (job_class(self._spark, self.job_folder, *arguments) for _ in range(2))
@@ -76,37 +78,70 @@ def arrivals(spark, tmp_path):
     return Arrivals(spark, tmp_path)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dir(table_dirs):
     return table_dirs["awkward"]
 
 
-def test_each_line_lands_once(arrivals, data_dir):
-    job = arrivals.run_with_crash("item_batches", lines.LandLinesJob, crash_on="lines")
+@pytest.fixture(scope="module")
+def resumed(spark, data_dir, tmp_path_factory):
+    """Each kind of job after a crash and a restart. They run a few at a time."""
+    scenarios = {
+        lines.LandLinesJob: ("item_batches", "lines", ()),
+        lines.ItemCountsJob: ("item_batches", "counts", ()),
+        lines.FrequentLinesJob: ("item_batches", "lines", (len(FIRST_LINES), FREQUENCY)),
+        samples.ReservoirJob: ("item_log", "sample", (50,)),
+        samples.StickyJob: ("item_log", "tracked", (0.02,)),
+        samples.HeavyHittersJob: ("item_log", "frequent", (0.012, 0.01)),
+        WindowFrequentItemsJob: ("item_log", "closed", (0.015,)),
+        points.GridOutliersJob: ("point_feed", "flagged", (10, 5)),
+        points.ScorePointsJob: ("point_feed", "flagged", (load_points(spark, data_dir), 10, 5)),
+        points.CenterRadiusJob: ("point_feed", "daily", (load_centers(spark, data_dir, "medium"),)),
+        DailyOutliersJob: ("point_feed", "pending", (10, 5)),
+        RecentOutliersJob: ("point_feed", "pending", (10, 5)),
+        points.KCenterJob: ("point_feed", "candidates", (8,)),
+    }
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            job_class: pool.submit(Arrivals(spark, tmp_path_factory.mktemp("job")).run_with_crash, job_class, *scenario)
+            for job_class, scenario in scenarios.items()
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def test_each_line_lands_once(resumed, data_dir):
+    job = resumed[lines.LandLinesJob].result()
     assert_matches_sql(job.lines.read().toArrow(), streams_sql.READ_ITEM_STREAM, data_dir)
 
 
-def test_counts_ignore_redelivered_batches(arrivals):
-    job = arrivals.run_with_crash("item_batches", lines.ItemCountsJob, crash_on="counts")
+def test_counts_ignore_redelivered_batches(resumed):
+    job = resumed[lines.ItemCountsJob].result()
     assert dict(rows_of(job.counts.read())) == Counter(LINES)
 
 
-def test_three_methods_see_the_same_first_lines(spark, arrivals):
-    n = len(LINES) - 7
-    job = arrivals.run_with_crash("item_batches", lines.FrequentLinesJob, n, FREQUENCY, crash_on="lines")
-    assert rows_of(job.lines.read()) == list(enumerate(LINES[:n]))
-    in_one_go = MethodComparison.of_table(frame(spark, enumerate(LINES[:n]), "seq bigint, item string"), FREQUENCY)
+def test_three_methods_see_the_same_first_lines(spark, resumed):
+    job = resumed[lines.FrequentLinesJob].result()
+    assert rows_of(job.lines.read()) == list(enumerate(FIRST_LINES))
+    in_one_go = MethodComparison.of_table(frame(spark, enumerate(FIRST_LINES), "seq bigint, item string"), FREQUENCY)
     assert rows_of(job.comparison().labeled_items()) == rows_of(in_one_go.labeled_items())
 
 
 def test_a_short_stream_fails_and_can_be_resumed_up_to_the_cut(spark, arrivals):
-    job = lines.FirstLinesJob(spark, arrivals.job_folder, 4)
+    job, started = lines.FirstLinesJob(spark, arrivals.job_folder, 4), []
+
+    def start_and_remember(stream, **trigger):
+        started.append(lines.FirstLinesJob.start(job, stream, **trigger))
+        return started[-1]
+
+    job.start = start_and_remember
     with pytest.raises(lines.StreamEndedError, match="after 2 of 4 lines"):
         job.run(arrivals.deliver("item_batches", [(1, START, ["a", None, "b"])], n_files=1))
     later = [(3, START, ["d", "e"]), (1, START, ["a", None, "b"]), (2, START, ["c"])]
     job.run(arrivals.deliver("item_batches", later, n_files=1), idle_seconds=600)
     assert rows_of(job.lines.read()) == list(enumerate("abcd"))
-    assert not spark.streams.active
+    assert len(started) == 2 and not any(query.isActive for query in started)
+    with pytest.raises(ValueError, match="holds the state of FirstLinesJob,n=4"):
+        lines.FirstLinesJob(spark, arrivals.job_folder, 3).run(arrivals.deliver("item_batches", [], n_files=1))
 
 
 def test_bare_lines_as_from_a_socket_keep_their_order_until_it_falls_silent(spark, tmp_path, monkeypatch):
@@ -134,19 +169,20 @@ def test_report_on_the_sample_stream(spark, table_dirs):
     assert sizes["exact"] == len(counts) and sizes["sticky"] <= 1.2 * 1_761
 
 
-def test_streamed_reservoir_equals_that_of_the_table(spark, arrivals, data_dir):
-    job = arrivals.run_with_crash("item_log", samples.ReservoirJob, 50, crash_on="sample")
-    assert rows_of(job.sample.read()) == rows_of(sampling.uniform_sample(load_items(spark, data_dir), 50), "seq", "item")
+def test_streamed_reservoir_equals_that_of_the_table(spark, resumed, data_dir):
+    job = resumed[samples.ReservoirJob].result()
+    expected = sampling.uniform_sample(load_items(spark, data_dir), 50)
+    assert rows_of(job.sample.read()) == rows_of(expected, "seq", "item")
 
 
-def test_streamed_sticky_table_equals_that_of_the_table(spark, arrivals, data_dir):
-    job = arrivals.run_with_crash("item_log", samples.StickyJob, 0.02, crash_on="tracked")
+def test_streamed_sticky_table_equals_that_of_the_table(spark, resumed, data_dir):
+    job = resumed[samples.StickyJob].result()
     expected = sampling.sticky_table(load_items(spark, data_dir), 0.02).drop("n_occurrences")
     assert rows_of(job.tracked.read()) == rows_of(expected)
 
 
-def test_heavy_hitters_include_early_and_late_items(arrivals):
-    job = arrivals.run_with_crash("item_log", samples.HeavyHittersJob, 0.012, 0.01, crash_on="frequent")
+def test_heavy_hitters_include_early_and_late_items(resumed):
+    job = resumed[samples.HeavyHittersJob].result()
     counts = Counter(row[1] for row in TABLES["item_log"] if row[1] is not None)
     n, found = counts.total(), rows_of(job.frequent.read())
     assert {"10", "2"} <= {item for item, count in counts.items() if count >= 0.012 * n} <= {row[0] for row in found}
@@ -155,29 +191,28 @@ def test_heavy_hitters_include_early_and_late_items(arrivals):
     assert job.counters.read().count() <= 200
 
 
-def test_each_window_is_written_once(arrivals, data_dir):
-    job = arrivals.run_with_crash("item_log", WindowFrequentItemsJob, 0.015, crash_on="closed")
+def test_each_window_is_written_once(resumed, data_dir):
+    job = resumed[WindowFrequentItemsJob].result()
     assert_matches_sql(job.result().toArrow(), streams_sql.STREAM_WINDOW_FREQUENT_ITEMS, data_dir)
     assert not job.closed.read().isEmpty() and not job.still_open.read().isEmpty()
     mistimed = [row[:1] for row in TABLES["item_log"] if row[3] is None or not row[3] <= row[4] <= row[3] + HOUR]
     assert rows_of(job.set_aside(), "seq") == mistimed
 
 
-def test_cells_that_fill_up_leave_the_flagged_table(arrivals, data_dir):
-    job = arrivals.run_with_crash("point_feed", points.GridOutliersJob, 10, 5, crash_on="flagged")
+def test_cells_that_fill_up_leave_the_flagged_table(resumed, data_dir):
+    job = resumed[points.GridOutliersJob].result()
     assert_matches_sql(job.flagged.read().toArrow(), streams_sql.STREAM_GRID_OUTLIERS, data_dir)
     assert set(rows_of(job.flagged.read(as_of=0), "i", "j")) - set(rows_of(job.flagged.read(), "i", "j"))
 
 
-def test_each_feed_point_is_scored_once(spark, arrivals, data_dir):
-    job = arrivals.run_with_crash("point_feed", points.ScorePointsJob, load_points(spark, data_dir), 10, 5, crash_on="flagged")
+def test_each_feed_point_is_scored_once(resumed, data_dir):
+    job = resumed[points.ScorePointsJob].result()
     assert_matches_sql(job.flagged.read().toArrow(), streams_sql.STREAM_SCORE_POINTS, data_dir)
     assert job.quarantine.read().count() == len(awkward_tables.BAD_POSITIONS)
 
 
-def test_late_rows_correct_past_dates(spark, arrivals, data_dir):
-    centers = load_centers(spark, data_dir, "medium")
-    job = arrivals.run_with_crash("point_feed", points.CenterRadiusJob, centers, crash_on="daily")
+def test_late_rows_correct_past_dates(resumed, data_dir):
+    job = resumed[points.CenterRadiusJob].result()
     assert_matches_sql(job.daily.read().toArrow(), streams_sql.STREAM_CENTER_RADIUS, data_dir)
 
 
@@ -186,8 +221,8 @@ def test_late_rows_correct_past_dates(spark, arrivals, data_dir):
     [(DailyOutliersJob, streams_sql.STREAM_WINDOW_OUTLIERS), (RecentOutliersJob, streams_sql.STREAM_RECENT_OUTLIERS)],
     ids=["daily", "recent"],
 )
-def test_timed_outliers_are_exact_although_old_points_are_forgotten(arrivals, data_dir, job_class, sql):
-    job = arrivals.run_with_crash("point_feed", job_class, 10, 5, crash_on="pending")
+def test_timed_outliers_are_exact_although_old_points_are_forgotten(resumed, data_dir, job_class, sql):
+    job = resumed[job_class].result()
     assert_matches_sql(job.result().toArrow(), sql, data_dir)
     assert min(rows_of(job.pending.read(), "observed_at"))[0].day == 7
     assert {("bad_position",), ("untimed",), ("early",), ("late",)} <= set(rows_of(job.set_aside.read(), "reason"))
@@ -203,9 +238,9 @@ def test_an_open_alert_is_withdrawn_by_a_neighbor_that_arrives_later(spark, arri
     assert rows_of(job.result(), "feed_id") == [(4,)]
 
 
-def test_streamed_centers_cover_all_points_within_their_bound(arrivals):
-    job = arrivals.run_with_crash("point_feed", points.KCenterJob, 8, crash_on="candidates")
-    feed = list({row[0]: row[:3] for row in TABLES["point_feed"] if row[1:3] not in awkward_tables.BAD_POSITIONS}.values())
+def test_streamed_centers_cover_all_points_within_their_bound(resumed):
+    job = resumed[points.KCenterJob].result()
+    feed = list({row[:3] for row in TABLES["point_feed"] if row[1:3] not in awkward_tables.BAD_POSITIONS})
     found = rows_of(job.centers.read())
     [(n_points, bound)] = {row[3:] for row in found}
     assert n_points == len(feed) and len(found) == 8 and {row[:3] for row in found} <= set(feed)
