@@ -70,12 +70,12 @@ def cells_within(axis: str, radius: float | Column, side: float | Column) -> Col
     return F.explode(F.sequence(F.floor((position - reach) / side), F.floor((position + reach) / side)))
 
 
-def clique_side(radius: float | Column, n_dims: int = 2) -> float | Column:
+def clique_side(radius: float | Column) -> float | Column:
     """The side of a cell whose points are all within ``radius`` of each other.
 
     For a radius near ``BORDER_SLACK`` there is no such grid and the result is not positive.
     """
-    return radius * ((1 - 1e-12) / math.sqrt(n_dims)) - BORDER_SLACK
+    return radius * ((1 - 1e-12) / math.sqrt(2)) - BORDER_SLACK
 
 
 def tiles_within(index: str, margin: int, tile_bits: int) -> Column:

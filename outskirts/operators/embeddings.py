@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import gather, lengths
+from outskirts.functions.literals import each_of
 from outskirts.operators.sampling import uniform_sample
 from outskirts.operators.skew import first_rows, shuffle_width
 from outskirts.params import DEFAULT_SEED, positive_int
@@ -111,20 +112,21 @@ def _on_curves(vectors: DataFrame, sample: np.ndarray, rng: np.random.Generator)
     The leading bits tell on which side of each projection's median a vector lies. Later bits refine
     that, so tight clusters are ordered too.
     """
-    directions = rng.standard_normal((CURVES_PER_SWEEP, sample.shape[1], PROJECTIONS))
-    medians = np.median(sample @ directions, axis=1, keepdims=True)
-    spreads = np.median(np.abs(sample @ directions - medians), axis=1, keepdims=True)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in gather(batches, FIRST_BLOCK_ROWS):
-            angles = np.arctan2(_matrix(batch) @ directions - medians, spreads)
-            levels = ((angles / np.pi + 0.5) * 65_535).astype(">u2")
-            bits = np.unpackbits(levels[..., None].view(np.uint8), axis=-1)
-            codes = np.packbits(bits.swapaxes(-1, -2).reshape(CURVES_PER_SWEEP, len(batch), -1), axis=-1)
-            for curve, rows in enumerate(codes):
-                yield batch.assign(curve=curve, position=[row.tobytes() for row in rows])
-
-    return materialize(vectors.mapInPandas(place, "vec_id bigint, coords array<double>, curve int, position binary"))
+    directions = rng.standard_normal((sample.shape[1], CURVES_PER_SWEEP * PROJECTIONS))
+    medians = np.median(sample @ directions, axis=0)
+    spreads = np.median(np.abs(sample @ directions - medians), axis=0)
+
+    @F.pandas_udf("binary")
+    def all_positions(coords: pd.Series) -> pd.Series:
+        angles = np.arctan2(np.stack(coords.to_numpy()) @ directions - medians, spreads)
+        levels = ((angles / np.pi + 0.5) * 65_535).astype(">u2").reshape(-1, CURVES_PER_SWEEP, PROJECTIONS, 1)
+        bit_planes = np.unpackbits(levels.view(np.uint8), axis=-1).swapaxes(-1, -2)
+        return pd.Series([row.tobytes() for row in np.packbits(bit_planes.reshape(len(coords), -1), axis=1)])
+
+    placed = materialize(vectors.withColumn("position", all_positions("coords")))
+    n_bytes = 2 * PROJECTIONS
+    own_part = F.expr(f"substring(position, 1 + curve * {n_bytes}, {n_bytes})")
+    return placed.withColumn("curve", each_of(range(CURVES_PER_SWEEP))).withColumn("position", own_part)
 
 
 def _block_neighbors(on_curves: DataFrame, n_vectors: int, block_rows: int, k: int) -> DataFrame:

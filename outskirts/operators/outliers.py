@@ -26,31 +26,28 @@ from outskirts.workspace import materialize
 # Numbers the suspects of a cell, so that rows which are complete copies stay distinct.
 COPY_NUMBER = "_copy_number"
 
+# Suspects lie where points are few, so wide search cells cost little and halve their copies.
+SEARCH_CELL_RADII = 4.0
 
-def clique_cells(radius: float | Column, axes: Sequence[str] = PLANE) -> dict[str, Column]:
+
+def _clique_cells(radius: float | Column) -> dict[str, Column]:
     """Key columns on which only points within ``radius`` of each other agree.
 
     For a radius too small for a grid, the key is the position itself.
     """
-    side = F.lit(clique_side(radius, len(axes)))
+    side = F.lit(clique_side(radius))
     return {
         f"_clique_{axis}": F.when(side >= BORDER_SLACK, cell_index(axis, side)).otherwise(F.col(axis))
-        for axis in axes
+        for axis in PLANE
     }
 
 
-def suspects(
-    points: DataFrame,
-    radius: float | Column,
-    max_neighbors: int,
-    by: Sequence[str] = (),
-    axes: Sequence[str] = PLANE,
-) -> DataFrame:
+def suspects(points: DataFrame, radius: float | Column, max_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """A superset of the outliers, with an added ``COPY_NUMBER`` column."""
     max_neighbors = positive_int("max_neighbors", max_neighbors)
     if not isinstance(radius, Column) and not radius >= 0:
         raise ValueError(f"radius must not be negative, got {radius!r}")
-    cells = clique_cells(radius, axes)
+    cells = _clique_cells(radius)
     keys = [*by, *cells]
     heads = first_rows(points.withColumns(cells), keys, points.columns, max_neighbors + 1, COPY_NUMBER)
     sized = heads.withColumn("_cell_size", F.count("*").over(Window.partitionBy(*keys)))
@@ -61,7 +58,7 @@ def with_ball_sizes(
     probes: DataFrame, points: DataFrame, radius: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``n_neighbors`` to ``probes``: distinct, thinly spread rows that are among the ``points``."""
-    pairs = SearchGrid(radius).pairs(probes, points.select(*by, *PLANE), by)
+    pairs = SearchGrid(radius, SEARCH_CELL_RADII).pairs(probes, points.select(*by, *PLANE), by)
     return pairs.groupBy(*probes.columns).agg(F.count("*").alias("n_neighbors")).drop(COPY_NUMBER)
 
 
@@ -86,12 +83,12 @@ def recent_outliers(
     """
     micros = f"unix_micros({time_col})"
     spans = points.withColumn("_span", F.expr(f"{micros} - pmod({micros}, {lookback_micros})"))
-    cells = clique_cells(radius)
+    cells = _clique_cells(radius)
     order = [time_col, *points.columns]
     firsts = first_rows(spans.withColumns(cells), ["_span", *cells], order, max_neighbors, COPY_NUMBER)
     probes = firsts.drop(*cells).withColumn("_span", F.expr(f"explode(array(_span, _span - {lookback_micros}))"))
     return (
-        SearchGrid(radius)
+        SearchGrid(radius, SEARCH_CELL_RADII)
         .pairs(probes, spans.select("_span", *PLANE, time_col), by=["_span"])
         .where(f"{micros} - unix_micros(other_{time_col}) BETWEEN 0 AND {lookback_micros}")
         .groupBy(*points.columns, COPY_NUMBER)

@@ -14,6 +14,7 @@ If the input has a ``gap`` column, it gives each point's distance to centers tha
 """
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -149,8 +150,12 @@ def _traverse_in_passes(points: DataFrame, k: int, id_col: str, axes: Sequence[s
             return spark.createDataFrame(winners)
 
 
-def traverse(points: DataFrame, k: int, id_col: str = "point_id", axes: Sequence[str] = PLANE) -> DataFrame:
-    """The picks of all points as one set. ``points`` is scanned several times."""
+def traverse(
+    points: DataFrame, k: int, id_col: str = "point_id", axes: Sequence[str] = PLANE, start_id: int | None = None
+) -> DataFrame:
+    """The picks of all points as one set, from ``start_id`` if there is such a point. Scans them several times."""
+    if start_id is not None:
+        points = points.withColumn("gap", F.when(F.col(id_col) == start_id, math.inf).otherwise(sys.float_info.max))
     inputs = _inputs(points, None, id_col, axes)
     return _outputs(_traverse_in_passes(inputs, positive_int("k", k), id_col, axes), None)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.randomness import uniform
-from outskirts.operators.neighbors import SearchGrid
-from outskirts.operators.skew import crowded_keys
+from outskirts.operators.neighbors import SearchGrid, fold_positions
+from outskirts.operators.skew import balanced_join, crowded_keys
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.workspace import materialize
 
@@ -53,6 +53,14 @@ def vector_pairs(vectors: DataFrame, radius: float, axes: Sequence[str], id_col:
     return pairs.selectExpr(f"{id_col} AS id_a", f"other_{id_col} AS id_b", "distance").where("id_a < id_b")
 
 
+def vector_ball_sizes(vectors: DataFrame, radius: float, axes: Sequence[str], id_col: str = "vector_id") -> DataFrame:
+    """The id and ``n_neighbors``, itself included, of every vector. Equal vectors are counted together."""
+    positions = materialize(fold_positions(vectors, id_col, axes).drop(id_col))
+    pairs = fit_grid(positions, radius, axes).pairs(positions.drop("weight"), positions, dense=True)
+    counts = pairs.groupBy(*axes).agg(F.sum("other_weight").alias("n_neighbors"))
+    return balanced_join(vectors.select(id_col, *axes), counts, axes).select(id_col, "n_neighbors")
+
+
 def vector_outliers(
     vectors: DataFrame, radius: float, max_neighbors: int, axes: Sequence[str], id_col: str = "vector_id"
 ) -> DataFrame:

@@ -24,9 +24,10 @@ def assign_groups(spark: SparkSession, data_dir: str, n_groups: int = N_GROUPS)
     return kcenter.with_random_groups(load_points(spark, data_dir), n_groups)
 
 
-def farthest_first(spark: SparkSession, data_dir: str, k: int = N_CENTERS) -> DataFrame:
+def farthest_first(spark: SparkSession, data_dir: str, k: int = N_CENTERS, start_id: int | None = None) -> DataFrame:
     """Pick centers by one traversal of all points, and show how the radius falls with each."""
-    return traverse(load_points(spark, data_dir), k).select("center_rank", "point_id", *PLANE, "radius")
+    picks = traverse(load_points(spark, data_dir), k, start_id=start_id)
+    return picks.select("center_rank", "point_id", *PLANE, "radius")
 
 
 def kcenter_coreset(spark: SparkSession, data_dir: str, k: int = N_CENTERS, n_groups: int = N_GROUPS) -> DataFrame:

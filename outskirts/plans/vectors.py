@@ -21,6 +21,13 @@ def vector_radius_pairs(
     return vectors.vector_pairs(_load_vectors(spark, data_dir, n_dims), radius, vector_axes(n_dims))
 
 
+def vector_neighbor_counts(
+    spark: SparkSession, data_dir: str, radius: float = 4.0, n_dims: int = VECTOR_DIMS
+) -> DataFrame:
+    """Give every vector its exact ball size, as a density score and to help choose the outlier threshold."""
+    return vectors.vector_ball_sizes(_load_vectors(spark, data_dir, n_dims), radius, vector_axes(n_dims))
+
+
 def vector_outliers(
     spark: SparkSession,
     data_dir: str,

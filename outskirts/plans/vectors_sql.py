@@ -13,12 +13,14 @@ SELECT a.point_id AS id_a, b.point_id AS id_b, {distance(_AXES)} AS distance
 FROM points a, points b WHERE id_a < id_b AND distance <= 1.5
 """
 
-VECTOR_OUTLIERS = f"""
+VECTOR_NEIGHBOR_COUNTS = f"""
 WITH {_POINTS}
 SELECT a.point_id AS vector_id, count(*) AS n_neighbors
-FROM points a, points b WHERE {distance(_AXES)} <= 4 GROUP BY ALL HAVING n_neighbors <= 5
+FROM points a, points b WHERE {distance(_AXES)} <= 4 GROUP BY ALL
 """
 
+VECTOR_OUTLIERS = f"{VECTOR_NEIGHBOR_COUNTS} HAVING n_neighbors <= 5"
+
 VECTOR_KCENTER = f"""
 WITH RECURSIVE {_POINTS}, {two_stages(axes=_AXES)}
 SELECT center_rank, centers.point_id AS vector_id, count(*) AS n_points, max(distance) AS radius

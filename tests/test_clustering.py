@@ -25,6 +25,7 @@ def test_worked_example_with_a_tie_and_an_early_stop(spark):
     points = frame(spark, [(1, 0, 0), (2, 1, 0), (3, 10, 0), (4, 11, 0), (5, 5, 12), (6, 0, 0)])
     expected = [(1, 1, 13, 2), (2, 5, 11, 1), (3, 4, 1, 1), (4, 2, 1, 1), (5, 3, 0, 1)]
     assert rows_of(traversal.traverse(points, 9), *PICK) == expected
+    assert rows_of(traversal.traverse(points, 3, start_id=3), "center_rank", "point_id") == [(1, 3), (2, 5), (3, 1)]
 
 
 def test_shared_scans_agree_on_the_exact_traversal(spark):
