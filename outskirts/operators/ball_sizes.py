@@ -12,7 +12,7 @@ from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index
 from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
-from outskirts.operators.skew import HotKeys, balanced_join, crowded_keys, lookup_join, spread
+from outskirts.operators.skew import balanced_join, crowded_keys, lookup_join, split_groups, spread
 from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, points_with_margin
 from outskirts.params import positive_decimal, share
 from outskirts.workspace import materialize
@@ -23,6 +23,10 @@ MAX_CELL_POSITIONS = 1_024
 # All other positions are counted in tiles this many radii wide, which bounds the rows of one group.
 TILE_RADII = 64
 
+# One copy of a tile, or of a crowd's much smaller block, serves about this many probes at most.
+PROBES_PER_TILE = 200_000
+PROBES_PER_BLOCK = 20_000
+
 # Estimates are computed in tiles of 256 x 256 cells.
 TILE_BITS = 8
 
@@ -59,16 +63,18 @@ class BallCounter:
         return self._count(points.select(*PLANE).distinct(), lookup_join(self._tiled, visited, TILE, "left_semi"))
 
     def _count(self, probes: DataFrame, tiled: DataFrame) -> DataFrame:
-        counts = _count_in_groups(in_own_tile(probes, self._tile_side), tiled, TILE, self._radius)
+        counts = _count_in_groups(in_own_tile(probes, self._tile_side), tiled, TILE, self._radius, PROBES_PER_TILE)
         if self._crowds is None:
             return counts
         inside, on_rim = self._crowds.cover(probes, self._radius)
-        parts = counts.union(inside).union(_count_in_groups(on_rim, self._crowds.blocks, ["block"], self._radius))
-        return parts.groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
+        in_blocks = _count_in_groups(on_rim, self._crowds.blocks, ["block"], self._radius, PROBES_PER_BLOCK)
+        return counts.union(inside).union(in_blocks).groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
 
 
-def _count_in_groups(probes: DataFrame, targets: DataFrame, keys: list[str], radius: float) -> DataFrame:
-    """Each probe's count among the targets of its group. Groups with many probes are split."""
+def _count_in_groups(
+    probes: DataFrame, targets: DataFrame, keys: list[str], radius: float, max_probes: int
+) -> DataFrame:
+    """Each probe's count among the targets of its group. Groups with more than ``max_probes`` are split."""
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         coords, weights = coordinates(group, PLANE), group["weight"].to_numpy()
@@ -76,7 +82,7 @@ def _count_in_groups(probes: DataFrame, targets: DataFrame, keys: list[str], rad
         counts = Strips(coords[:, weights > 0], radius).weight_within(asked, weights[weights > 0])
         return pd.DataFrame({"x": x, "y": y, "n_neighbors": counts})
 
-    probes, targets, keys = HotKeys(probes, keys, heavy=True).split(probes, targets)
+    probes, targets, keys = split_groups(probes, targets, keys, max_probes)
     groups = spread(probes.withColumn("weight", F.lit(0)).unionByName(targets), *keys).groupBy(*keys)
     return groups.applyInPandas(count, "x double, y double, n_neighbors bigint")
 

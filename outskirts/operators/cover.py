@@ -32,8 +32,8 @@ def separated_centers(positions: DataFrame, radius: float) -> DataFrame:
         uncovered = waiting.where(f"turn = {number}")
         if centers is not None:
             uncovered = hot_cells.join(uncovered, search.as_probes(centers), "left_anti", search.is_near)
-        promoted = materialize(uncovered.groupBy("other_i", "other_j").agg(lowest.alias("center")).select("center.*"))
-        centers = promoted if centers is None else centers.unionByName(promoted)
+        promoted = uncovered.groupBy("other_i", "other_j").agg(lowest.alias("center")).select("center.*")
+        centers = materialize(promoted if centers is None else promoted.union(centers))
     return centers
 
 

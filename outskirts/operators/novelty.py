@@ -10,7 +10,7 @@ from outskirts.functions.geometry import PLANE
 from outskirts.operators.assignment import assign_to_centers
 from outskirts.operators.kcenter import describe_clusters, two_stage_centers
 from outskirts.operators.skew import lookup_join
-from outskirts.sources.stored_table import StoredTable
+from outskirts.sources.stored_table import publish, read_published
 
 
 @dataclass(frozen=True)
@@ -31,22 +31,14 @@ class NoveltyModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str, axes: Sequence[str] = PLANE) -> "NoveltyModel":
         """The model that was last saved at ``path``."""
-        table = _model_table(spark, path, axes)
-        if table.version < 0:
-            raise FileNotFoundError(f"no saved model at {path}")
-        return cls(table.read(), axes)
+        return cls(read_published(spark, path), axes)
 
     def save(self, path: str) -> None:
         """Make this the current model at ``path``."""
-        _model_table(self.clusters.sparkSession, path, self.axes).replace(self.clusters)
+        publish(self.clusters, path)
 
     def score(self, points: DataFrame) -> DataFrame:
         """Add the nearest ``center_rank``, the ``distance`` to it, its ``radius`` and ``is_novel``."""
         assigned = assign_to_centers(points, self.clusters, "center_rank", self.axes)
         scored = lookup_join(assigned, self.clusters.select("center_rank", "radius"), ["center_rank"])
         return scored.withColumn("is_novel", F.expr("distance > radius"))
-
-
-def _model_table(spark: SparkSession, path: str, axes: Sequence[str]) -> StoredTable:
-    coordinates = ", ".join(f"{axis} double" for axis in axes)
-    return StoredTable(spark, path, f"center_rank int, {coordinates}, radius double")

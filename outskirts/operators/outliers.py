@@ -58,18 +58,21 @@ def with_ball_sizes(
     probes: DataFrame, points: DataFrame, radius: float | Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``n_neighbors`` to ``probes``: distinct, thinly spread rows that are among the ``points``."""
-    pairs = SearchGrid(radius, SEARCH_CELL_RADII).pairs(probes, points.select(*by, *PLANE), by)
+    pairs = SearchGrid(radius, SEARCH_CELL_RADII).pairs(probes, points, by)
     return pairs.groupBy(*probes.columns).agg(F.count("*").alias("n_neighbors")).drop(COPY_NUMBER)
 
 
 def exact_outliers(
-    points: DataFrame, radius: float | Column, max_neighbors: int, by: Sequence[str] = ()
+    points: DataFrame, radius: float | Column, max_neighbors: int, by: Sequence[str] = (), *, expect_few: bool = False
 ) -> DataFrame:
     """The rows of ``points`` that are outliers, with their ball size as ``n_neighbors``.
 
-    ``points`` is read three times; materialize it first if it is costly to compute.
+    ``points`` is read three times; materialize it first if it is costly to compute. With
+    ``expect_few`` the suspects are written out first: if they prove small, Spark broadcasts them and
+    need not shuffle the points.
     """
-    counted = with_ball_sizes(suspects(points, radius, max_neighbors, by), points, radius, by)
+    probes = suspects(points, radius, max_neighbors, by)
+    counted = with_ball_sizes(materialize(probes) if expect_few else probes, points, radius, by)
     return counted.where(F.col("n_neighbors") <= max_neighbors)
 
 
@@ -89,7 +92,7 @@ def recent_outliers(
     probes = firsts.drop(*cells).withColumn("_span", F.expr(f"explode(array(_span, _span - {lookback_micros}))"))
     return (
         SearchGrid(radius, SEARCH_CELL_RADII)
-        .pairs(probes, spans.select("_span", *PLANE, time_col), by=["_span"])
+        .pairs(probes, spans, by=["_span"])
         .where(f"{micros} - unix_micros(other_{time_col}) BETWEEN 0 AND {lookback_micros}")
         .groupBy(*points.columns, COPY_NUMBER)
         .agg(F.count("*").alias("n_recent"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,20 +43,31 @@ def _is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _with_shards(large: DataFrame, other: DataFrame, n_shards: Column) -> tuple[DataFrame, DataFrame]:
+    """Deal each key's rows in ``large`` over its shards, and copy its rows in ``other`` to all of them."""
+    # The partition id separates rows that are copies of each other.
+    salt = F.xxhash64(*large.columns, F.spark_partition_id())
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
+    return large.withColumn("_shard", F.pmod(salt, n_shards)), other.withColumn("_shard", every_shard)
+
+
 class HotKeys:
     """A census of a table's join keys that says into how many shards each key must be split.
 
     Taking it costs one scan of the key columns, and it can serve several joins on parts of its table.
-    A small table needs none, unless the work is ``heavy``: far larger than the rows that go in.
+    It is skipped if Spark can broadcast either side, unless the work is ``heavy``: far larger than the
+    rows that go in.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], *, heavy: bool = False):
         self.keys = list(keys)
         self._heavy = heavy
-        self._n_shards = self._count_shards(rows) if heavy or not _is_small(rows) else None
+        self._rows = rows
 
-    def _count_shards(self, rows: DataFrame) -> Column | None:
+    @cached_property
+    def _n_shards(self) -> Column | None:
         """The number of shards of a row's key, or None if no key needs more than one."""
+        rows = self._rows
         n_buckets = min(BUCKETS_PER_PARTITION * shuffle_width(rows), MAX_BUCKETS)
         typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in self.keys]
         bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_buckets))
@@ -65,20 +77,11 @@ class HotKeys:
         return integer_at(shards, bucket) if max(shards) > 1 else None
 
     def split(self, large: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides, and the keys on which they now meet evenly.
-
-        The rows of a hot key in ``large`` are dealt over its shards, and its rows in ``other`` are
-        copied to each shard. All other keys have one shard.
-        """
-        if self._n_shards is None:
+        """Both sides, and the keys on which they now meet evenly."""
+        is_easy = not self._heavy and (_is_small(large) or _is_small(other))
+        if is_easy or self._n_shards is None:
             return large, other, self.keys
-        # The partition id separates rows that are copies of each other.
-        salt = F.xxhash64(*large.columns, F.spark_partition_id())
-        return (
-            large.withColumn("_shard", F.pmod(salt, self._n_shards)),
-            other.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._n_shards - 1))),
-            [*self.keys, "_shard"],
-        )
+        return *_with_shards(large, other, self._n_shards), [*self.keys, "_shard"]
 
     def join(
         self, large: DataFrame, other: DataFrame, how: str = "inner", condition: Column | None = None
@@ -93,15 +96,9 @@ class HotKeys:
         return joined.drop("_shard", *twins.values())
 
 
-def balanced_join(
-    large: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
+def balanced_join(large: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join that salts the hot keys of ``large``, which is read twice. See ``HotKeys``."""
-    return HotKeys(large, keys).join(large, other, how, condition)
+    return HotKeys(large, keys).join(large, other, how)
 
 
 class Lookup:
@@ -140,6 +137,18 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Lookup:
     return Lookup(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
 
 
+def split_groups(
+    large: DataFrame, other: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Like ``HotKeys.split``, but into shards of about ``max_rows`` at most, for groups that must fit in memory."""
+    crowded = crowded_keys(large, keys, max_rows)
+    if crowded.is_empty:
+        return large, other, list(keys)
+    n_shards = F.expr(f"coalesce(ceil(count / {max_rows}), 1)")
+    large, other = _with_shards(crowded.join(large, keys, "left"), crowded.join(other, keys, "left"), n_shards)
+    return large.drop("count"), other.drop("count"), [*keys, "_shard"]
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
 ) -> DataFrame:

@@ -100,7 +100,7 @@ def auto_radius_exact_outliers(
     """Name the exact outliers at the k-center radius."""
     points = load_points(spark, data_dir)
     radius = covering_radius(points, kcenter.two_stage_centers(points, k, n_groups)) or 0.0
-    outliers = exact_outliers(points, radius, max_neighbors)
+    outliers = exact_outliers(points, radius, max_neighbors, expect_few=True)
     return outliers.select("point_id", "n_neighbors", F.lit(radius).alias("radius"))
 
 

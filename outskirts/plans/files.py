@@ -52,7 +52,7 @@ def outlier_report(
     n_partitions = positive_int("n_partitions", n_partitions)
     points, n_points = _intake(point_files.read_lines(spark, path), output_dir, n_partitions)
 
-    outliers, n_outliers = materialize_counted(exact_outliers(points.select(*PLANE), radius, max_neighbors))
+    outliers, n_outliers = materialize_counted(exact_outliers(points.drop("file_name"), radius, max_neighbors))
     cells = materialize(grid.neighborhoods(points, radius))
     totals = grid.outlier_bounds(cells, max_neighbors).selectExpr(
         f"""stack(4, 'points', 1, {n_points}L, 'outliers', 1, {n_outliers}L,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import has_position
 from outskirts.functions.parsing import line_verdict, parse_fields, parse_pair
 from outskirts.sources import filesystem
-from outskirts.sources.stored_table import StoredTable
+from outskirts.sources.stored_table import StoredTable, current_folder
 
 
 class BadLineError(ValueError):
@@ -22,8 +22,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, of all files below a folder, or of those that match a pattern.
 
     ``file_name`` is relative to the folder. ``line_id`` is unique and rises within a file, but it is not
-    a line number.
+    a line number. Of a ``PointFolder``, only the current version is read.
     """
+    path = current_folder(spark, path) or path
     if not (found := filesystem.glob(spark, path)):
         raise FileNotFoundError(f"no point file or folder at {path}")
     depth = len(posixpath.commonpath(found).split("/"))
@@ -77,16 +78,11 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 
 class PointFolder:
-    """Published point files, with one subfolder of text per source file name."""
+    """Published point files, with one subfolder of text per source file name. ``read_lines`` reads them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, "x double, y double, file_name string", file_format="csv")
 
-    @property
-    def current_path(self) -> str:
-        """The folder of the latest write, ready for ``read_lines``."""
-        return self._table.folders()[-1]
-
     def write(self, points: DataFrame) -> None:
         """Replace the content with ``file_name, x, y`` rows. Doubles are printed without loss."""
         named = points.selectExpr("x", "y", "url_encode(file_name) AS file_name")

@@ -169,3 +169,15 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.replace(rows, partition_by=partition_by)
     return table.read().select(*rows.columns)
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that the latest ``replace`` or ``publish`` at ``path`` wrote; None if there was none."""
+    return next(iter(StoredTable(spark, path, StructType()).folders()), None)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last published at ``path``."""
+    if not (folder := current_folder(spark, path)):
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return spark.read.parquet(filesystem.escape_glob(folder))

@@ -19,10 +19,11 @@ from outskirts.sources.stored_table import StoredTable
 from outskirts.workspace import materialize, scratch_scope
 
 
-def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
+def once_per_id(stream: DataFrame, id_col: str, *same_in_copies: str) -> DataFrame:
     """Drop rows that are delivered again, however much later. Spark's state store keeps the seen ids.
 
-    Copies are thinned inside each task first, so a much repeated row does not flood one partition.
+    Copies are thinned inside each task first, so a much repeated row does not flood one partition. If the
+    stream has a watermark on one of the columns that are the ``same_in_copies``, ids behind it are forgotten.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +31,7 @@ def once_per_id(stream: DataFrame, id_col: str) -> DataFrame:
             _, firsts = np.unique(batch[id_col].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_col])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_col, *same_in_copies])
 
 
 class StreamJob(ABC):

@@ -15,7 +15,7 @@ from outskirts.operators import grid
 from outskirts.operators.assignment import assign_to_centers, cluster_extents, covering_radius
 from outskirts.operators.ball_sizes import BallCounter
 from outskirts.operators.kcenter import two_stage_centers
-from outskirts.operators.skew import Lookup, balanced_join, shuffle_width
+from outskirts.operators.skew import Lookup, balanced_join
 from outskirts.operators.tiles import TILE, cells_with_margin
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.sources.tables import SCHEMAS
@@ -31,7 +31,7 @@ class _FeedJob(StreamJob):
         self.quarantine = self._table("quarantine", SCHEMAS["point_feed"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return once_per_id(stream, "feed_id")
+        return once_per_id(stream, "feed_id", "received_at")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.quarantine.append(batch.where(~has_position()), version)
@@ -132,9 +132,10 @@ class KCenterJob(_FeedJob):
     # Cell sides are stored as exponents of 2. This one stands for exact positions.
     EXACT = -2_000
 
-    def __init__(self, spark: SparkSession, folder: str, k: int, seed: int = DEFAULT_SEED):
+    def __init__(self, spark: SparkSession, folder: str, k: int, n_groups: int = 64, seed: int = DEFAULT_SEED):
         super().__init__(spark, folder, k=k)
         self._k = positive_int("k", k)
+        self._n_groups = positive_int("n_groups", n_groups)
         self._seed = seed
         self.candidates = self._table("candidates", "feed_id bigint, x double, y double")
         self.centers = self._table(
@@ -147,7 +148,7 @@ class KCenterJob(_FeedJob):
             return
         exponent = self.candidates.mark(as_of=version - 1, default=self.EXACT)
         known = points.select("feed_id", *PLANE).union(self.candidates.read(version - 1))
-        centers = two_stage_centers(known, self._k, shuffle_width(known), "feed_id", seed=self._seed)
+        centers = two_stage_centers(known, self._k, self._n_groups, "feed_id", seed=self._seed)
         radius = covering_radius(known, centers)
 
         n_points = self.centers.mark(as_of=version - 1) + n_new

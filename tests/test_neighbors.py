@@ -79,6 +79,8 @@ def test_strips_are_exact_on_lattices_full_of_ties(steps, unit, origin, reach):
 @pytest.mark.parametrize(("max_cell_positions", "block_level"), [(0, 1), (4, 3)])
 def test_ball_sizes_inside_crowds(spark, monkeypatch, max_cell_positions, block_level):
     monkeypatch.setattr(ball_sizes, "MAX_CELL_POSITIONS", max_cell_positions)
+    monkeypatch.setattr(ball_sizes, "PROBES_PER_TILE", 50)
+    monkeypatch.setattr(ball_sizes, "PROBES_PER_BLOCK", 50)
     monkeypatch.setattr(box_tree, "BLOCK_LEVEL", block_level)
     counted = ball_sizes.exact_ball_sizes(frame(spark, POINTS), 30)
     assert dict(rows_of(counted, "point_id", "n_neighbors")) == brute_force.ball_sizes(POINTS, 30)

@@ -6,7 +6,7 @@ from outskirts import cli
 from outskirts.operators import grid
 from outskirts.plans import files
 from outskirts.sources import point_files
-from outskirts.sources.stored_table import StoredTable
+from outskirts.sources.stored_table import read_published
 from tests import brute_force
 from tests.helpers import frame, rows_of
 
@@ -27,8 +27,7 @@ def folder(tmp_path):
 
 
 def quarantined(spark, output_dir):
-    table = StoredTable(spark, f"{output_dir}/quarantine", "file_name string, line string, verdict string")
-    return rows_of(table.read())
+    return rows_of(read_published(spark, f"{output_dir}/quarantine"), "file_name", "line", "verdict")
 
 
 def test_outlier_report(spark, folder, tmp_path):
@@ -95,19 +94,19 @@ def test_strict_parsing_names_the_first_bad_line(spark, folder):
 def test_cleaned_files_can_be_read_again_and_a_rerun_replaces_them(spark, folder, tmp_path):
     output_dir = str(tmp_path / "out")
     assert rows_of(files.clean_folder(spark, folder, 5, 3, output_dir)) == [("a+b 1.csv", 4), ("east/far.csv", 1)]
-    assert rows_of(StoredTable(spark, f"{output_dir}/outliers", "x double").read()) == [(-30,), (4,), (20,), (23,)]
+    assert rows_of(read_published(spark, f"{output_dir}/outliers"), "x") == [(-30,), (4,), (20,), (23,)]
 
     position = (0.1 + 0.2, -1.2345678901234567e-8)
     lines = frame(spark, [(number, "new", f"{position[0]},{position[1]}") for number in range(2)], "point_lines")
-    cleaned = files.clean_lines(lines, 5, 1, output_dir)
-    reread = point_files.planar_points(point_files.read_lines(spark, cleaned.current_path))
+    files.clean_lines(lines, 5, 1, output_dir)
+    reread = point_files.planar_points(point_files.read_lines(spark, f"{output_dir}/points"))
     assert rows_of(reread, "x", "y") == [position] * 2
     assert quarantined(spark, output_dir) == []
 
 
 def test_the_command_line_runs_a_job_with_options(spark, table_dirs, tmp_path, capsys):
     cli.main(["run", "smallest_cells", table_dirs["awkward"], "limit=3", "--output-dir", str(tmp_path)], spark)
-    assert StoredTable(spark, f"{tmp_path}/result", "size bigint").read().count() == 3
+    assert read_published(spark, f"{tmp_path}/result").count() == 3
     assert "|size|" in capsys.readouterr().out
 
 

@@ -216,6 +216,15 @@ def test_late_rows_correct_past_dates(resumed, data_dir):
     assert_matches_sql(job.daily.read().toArrow(), streams_sql.STREAM_CENTER_RADIUS, data_dir)
 
 
+def test_a_watermark_bounds_the_remembered_ids(spark, arrivals):
+    job = points.CenterRadiusJob(spark, arrivals.job_folder, frame(spark, [(1, "a", 0.0, 0.0)], "center_sets"))
+    old, new = (1, 3.0, 4.0, START, START), (2, 0.0, 1.0, START, START + 9 * HOUR)
+    for rows in ([old, new], [old, new]):
+        job.catch_up(arrivals.deliver("point_feed", rows, n_files=1).withWatermark("received_at", "1 hour"))
+    assert rows_of(job.daily.read(), "n_points", "radius") == [(2, 5)]
+    assert rows_of(spark.read.format("statestore").load(job.checkpoint).select("key.feed_id")) == [(2,)]
+
+
 @pytest.mark.parametrize(
     ("job_class", "sql"),
     [(DailyOutliersJob, streams_sql.STREAM_WINDOW_OUTLIERS), (RecentOutliersJob, streams_sql.STREAM_RECENT_OUTLIERS)],
