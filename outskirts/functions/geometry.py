@@ -60,7 +60,8 @@ def distance_across_box(axes: Sequence[str] = PLANE) -> Column:
 
 def cell_index(axis: str, side: float | Column) -> Column:
     """The cell of a coordinate on a grid anchored at the origin; negative values go down."""
-    return F.floor(F.col(axis) / side)
+    # An index that cannot be null gets no inferred join filters, which would keep Spark from reusing a shuffle.
+    return F.coalesce(F.floor(F.col(axis) / side), F.lit(0))
 
 
 def cells_within(axis: str, radius: float | Column, side: float | Column) -> Column:

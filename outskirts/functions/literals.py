@@ -1,8 +1,8 @@
-"""Short Python lists as Column expressions."""
+"""Short Python lists as Column expressions and rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,12 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.lit(list(values)))
 
 
+def aggregate_rows(frame: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """One row per mapping of column names to aggregates in SQL: all in one pass, and even if ``frame`` is empty."""
+    structs = ("struct(" + ", ".join(f"{value} AS {name}" for name, value in row.items()) + ")" for row in rows)
+    return frame.selectExpr(f"array({', '.join(structs)}) AS rows").select(F.inline("rows"))
+
+
 def integer_at(values: Sequence[int], place: Column) -> Column:
     """``values[place]``. The list travels as one string, which the optimizer folds into an array."""
     table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

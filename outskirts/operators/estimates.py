@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.literals import aggregate_rows
 from outskirts.operators.frequent import count_items
 from outskirts.operators.sampling import count_from_admission, sticky_admissions, sticky_table, uniform_sample
 from outskirts.operators.skew import lookup_join
@@ -82,14 +83,17 @@ class MethodComparison:
     def summary(self) -> DataFrame:
         """``method, structure_size, n_reported, n_false, n_missed``: one row per method."""
 
-        def figures(method: str, size: int) -> str:
-            reported = f"array_contains(methods, '{method}')"
-            return f"""struct('{method}' AS method, {size}L AS structure_size, count_if({reported}) AS n_reported,
-                count_if({reported} AND NOT is_frequent) AS n_false,
-                count_if(is_frequent AND NOT {reported}) AS n_missed)"""
+        def figures(method: str) -> dict[str, object]:
+            is_reported = f"array_contains(methods, '{method}')"
+            return {
+                "method": f"'{method}'",
+                "structure_size": f"{self._sizes[method]}L",
+                "n_reported": f"count_if({is_reported})",
+                "n_false": f"count_if({is_reported} AND NOT is_frequent)",
+                "n_missed": f"count_if(is_frequent AND NOT {is_reported})",
+            }
 
-        rows = ", ".join(figures(method, size) for method, size in self._sizes.items())
-        return self._methods_by_item().selectExpr(f"array({rows}) AS figures").select(F.inline("figures"))
+        return aggregate_rows(self._methods_by_item(), map(figures, self._sizes))
 
 
 def epsilon_sweep(
@@ -101,12 +105,15 @@ def epsilon_sweep(
     rates = [setting.admission_rate(n) for setting in settings.values()]
     tables = count_from_admission(items, sticky_admissions(items, rates, seed))
 
-    def figures(permille: int, setting: Frequency) -> str:
-        tracked = f"rate = {setting.admission_rate(n)!r}d"
-        reported = f"{tracked} AND est_count >= {setting.lowest_reported_share * n!r}d"
-        return f"""struct({permille} AS eps_permille, count_if({tracked}) AS n_tracked,
-            count_if({reported}) AS n_reported,
-            count_if({reported} AND n_occurrences < {setting.phi * n!r}d) AS n_false)"""
-
-    rows = ", ".join(figures(permille, setting) for permille, setting in settings.items())
-    return tables.selectExpr(f"array({rows}) AS figures").select(F.inline("figures"))
+    def figures(permille: int) -> dict[str, object]:
+        setting = settings[permille]
+        is_tracked = f"rate = {setting.admission_rate(n)!r}d"
+        is_reported = f"{is_tracked} AND est_count >= {setting.lowest_reported_share * n!r}d"
+        return {
+            "eps_permille": permille,
+            "n_tracked": f"count_if({is_tracked})",
+            "n_reported": f"count_if({is_reported})",
+            "n_false": f"count_if({is_reported} AND n_occurrences < {setting.phi * n!r}d)",
+        }
+
+    return aggregate_rows(tables, map(figures, settings))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.items import item_form, numeric_order
+from outskirts.functions.literals import aggregate_rows
 from outskirts.operators.ordering import RankSelector, number_rows
 from outskirts.operators.skew import Lookup
 from outskirts.params import share
@@ -29,9 +30,10 @@ def count_items(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return items.groupBy(*by, "item").agg(F.count("*").alias("n_occurrences"))
 
 
-def number_items(items: DataFrame) -> tuple[DataFrame, int]:
-    """Add a gapless ``stream_index`` from 0 in ``seq`` order; also return the number of rows."""
-    return number_rows(items, ["seq"], "stream_index")
+def first_items(items: DataFrame, n: int | None = None, percent: int = 100) -> DataFrame:
+    """The ``n`` rows with the lowest ``seq``, or else that ``percent`` of them, with a ``stream_index`` from 0."""
+    numbered, n_all = number_rows(items, ["seq"], "stream_index")
+    return numbered.where(F.col("stream_index") < (n_all * percent // 100 if n is None else n))
 
 
 def with_place(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,10 +51,15 @@ def _in_buckets(phi: float, buckets: Iterable[int]) -> Column:
 
 def frequent_items(items: DataFrame, phi: float) -> DataFrame:
     """``item, n_occurrences`` of exactly the frequent items."""
+    return frequent_items_and_total(items, phi)[0]
+
+
+def frequent_items_and_total(items: DataFrame, phi: float) -> tuple[DataFrame, int]:
+    """``frequent_items``, and the number of all occurrences that its first scan finds anyway."""
     loads = items.groupBy(F.expr(_bucket_sql(phi)).alias("bucket")).count().toArrow().to_pandas()
-    threshold = phi * int(loads["count"].sum())
-    candidates = items.where(_in_buckets(phi, loads["bucket"][loads["count"] >= threshold]))
-    return count_items(candidates).where(F.col("n_occurrences") >= threshold)
+    n = int(loads["count"].sum())
+    candidates = items.where(_in_buckets(phi, loads["bucket"][loads["count"] >= phi * n]))
+    return count_items(candidates).where(F.col("n_occurrences") >= phi * n), n
 
 
 def candidate_counts(items: DataFrame, phi: float, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -122,15 +129,19 @@ def threshold_sweep(items: DataFrame, prefix_percents: Sequence[int], phi_permil
         *(F.expr(f"count_if({condition}) AS in_{percent}") for percent, condition in is_read.items()),
     )
 
-    def figures(percent: int, permille: int) -> str:
-        phi, n = permille / 1000, sizes[percent]
-        frequent = f"in_{percent} > 0 AND in_{percent} >= {phi * n!r}d"
-        return f"""struct({percent} AS prefix_percent, {permille} AS phi_permille, {n}L AS n,
-            count_if(in_{percent} > 0) AS n_distinct, count_if({frequent}) AS n_frequent,
-            count_if({frequent} AND in_all >= {phi * selector.n_rows!r}d) AS n_confirmed)"""
-
-    rows = ", ".join(figures(percent, permille) for percent in sizes for permille in phi_permilles)
-    return counts.selectExpr(f"array({rows}) AS figures").select(F.inline("figures"))
+    def figures(percent: int, permille: int) -> dict[str, object]:
+        phi, count = permille / 1000, f"in_{percent}"
+        is_frequent = f"{count} > 0 AND {count} >= {phi * sizes[percent]!r}d"
+        return {
+            "prefix_percent": percent,
+            "phi_permille": permille,
+            "n": f"{sizes[percent]}L",
+            "n_distinct": f"count_if({count} > 0)",
+            "n_frequent": f"count_if({is_frequent})",
+            "n_confirmed": f"count_if({is_frequent} AND in_all >= {phi * selector.n_rows!r}d)",
+        }
+
+    return aggregate_rows(counts, (figures(percent, permille) for percent in sizes for permille in phi_permilles))
 
 
 def audit_items(log: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -57,9 +57,8 @@ def with_block_sums(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cells however many points it holds, so the join cannot be skewed.
     """
     own = cells.withColumn("_tile", cell_key([f"(i >> {TILE_BITS})", f"(j >> {TILE_BITS})"]))
-    around = cells_with_margin(cells, TILE_BITS, OUTER_MARGIN).select(
-        cell_key(TILE).alias("_tile"), *by, *(F.col(name).alias(f"_near_{name}") for name in ("i", "j", "size"))
-    )
+    tiled = cells_with_margin(cells, TILE_BITS, OUTER_MARGIN).withColumn("_tile", cell_key(TILE))
+    around = tiled.selectExpr("_tile", *by, "i AS _near_i", "j AS _near_j", "size AS _near_size")
     tile = ["_tile", *by]
     return (
         own.join(around.hint("merge"), tile)

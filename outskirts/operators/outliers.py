@@ -33,11 +33,11 @@ SEARCH_CELL_RADII = 4.0
 def _clique_cells(radius: float | Column) -> dict[str, Column]:
     """Key columns on which only points within ``radius`` of each other agree.
 
-    For a radius too small for a grid, the key is the position itself.
+    For a radius too small for a grid, only coinciding points agree: the hash of one double is one-to-one.
     """
     side = F.lit(clique_side(radius))
     return {
-        f"_clique_{axis}": F.when(side >= BORDER_SLACK, cell_index(axis, side)).otherwise(F.col(axis))
+        f"_clique_{axis}": F.when(side >= BORDER_SLACK, cell_index(axis, side)).otherwise(F.xxhash64(axis))
         for axis in PLANE
     }
 

@@ -21,6 +21,11 @@ def _priority(key: str, seed: int) -> Column:
     return uniform("reservoir", key, seed)
 
 
+def _likely_rank(size: int) -> float:
+    """A number of rows, ten standard deviations above ``size``, whose share of [0, 1) holds the sample."""
+    return size + 10 * math.sqrt(positive_int("size", size)) + 100
+
+
 def merge_samples(samples: DataFrame, size: int, key: str = "seq", seed: int = DEFAULT_SEED) -> DataFrame:
     """The uniform sample of a whole table, from the union of its parts' samples of the same size and seed."""
     return samples.orderBy(_priority(key, seed), key).limit(positive_int("size", size))
@@ -33,10 +38,10 @@ def uniform_sample(
 
     The row count, passed as ``n_rows`` or taken here, lets tasks discard rows whose number is too high
     to matter, so that the last task sees about ``size`` rows and not that many from each task. The
-    cutoff is ten standard deviations out: it changes the sample with a probability below 1e-20.
+    cutoff changes the sample with a probability below 1e-20.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    cutoff = (size + 10 * math.sqrt(positive_int("size", size)) + 100) / max(n_rows, 1)
+    cutoff = _likely_rank(size) / max(n_rows, 1)
     return merge_samples(rows.where(_priority(key, seed) < cutoff), size, key, seed)
 
 
@@ -45,7 +50,7 @@ def sample_each(
 ) -> DataFrame:
     """A uniform sample of each group, with the group's full row count as ``n_occurrences``."""
     totals = rows.groupBy(*by).agg(F.count("*").alias("n_occurrences"))
-    cutoff = (size + 10 * math.sqrt(positive_int("size", size)) + 100) / F.col("n_occurrences")
+    cutoff = _likely_rank(size) / F.col("n_occurrences")
     likely = lookup_join(rows, totals, by).where(_priority(key, seed) < cutoff)
     return first_rows(likely, by, [_priority(key, seed), key], size).drop("place")
 

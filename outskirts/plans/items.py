@@ -24,9 +24,7 @@ def _dated_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_items(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
     """Number the first ``n`` occurrences in ``seq`` order from 0; by default the first 80%."""
-    numbered, n_all = frequent.number_items(_occurrences(spark, data_dir))
-    n = n_all * PREFIX_PERCENT // 100 if n is None else n
-    return numbered.where(F.col("stream_index") < n).select("seq", "stream_index", "item")
+    return frequent.first_items(_occurrences(spark, data_dir), n, PREFIX_PERCENT).select("seq", "stream_index", "item")
 
 
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:

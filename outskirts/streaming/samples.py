@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outskirts.operators.frequent import frequent_items_and_total
 from outskirts.operators.sampling import advance_sticky_table, merge_samples, uniform_sample
 from outskirts.params import DEFAULT_SEED, positive_int, share
 from outskirts.streaming.job import StreamJob
@@ -50,26 +51,28 @@ class StickyJob(_ItemJob):
 class HeavyHittersJob(_ItemJob):
     """Publishes in ``frequent`` the frequent items so far, without knowing the stream's length.
 
-    The state is a mergeable Misra-Gries summary (Agarwal et al., 2012) of ``2 / epsilon`` counters:
-    add the batch's counts, keep the largest, and lower them all by the first one that does not fit.
-    A count then falls short by at most ``epsilon / 2`` of the stream, so every item with the share
-    ``phi`` is reported and none below ``phi - epsilon``.
+    The state is a mergeable Misra-Gries summary (Agarwal et al., 2012) of ``4 / epsilon`` counters: add
+    the batch's counts, keep the largest, and lower them all by the first one that does not fit. Items below
+    ``epsilon / 4`` of a batch are not even counted. Either step costs a count at most that share of the
+    stream, so every item with the share ``phi`` is reported and none below ``phi - epsilon``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, phi: float, epsilon: float):
         super().__init__(spark, folder, epsilon=epsilon)
         if not 0 < epsilon < share("phi", phi):
             raise ValueError(f"need 0 < epsilon < phi, got epsilon={epsilon}, phi={phi}")
-        self._n_counters = math.ceil(2 / epsilon)
+        self._counted_share = epsilon / 4
+        self._n_counters = math.ceil(4 / epsilon)
         self._reported_share = phi - epsilon / 2
         self.counters = self._table("counters", "item string, est_count bigint")
         self.frequent = self._table("frequent", "item string, est_count bigint, n_total bigint")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        n_total = self.counters.mark(as_of=version - 1) + batch.count()
+        counts, n_new = frequent_items_and_total(batch, self._counted_share)
+        n_total = self.counters.mark(as_of=version - 1) + n_new
         largest = (
             self.counters.read(version - 1)
-            .union(batch.selectExpr("item", "1L"))
+            .union(counts)
             .groupBy("item")
             .agg(F.sum("est_count").alias("est_count"))
             .orderBy(F.desc("est_count"), "item")

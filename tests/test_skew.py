@@ -86,6 +86,13 @@ def test_core_plans_use_equi_joins_and_no_python(spark, table_dirs, job):
     assert not [step for step in ("CartesianProduct", "NestedLoop", "Python", "InPandas") if step in plan]
 
 
+@pytest.mark.parametrize(("job", "n_scans"), [(grid.approx_outliers, 1), (outliers.resolve_uncertain_points, 3)])
+def test_cells_are_counted_once(spark, table_dirs, job, n_scans):
+    result = job(spark, table_dirs["sample"])
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == n_scans
+
+
 def test_cells_are_cut_down_before_the_shuffle_and_the_range_check_reaches_the_scan(spark, table_dirs):
     plan = plan_of(outliers.exact_outliers(spark, table_dirs["sample"]))
     assert "row_number(), 6, Partial" in plan

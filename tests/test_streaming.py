@@ -191,6 +191,16 @@ def test_heavy_hitters_include_early_and_late_items(resumed):
     assert job.counters.read().count() <= 200
 
 
+def test_heavy_hitters_keep_their_bound_when_counters_overflow(spark, tmp_path):
+    job = samples.HeavyHittersJob(spark, str(tmp_path), phi=0.3, epsilon=0.25)
+    for version in range(3):
+        items = ["steady"] * 5 + [f"{version}-{number}" for number in range(11)]
+        job.absorb(frame(spark, enumerate(items), "seq bigint, item string"), version)
+        assert job.counters.read().count() <= 16
+    [(item, estimate, n_total)] = rows_of(job.frequent.read())
+    assert (item, n_total) == ("steady", 48) and 15 - 0.25 * 48 <= estimate < 15
+
+
 def test_each_window_is_written_once(resumed, data_dir):
     job = resumed[WindowFrequentItemsJob].result()
     assert_matches_sql(job.result().toArrow(), streams_sql.STREAM_WINDOW_FREQUENT_ITEMS, data_dir)
