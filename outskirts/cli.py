@@ -1,9 +1,10 @@
-"""The command line: ``python -m outskirts <command> ...``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m outskirts <command> ...``, or ``__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from outskirts.params import Frequency
 from outskirts.plans import clustering, edits, files, grid, items, outliers, streams, vectors
 from outskirts.session import cluster_session
 from outskirts.sources.stored_table import publish
+from outskirts.sources.streams import LineSource
 from outskirts.streaming.lines import StreamEndedError
 from outskirts.workspace import new_folder, scratch_scope
 
@@ -94,6 +96,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("host", nargs="?", help="the host of a line socket")
         sub.add_argument("port", nargs="?", type=int, help="its port")
         sub.add_argument("--folder", help="a folder of item_batches files to read instead of a socket")
+        sub.add_argument("--max-files", type=int, help="files per micro-batch, oldest first; by default all")
 
     run = command("run", _run_table_job, "run a job on a folder of input tables")
     run.add_argument("name", choices=sorted(table_jobs()), metavar="JOB", help="one of: %(choices)s")
@@ -110,6 +113,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or cluster_session()
     output_dir = arguments.pop("output_dir") or new_folder(spark, "output")
     try:
+        if "host" in arguments:
+            arguments["source"] = LineSource(**{field.name: arguments.pop(field.name) for field in fields(LineSource)})
         with scratch_scope(spark):
             result = publish(job(spark, output_dir=output_dir, **arguments), f"{output_dir}/result")
     except (ValueError, FileNotFoundError, StreamEndedError) as error:

@@ -14,6 +14,7 @@ from outskirts.functions.arrays import coordinates, lengths
 from outskirts.functions.geometry import PLANE
 from outskirts.operators.assignment import assign_to_centers, cluster_extents
 from outskirts.operators.kcenter import coreset, with_random_groups
+from outskirts.operators.skew import Lookup
 from outskirts.operators.traversal import MAX_TASK_VALUES, traverse_array
 from outskirts.params import DEFAULT_SEED, positive_int
 from outskirts.workspace import materialize
@@ -49,22 +50,24 @@ def centers_with_outliers(points: DataFrame, k: int, z: int, n_groups: int, seed
 
 
 def split_centers_and_outliers(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
-    """One row per center and per point left out: ``role, place, point_id, x, y, n_points, distance``.
+    """One row per center and per point left out: ``role, place, point_id, x, y, n_points, distance, radius``.
 
     The ``z`` points farthest from their centers are left out, unless they lie on one. A center's row
-    gives its remaining members and their largest distance; an outlier's, its own distance.
+    gives its remaining members and their largest distance; an outlier's, its own distance. ``radius``,
+    the same on every row, is that of all remaining points.
     """
     assigned = materialize(assign_to_centers(points, centers, "center_rank"))
     worst_first = [F.desc("distance"), "point_id"]
-    left_out = materialize(assigned.where("distance > 0").orderBy(*worst_first).limit(z))
-    outlier_rows = left_out.withColumn("place", F.row_number().over(Window.orderBy(*worst_first))).selectExpr(
+    left_out = Lookup(assigned.where("distance > 0").orderBy(*worst_first).limit(z))
+    outlier_rows = left_out.rows.withColumn("place", F.row_number().over(Window.orderBy(*worst_first))).selectExpr(
         "'outlier' AS role", "place", "point_id", *PLANE, "1L AS n_points", "distance"
     )
-    extents = cluster_extents(assigned.join(left_out, "point_id", "left_anti"), "center_rank")
+    extents = cluster_extents(left_out.join(assigned, ["point_id"], "left_anti"), "center_rank")
     center_rows = centers.join(extents, "center_rank").selectExpr(
         "'center' AS role", "center_rank AS place", "point_id", *PLANE, "n_points", "radius AS distance"
     )
-    return center_rows.unionByName(outlier_rows)
+    radius = F.max(F.when(F.col("role") == "center", F.col("distance"))).over(Window.partitionBy())
+    return center_rows.unionByName(outlier_rows).withColumn("radius", radius)
 
 
 def _best_cover(sites: np.ndarray, weights: np.ndarray, k: int, z: int) -> list[int]:

@@ -76,10 +76,7 @@ def kcenter_without_outliers(
 def kcenter_with_outliers(
     spark: SparkSession, data_dir: str, k: int = N_CENTERS, z: int = 100, n_groups: int = N_GROUPS
 ) -> DataFrame:
-    """Choose ``k`` centers and ``z`` points to leave uncovered together, so that the rest lie close.
-
-    The radius reached is the largest ``distance`` among the rows with the role ``center``.
-    """
+    """Choose ``k`` centers and ``z`` points to leave uncovered together, so that the rest lie close."""
     points = load_points(spark, data_dir)
     centers = robust_kcenter.centers_with_outliers(points, k, z, n_groups)
     return robust_kcenter.split_centers_and_outliers(points, centers, z)

@@ -1,6 +1,6 @@
 """Jobs on raw point lines, from parsing to the two complete outlier reports."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from outskirts.plans.defaults import MAX_NEIGHBORS, RADIUS
 from outskirts.sources import point_files
 from outskirts.sources.stored_table import publish
 from outskirts.sources.tables import read_table
-from outskirts.workspace import materialize, materialize_counted, materialize_measured, new_folder
+from outskirts.workspace import materialize, materialize_measured, new_folder
 
 
 def _intake(lines: DataFrame, output_dir: str | None, n_partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -31,6 +31,10 @@ def _intake(lines: DataFrame, output_dir: str | None, n_partitions: int | None =
     return parsed.where(has_position()).drop("line"), measured["n_points"]
 
 
+def _numbered(short_list: DataFrame) -> DataFrame:
+    return short_list.withColumn("place", F.row_number().over(Window.orderBy(*short_list.columns)))
+
+
 def outlier_report(
     spark: SparkSession,
     path: str,
@@ -50,20 +54,20 @@ def outlier_report(
     max_neighbors = positive_int("max_neighbors", max_neighbors)
     limit = positive_int("limit", limit)
     n_partitions = positive_int("n_partitions", n_partitions)
-    points, n_points = _intake(point_files.read_lines(spark, path), output_dir, n_partitions)
-
-    outliers, n_outliers = materialize_counted(exact_outliers(points.drop("file_name"), radius, max_neighbors))
-    cells = materialize(grid.neighborhoods(points, radius))
-    totals = grid.outlier_bounds(cells, max_neighbors).selectExpr(
-        f"""stack(4, 'points', 1, {n_points}L, 'outliers', 1, {n_outliers}L,
-                     'sure', 1, n_sure, 'uncertain', 1, n_uncertain) AS (kind, place, n)"""
-    )
-    loneliest = top_outliers(outliers, limit).selectExpr("'top_outlier' AS kind", "n_neighbors AS n", *PLANE)
-    emptiest = grid.smallest_cells(cells, limit).selectExpr("'small_cell' AS kind", "size AS n", "i", "j")
-    lists = [
-        rows.withColumn("place", F.row_number().over(Window.orderBy(*rows.columns))) for rows in (loneliest, emptiest)
+    points, _ = _intake(point_files.read_lines(spark, path), output_dir, n_partitions)
+
+    # The outliers and the cells each feed two sections, which share their shuffles.
+    outliers = exact_outliers(points.drop("file_name"), radius, max_neighbors)
+    cells = grid.count_cells(points, radius)
+    bounds = grid.outlier_bounds(grid.with_block_sums(cells), max_neighbors)
+    totals = "stack(3, 'points', 1, n_points, 'sure', 1, n_sure, 'uncertain', 1, n_uncertain) AS (kind, place, n)"
+    sections = [
+        bounds.selectExpr(totals),
+        outliers.selectExpr("'outliers' AS kind", "1 AS place", "count(*) AS n"),
+        _numbered(top_outliers(outliers, limit).selectExpr("'top_outlier' AS kind", "n_neighbors AS n", *PLANE)),
+        _numbered(grid.smallest_cells(cells, limit).selectExpr("'small_cell' AS kind", "size AS n", "i", "j")),
     ]
-    return reduce(lambda report, rows: report.unionByName(rows, allowMissingColumns=True), lists, totals)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
 
 
 def auto_radius_outliers(

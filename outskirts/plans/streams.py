@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from outskirts.operators.frequent import with_place
 from outskirts.params import DEFAULT_SEED, Frequency
 from outskirts.plans.defaults import FREQUENCY, MAX_NEIGHBORS, N_CENTERS, PREFIX_PERCENT, RADIUS, SAMPLE_SIZE
-from outskirts.sources.streams import line_stream, table_pattern, table_stream
+from outskirts.sources.streams import LineSource, table_pattern, table_stream
 from outskirts.sources.tables import load_centers, load_items, load_points, read_table
 from outskirts.streaming.lines import FirstLinesJob, FrequentLinesJob, ItemCountsJob, LandLinesJob
 from outskirts.streaming.points import CenterRadiusJob, GridOutliersJob, KCenterJob, ScorePointsJob
@@ -18,7 +18,7 @@ from outskirts.streaming.timed_outliers import DailyOutliersJob, RecentOutliersJ
 from outskirts.streaming.windowed_items import WindowFrequentItemsJob
 from outskirts.workspace import new_folder
 
-# A socket gives no sign that it has ended, so this much silence is taken for the end.
+# This much silence on a socket is taken for the end of its stream.
 SOCKET_IDLE_SECONDS = 60.0
 
 
@@ -39,10 +39,8 @@ def frequent_lines_report(
     phi: float,
     epsilon: float,
     delta: float,
+    source: LineSource,
     *,
-    folder: str | None = None,
-    host: str | None = None,
-    port: int | None = None,
     idle_seconds: float | None = None,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
@@ -54,21 +52,15 @@ def frequent_lines_report(
     fewer lines; with a folder, a later call on the same ``output_dir`` goes on from there.
     """
     job = FrequentLinesJob(spark, _folder(spark, output_dir), n, Frequency(phi, epsilon, delta), seed)
-    if folder is None:
+    if source.is_socket:
         idle_seconds = idle_seconds or SOCKET_IDLE_SECONDS
-    job.run(line_stream(spark, folder=folder, host=host, port=port), idle_seconds)
+    job.run(source.open(spark), idle_seconds)
     report = with_place(job.comparison().labeled_items(), by=["method"])
     return report.select("method", "item", "place", "is_frequent", "structure_size")
 
 
 def ingest_lines(
-    spark: SparkSession,
-    *,
-    folder: str | None = None,
-    host: str | None = None,
-    port: int | None = None,
-    follow: bool = False,
-    output_dir: str | None = None,
+    spark: SparkSession, source: LineSource, *, follow: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Append each line of a socket or folder once to a stored table, and return that table.
 
@@ -76,8 +68,8 @@ def ingest_lines(
     until the query is stopped.
     """
     job = LandLinesJob(spark, _folder(spark, output_dir))
-    stream = line_stream(spark, folder=folder, host=host, port=port)
-    if follow or folder is None:
+    stream = source.open(spark)
+    if follow or source.is_socket:
         job.start(stream).awaitTermination()
     else:
         job.catch_up(stream)
@@ -98,14 +90,14 @@ def stream_frequent_items(
         frequency.phi,
         frequency.epsilon,
         frequency.delta,
-        folder=table_pattern(data_dir, "item_batches"),
+        LineSource(table_pattern(data_dir, "item_batches")),
         output_dir=output_dir,
     )
 
 
 def read_item_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each streamed line once, with the batch that it came in."""
-    return ingest_lines(spark, folder=table_pattern(data_dir, "item_batches"), output_dir=output_dir)
+    return ingest_lines(spark, LineSource(table_pattern(data_dir, "item_batches")), output_dir=output_dir)
 
 
 def stream_first_n(

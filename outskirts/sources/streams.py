@@ -1,5 +1,7 @@
 """Streaming sources: folders of Parquet files with a declared schema, and line sockets."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,29 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
 
 
-def line_stream(
-    spark: SparkSession, *, folder: str | None = None, host: str | None = None, port: int | None = None
-) -> DataFrame:
-    """A stream of item lines: from a ``folder`` of ``item_batches`` files, or a socket's ``host`` and ``port``."""
-    if folder is not None and host is None and port is None:
-        return folder_stream(spark, folder, "item_batches")
-    if folder is None and host is not None and port is not None:
-        return socket_stream(spark, host, port)
-    raise ValueError("give either a folder, or a host and a port")
+@dataclass(frozen=True)
+class LineSource:
+    """Where item lines come from: a ``folder`` of ``item_batches`` files, or a socket's ``host`` and ``port``."""
+
+    folder: str | None = None
+    host: str | None = None
+    port: int | None = None
+    max_files: int | None = None
+
+    def __post_init__(self) -> None:
+        if (self.host is not None, self.port is not None) != (self.is_socket, self.is_socket):
+            raise ValueError("give either a folder, or a host and a port")
+
+    @property
+    def is_socket(self) -> bool:
+        """Whether the lines come from a socket, which gives no sign when it has ended."""
+        return self.folder is None
+
+    def open(self, spark: SparkSession) -> DataFrame:
+        """The streaming DataFrame."""
+        if self.is_socket:
+            return socket_stream(spark, self.host, self.port)
+        return folder_stream(spark, self.folder, "item_batches", self.max_files)
 
 
 def pack_lines(lines: DataFrame, micro_batch: int) -> DataFrame:

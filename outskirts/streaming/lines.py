@@ -1,4 +1,4 @@
-"""Jobs over a stream of item lines, as ``sources.streams.line_stream`` opens it.
+"""Jobs over a stream of item lines, as a ``LineSource`` opens it.
 
 A folder delivers rows ``batch_id, batch_time, payload``, whose non-null payload entries are the lines.
 A socket delivers bare lines, which are packed into the same layout. Each ``batch_id`` counts once.

@@ -92,11 +92,12 @@ def test_centers_with_outliers_are_near_the_best(spark, seed):
     points = scatter(40, seed) + [(100, 900.0, 0.0), (101, 0.0, -700.0), (102, 1e9, 1e9)]
     table = frame(spark, points)
     report = robust_kcenter.split_centers_and_outliers(table, robust_kcenter.centers_with_outliers(table, 3, 3, 2), 3)
-    rows = rows_of(report, "role", "point_id", "x", "y", "n_points", "distance")
+    rows = rows_of(report, "role", "point_id", "x", "y", "n_points", "distance", "radius")
     centers = [row for row in rows if row[0] == "center"]
     assert [row[1] for row in rows if row[0] == "outlier"] == [100, 101, 102]
     assert sum(row[4] for row in rows) == len(points)
     radius = max(row[5] for row in centers)
+    assert {row[6] for row in rows} == {radius}
     assert radius == brute_force.radius(points, [row[1:4] for row in centers], z=3)
     assert radius <= 2 * brute_force.best_radius(points, 3, z=3)
 

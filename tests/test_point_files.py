@@ -4,9 +4,11 @@ import pytest
 
 from outskirts import cli
 from outskirts.operators import grid
+from outskirts.operators.vectors import vector_outliers
 from outskirts.plans import files
 from outskirts.sources import point_files
 from outskirts.sources.stored_table import read_published
+from outskirts.sources.tables import unpack_vectors, vector_axes
 from tests import brute_force
 from tests.helpers import frame, rows_of
 
@@ -86,6 +88,13 @@ def test_auto_radius_needs_more_positions_than_centers(spark, tmp_path, text, me
         files.auto_radius_outliers(spark, str(tmp_path / "few.csv"), 5, 2, 3)
 
 
+def test_outliers_of_files_with_three_dimensions(spark, tmp_path):
+    (tmp_path / "space.csv").write_text("0,0,0\n0,0,1\n0,0,100\n0,0\n")
+    points, _ = point_files.split_points(point_files.read_lines(spark, str(tmp_path)))
+    found = vector_outliers(unpack_vectors(points, 3), 1, 1, vector_axes(3), id_col="line_id")
+    assert rows_of(found) == [(2, 1)]
+
+
 def test_strict_parsing_names_the_first_bad_line(spark, folder):
     with pytest.raises(point_files.BadLineError, match="of far.csv is not_numeric: '2.5d,1'"):
         point_files.split_points(point_files.read_lines(spark, f"{folder}/east/far.csv"), strict=True)

@@ -14,7 +14,7 @@ from outskirts.operators import sampling
 from outskirts.operators.estimates import MethodComparison
 from outskirts.params import Frequency
 from outskirts.plans import streams, streams_sql
-from outskirts.sources.streams import folder_stream
+from outskirts.sources.streams import LineSource, folder_stream
 from outskirts.sources.tables import load_centers, load_items, load_points
 from outskirts.streaming import lines, points, samples
 from outskirts.streaming.timed_outliers import DailyOutliersJob, RecentOutliersJob
@@ -149,9 +149,11 @@ def test_bare_lines_as_from_a_socket_keep_their_order_until_it_falls_silent(spar
     sent = [str(number * 7 % 11) for number in range(10)] + [""]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "lines.txt").write_text("".join(f"{line}\n" for line in sent))
+    stand_in = spark.readStream.text(str(tmp_path / "in"))
+    assert stand_in.dtypes == LineSource(host="never.contacted.invalid", port=1).open(spark).dtypes
     job = lines.FirstLinesJob(spark, str(tmp_path / "job"), 99)
     with pytest.raises(lines.StreamEndedError, match="after 11 of 99 lines"):
-        job.run(spark.readStream.text(str(tmp_path / "in")), idle_seconds=2)
+        job.run(stand_in, idle_seconds=2)
     assert rows_of(job.lines.read()) == list(enumerate(sent))
 
 
