@@ -21,6 +21,9 @@ MAX_BROADCAST_VALUES = 200_000
 # Below this many point-center pairs, comparing them all is faster than narrowing further.
 BLOCK_PAIRS = 32_768
 
+# Points are assigned this many at a time: enough for the narrowing to pay, while results keep flowing.
+ASSIGNED_ROWS = 30_000
+
 
 def nearest_in_array(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point the index of its nearest center (ties: lowest), and the distance to it.
@@ -72,7 +75,7 @@ def assign_to_centers(
     @F.pandas_udf(f"{center_id} {dict(centers.dtypes)[center_id]}, distance double")
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, sites = shared.value
-        for chunk in gather(batches):
+        for chunk in gather(batches, ASSIGNED_ROWS):
             owners, distances = nearest_in_array(coordinates(chunk, axes), sites)
             yield pd.DataFrame({center_id: ids[owners], "distance": distances})
 
@@ -109,7 +112,7 @@ def covering_radii(
         shared = points.sparkSession.sparkContext.broadcast(sets)
 
         def worst_served(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in gather(batches):
+            for chunk in gather(batches, ASSIGNED_ROWS):
                 ids, coords = chunk[id_col].to_numpy(), coordinates(chunk, axes)
                 for name, sites in shared.value.items():
                     _, distances = nearest_in_array(coords, sites)

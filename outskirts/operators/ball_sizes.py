@@ -13,7 +13,7 @@ from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
 from outskirts.operators.skew import balanced_join, crowded_keys, lookup_join, split_groups, spread
-from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, points_with_margin
+from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, is_own_tile, points_with_margin
 from outskirts.params import positive_decimal, share
 from outskirts.workspace import materialize
 
@@ -42,11 +42,11 @@ class BallCounter:
     def __init__(self, points: DataFrame, radius: float):
         self._radius = positive_decimal("radius", radius)
         self._tile_side = TILE_RADII * max(self._radius, BORDER_SLACK)
-        self._positions = scattered = materialize(fold_positions(points))
+        scattered = materialize(fold_positions(points))
         self._crowds = None
 
         grid = SearchGrid(self._radius, cell_radii=1.0)
-        located = grid.locate(self._positions)
+        located = grid.locate(scattered)
         crowded = crowded_keys(located, grid.keys, MAX_CELL_POSITIONS)
         if not crowded.is_empty:
             scattered = crowded.join(located, grid.keys, "left_anti")
@@ -55,36 +55,46 @@ class BallCounter:
 
     def own_counts(self) -> DataFrame:
         """``x, y, n_neighbors`` for each position of the set itself."""
-        return self._count(self._positions.select(*PLANE), self._tiled)
+        # A scattered position is in its own tile already, so it need not travel again as a probe.
+        tiled = self._tiled.withColumn("is_probe", is_own_tile(self._tile_side))
+        if self._crowds is None:
+            return _count_in_groups(tiled, TILE, self._radius)
+        in_crowds = self._crowds.blocks.select(*PLANE)
+        counts = self._count_visitors(in_own_tile(in_crowds, self._tile_side), tiled, TILE, PROBES_PER_TILE)
+        return self._add_crowds(counts, in_crowds.union(tiled.where("is_probe").select(*PLANE)))
 
     def count_around(self, points: DataFrame) -> DataFrame:
         """``x, y, n_neighbors`` for each position of other points. Only the tiles that these lie in are shuffled."""
-        visited = in_own_tile(points, self._tile_side).select(*TILE).distinct()
-        return self._count(points.select(*PLANE).distinct(), lookup_join(self._tiled, visited, TILE, "left_semi"))
+        probes = materialize(in_own_tile(points.select(*PLANE).distinct(), self._tile_side))
+        visited = lookup_join(self._tiled, probes.select(*TILE).distinct(), TILE, "left_semi")
+        counts = self._count_visitors(probes, visited.withColumn("is_probe", F.lit(False)), TILE, PROBES_PER_TILE)
+        return counts if self._crowds is None else self._add_crowds(counts, probes.select(*PLANE))
 
-    def _count(self, probes: DataFrame, tiled: DataFrame) -> DataFrame:
-        counts = _count_in_groups(in_own_tile(probes, self._tile_side), tiled, TILE, self._radius, PROBES_PER_TILE)
-        if self._crowds is None:
-            return counts
+    def _add_crowds(self, counts: DataFrame, probes: DataFrame) -> DataFrame:
         inside, on_rim = self._crowds.cover(probes, self._radius)
-        in_blocks = _count_in_groups(on_rim, self._crowds.blocks, ["block"], self._radius, PROBES_PER_BLOCK)
+        blocks = self._crowds.blocks.withColumn("is_probe", F.lit(False))
+        in_blocks = self._count_visitors(on_rim, blocks, ["block"], PROBES_PER_BLOCK)
         return counts.union(inside).union(in_blocks).groupBy(*PLANE).agg(F.sum("n_neighbors").alias("n_neighbors"))
 
+    def _count_visitors(self, probes: DataFrame, hosts: DataFrame, keys: list[str], max_probes: int) -> DataFrame:
+        """Send probes to the group of ``hosts`` with their keys; a group is copied for every ``max_probes``."""
+        probes, hosts, shard_keys = split_groups(probes, hosts, keys, max_probes)
+        if shard_keys != keys:
+            hosts = hosts.withColumn("is_probe", F.expr(f"is_probe AND {shard_keys[-1]} = 0"))
+        visitors = probes.selectExpr("*", "0L AS weight", "true AS is_probe")
+        return _count_in_groups(hosts.unionByName(visitors), shard_keys, self._radius)
+
 
-def _count_in_groups(
-    probes: DataFrame, targets: DataFrame, keys: list[str], radius: float, max_probes: int
-) -> DataFrame:
-    """Each probe's count among the targets of its group. Groups with more than ``max_probes`` are split."""
+def _count_in_groups(rows: DataFrame, keys: list[str], radius: float) -> DataFrame:
+    """``x, y, n_neighbors`` of each row with ``is_probe``: the weight within the radius in its group."""
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         coords, weights = coordinates(group, PLANE), group["weight"].to_numpy()
-        x, y = asked = coords[:, weights == 0]
-        counts = Strips(coords[:, weights > 0], radius).weight_within(asked, weights[weights > 0])
+        x, y = probes = coords[:, group["is_probe"].to_numpy()]
+        counts = Strips(coords[:, weights > 0], radius).weight_within(probes, weights[weights > 0])
         return pd.DataFrame({"x": x, "y": y, "n_neighbors": counts})
 
-    probes, targets, keys = split_groups(probes, targets, keys, max_probes)
-    groups = spread(probes.withColumn("weight", F.lit(0)).unionByName(targets), *keys).groupBy(*keys)
-    return groups.applyInPandas(count, "x double, y double, n_neighbors bigint")
+    return spread(rows, *keys).groupBy(*keys).applyInPandas(count, "x double, y double, n_neighbors bigint")
 
 
 def exact_ball_sizes(points: DataFrame, radius: float) -> DataFrame:

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.arrays import coordinates, gather
+from outskirts.functions.arrays import coordinates
 from outskirts.functions.geometry import PLANE
 from outskirts.functions.literals import each_of
 from outskirts.functions.randomness import random_bits
 from outskirts.operators.assignment import assign_to_centers, cluster_extents, nearest_in_array
 from outskirts.operators.ordering import number_rows
+from outskirts.operators.packing import pack, unpack
 from outskirts.operators.skew import lookup_join
 from outskirts.operators.traversal import traverse, traverse_groups
 from outskirts.params import DEFAULT_SEED, positive_int
@@ -84,7 +85,7 @@ def describe_clusters(points: DataFrame, centers: DataFrame, axes: Sequence[str]
 def additional_centers(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` picks that continue a traversal from existing ``centers``; none if there are none."""
     gaps = assign_to_centers(points, centers).select("point_id", *PLANE, F.col("distance").alias("gap"))
-    return traverse(materialize(gaps), k)
+    return traverse(gaps, k)
 
 
 def refine_to_means(
@@ -94,25 +95,25 @@ def refine_to_means(
 
     Every iteration is one scan of the points, in which tasks emit only their sums per center.
     """
-    points = points.select(*axes)
+    packed = materialize(pack(points.select(*axes)))
     current = centers.select("center_rank", *axes).toArrow().to_pandas().set_index("center_rank").sort_index()
     for _ in range(n_iterations):
-        moved = _cluster_means(points, current).combine_first(current)
+        moved = _cluster_means(packed, current).combine_first(current)
         if moved.equals(current):
             break
         current = moved
     return points.sparkSession.createDataFrame(pa.Table.from_pandas(current.reset_index()))
 
 
-def _cluster_means(points: DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
-    axes = points.columns
+def _cluster_means(packed: DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
+    axes = list(centers.columns)
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in gather(batches):
+        for chunk in unpack(batches):
             owners, _ = nearest_in_array(coordinates(chunk, axes), coordinates(centers, axes))
             yield chunk.assign(center_rank=centers.index[owners], n=1).groupby("center_rank", as_index=False).sum()
 
-    sums = points.mapInPandas(partial_sums, f"center_rank int, {points.schema.toDDL()}, n bigint")
+    sums = packed.mapInPandas(partial_sums, ", ".join(["center_rank int, n bigint", *map("{} double".format, axes)]))
     means = sums.groupBy("center_rank").agg(*(F.expr(f"sum({axis}) / sum(n) AS {axis}") for axis in axes))
     return means.toArrow().to_pandas().set_index("center_rank")
 

@@ -17,7 +17,7 @@ from outskirts.functions.geometry import BORDER_SLACK, PLANE
 from outskirts.functions.strips import Strips
 from outskirts.operators.outliers import suspects, with_ball_sizes
 from outskirts.operators.skew import spread
-from outskirts.operators.tiles import TILE, in_own_tile, points_with_margin
+from outskirts.operators.tiles import TILE, in_own_tile, is_own_tile, points_with_margin
 from outskirts.params import positive_decimal
 from outskirts.workspace import materialize_measured
 
@@ -37,12 +37,11 @@ def peel_outliers(points: DataFrame, radius: float, max_neighbors: int) -> DataF
     margin = PEELS_PER_SHUFFLE * (radius + BORDER_SLACK)
 
     def peel_tiles(tiled: DataFrame, n_done: int) -> DataFrame:
-        def peel(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            rows = _peel_frame(rows.drop(columns=TILE), radius, max_neighbors, n_done)
-            return rows[(np.floor(rows["x"] / side) == tile[0]) & (np.floor(rows["y"] / side) == tile[1])]
+        def peel(rows: pd.DataFrame) -> pd.DataFrame:
+            return _peel_frame(rows, radius, max_neighbors, n_done)[rows["is_own"]].drop(columns=["is_own", *TILE])
 
-        schema = "point_id bigint, x double, y double, n_neighbors bigint, peel_round int"
-        return spread(tiled, *TILE).groupBy(*TILE).applyInPandas(peel, schema)
+        tiles = spread(tiled.withColumn("is_own", is_own_tile(side)), *TILE).groupBy(*TILE)
+        return tiles.applyInPandas(peel, "point_id bigint, x double, y double, n_neighbors bigint, peel_round int")
 
     points = points.select("point_id", *PLANE)
     counted = with_ball_sizes(suspects(points, radius, max_neighbors), points, radius)

@@ -1,6 +1,7 @@
 """Square tiles of the plane, for work that needs each point together with its surroundings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import cell_index, cells_within, tiles_within
 
@@ -12,6 +13,11 @@ def in_own_tile(points: DataFrame, side: float) -> DataFrame:
     return points.withColumns({"tile_i": cell_index("x", side), "tile_j": cell_index("y", side)})
 
 
+def is_own_tile(side: float) -> Column:
+    """Whether a copy made by ``points_with_margin`` is the one in the point's own tile."""
+    return (F.col("tile_i") == cell_index("x", side)) & (F.col("tile_j") == cell_index("y", side))
+
+
 def points_with_margin(points: DataFrame, side: float, margin: float) -> DataFrame:
     """Copy each point to every tile that comes within the distance ``margin`` of it."""
     in_columns = points.withColumn("tile_i", cells_within("x", margin, side))

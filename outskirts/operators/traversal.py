@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.arrays import coordinates, gather, lengths
+from outskirts.functions.arrays import coordinates
 from outskirts.functions.geometry import PLANE
+from outskirts.operators.packing import pack, unpack
 from outskirts.operators.skew import crowded_keys, spread
 from outskirts.params import positive_int
 from outskirts.workspace import materialize
@@ -57,14 +58,19 @@ def traverse_array(coords: np.ndarray, k: int, gaps: np.ndarray | None = None) -
     nearest = np.full(coords.shape[1], np.inf) if gaps is None else gaps.astype(np.float64)
     owners = np.full(coords.shape[1], -1)
     picks, distances = [], []
+    # Reusing these buffers is several times faster than letting NumPy allocate in every step.
+    to_pick, part = np.empty_like(nearest), np.empty_like(nearest)
     while True:
         farthest = int(nearest.argmax())
         distances.append(float(nearest[farthest]))
         if len(picks) == k or distances[-1] == 0:
             return Traversal(picks, distances, owners)
-        to_pick = lengths(coords - coords[:, [farthest]])
-        owners[to_pick < nearest] = len(picks)
-        np.minimum(nearest, to_pick, out=nearest)
+        to_pick.fill(0)
+        for axis in coords:
+            to_pick += np.square(np.subtract(axis, axis[farthest], out=part), out=part)
+        np.sqrt(to_pick, out=to_pick)
+        closer = np.flatnonzero(to_pick < nearest)
+        owners[closer], nearest[closer] = len(picks), to_pick[closer]
         picks.append(farthest)
 
 
@@ -108,8 +114,8 @@ def _shortlist_values(k: int, axes: Sequence[str]) -> int:
     return k * RIVALS_PER_RANK * len(axes)
 
 
-def _traverse_in_passes(points: DataFrame, k: int, id_col: str, axes: Sequence[str]) -> DataFrame:
-    """A few scans, without shuffling the points, that agree on the traversal of large groups.
+def _traverse_in_passes(packed: DataFrame, points: DataFrame, k: int, id_col: str, axes: Sequence[str]) -> DataFrame:
+    """A few scans of the ``packed`` form of ``points``, and no shuffle, to agree on the traversal of large groups.
 
     In each scan every chunk traverses its own points together with a shortlist, and the farthest
     proposals of each rank form the next shortlist. If it holds the first r true picks, the chunk with
@@ -121,17 +127,18 @@ def _traverse_in_passes(points: DataFrame, k: int, id_col: str, axes: Sequence[s
     if _shortlist_values(k, axes) > MAX_SHARED_VALUES:
         raise ValueError(f"k = {k} is too many centers to broadcast; consider radius_cover")
 
-    def scan(shortlist: pd.DataFrame) -> pa.Table:
+    def scan(chunks: DataFrame, shortlist: pd.DataFrame) -> pa.Table:
         shared = spark.sparkContext.broadcast(dict(list(shortlist[columns].assign(weight=0).groupby(_GROUP))))
 
         def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in gather(batches):
-                for key, own in chunk.assign(weight=1).groupby(_GROUP):
-                    yield _traverse_frame(pd.concat([own, shared.value.get(key)]), k, id_col, axes)
+            for chunk in unpack(batches):
+                rivals = shared.value.get(chunk[_GROUP].iloc[0])
+                yield _traverse_frame(pd.concat([chunk.assign(weight=1), rivals]), k, id_col, axes)
 
         best = F.min_by(F.struct(*columns, "_gap"), F.struct(-F.col("_gap"), id_col))
         winners = (
-            points.mapInPandas(propose, _pick_schema(points))
+            chunks.select(_GROUP, "chunk")
+            .mapInPandas(propose, _pick_schema(points))
             .groupBy(_GROUP, "center_rank", F.pmod(F.xxhash64(id_col), F.lit(RIVALS_PER_RANK)))
             .agg(best.alias("best"), F.max("radius").alias("radius"), F.sum("weight").alias("weight"))
             .select("best.*", "center_rank", "radius", "weight")
@@ -141,23 +148,27 @@ def _traverse_in_passes(points: DataFrame, k: int, id_col: str, axes: Sequence[s
         finally:
             shared.destroy()
 
-    shortlist, members = pd.DataFrame(columns=columns), set()
+    chunks, shortlist, members, settled = packed, pd.DataFrame(columns=columns), set(), []
     while True:
-        winners = scan(shortlist)
+        winners = scan(chunks, shortlist)
         shortlist = winners.to_pandas()
         earlier, members = members, set(zip(shortlist[_GROUP], shortlist[id_col], strict=True))
-        if members <= earlier:
-            return spark.createDataFrame(winners)
+        open_groups = list({group for group, _ in members - earlier})
+        settled.append(winners.filter(~shortlist[_GROUP].isin(open_groups).to_numpy()))
+        if not open_groups:
+            return spark.createDataFrame(pa.concat_tables(settled).combine_chunks())
+        chunks = packed.where(F.col(_GROUP).isin(open_groups))
 
 
 def traverse(
     points: DataFrame, k: int, id_col: str = "point_id", axes: Sequence[str] = PLANE, start_id: int | None = None
 ) -> DataFrame:
-    """The picks of all points as one set, from ``start_id`` if there is such a point. Scans them several times."""
+    """The picks of all points as one set, from ``start_id`` if there is such a point."""
+    k = positive_int("k", k)
     if start_id is not None:
         points = points.withColumn("gap", F.when(F.col(id_col) == start_id, math.inf).otherwise(sys.float_info.max))
     inputs = _inputs(points, None, id_col, axes)
-    return _outputs(_traverse_in_passes(inputs, positive_int("k", k), id_col, axes), None)
+    return _outputs(_traverse_in_passes(materialize(pack(inputs, by=_GROUP)), inputs, k, id_col, axes), None)
 
 
 def traverse_groups(
@@ -182,9 +193,8 @@ def traverse_groups(
 
     # Large groups are taken in as many waves as it needs to keep the broadcast within its limit.
     n_waves = math.ceil(large.rows.count() * _shortlist_values(k, axes) / MAX_SHARED_VALUES)
-    own_wave = F.when(F.isnotnull("count"), F.pmod(F.xxhash64(_GROUP), F.lit(n_waves))).alias("wave")
-    routed = materialize(large.join(inputs, [_GROUP], "left").select(*inputs.columns, own_wave), partition_by=["wave"])
-    parts = [_traverse_in_tasks(routed.where("wave IS NULL").drop("wave"), k, id_col, axes)]
-    for wave in range(n_waves):
-        parts.append(_traverse_in_passes(routed.where(f"wave = {wave}").drop("wave"), k, id_col, axes))
+    packed = pack(large.join(inputs, [_GROUP], "left_semi"), by=_GROUP)
+    packed = materialize(packed.withColumn("wave", F.pmod(F.xxhash64(_GROUP), F.lit(n_waves))), partition_by=["wave"])
+    parts = [_traverse_in_passes(packed.where(f"wave = {wave}"), inputs, k, id_col, axes) for wave in range(n_waves)]
+    parts.append(_traverse_in_tasks(large.join(inputs, [_GROUP], "left_anti"), k, id_col, axes))
     return _outputs(reduce(DataFrame.unionByName, parts), group)

@@ -7,11 +7,11 @@ and the others see the same input as before.
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.sources import filesystem
@@ -26,12 +26,11 @@ def once_per_id(stream: DataFrame, id_col: str, *same_in_copies: str) -> DataFra
     stream has a watermark on one of the columns that are the ``same_in_copies``, ids behind it are forgotten.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[id_col].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    @F.pandas_udf("boolean")
+    def is_first_copy(ids: pd.Series) -> pd.Series:
+        return ~ids.duplicated()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_col, *same_in_copies])
+    return stream.where(is_first_copy.asNondeterministic()(id_col)).dropDuplicates([id_col, *same_in_copies])
 
 
 class StreamJob(ABC):

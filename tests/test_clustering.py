@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from outskirts.operators import assignment, cover, kcenter, robust_kcenter, traversal
+from outskirts.operators import assignment, cover, kcenter, packing, robust_kcenter, traversal
 from outskirts.operators.novelty import NoveltyModel
 from outskirts.plans import clustering, clustering_sql
 from tests import brute_force
@@ -44,6 +44,15 @@ def test_small_and_large_groups_are_traversed_alike(spark, monkeypatch):
     assert rows_of(picks, "name", *PICK) == expected
 
 
+def test_packing_loses_nothing_when_a_task_must_write_early(spark, monkeypatch, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr(packing, "HELD_VALUES", 300)
+    rows = spark.range(2_000).selectExpr("string(id * id % 11) AS name", f"{2**63 - 1} - id AS id", "id / 7 AS x")
+    packed = packing.pack(rows, by="name")
+    assert 3 * 6 < packed.count() < 200
+    assert rows_of(packed.mapInPandas(packing.unpack, rows.schema)) == rows_of(rows)
+
+
 @pytest.mark.parametrize("job", ["nearest_center", "kcenter_radius", "kcenter_novelty_model"])
 def test_centers_too_many_to_broadcast_give_the_same_result(spark, table_dirs, monkeypatch, job):
     monkeypatch.setattr(assignment, "MAX_BROADCAST_VALUES", 2)

@@ -86,6 +86,14 @@ def test_ball_sizes_inside_crowds(spark, monkeypatch, max_cell_positions, block_
     assert dict(rows_of(counted, "point_id", "n_neighbors")) == brute_force.ball_sizes(POINTS, 30)
 
 
+def test_other_points_are_counted_against_tiles_and_crowds(spark, monkeypatch):
+    monkeypatch.setattr(ball_sizes, "MAX_CELL_POSITIONS", 8)
+    others = brute_force.awkward_points(seed=2)
+    counts = ball_sizes.BallCounter(frame(spark, POINTS), 20).count_around(frame(spark, others))
+    sizes = (brute_force.distances(others, POINTS) <= 20).sum(axis=1)
+    assert rows_of(counts) == sorted({(x, y, size) for (_, x, y), size in zip(others, sizes, strict=True)})
+
+
 @pytest.mark.parametrize(("radius", "tolerance"), [(100, 0.1), (8, 0.02), (40, 1.0)])
 def test_estimated_ball_sizes_stay_within_the_tolerance(spark, radius, tolerance):
     low, high = (brute_force.ball_sizes(POINTS, radius * (1 + sign * tolerance)) for sign in (-1, 1))
