@@ -105,6 +105,7 @@ def covering_radii(
     known = _collect_if_small(centers.select(set_col, *axes), axes)
     if known is None:
         sites = centers.groupBy(set_col, *axes).agg(F.lit(0).alias("_site"), F.count("*").alias("weight"))
+        # Every point is measured against every set, so the sets are few however large they are.
         names = [row[0] for row in centers.select(set_col).distinct().collect()]
         served = BoxTree(sites, "_site", axes, [set_col]).kth_nearest(points.withColumn(set_col, each_of(names)))
     else:

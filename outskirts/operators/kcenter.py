@@ -113,7 +113,7 @@ def _cluster_means(packed: DataFrame, centers: pd.DataFrame) -> pd.DataFrame:
             owners, _ = nearest_in_array(coordinates(chunk, axes), coordinates(centers, axes))
             yield chunk.assign(center_rank=centers.index[owners], n=1).groupby("center_rank", as_index=False).sum()
 
-    sums = packed.mapInPandas(partial_sums, ", ".join(["center_rank int, n bigint", *map("{} double".format, axes)]))
+    sums = packed.mapInPandas(partial_sums, "center_rank int, n bigint" + "".join(f", {axis} double" for axis in axes))
     means = sums.groupBy("center_rank").agg(*(F.expr(f"sum({axis}) / sum(n) AS {axis}") for axis in axes))
     return means.toArrow().to_pandas().set_index("center_rank")
 

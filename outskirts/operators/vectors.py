@@ -10,7 +10,7 @@ from outskirts.functions.randomness import uniform
 from outskirts.operators.neighbors import SearchGrid, fold_positions
 from outskirts.operators.skew import balanced_join, crowded_keys
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
-from outskirts.workspace import materialize
+from outskirts.workspace import materialize, materialize_measured
 
 # Cells six radii wide copy a probe 4/3 times per gridded axis.
 CELL_RADII = 6.0
@@ -70,20 +70,28 @@ def vector_outliers(
     cell clear most of its vectors, each about as soon as it has met enough neighbors. All vectors that
     are not cleared are counted exactly.
     """
-    n_witnesses = WITNESSES_PER_NEIGHBOR * (positive_int("max_neighbors", max_neighbors) + 1)
-    vectors = doubtful = vectors.select(id_col, *axes)
+    vectors = vectors.select(id_col, *axes)
     grid = fit_grid(vectors, radius, axes)
+    doubtful = _clear_crowds(vectors, grid, positive_int("max_neighbors", max_neighbors), id_col)
+    counted = grid.pairs(doubtful, vectors, dense=True).groupBy(id_col).agg(F.count("*").alias("n_neighbors"))
+    return counted.where(F.col("n_neighbors") <= max_neighbors)
+
 
+def _clear_crowds(vectors: DataFrame, grid: SearchGrid, max_neighbors: int, id_col: str) -> DataFrame:
+    """The vectors, less those that are proven to have more than ``max_neighbors`` witnesses in reach."""
+    n_witnesses = WITNESSES_PER_NEIGHBOR * (max_neighbors + 1)
     crowded = crowded_keys(grid.locate(vectors), grid.keys, WITNESS_GROWTH * n_witnesses)
-    largest = 0 if crowded.is_empty else crowded.rows.agg(F.max("count")).first()[0]
-    while largest > WITNESS_GROWTH * n_witnesses:
-        crowds = crowded.join(grid.locate(vectors), grid.keys).where(F.col("count") > WITNESS_GROWTH * n_witnesses)
+    if crowded.is_empty:
+        return vectors
+    doubtful = sized = crowded.join(grid.locate(vectors), grid.keys, "left").drop(*grid.keys)
+    largest_open_crowd = math.inf
+    while largest_open_crowd > WITNESS_GROWTH * n_witnesses:
+        crowds = sized.where(F.col("count") > WITNESS_GROWTH * n_witnesses)
         witnesses = crowds.where(uniform("witness", id_col, DEFAULT_SEED) * F.col("count") < n_witnesses)
         # Here the witnesses are the few and the doubtful the many, so it is the doubtful that are split up.
-        met = grid.pairs(witnesses.select(*axes), doubtful, dense=True)
+        met = grid.pairs(witnesses, doubtful, dense=True)
         cleared = met.groupBy(F.col(f"other_{id_col}").alias(id_col)).count().where(F.col("count") > max_neighbors)
-        doubtful = materialize(doubtful.join(cleared, id_col, "left_anti"))
+        doubtful, measured = materialize_measured(doubtful.join(cleared, id_col, "left_anti"), largest=F.max("count"))
+        largest_open_crowd = measured["largest"] or 0
         n_witnesses *= WITNESS_GROWTH
-
-    pairs = grid.pairs(doubtful, vectors.drop(id_col), dense=True)
-    return pairs.groupBy(id_col).agg(F.count("*").alias("n_neighbors")).where(F.col("n_neighbors") <= max_neighbors)
+    return doubtful.drop("count")

@@ -5,7 +5,7 @@ Lines travel as DataFrames of ``line_id, file_name, line``.
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import has_position
@@ -27,16 +27,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     path = current_folder(spark, path) or path
     if not (found := filesystem.glob(spark, path)):
         raise FileNotFoundError(f"no point file or folder at {path}")
-    depth = len(posixpath.commonpath(found).split("/"))
-    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
-    below_folder = F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts))
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.array_join(below_folder, "/").alias("file_name"),
+        _file_name_below(posixpath.commonpath(found)).alias("file_name"),
         F.col("value").alias("line"),
     )
 
 
+def _file_name_below(root: str) -> Column:
+    """The path of a row's file below ``root``, or its bare name if ``root`` is that file."""
+    # The path is a URI, in which '+' stands for itself and not, as url_decode assumes, for a space.
+    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
+    first = F.least(F.lit(len(root.split("/")) + 1), F.size(parts))
+    return F.array_join(F.slice(parts, first, F.size(parts)), "/")
+
+
 def with_pair(lines: DataFrame) -> DataFrame:
     """Add ``x`` and ``y``, which are null unless the line holds exactly two numbers."""
     # Behind a generator the line is parsed once; a projection would be inlined into every later filter.
