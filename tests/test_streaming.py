@@ -35,8 +35,8 @@ class Arrivals:
 
     def __init__(self, spark, tmp_path):
         self._spark = spark
-        self._folder = tmp_path / "arrivals"
-        self._folder.mkdir()
+        self.folder = tmp_path / "arrivals"
+        self.folder.mkdir()
         self._n_files = 0
         self.job_folder = str(tmp_path / "job")
 
@@ -44,11 +44,11 @@ class Arrivals:
         """Add files to the folder and return the stream over it."""
         rows = TABLES[table] if rows is None else rows
         for start, end in pairwise(len(rows) * part // n_files for part in range(n_files + 1)):
-            path = self._folder / f"{self._n_files}.parquet"
+            path = self.folder / f"{self._n_files}.parquet"
             pq.write_table(arrow_table(rows[start:end], table), path)
             self._n_files += 1
             os.utime(path, (1e9 + self._n_files,) * 2)
-        return folder_stream(self._spark, str(self._folder), table, max_files=1)
+        return folder_stream(self._spark, str(self.folder), table, max_files=1)
 
     def run_with_crash(self, job_class, table, crash_on, arguments):
         """Stop just before the second batch is written to the table ``crash_on``, then resume in a new job."""
@@ -114,6 +114,13 @@ def test_each_line_lands_once(resumed, data_dir):
     assert_matches_sql(job.lines.read().toArrow(), streams_sql.READ_ITEM_STREAM, data_dir)
 
 
+def test_ingesting_a_folder_again_adds_only_new_batches(spark, arrivals):
+    for rows in ([(1, START, ["a", None, " b"])], [(1, START, ["a", None, " b"]), (2, START, [""])]):
+        arrivals.deliver("item_batches", rows, n_files=1)
+        landed = streams.ingest_lines(spark, LineSource(str(arrivals.folder)), output_dir=arrivals.job_folder)
+    assert rows_of(landed, "batch_id", "line_no", "item") == [(1, 1, "a"), (1, 2, " b"), (2, 1, "")]
+
+
 def test_counts_ignore_redelivered_batches(resumed):
     job = resumed[lines.ItemCountsJob].result()
     assert dict(rows_of(job.counts.read())) == Counter(LINES)
