@@ -67,16 +67,14 @@ class PieceCodec:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._is_visible):
             raise ValueError(f"ids must lie between 0 and {len(self._is_visible) - 1}")
-        is_visible = self._is_visible[ids]
-        ids, offsets = ids[is_visible], offsets_of(is_visible)[offsets_of(sizes_of(id_lists))]
-        sizes = np.diff(offsets)
-        ids[offsets[:-1][sizes > 0]] += len(self._is_visible)
-        spelled = pc.binary_join(as_lists(self._surfaces.take(ids), sizes), b"")
-        try:
-            return spelled.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (data.decode(errors="surrogateescape") for data in spelled.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("�", text) for text in escaped], pa.string())
+        offsets, visible = offsets_of(sizes_of(id_lists)), np.flatnonzero(self._is_visible[ids])
+        n_visible = np.searchsorted(visible, offsets)
+        # A control id spells nothing, but the bytes on its two sides do not join into a character.
+        bounds = np.union1d(offsets, np.flatnonzero(~self._is_visible[ids]))
+        ids = ids.copy()
+        ids[visible[n_visible[:-1][np.diff(n_visible) > 0]]] += len(self._is_visible)
+        parts = _as_strings(pc.binary_join(as_lists(self._surfaces.take(ids), np.diff(bounds)), b""))
+        return pc.binary_join(as_lists(parts, np.diff(np.searchsorted(bounds, offsets))), "")
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []
@@ -88,6 +86,14 @@ class PieceCodec:
         return ids
 
 
+def _as_strings(spelled: pa.Array) -> pa.Array:
+    try:
+        return spelled.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in spelled.to_pylist())
+        return pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped], pa.string())
+
+
 class SentencePieces:
     """A model, shipped to the executors. Its functions work row by row on whole texts and shuffle nothing."""
 
