@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.text import lower_ascii, or_empty
 from outskirts.operators.skew import Lookup, balanced_join
-from outskirts.params import positive_int
+from outskirts.params import positive_decimal, positive_int
 from outskirts.workspace import materialize, materialize_measured
 
 # The parts of a segment that vary by their nature: UUIDs and long hexadecimal ids, and numbers.
@@ -74,29 +74,33 @@ def fit_template_tree(
 ) -> TemplateTree:
     """Learn from all rows ``url, is_bad``. Null labels are ignored, and repeated rows count each time.
 
-    A node's purity is its share of bad URLs after adding ``smoothing`` URLs with the purity of its parent.
-    A branch needs ``min_support`` URLs to stand out. The rest of a path that is deeper than ``max_depth``
-    counts as its last segment. Without any labels all purities are 0.5.
+    A node's purity is its share of bad URLs after adding ``smoothing`` URLs with the purity of the rest of
+    its parent, so that no label counts twice. A branch needs ``min_support`` URLs to stand out. The rest of a path
+    that is deeper than ``max_depth`` counts as its last segment. Without any labels all purities are 0.5.
     """
-    max_depth = positive_int("max_depth", max_depth)
+    max_depth, smoothing = positive_int("max_depth", max_depth), positive_decimal("smoothing", smoothing)
     urls = split_urls(labelled.where("is_bad IS NOT NULL"), F.col("is_bad").cast("boolean"))
     paths, measured = materialize_measured(
         _at_root(urls, max_depth)
         .groupBy("template", "segments")
         .agg(F.count("*").cast("double").alias("n"), F.count_if("is_bad").cast("double").alias("bad")),
         depth=F.max(F.size("segments")),
-        prior=F.expr("(nvl(sum(bad), 0) + 1) / (nvl(sum(n), 0) + 2)"),
+        n=F.expr("nvl(sum(n), 0)"),
+        bad=F.expr("nvl(sum(bad), 0)"),
     )
-    paths, levels = paths.withColumn("inherited", F.lit(measured["prior"])), []
+    # Each path carries the totals and the prior of its template's parent.
+    inherited = {"n": "all_n", "bad": "all_bad", "prior": "all_prior"}
+    paths = paths.withColumns({"all_n": F.lit(measured["n"]), "all_bad": F.lit(measured["bad"]), "all_prior": F.lit(0.5)})
+    levels = []
     for depth in range(measured["depth"] or 0):
         is_open = F.size("segments") > depth
-        parents = _pool(paths.where(is_open), ["template"], smoothing).toDF("template", "all_n", "all_bad", "parent")
-        paths = materialize(balanced_join(paths, parents, ["template"], "left"))
-        paths = paths.withColumn("inherited", F.when(is_open, F.col("parent")).otherwise(F.col("inherited")))
+        parents = _pool(paths.where(is_open), ["template"], smoothing).drop("purity").withColumnsRenamed(inherited)
+        deeper = balanced_join(paths.where(is_open).drop(*inherited.values()), parents, ["template"])
+        paths = materialize(deeper.unionByName(paths.where(~is_open)))
         levels.append(Lookup(_distinct_branches(paths.where(is_open), depth, min_support, smoothing)))
-        paths = _descend(paths.drop("all_n", "all_bad", "parent"), depth, levels[-1])
+        paths = _descend(paths, depth, levels[-1])
     purities = Lookup(_pool(paths, ["template"], smoothing).select("template", "purity"))
-    return TemplateTree(levels, purities, measured["prior"], max_depth)
+    return TemplateTree(levels, purities, (measured["bad"] + 1) / (measured["n"] + 2), max_depth)
 
 
 def judge_urls(
@@ -135,8 +139,10 @@ def _descend(rows: DataFrame, depth: int, branches: Lookup) -> DataFrame:
 
 
 def _pool(paths: DataFrame, keys: list[str], smoothing: float) -> DataFrame:
-    purity = (F.sum("bad") + smoothing * F.max("inherited")) / (F.sum("n") + smoothing)
-    return paths.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), purity.alias("purity"))
+    """The ``keys`` and ``n, bad, prior, purity`` of each group of paths."""
+    prior = f"(max(all_bad) - sum(bad) + {smoothing} * max(all_prior)) / (max(all_n) - sum(n) + {smoothing}) AS prior"
+    pooled = paths.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.expr(prior))
+    return pooled.withColumn("purity", F.expr(f"(bad + {smoothing} * prior) / (n + {smoothing})"))
 
 
 def _distinct_branches(paths: DataFrame, depth: int, min_support: int, smoothing: float) -> DataFrame:
