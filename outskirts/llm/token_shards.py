@@ -7,6 +7,7 @@ sequence. Spark writes both, so any shared store will do and a retried task leav
 """
 
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -37,6 +38,8 @@ class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied to Arrow arrays of texts."""
 
     def __init__(self, definition: bytes):
+        # A task has one core, so the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
