@@ -39,13 +39,13 @@ def training_labels(table: DataFrame, column: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str = MODEL_FILE) -> DataFrame:
     """Each document's number of SentencePiece ids, their digest, and that of the text they decode to."""
-    pieces = SentencePieces(spark, model_path)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode("text").alias("ids"))
+    both_ways = SentencePieces(spark, model_path).round_trip("text").alias("pieces")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", both_ways).select("doc_id", "pieces.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest_of_list("ids").alias("ids_sha256"),
-        F.sha2(pieces.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

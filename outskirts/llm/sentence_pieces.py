@@ -111,6 +111,15 @@ class SentencePieces:
         """
         return batch_function(lambda id_lists: self._codec.get().decode(id_lists), "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and the text ``decoded`` from them, which takes one Python worker instead of two."""
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            ids = self._codec.get().encode(texts)
+            return pa.StructArray.from_arrays([ids, self._codec.get().decode(ids)], ["ids", "decoded"])
+
+        return batch_function(kernel, "struct<ids: array<int>, decoded: string>", CALL_BYTES)(text)
+
 
 def encode_documents(documents: DataFrame, model_path: str = MODEL_FILE) -> DataFrame:
     """Every row, whatever is null or repeated in it, with the ``ids`` of its text in place of any column so named."""
