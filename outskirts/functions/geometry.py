@@ -18,6 +18,9 @@ MAX_COORDINATE = 1e9
 # More than the distance by which a division can misplace a cell border at MAX_COORDINATE.
 BORDER_SLACK = 1e-6
 
+# Cell numbers up to this size leave room in a bigint for stepping to the neighbors.
+MAX_CELL_NUMBER = 2**62
+
 
 def has_position(axes: Sequence[str] = PLANE) -> Column:
     """Whether every coordinate is present, a number and within range; never null."""
@@ -59,9 +62,15 @@ def distance_across_box(axes: Sequence[str] = PLANE) -> Column:
 
 
 def cell_index(axis: str, side: float | Column) -> Column:
-    """The cell of a coordinate on a grid anchored at the origin; negative values go down."""
+    """The cell of a coordinate on a grid anchored at the origin; negative values go down.
+
+    Beyond ``MAX_CELL_NUMBER``, different doubles are hundreds of cells apart. Such a cell has no neighbors
+    along this axis, and is given a 57-bit hash of its number, spaced out so that it still has none.
+    """
+    number = F.col(axis) / side
+    remote = MAX_CELL_NUMBER + 16 * F.shiftrightunsigned(F.xxhash64(number), 7)
     # An index that cannot be null gets no inferred join filters, which would keep Spark from reusing a shuffle.
-    return F.coalesce(F.floor(F.col(axis) / side), F.lit(0))
+    return F.coalesce(F.when(F.abs(number) < float(MAX_CELL_NUMBER), F.floor(number)), remote)
 
 
 def cells_within(axis: str, radius: float | Column, side: float | Column) -> Column:
@@ -79,6 +88,19 @@ def clique_side(radius: float | Column) -> float | Column:
     return radius * ((1 - 1e-12) / math.sqrt(2)) - BORDER_SLACK
 
 
+def exact_clique_side(radius: float) -> float:
+    """Like ``clique_side``, but positive for any radius, and more than a third of it.
+
+    Dividing by a power of two misplaces no border, so such a side needs no slack.
+    """
+    return max(clique_side(radius), math.ldexp(0.5, math.frexp(0.7 * radius)[1]))
+
+
+def clique_reach(radius: float) -> int:
+    """How many cells of ``exact_clique_side`` apart two points within ``radius`` of each other can be."""
+    return 2 if clique_side(radius) > 0.65 * radius else 3
+
+
 def tiles_within(index: str, margin: int, tile_bits: int) -> Column:
     """One row per tile of ``2**tile_bits`` cells that comes within ``margin`` cells of a cell index."""
     return F.expr(f"explode(sequence(({index} - {margin}) >> {tile_bits}, ({index} + {margin}) >> {tile_bits}))")

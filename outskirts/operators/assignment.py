@@ -1,7 +1,8 @@
 """Nearest centers and covering radii.
 
-Centers that fit a checked size are broadcast, and the points are not shuffled at all. Larger center
-sets are searched through a ``BoxTree``, with the same results.
+A few centers become one expression. More, up to a checked size, travel with the tasks and are searched
+there. Either way the points are not shuffled at all. Larger center sets are searched through a ``BoxTree``.
+All three give the same results.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates, gather, lengths
-from outskirts.functions.geometry import PLANE
+from outskirts.functions.geometry import PLANE, distance_sql
 from outskirts.functions.literals import each_of
 from outskirts.operators.box_tree import BoxTree
 
+MAX_LITERAL_VALUES = 64
 MAX_BROADCAST_VALUES = 200_000
 
 # Below this many point-center pairs, comparing them all is faster than narrowing further.
@@ -70,11 +72,16 @@ def assign_to_centers(
         sites = centers.groupBy(*axes).agg(F.min(center_id).alias(center_id), F.count("*").alias("weight"))
         return BoxTree(sites, center_id, axes).kth_nearest(points).withColumnRenamed("nearest_id", center_id)
     known = known.sort_values(center_id)
-    shared = points.sparkSession.sparkContext.broadcast((known[center_id].to_numpy(), coordinates(known, axes)))
-
-    @F.pandas_udf(f"{center_id} {dict(centers.dtypes)[center_id]}, distance double")
+    ids, sites, id_type = known[center_id].to_numpy(), coordinates(known, axes), dict(centers.dtypes)[center_id]
+    if 0 < sites.size <= MAX_LITERAL_VALUES:
+        distances = [distance_sql(axes, [f"({value!r}d)" for value in site]) for site in sites.T.tolist()]
+        place = F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
+        owner = F.get(F.lit(ids.tolist()), place).cast(id_type).alias(center_id)
+        measured = points.withColumn("_distances", F.expr(f"array({', '.join(distances)})"))
+        return measured.select(*points.columns, owner, F.array_min("_distances").alias("distance"))
+
+    @F.pandas_udf(f"{center_id} {id_type}, distance double")
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, sites = shared.value
         for chunk in gather(batches, ASSIGNED_ROWS):
             owners, distances = nearest_in_array(coordinates(chunk, axes), sites)
             yield pd.DataFrame({center_id: ids[owners], "distance": distances})
@@ -110,12 +117,11 @@ def covering_radii(
         served = BoxTree(sites, "_site", axes, [set_col]).kth_nearest(points.withColumn(set_col, each_of(names)))
     else:
         sets = {name: coordinates(rows, axes) for name, rows in known.groupby(set_col)}
-        shared = points.sparkSession.sparkContext.broadcast(sets)
 
         def worst_served(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for chunk in gather(batches, ASSIGNED_ROWS):
                 ids, coords = chunk[id_col].to_numpy(), coordinates(chunk, axes)
-                for name, sites in shared.value.items():
+                for name, sites in sets.items():
                     _, distances = nearest_in_array(coords, sites)
                     radius = distances.max()
                     yield pd.DataFrame([{set_col: name, id_col: ids[distances == radius].min(), "distance": radius}])

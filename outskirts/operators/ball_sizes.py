@@ -8,23 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates
-from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index
+from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cells_within, exact_clique_side
 from outskirts.functions.strips import Strips
+from outskirts.operators import tiles
 from outskirts.operators.box_tree import BoxTree
-from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
+from outskirts.operators.neighbors import SearchGrid, fold_positions
 from outskirts.operators.skew import balanced_join, crowded_keys, lookup_join, split_groups, spread
-from outskirts.operators.tiles import TILE, cells_with_margin, in_own_tile, is_own_tile, points_with_margin
+from outskirts.operators.tiles import PART, TILE, cells_with_margin, in_own_tile, is_own_tile, points_with_margin
 from outskirts.params import positive_decimal, share
 from outskirts.workspace import materialize
 
 # A square one radius wide with more distinct positions than this is a crowd.
 MAX_CELL_POSITIONS = 1_024
 
-# All other positions are counted in tiles this many radii wide, which bounds the rows of one group.
+# All other positions are counted in tiles this many radii wide, or in the parts of a dense tile. A part
+# with its margin is 10 radii wide, which bounds its rows.
 TILE_RADII = 64
 
+# A stored index is read in regions of 4 x 4 tiles.
+REGION_WIDTH_BITS = 2
+
 # One copy of a tile, or of a crowd's much smaller block, serves about this many probes at most.
-PROBES_PER_TILE = 200_000
+PROBES_PER_TILE = 50_000
 PROBES_PER_BLOCK = 20_000
 
 # Estimates are computed in tiles of 256 x 256 cells.
@@ -37,9 +42,11 @@ class BallCounter:
     No pairs are listed. Coinciding points are folded, and ordinary areas are counted tile by tile from
     prefix sums. Crowds of distinct positions go into a ``BoxTree``: boxes inside a ball count as a whole,
     and the blocks on its rim are counted like tiles.
+
+    For many calls of ``count_around``, ask for a ``stored`` index: each call then reads only its regions.
     """
 
-    def __init__(self, points: DataFrame, radius: float):
+    def __init__(self, points: DataFrame, radius: float, *, stored: bool = False):
         self._radius = positive_decimal("radius", radius)
         self._tile_side = TILE_RADII * max(self._radius, BORDER_SLACK)
         scattered = materialize(fold_positions(points))
@@ -51,25 +58,40 @@ class BallCounter:
         if not crowded.is_empty:
             scattered = crowded.join(located, grid.keys, "left_anti")
             self._crowds = BoxTree(crowded.join(located, grid.keys, "left_semi"), "point_id")
-        self._tiled = points_with_margin(scattered.select(*PLANE, "weight"), self._tile_side, self._radius)
+        tiled = points_with_margin(scattered.select(*PLANE, "weight"), self._tile_side, self._radius)
+        part_side = self._tile_side / 2**tiles.PART_BITS
+        self._own_part = [cell_index(axis, part_side) for axis in PLANE]
+        self._dense = tiles.DenseTiles(tiled)
+        self._region = tiles.region_of(TILE, REGION_WIDTH_BITS)
+        tiled = self._dense.split(tiled, [cells_within(axis, self._radius, part_side) for axis in PLANE])
+        tiled = tiled.withColumn("region", self._region)
+        self._tiled = materialize(tiled.orderBy("region", *TILE)) if stored else tiled
 
     def own_counts(self) -> DataFrame:
         """``x, y, n_neighbors`` for each position of the set itself."""
         # A scattered position is in its own tile already, so it need not travel again as a probe.
-        tiled = self._tiled.withColumn("is_probe", is_own_tile(self._tile_side))
+        is_at_home = is_own_tile(self._tile_side)
+        for part, own in zip(PART, self._own_part, strict=True):
+            is_at_home &= (F.col(part) == tiles.WHOLE) | (F.col(part) == own)
+        tiled = self._tiled.drop("region").withColumn("is_probe", is_at_home)
         if self._crowds is None:
-            return _count_in_groups(tiled, TILE, self._radius)
+            return _count_in_groups(tiled, TILE + PART, self._radius)
         in_crowds = self._crowds.blocks.select(*PLANE)
-        counts = self._count_visitors(in_own_tile(in_crowds, self._tile_side), tiled, TILE, PROBES_PER_TILE)
+        counts = self._count_visitors(self._locate(in_crowds), tiled, TILE + PART, PROBES_PER_TILE)
         return self._add_crowds(counts, in_crowds.union(tiled.where("is_probe").select(*PLANE)))
 
     def count_around(self, points: DataFrame) -> DataFrame:
         """``x, y, n_neighbors`` for each position of other points. Only the tiles that these lie in are shuffled."""
-        probes = materialize(in_own_tile(points.select(*PLANE).distinct(), self._tile_side))
-        visited = lookup_join(self._tiled, probes.select(*TILE).distinct(), TILE, "left_semi")
-        counts = self._count_visitors(probes, visited.withColumn("is_probe", F.lit(False)), TILE, PROBES_PER_TILE)
+        probes = materialize(self._locate(points.select(*PLANE).distinct()))
+        nearby = self._tiled.where(tiles.in_regions_of(probes, self._region)).drop("region")
+        visited = lookup_join(nearby, probes.select(*TILE).distinct(), TILE, "left_semi")
+        hosts = visited.withColumn("is_probe", F.lit(False))
+        counts = self._count_visitors(probes, hosts, TILE + PART, PROBES_PER_TILE)
         return counts if self._crowds is None else self._add_crowds(counts, probes.select(*PLANE))
 
+    def _locate(self, probes: DataFrame) -> DataFrame:
+        return self._dense.split(in_own_tile(probes, self._tile_side), self._own_part)
+
     def _add_crowds(self, counts: DataFrame, probes: DataFrame) -> DataFrame:
         inside, on_rim = self._crowds.cover(probes, self._radius)
         blocks = self._crowds.blocks.withColumn("is_probe", F.lit(False))
@@ -108,7 +130,7 @@ def approx_ball_sizes(points: DataFrame, radius: float, tolerance: float = 0.1)
     Points are snapped to cells whose diagonal is the tolerated distance, and a disc of cells is
     summed row by row. The work depends on the number of occupied cells, not of pairs.
     """
-    side = checked_clique_side(positive_decimal("radius", radius) * share("tolerance", tolerance))
+    side = exact_clique_side(positive_decimal("radius", radius) * share("tolerance", tolerance))
     disc_radius = radius / side
     margin = math.floor(disc_radius)
 

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import PLANE, cell_index
-from outskirts.operators.neighbors import SearchGrid, checked_clique_side, fold_positions
+from outskirts.functions.geometry import PLANE, cell_index, clique_reach, exact_clique_side
+from outskirts.operators.neighbors import SearchGrid, fold_positions
 from outskirts.operators.skew import HotKeys, balanced_join
+from outskirts.params import positive_decimal
 from outskirts.workspace import materialize
 
-# Cells this many steps apart are more than a radius apart, so they can choose at the same time.
-PERIOD = 3
-
 
 def separated_centers(positions: DataFrame, radius: float) -> DataFrame:
     """``point_id, x, y`` of positions more than ``radius`` apart, with every position within it of one.
 
     A cell whose diagonal is the radius needs at most one center. The cells take turns in nine
     classes: each cell of a class promotes its lowest id that no earlier center covers. So there are
-    nine steps for any input, and each position is looked at in only one of them.
+    nine steps for any input, sixteen for a tiny radius, and each position is looked at in only one of them.
     """
-    side = checked_clique_side(radius)
+    side = exact_clique_side(positive_decimal("radius", radius))
+    # Cells this many steps apart are more than a radius apart, so they can choose at the same time.
+    period = clique_reach(radius) + 1
     search = SearchGrid(radius)
     celled = positions.select("point_id", *PLANE, cell_index("x", side).alias("i"), cell_index("y", side).alias("j"))
-    turn = F.expr(f"pmod(other_i, {PERIOD}) * {PERIOD} + pmod(other_j, {PERIOD})")
+    turn = F.expr(f"pmod(other_i, {period}) * {period} + pmod(other_j, {period})")
     waiting = materialize(search.as_targets(celled).withColumn("turn", turn), partition_by=["turn"])
     hot_cells = HotKeys(waiting, search.keys)
     lowest = F.expr("min(named_struct('point_id', other_point_id, 'x', other_x, 'y', other_y))")
 
     centers = None
-    for number in range(PERIOD**2):
+    for number in range(period**2):
         uncovered = waiting.where(f"turn = {number}")
         if centers is not None:
             uncovered = hot_cells.join(uncovered, search.as_probes(centers), "left_anti", search.is_near)

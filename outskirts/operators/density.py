@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates
-from outskirts.functions.geometry import PLANE, bounding_box, cell_index, distance, distance_to_box
+from outskirts.functions.geometry import (
+    PLANE,
+    bounding_box,
+    cell_index,
+    clique_reach,
+    distance,
+    distance_to_box,
+    exact_clique_side,
+    tiles_within,
+)
 from outskirts.functions.strips import Strips
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.components import merge_pieces, unite
-from outskirts.operators.neighbors import SearchGrid, checked_clique_side
+from outskirts.operators.neighbors import SearchGrid
 from outskirts.operators.outliers import split_positions
 from outskirts.operators.skew import balanced_join, crowded_keys, lookup_join, spread
-from outskirts.operators.tiles import TILE, cells_with_margin
+from outskirts.operators.tiles import PART, PART_BITS, TILE, DenseTiles, cells_with_margin
+from outskirts.params import positive_decimal
 from outskirts.workspace import materialize, materialize_measured
 
 CELL = ["i", "j"]
 
-# A point's neighbors lie at most this many cells away.
-CELL_REACH = 2
-
-# Cells are linked in tiles of 128 x 128. Those with more positions than this are linked by tree
-# search instead, which bounds the rows of a tile.
+# Cells are linked in tiles of 128 x 128, or in the parts of a dense tile. Cells with more positions than
+# this are linked by tree search instead, which bounds the rows of a part.
 TILE_BITS = 7
 MAX_CELL_POSITIONS = 256
 
@@ -78,21 +85,23 @@ def outlier_groups(outliers: DataFrame, radius: float) -> DataFrame:
 
 
 def _with_cells(points: DataFrame, radius: float) -> DataFrame:
-    side = checked_clique_side(radius)
+    side = exact_clique_side(positive_decimal("radius", radius))
     return points.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)})
 
 
 def _pieces_in_tiles(points: DataFrame, radius: float) -> DataFrame:
     """``i, j, piece``: the cells that are connected within a tile and its margin, named by their lowest id."""
-    tiled = cells_with_margin(points.select("point_id", *PLANE, *CELL), TILE_BITS, CELL_REACH)
-    tiles = spread(tiled, *TILE).groupBy(*TILE)
+    reach = clique_reach(radius)
+    tiled = cells_with_margin(points.select("point_id", *PLANE, *CELL), TILE_BITS, reach)
+    tiled = DenseTiles(tiled).split(tiled, [tiles_within(index, reach, TILE_BITS - PART_BITS) for index in CELL])
+    tiles = spread(tiled, *TILE, *PART).groupBy(*TILE, *PART)
     return tiles.applyInPandas(lambda tile: _link_cells(tile, radius), "i bigint, j bigint, piece bigint")
 
 
 def _link_cells(tile: pd.DataFrame, radius: float) -> pd.DataFrame:
     """Link cells through one point each; only where that leaves nearby cells apart, try all their points."""
     tile = tile.sort_values("point_id")
-    cell_of, _ = pd.factorize(tile["i"].to_numpy() + 1j * tile["j"].to_numpy())
+    cell_of = tile.groupby(CELL, sort=False).ngroup().to_numpy()
     _, firsts = np.unique(cell_of, return_index=True)
     coords = coordinates(tile, PLANE)
     leaders = coords[:, firsts]
@@ -116,7 +125,7 @@ def _pieces_around_crowds(core: DataFrame, in_crowds: DataFrame, radius: float)
     One member of the crowd and its bounding box decide nearly all cells; a tree search settles the rest.
     """
     crowds = in_crowds.groupBy(*CELL).agg(F.min(F.struct("point_id", *PLANE, *CELL)).alias("leader"), *bounding_box())
-    copies = cells_with_margin(crowds, tile_bits=0, margin=CELL_REACH)
+    copies = cells_with_margin(crowds, tile_bits=0, margin=clique_reach(radius))
     surroundings = copies.drop(*CELL).withColumnsRenamed({"tile_i": "i", "tile_j": "j"})
     candidates = balanced_join(core.select(*CELL, *PLANE), materialize(surroundings), CELL)
     candidates = candidates.where(distance_to_box() <= radius).withColumn("piece", F.col("leader.point_id"))

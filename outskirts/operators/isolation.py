@@ -13,7 +13,7 @@ from outskirts.functions.geometry import PLANE
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import fold_positions
 from outskirts.operators.ordering import RankSelector
-from outskirts.operators.outliers import exact_outliers, split_positions
+from outskirts.operators.outliers import split_positions, suspects, with_ball_sizes
 from outskirts.operators.sampling import uniform_sample
 from outskirts.params import positive_int
 from outskirts.workspace import materialize, materialize_counted
@@ -21,6 +21,9 @@ from outskirts.workspace import materialize, materialize_counted
 # The reaches of this many random points suggest where to look. They never decide the result.
 PILOT_POINTS = 1_000
 
+# Candidates are narrowed again while they outnumber both the pilot and the wanted points so many times.
+SURPLUS = 8
+
 
 def _with_reach(tree: BoxTree, points: DataFrame, max_neighbors: int) -> DataFrame:
     found = tree.kth_nearest(points.select("point_id", *PLANE), max_neighbors + 1)
@@ -30,24 +33,40 @@ def _with_reach(tree: BoxTree, points: DataFrame, max_neighbors: int) -> DataFra
 def largest_reaches(points: DataFrame, n_points: int, max_neighbors: int, n_wanted: int) -> DataFrame:
     """``point_id, x, y, reach`` of all points from some reach upward, and at least ``n_wanted`` of them.
 
-    A pilot sample suggests that reach. The points from there upward are the outliers just below it,
-    which are cheap to find, and only they are measured. If they are too few, the bar is lowered.
-    Needs more than ``max_neighbors`` points.
+    Only the few points that remain after narrowing are measured. Needs more than ``max_neighbors`` points.
     """
-    points = points.select("point_id", *PLANE)
+    candidates = points = points.select("point_id", *PLANE)
     tree = BoxTree(fold_positions(points), "point_id")
-    pilot = _with_reach(tree, uniform_sample(points, PILOT_POINTS, n_points, key="point_id"), max_neighbors)
+    n_before = n_points
+    while True:
+        candidates, n_left = _narrow(tree, points, candidates, n_before, max_neighbors, n_wanted)
+        if n_left <= SURPLUS * max(n_wanted, PILOT_POINTS) or 2 * n_left > n_before:
+            break
+        n_before = n_left
+    found = materialize(_with_reach(tree, candidates, max_neighbors))
+    if n_left >= n_wanted:
+        return found
+    return found.unionByName(points.join(found, "point_id", "left_anti").withColumn("reach", F.lit(0.0)))
+
+
+def _narrow(
+    tree: BoxTree, points: DataFrame, candidates: DataFrame, n_candidates: int, max_neighbors: int, n_wanted: int
+) -> tuple[DataFrame, int]:
+    """The candidates from some reach upward and their number: ``n_wanted`` or more, or all with a reach above 0.
+
+    A pilot sample suggests that reach. The candidates from there upward are the outliers just below it,
+    which are cheap to find. If they are too few, the bar is lowered.
+    """
+    pilot = _with_reach(tree, uniform_sample(candidates, PILOT_POINTS, n_candidates, key="point_id"), max_neighbors)
     bars = sorted((row.reach for row in pilot.where("reach > 0").collect()), reverse=True)
-    expected = min(PILOT_POINTS, n_points) * n_wanted / n_points
+    expected = min(PILOT_POINTS, n_candidates) * n_wanted / n_candidates
     place = math.ceil(expected + 3 * math.sqrt(expected) + 1)
     while True:
         radius = math.nextafter(bars[place], 0) if place < len(bars) else 0.0
-        outliers = exact_outliers(points, radius, max_neighbors)
-        found, n_found = materialize_counted(_with_reach(tree, outliers, max_neighbors))
-        if n_found >= n_wanted:
-            return found
-        if radius == 0:
-            return found.unionByName(points.join(found, "point_id", "left_anti").withColumn("reach", F.lit(0.0)))
+        counted = with_ball_sizes(materialize(suspects(candidates, radius, max_neighbors)), points, radius)
+        left, n_left = materialize_counted(counted.where(F.col("n_neighbors") <= max_neighbors).drop("n_neighbors"))
+        if n_left >= n_wanted or radius == 0:
+            return left, n_left
         place *= 4
 
 

@@ -5,20 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cell_key, cells_within, clique_side, distance
+from outskirts.functions.geometry import BORDER_SLACK, PLANE, cell_index, cell_key, cells_within, distance
 from outskirts.operators.skew import HotKeys
 from outskirts.params import positive_decimal
 from outskirts.workspace import materialize
 
 
-def checked_clique_side(radius: float) -> float:
-    """``clique_side`` for operators that cannot work without a true grid."""
-    smallest = 100 * BORDER_SLACK
-    if positive_decimal("radius", radius) < smallest:
-        raise ValueError(f"distances below {smallest:g} are too small for a grid; rescale the coordinates")
-    return clique_side(radius)
-
-
 def fold_positions(points: DataFrame, id_col: str = "point_id", axes: Sequence[str] = PLANE) -> DataFrame:
     """One row per distinct position: its number of points as ``weight``, and their lowest id.
 

@@ -149,6 +149,16 @@ def split_groups(
     return large.drop("count"), other.drop("count"), [*keys, "_shard"]
 
 
+def split_both(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Like ``split_groups``, but neither side has more than about ``max_rows`` in a group."""
+    left, right, keys = split_groups(left, right, keys, max_rows)
+    left, right = (side.withColumnRenamed("_shard", "_left_shard") for side in (left, right))
+    right, left, keys = split_groups(right, left, ["_left_shard" if key == "_shard" else key for key in keys], max_rows)
+    return left, right, keys
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
 ) -> DataFrame:

@@ -1,12 +1,24 @@
 """Square tiles of the plane, for work that needs each point together with its surroundings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import cell_index, cells_within, tiles_within
+from outskirts.operators.skew import crowded_keys
 
 TILE = ["tile_i", "tile_j"]
 
+# A tile with more rows than this is cut into 8 x 8 parts.
+MAX_TILE_ROWS = 200_000
+PART_BITS = 3
+PART = ["part_i", "part_j"]
+WHOLE = -(2**63)
+
+# Region numbers repeat after 64 regions along each axis.
+REGION_BITS = 6
+
 
 def in_own_tile(points: DataFrame, side: float) -> DataFrame:
     """Add the tile of each point."""
@@ -28,3 +40,35 @@ def cells_with_margin(cells: DataFrame, tile_bits: int, margin: int) -> DataFram
     """Copy each row with a cell ``i, j`` to every tile ``2**tile_bits`` cells wide within ``margin`` cells."""
     in_columns = cells.withColumn("tile_i", tiles_within("i", margin, tile_bits))
     return in_columns.withColumn("tile_j", tiles_within("j", margin, tile_bits))
+
+
+class DenseTiles:
+    """A census of the tiles that hold too many rows for one task."""
+
+    def __init__(self, tiled: DataFrame):
+        self._dense = crowded_keys(tiled, TILE, MAX_TILE_ROWS)
+
+    def split(self, tiled: DataFrame, parts: Sequence[Column]) -> DataFrame:
+        """Add the ``PART`` columns, which are ``WHOLE`` outside dense tiles.
+
+        ``parts`` give a row's index along each axis, or generate several, on the grid that is ``PART_BITS`` finer.
+        """
+        whole = tiled.withColumns(dict.fromkeys(PART, F.lit(WHOLE)))
+        if self._dense.is_empty:
+            return whole
+        cut = self._dense.join(tiled, TILE, "left_semi")
+        for tile, part, index in zip(TILE, PART, parts, strict=True):
+            cut = cut.withColumn(part, index).where(f"{part} >> {PART_BITS} = {tile}")
+        return self._dense.join(whole, TILE, "left_anti").unionByName(cut)
+
+
+def region_of(indexes: Sequence[str], width_bits: int) -> Column:
+    """A small number for the square of ``2**width_bits`` cells or tiles in which a pair of indexes lies."""
+    i, j = (f"(({index} >> {width_bits}) & {2**REGION_BITS - 1})" for index in indexes)
+    return F.expr(f"int(({i} << {REGION_BITS}) + {j})")
+
+
+def in_regions_of(rows: DataFrame, region: Column) -> Column:
+    """Whether the column ``region`` has a value that the rows touch. Files sorted by it are skipped otherwise."""
+    touched = [row[0] for row in rows.select(region).distinct().collect()]
+    return F.expr(f"region IN ({', '.join(map(str, touched))})" if touched else "false")

@@ -36,7 +36,8 @@ from outskirts.workspace import materialize
 MAX_TASK_ROWS = 200_000
 MAX_TASK_VALUES = 4_000_000
 
-# Larger sets are scanned chunk by chunk, against a broadcast shortlist of at most this many values.
+# Larger sets are scanned chunk by chunk, against a broadcast shortlist of at most this many values, or
+# of just the k picks if these are more.
 MAX_SHARED_VALUES = 4_000_000
 
 # Runners-up that are kept per rank. They often turn out to be later picks, which saves scans.
@@ -110,8 +111,8 @@ def _traverse_in_tasks(points: DataFrame, k: int, id_col: str, axes: Sequence[st
     return groups.applyInPandas(lambda frame: _traverse_frame(frame, k, id_col, axes), _pick_schema(points))
 
 
-def _shortlist_values(k: int, axes: Sequence[str]) -> int:
-    return k * RIVALS_PER_RANK * len(axes)
+def _n_rivals(k: int, axes: Sequence[str]) -> int:
+    return max(1, min(RIVALS_PER_RANK, MAX_SHARED_VALUES // (k * len(axes))))
 
 
 def _traverse_in_passes(packed: DataFrame, points: DataFrame, k: int, id_col: str, axes: Sequence[str]) -> DataFrame:
@@ -124,8 +125,6 @@ def _traverse_in_passes(packed: DataFrame, points: DataFrame, k: int, id_col: st
     """
     spark = points.sparkSession
     columns = points.columns
-    if _shortlist_values(k, axes) > MAX_SHARED_VALUES:
-        raise ValueError(f"k = {k} is too many centers to broadcast; consider radius_cover")
 
     def scan(chunks: DataFrame, shortlist: pd.DataFrame) -> pa.Table:
         shared = spark.sparkContext.broadcast(dict(list(shortlist[columns].assign(weight=0).groupby(_GROUP))))
@@ -139,7 +138,7 @@ def _traverse_in_passes(packed: DataFrame, points: DataFrame, k: int, id_col: st
         winners = (
             chunks.select(_GROUP, "chunk")
             .mapInPandas(propose, _pick_schema(points))
-            .groupBy(_GROUP, "center_rank", F.pmod(F.xxhash64(id_col), F.lit(RIVALS_PER_RANK)))
+            .groupBy(_GROUP, "center_rank", F.pmod(F.xxhash64(id_col), F.lit(_n_rivals(k, axes))))
             .agg(best.alias("best"), F.max("radius").alias("radius"), F.sum("weight").alias("weight"))
             .select("best.*", "center_rank", "radius", "weight")
         )
@@ -192,7 +191,7 @@ def traverse_groups(
         return _outputs(_traverse_in_tasks(inputs, k, id_col, axes), group)
 
     # Large groups are taken in as many waves as it needs to keep the broadcast within its limit.
-    n_waves = math.ceil(large.rows.count() * _shortlist_values(k, axes) / MAX_SHARED_VALUES)
+    n_waves = math.ceil(large.rows.count() * min(1, k * _n_rivals(k, axes) * len(axes) / MAX_SHARED_VALUES))
     packed = pack(large.join(inputs, [_GROUP], "left_semi"), by=_GROUP)
     packed = materialize(packed.withColumn("wave", F.pmod(F.xxhash64(_GROUP), F.lit(n_waves))), partition_by=["wave"])
     parts = [_traverse_in_passes(packed.where(f"wave = {wave}"), inputs, k, id_col, axes) for wave in range(n_waves)]
