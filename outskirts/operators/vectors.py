@@ -8,57 +8,63 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.randomness import uniform
 from outskirts.operators.neighbors import SearchGrid, fold_positions
-from outskirts.operators.skew import balanced_join, crowded_keys
-from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
+from outskirts.operators.ordering import number_rows
+from outskirts.operators.skew import HotKeys, balanced_join, crowded_keys
+from outskirts.operators.vector_search import CELL_RADII, ball_weights, fit_grid, near_pairs
+from outskirts.params import DEFAULT_SEED, positive_int
 from outskirts.workspace import materialize, materialize_measured
 
-# Cells six radii wide copy a probe 4/3 times per gridded axis.
-CELL_RADII = 6.0
-MAX_GRID_AXES = 8
-
-# An axis is gridded only if two random vectors share a slab along it less often than this.
-MAX_SLAB_COLLISIONS = 0.5
-SLAB_BUCKETS = 4_096
-
 # The vectors of a crowded cell first meet this many of them per neighbor that they need. Those still
 # in doubt meet WITNESS_GROWTH times as many, and so on while that is a small part of the cell.
 WITNESSES_PER_NEIGHBOR = 16
 WITNESS_GROWTH = 8
 
 
-def fit_grid(vectors: DataFrame, radius: float, axes: Sequence[str]) -> SearchGrid:
-    """A grid on the axes that separate these vectors best, and on no more than their number calls for."""
-    radius = positive_decimal("radius", radius)
-    slabs = ", ".join(f"pmod(floor({axis} / {radius * CELL_RADII!r}d), {SLAB_BUCKETS})" for axis in axes)
-    profile = (
-        vectors.selectExpr(f"posexplode(array({slabs})) AS (axis, slab)")
-        .groupBy("axis", "slab")
-        .agg(F.count("*").cast("double").alias("size"))
-        .groupBy("axis")
-        .agg(F.expr("sum(size * size) / pow(sum(size), 2) AS collisions"), F.sum("size").alias("n_vectors"))
-    )
-    chosen = []
-    for row in sorted(profile.collect(), key=lambda row: (row.collisions, row.axis))[:MAX_GRID_AXES]:
-        cell_mates = row.n_vectors * math.prod(earlier.collisions for earlier in chosen)
-        if chosen and (cell_mates < 1 or row.collisions > MAX_SLAB_COLLISIONS):
-            break
-        chosen.append(row)
-    return SearchGrid(radius, CELL_RADII, axes, [axes[row.axis] for row in chosen] or axes[:1])
+def position_pairs(vectors: DataFrame, radius: float, axes: Sequence[str], id_col: str = "vector_id") -> DataFrame:
+    """``id_a, id_b, distance, n_pairs`` for all positions within ``radius`` of each other, each pair measured once.
+
+    A position is named by its lowest id and ``n_pairs`` counts the pairs of vectors that a row stands
+    for. A position with several vectors pairs with itself.
+    """
+    return _pair_up(_positions(vectors, axes, id_col), radius, axes)
 
 
 def vector_pairs(vectors: DataFrame, radius: float, axes: Sequence[str], id_col: str = "vector_id") -> DataFrame:
-    """``id_a, id_b, distance`` of each pair of different vectors within ``radius``, once."""
-    vectors = vectors.select(id_col, *axes)
-    pairs = fit_grid(vectors, radius, axes).pairs(vectors, vectors, dense=True)
-    return pairs.selectExpr(f"{id_col} AS id_a", f"other_{id_col} AS id_b", "distance").where("id_a < id_b")
+    """``id_a, id_b, distance`` of each pair of different vectors within ``radius``, once.
+
+    Only positions are measured. Their pairs are then spelled out, spread over all tasks for a much repeated one.
+    """
+    positions = _positions(vectors, axes, id_col)
+    pairs = materialize(_pair_up(positions, radius, axes))
+    repeated = balanced_join(vectors.select(id_col, *axes), positions.where("weight > 1"), axes)
+    members = materialize(repeated.selectExpr("id", f"{id_col} AS member"))
+    is_plain = F.expr("n_pairs = 1 AND id_a != id_b")
+    spelled = folded = pairs.where(~is_plain).selectExpr("id_a", "id_b", "distance", "id_a = id_b AS is_within")
+    for end in ("id_a", "id_b"):
+        own_name = folded.selectExpr(end, f"{end} AS member").distinct()
+        names = members.where("id != member").withColumnRenamed("id", end).union(own_name)
+        spelled = HotKeys(names, [end], heavy=True).join(names, spelled).drop(end).withColumnRenamed("member", end)
+    once = spelled.where("id_a < id_b OR NOT is_within")
+    ordered = once.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "distance")
+    return pairs.where(is_plain).drop("n_pairs").union(ordered)
 
 
 def vector_ball_sizes(vectors: DataFrame, radius: float, axes: Sequence[str], id_col: str = "vector_id") -> DataFrame:
     """The id and ``n_neighbors``, itself included, of every vector. Equal vectors are counted together."""
-    positions = materialize(fold_positions(vectors, id_col, axes).drop(id_col))
-    pairs = fit_grid(positions, radius, axes).pairs(positions.drop("weight"), positions, dense=True)
-    counts = pairs.groupBy(*axes).agg(F.sum("other_weight").alias("n_neighbors"))
-    return balanced_join(vectors.select(id_col, *axes), counts, axes).select(id_col, "n_neighbors")
+    positions = _positions(vectors, axes, id_col)
+    counts = ball_weights(positions.drop("weight"), positions.drop("id"), radius, axes, "id").join(positions, "id")
+    return balanced_join(vectors.select(id_col, *axes), counts.drop("id"), axes).select(id_col, "n_neighbors")
+
+
+def _positions(vectors: DataFrame, axes: Sequence[str], id_col: str) -> DataFrame:
+    return materialize(fold_positions(vectors, id_col, axes).withColumnRenamed(id_col, "id"))
+
+
+def _pair_up(positions: DataFrame, radius: float, axes: Sequence[str]) -> DataFrame:
+    between = near_pairs(positions, positions, radius, axes, condition=F.expr("id < other_id"))
+    within = positions.where("weight > 1").selectExpr("id", "id", "0d", "weight * (weight - 1) DIV 2")
+    columns = ["id AS id_a", "other_id AS id_b", "distance", "weight * other_weight AS n_pairs"]
+    return between.selectExpr(*columns).union(within)
 
 
 def vector_outliers(
@@ -73,10 +79,49 @@ def vector_outliers(
     vectors = vectors.select(id_col, *axes)
     grid = fit_grid(vectors, radius, axes)
     doubtful = _clear_crowds(vectors, grid, positive_int("max_neighbors", max_neighbors), id_col)
-    counted = grid.pairs(doubtful, vectors, dense=True).groupBy(id_col).agg(F.count("*").alias("n_neighbors"))
+    counted = ball_weights(doubtful, vectors.select(*axes, F.lit(1).alias("weight")), radius, axes, id_col, grid)
     return counted.where(F.col("n_neighbors") <= max_neighbors)
 
 
+def axis_causes(
+    vectors: DataFrame, radius: float, max_neighbors: int, axes: Sequence[str], id_col: str = "vector_id"
+) -> DataFrame:
+    """The id and ``axis, coordinate, n_peers, is_cause, typical_value`` for each outlier and axis, from 1.
+
+    The peers are the vectors within ``radius`` when that axis is ignored. It is a cause if they are more
+    than ``max_neighbors``, and then ``typical_value`` is their lower median along it.
+    """
+    # An ignored axis is set to the middle of a cell, where it adds nothing to distances and copies no probe.
+    ignored = f"{float(radius) * CELL_RADII / 2!r}d"
+    flattened = [f"if(axis = {number}, {ignored}, {axis}) AS {axis}" for number, axis in enumerate(axes, start=1)]
+
+    def once_per_axis(rows: DataFrame, *kept: str) -> DataFrame:
+        each = rows.selectExpr("*", f"posexplode(array({', '.join(axes)})) AS (axis, coordinate)")
+        return each.withColumn("axis", F.col("axis") + 1).selectExpr(*kept, "axis", "coordinate", *flattened)
+
+    line = ["axis", *axes]
+    outliers = vectors.join(vector_outliers(vectors, radius, max_neighbors, axes, id_col), id_col)
+    questions = materialize(once_per_axis(outliers, id_col))
+    probes = materialize(questions.groupBy(*line).agg(F.min(id_col).alias("probe")))
+    targets = once_per_axis(_positions(vectors, axes, id_col), "weight")
+    peers = near_pairs(probes, targets, radius, axes, by=["axis"])
+    values = materialize(peers.groupBy("probe", "axis", "other_coordinate").agg(F.sum("other_weight").alias("weight")))
+    # One balanced sort serves all medians, since a single outlier may have most vectors as peers.
+    ranked, _ = number_rows(values, ["probe", "axis", "other_coordinate"], "before", weight="weight")
+    totals = ranked.groupBy("probe", "axis").agg(
+        F.sum("weight").alias("n_peers"), F.expr("min(before) + (sum(weight) - 1) DIV 2 AS middle")
+    )
+    medians = balanced_join(ranked, totals, ["probe", "axis"]).where("middle BETWEEN before AND before + weight - 1")
+    return balanced_join(questions, probes.join(medians, ["probe", "axis"]), line).selectExpr(
+        id_col,
+        "axis",
+        "coordinate",
+        "n_peers",
+        f"n_peers > {max_neighbors} AS is_cause",
+        f"if(n_peers > {max_neighbors}, other_coordinate, NULL) AS typical_value",
+    )
+
+
 def _clear_crowds(vectors: DataFrame, grid: SearchGrid, max_neighbors: int, id_col: str) -> DataFrame:
     """The vectors, less those that are proven to have more than ``max_neighbors`` witnesses in reach."""
     n_witnesses = WITNESSES_PER_NEIGHBOR * (max_neighbors + 1)

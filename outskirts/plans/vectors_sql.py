@@ -13,6 +13,14 @@ SELECT a.point_id AS id_a, b.point_id AS id_b, {distance(_AXES)} AS distance
 FROM points a, points b WHERE id_a < id_b AND distance <= 1.5
 """
 
+VECTOR_POSITION_PAIRS = f"""
+WITH {_POINTS},
+positions AS (SELECT {", ".join(_AXES)}, min(point_id) AS id, count(*) AS n FROM points GROUP BY ALL)
+SELECT a.id AS id_a, b.id AS id_b, {distance(_AXES)} AS distance,
+       if(a.id = b.id, a.n * (a.n - 1) // 2, a.n * b.n) AS n_pairs
+FROM positions a, positions b WHERE id_a <= id_b AND distance <= 1.5 AND n_pairs > 0
+"""
+
 VECTOR_NEIGHBOR_COUNTS = f"""
 WITH {_POINTS}
 SELECT a.point_id AS vector_id, count(*) AS n_neighbors
@@ -21,6 +29,21 @@ FROM points a, points b WHERE {distance(_AXES)} <= 4 GROUP BY ALL
 
 VECTOR_OUTLIERS = f"{VECTOR_NEIGHBOR_COUNTS} HAVING n_neighbors <= 5"
 
+_PEERS = " UNION ALL ".join(
+    f"""SELECT a.point_id AS vector_id, {axis[1:]} AS axis, a.{axis} AS coordinate, b.{axis} AS value
+    FROM outliers a, points b WHERE {distance([other for other in _AXES if other != axis])} <= 4"""
+    for axis in _AXES
+)
+
+OUTLIER_AXIS_CAUSES = f"""
+WITH {_POINTS},
+outliers AS MATERIALIZED (
+    SELECT a.* FROM points a, points b WHERE {distance(_AXES)} <= 4 GROUP BY ALL HAVING count(*) <= 5)
+SELECT vector_id, axis, coordinate, count(*) AS n_peers, count(*) > 5 AS is_cause,
+       if(count(*) > 5, list_sort(list(value))[(count(*) + 1) // 2], NULL) AS typical_value
+FROM ({_PEERS}) GROUP BY ALL
+"""
+
 VECTOR_KCENTER = f"""
 WITH RECURSIVE {_POINTS}, {two_stages(axes=_AXES)}
 SELECT center_rank, centers.point_id AS vector_id, count(*) AS n_points, max(distance) AS radius
