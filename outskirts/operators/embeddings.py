@@ -1,11 +1,15 @@
 """Isolation scores in high dimensions, where no grid separates the points.
 
 Vectors are sorted along several random space-filling curves, and each is compared with a block of
-fixed size around it. Sweeps over fresh curves go on until an audit, which knows the true answer for
-a random sample, finds the scores good enough. Vectors have ``vec_id`` and ``coords array<double>``.
+fixed size around it. That is enough for clustered data. If fresh curves stop helping, the vectors are
+dealt into the lists of a k-means index, and each visits more and more of its nearest lists. The search
+ends when an audit, which knows the true answer for a random sample, finds the scores good enough, and at
+the latest when all lists are visited. Vectors have ``vec_id`` and ``coords array<double>``.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.arrays import gather, lengths
 from outskirts.functions.literals import each_of
 from outskirts.operators.sampling import uniform_sample
-from outskirts.operators.skew import first_rows, shuffle_width
+from outskirts.operators.skew import first_rows, shuffle_width, split_both, spread
 from outskirts.params import DEFAULT_SEED, positive_int
 from outskirts.workspace import materialize, materialize_counted, materialize_measured
 
@@ -26,7 +30,17 @@ CURVES_PER_SWEEP = 4
 # Blocks double with each sweep up to the largest size, whose distance table takes 128 MB.
 FIRST_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 4_096
-MAX_SWEEPS = 64
+
+# Another sweep follows only if the last one left at most this share of the audit's misses.
+SWEEP_PROGRESS = 0.7
+
+# The index has about the square root of the number of vectors as lists, and is fitted to a sample.
+MAX_LISTS = 2_048
+SAMPLED_PER_LIST = 24
+KMEANS_STEPS = 4
+
+# A task meets at most about so many members of a list with so many visitors at a time.
+GROUP_ROWS = 32_768
 
 # If fewer than 90% of all scores were good, 97% of 256 would be with a chance below 1 in 50,000.
 AUDIT_VECTORS = 256
@@ -46,29 +60,103 @@ def isolation_scores(
     vectors, n_vectors = materialize_counted(vectors.select("vec_id", "coords"))
     if n_vectors <= positive_int("k", k):
         return vectors.selectExpr("vec_id", "bigint(NULL) AS neighbor_id", "double(NULL) AS score")
-    audit = uniform_sample(vectors, AUDIT_VECTORS, n_vectors, key="vec_id", seed=seed).toArrow().to_pandas()
-    truth = _true_scores(vectors, audit, k)
-    score = F.get("nearest", k - 1)
-    audited = F.when(F.expr(f"vec_id IN ({', '.join(map(str, truth))})"), F.struct("vec_id", score.distance))
-
-    best = None
-    for sweep in range(MAX_SWEEPS):
+    search = _AuditedSearch(vectors, n_vectors, k, tolerance, seed)
+    for sweep in count():
+        n_missed = search.n_missed
+        on_curves = _on_curves(vectors, _matrix(search.audit), np.random.default_rng([seed, sweep]))
         block_rows = max(min(FIRST_BLOCK_ROWS << sweep, MAX_BLOCK_ROWS), 4 * k)
-        on_curves = _on_curves(vectors, _matrix(audit), np.random.default_rng([seed, sweep]))
-        found = _block_neighbors(on_curves, n_vectors, block_rows, k)
-        if best is not None:
-            found = found.unionByName(best.select("vec_id", F.inline("nearest")))
-        nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor_id"))), 1, k)
-        best, measured = materialize_measured(
+        if search.add(_block_neighbors(on_curves, n_vectors, block_rows, k)):
+            return search.scores()
+        if search.n_missed >= SWEEP_PROGRESS * n_missed:
+            break
+
+    index = _ListIndex(vectors, n_vectors, k, seed)
+    visitors = materialize(vectors.join(search.scores().where("score = 0"), "vec_id", "left_anti"))
+    n_visited = 0
+    while n_visited < index.n_lists:
+        ranks = slice(n_visited, n_visited := math.ceil(1.5 * n_visited + 2))
+        if search.add(index.neighbors(visitors, ranks)):
+            break
+    return search.scores()
+
+
+class _AuditedSearch:
+    """The ``k`` nearest neighbors found so far, and how many audit vectors they still miss."""
+
+    def __init__(self, vectors: DataFrame, n_vectors: int, k: int, tolerance: float, seed: int):
+        self.audit = uniform_sample(vectors, AUDIT_VECTORS, n_vectors, key="vec_id", seed=seed).toArrow().to_pandas()
+        self._allowed = {name: score * (1 + tolerance) for name, score in _true_scores(vectors, self.audit, k).items()}
+        self._n_vectors, self._k, self._best = n_vectors, k, None
+        self._kth = F.get("nearest", k - 1)
+        self.n_missed = len(self._allowed)
+
+    def add(self, found: DataFrame) -> bool:
+        """Take in rows ``vec_id, distance, neighbor_id``, and tell whether the scores are good enough now."""
+        if self._best is not None:
+            found = found.unionByName(self._best.select("vec_id", F.inline("nearest")))
+        nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor_id"))), 1, self._k)
+        is_audited = F.expr(f"vec_id IN ({', '.join(map(str, self._allowed))})")
+        self._best, measured = materialize_measured(
             found.groupBy("vec_id").agg(nearest.alias("nearest")),
-            n_scored=F.count(score),
-            audited=F.collect_list(audited),
+            n_scored=F.count(self._kth),
+            audited=F.collect_list(F.when(is_audited, F.struct("vec_id", F.nvl(self._kth.distance, F.lit(math.inf))))),
         )
-        if measured["n_scored"] == n_vectors:
-            n_good = sum(value <= truth[vec_id] * (1 + tolerance) for vec_id, value in measured["audited"])
-            if n_good >= AUDIT_PASS_SHARE * len(truth):
-                return best.select("vec_id", score.neighbor_id.alias("neighbor_id"), score.distance.alias("score"))
-    raise RuntimeError(f"scores are not within {tolerance:.0%} after {MAX_SWEEPS} sweeps; allow a larger tolerance")
+        n_good = sum(score <= self._allowed[vec_id] for vec_id, score in measured["audited"])
+        self.n_missed = len(self._allowed) - n_good
+        return measured["n_scored"] == self._n_vectors and n_good >= AUDIT_PASS_SHARE * len(self._allowed)
+
+    def scores(self) -> DataFrame:
+        neighbor_id, score = self._kth.neighbor_id.alias("neighbor_id"), self._kth.distance.alias("score")
+        return self._best.select("vec_id", neighbor_id, score)
+
+
+class _ListIndex:
+    """Every vector in the list of its nearest centroid. Of equal vectors, ``k + 1`` stand for all."""
+
+    def __init__(self, vectors: DataFrame, n_vectors: int, k: int, seed: int):
+        self.n_lists, self._k = min(math.isqrt(n_vectors), MAX_LISTS), k
+        sampled = uniform_sample(vectors, SAMPLED_PER_LIST * self.n_lists, n_vectors, key="vec_id", seed=seed + 1)
+        sample = _matrix(sampled.toArrow().to_pandas())
+        self._centroids = sample[: self.n_lists].copy()
+        for _ in range(KMEANS_STEPS):
+            means = pd.DataFrame(sample).groupby(_nearest_lists(sample, self._centroids, slice(1)).ravel()).mean()
+            self._centroids[means.index] = means
+        self._members = materialize(self._in_lists(first_rows(vectors, ["coords"], ["vec_id"], k + 1), slice(1)))
+
+    def neighbors(self, visitors: DataFrame, ranks: slice) -> DataFrame:
+        """Each visitor's nearest members in the lists that have these ``ranks`` by distance from it."""
+        k = self._k
+
+        def meet(guests: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+            if guests.empty or members.empty:
+                return pd.DataFrame()
+            step = max(1, MAX_BLOCK_ROWS**2 // (4 * len(members)))
+            return pd.concat(_nearest_among(guests[at : at + step], members, k) for at in range(0, len(guests), step))
+
+        *sides, keys = split_both(materialize(self._in_lists(visitors, ranks)), self._members, ["list"], GROUP_ROWS)
+        guests, members = (spread(side, *keys).groupBy(*keys) for side in sides)
+        return guests.cogroup(members).applyInPandas(meet, _FOUND)
+
+    def _in_lists(self, vectors: DataFrame, ranks: slice) -> DataFrame:
+        centroids = self._centroids
+
+        @F.pandas_udf("array<int>")
+        def lists(coords: pd.Series) -> pd.Series:
+            return pd.Series(list(_nearest_lists(np.stack(coords.to_numpy()), centroids, ranks)))
+
+        return vectors.select("vec_id", "coords", F.explode(lists("coords")).alias("list"))
+
+
+def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray, ranks: slice) -> np.ndarray:
+    parts = np.array_split(vectors, math.ceil(len(vectors) / 1_024))
+    return np.concatenate([np.argsort(_ranking(part, centroids), axis=1)[:, ranks].astype(np.int32) for part in parts])
+
+
+def _ranking(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared distances, less a term that is the same for all rows of ``right``."""
+    origin = np.median(right, axis=0)
+    centered = right - origin
+    return (centered * centered).sum(axis=1) - 2 * (left - origin) @ centered.T
 
 
 def _matrix(frame: pd.DataFrame) -> np.ndarray:
@@ -78,12 +166,8 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
 def _nearest_among(probes: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """For each probe its ``k + 1`` nearest rows of ``block``, less itself, with exact distances."""
     left, right = _matrix(probes), _matrix(block)
-    origin = np.median(right, axis=0)
-    centered = right - origin
-    # The squared distance, less a term that is the same for all rows of the block.
-    ranking = (centered * centered).sum(axis=1) - 2 * (left - origin) @ centered.T
     n_kept = min(k + 1, len(block))
-    columns = np.argpartition(ranking, n_kept - 1, axis=1)[:, :n_kept].ravel()
+    columns = np.argpartition(_ranking(left, right), n_kept - 1, axis=1)[:, :n_kept].ravel()
     rows = np.repeat(np.arange(len(probes)), n_kept)
     found = pd.DataFrame(
         {

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from outskirts.operators import embeddings
 from outskirts.plans.vectors import embedding_isolation_scores
 from tests import brute_force
 from tests.helpers import duck, rows_of, write_tables
@@ -38,6 +39,16 @@ def test_scores_when_a_block_is_a_small_part_of_a_tight_cluster(spark, tmp_path,
     assert_accurate(spark, write_tables(tmp_path, embeddings=enumerate(vectors.tolist())))
 
 
+def test_the_index_takes_over_where_vectors_have_no_structure(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "FIRST_BLOCK_ROWS", 12)
+    monkeypatch.setattr(embeddings, "SWEEP_PROGRESS", 0.0)
+    monkeypatch.setattr(embeddings, "GROUP_ROWS", 40)
+    vectors = np.random.default_rng(1).standard_normal((3_000, 64))
+    vectors[:300] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert_accurate(spark, write_tables(tmp_path, embeddings=enumerate(vectors.tolist())))
+
+
 @pytest.mark.parametrize(("count", "expected"), [(3, [None] * 3), (4, [24.0, 16.0, 16.0, 24.0])])
 def test_the_fewest_vectors_that_have_a_score(spark, tmp_path, count, expected):
     data_dir = write_tables(tmp_path, embeddings=[(number, [float(number)] * 64) for number in range(count)])
