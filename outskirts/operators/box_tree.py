@@ -71,7 +71,8 @@ class BoxTree:
         corners = [f"{axis} AS {end}_{axis}" for axis in axes for end in ("min", "max")]
         self._levels = [numbered.selectExpr(*by, "_entry", *corners, "weight AS _weight", f"{id_col} AS _id")]
         self._sizes = [self.n_positions]
-        self.blocks = numbered.selectExpr(*axes, "weight", f"_entry >> {BLOCK_LEVEL * FANOUT_BITS} AS block")
+        self.members = numbered.selectExpr(id_col, *axes, "weight", f"_entry >> {BLOCK_LEVEL * FANOUT_BITS} AS block")
+        self.blocks = self.members.drop(id_col)
 
         levels = range(1, max(self._depth, BLOCK_LEVEL + 1))
         boxes, sizes = materialize_measured(
@@ -128,6 +129,15 @@ class BoxTree:
             frontier = boxes.where("_parent IS NOT NULL").drop("weight")
         return reduce(DataFrame.union, inside), frontier.withColumnRenamed("_parent", "block")
 
+    def blocks_within(self, probes: DataFrame, reach: str) -> DataFrame:
+        """Each probe with every ``block`` whose box comes within the distance in its column ``reach``."""
+        depth = max(self._depth, BLOCK_LEVEL + 1)
+        frontier = self._at_roots(probes, depth)
+        for level in range(depth - 1, BLOCK_LEVEL - 1, -1):
+            in_reach = self._open(frontier, level).where(f"_gap <= {reach}")
+            frontier = in_reach.select(*probes.columns, F.col("_entry").alias("_parent"))
+        return frontier.withColumnRenamed("_parent", "block")
+
     def _at_roots(self, probes: DataFrame, depth: int) -> DataFrame:
         last_root = max(self.n_positions - 1, 0) // FANOUT**depth
         return probes.withColumn("_parent", F.expr(f"explode(sequence(0L, {last_root}L))"))

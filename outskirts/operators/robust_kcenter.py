@@ -1,52 +1,62 @@
 """k-center with outliers: choose k centers and z points to leave out, so that the rest lie close.
 
-Spark reduces the points to a weighted summary whose size depends only on k, z and the number of
-groups (Ceccarello, Pietracaprina and Pucci, 2019). The greedy disc cover of Charikar et al. (2001)
-then picks centers from the summary, and the result is measured on all points.
+The greedy disc cover of Charikar et al. (2001) takes k times the disc with the most uncovered points. It is
+tried for many radii side by side, closing in on the smallest that leaves at most z uncovered. For each radius
+the points are snapped to a grid, and a join weighs all discs. A choice changes only the discs nearby, so the
+heaviest few hundred per center are all that the greedy steps have to see, however large z is.
 """
 
+import math
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.arrays import coordinates, lengths
-from outskirts.functions.geometry import PLANE
+from outskirts.functions.geometry import PLANE, cell_index
+from outskirts.functions.literals import each_of
 from outskirts.operators.assignment import assign_to_centers, cluster_extents
-from outskirts.operators.kcenter import coreset, with_random_groups
-from outskirts.operators.skew import Lookup
-from outskirts.operators.traversal import MAX_TASK_VALUES, traverse_array
-from outskirts.params import DEFAULT_SEED, positive_int
-from outskirts.workspace import materialize
-
-# Summary points per center or outlier: in each group, and in the merged summary.
-GROUP_DETAIL = 2
-MERGED_DETAIL = 6
-
-# The cover works on the merged summary's distance matrix, which this keeps below 300 MB.
-MAX_CENTERS_AND_OUTLIERS = 1_000
+from outskirts.operators.neighbors import SearchGrid
+from outskirts.operators.ordering import number_rows
+from outskirts.operators.skew import first_rows, spread
+from outskirts.params import positive_int
+from outskirts.workspace import materialize, materialize_measured
 
 # A chosen disc covers points up to this many radii away. 3 carries the approximation guarantee;
 # the tighter ones usually find better centers.
 COVER_STRETCHES = (3.0, 1.5, 1.0)
+CELLS_PER_RADIUS = 4
 
+# Radii are powers of 2 with exponents in this range. The search ends when they are this close.
+EXPONENTS = range(-48, 34)
+EXPONENTS_PER_STEP = 8
+PRECISION = 0.1
 
-def centers_with_outliers(points: DataFrame, k: int, z: int, n_groups: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``center_rank, point_id, x, y`` of up to ``k`` centers that serve all but ``z`` points well."""
-    budget = positive_int("k", k) + positive_int("z", z)
-    if budget > MAX_CENTERS_AND_OUTLIERS or GROUP_DETAIL * budget * n_groups * len(PLANE) > MAX_TASK_VALUES:
-        raise ValueError(f"k + z = {budget} with {n_groups} groups gives too large a summary")
+_TRIAL = ["exponent", "stretch", "disc"]
+_CENTERS = "exponent double, stretch double, n_covered bigint, center_rank int, point_id bigint, x double, y double"
 
-    def choose(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values("point_id")
-        merged = traverse_array(coordinates(summary, PLANE), MERGED_DETAIL * budget)
-        sites = summary.iloc[merged.picks]
-        chosen = _best_cover(coordinates(sites, PLANE), np.bincount(merged.owners, summary["weight"]), k, z)
-        return sites.iloc[chosen][["point_id", *PLANE]].assign(center_rank=np.arange(1, len(chosen) + 1))
 
-    summary = coreset(with_random_groups(points, n_groups, seed=seed), GROUP_DETAIL * budget)
-    schema = "center_rank int, point_id bigint, x double, y double"
-    return materialize(summary.groupBy().applyInPandas(choose, schema))
+def centers_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
+    """``center_rank, point_id, x, y`` of up to ``k`` centers that serve all but ``z`` points well."""
+    k, z = positive_int("k", k), positive_int("z", z)
+    low, high = _too_small_exponent(points, k, z), EXPONENTS[-1]
+    sites, measured = materialize_measured(
+        _snap(points.withColumn("weight", F.lit(1)), 2.0**low / (2 * CELLS_PER_RADIUS)), n_points=F.sum("weight")
+    )
+    is_enough = F.col("n_covered") >= (measured["n_points"] or 0) - z
+    best = sites.withColumn("center_rank", F.lit(1)).limit(0)
+    while measured["n_points"] and high - low > PRECISION:
+        exponents = np.linspace(low, high, EXPONENTS_PER_STEP + 1).tolist()
+        trials, found = materialize_measured(
+            _try_covers(sites, exponents[1:], k).where(is_enough),
+            best=F.min(F.struct("exponent", -F.col("n_covered"), "stretch")),
+        )
+        high, _, stretch = found["best"]
+        low = exponents[exponents.index(high) - 1]
+        best = trials.where((F.col("exponent") == high) & (F.col("stretch") == stretch))
+    return best.select("center_rank", "point_id", *PLANE)
 
 
 def split_centers_and_outliers(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
@@ -57,57 +67,68 @@ def split_centers_and_outliers(points: DataFrame, centers: DataFrame, z: int) ->
     the same on every row, is that of all remaining points.
     """
     assigned = materialize(assign_to_centers(points, centers, "center_rank"))
-    worst_first = [F.desc("distance"), "point_id"]
-    left_out = Lookup(assigned.where("distance > 0").orderBy(*worst_first).limit(z))
-    outlier_rows = left_out.rows.withColumn("place", F.row_number().over(Window.orderBy(*worst_first))).selectExpr(
-        "'outlier' AS role", "place", "point_id", *PLANE, "1L AS n_points", "distance"
+    # Only the points from the power of 2 below the z-th largest distance upward are sorted.
+    octaves = assigned.where("distance > 0").groupBy(F.floor(F.log2("distance"))).agg(F.min("distance"), F.count("*"))
+    bar, n_above = math.inf, 0
+    for _, lowest, n_points in sorted(octaves.collect(), reverse=True):
+        if n_above < z:
+            bar, n_above = lowest, n_above + n_points
+    worst, _ = number_rows(assigned.where(F.col("distance") >= bar), [F.desc("distance"), "point_id"], "n_worse")
+    outlier_rows = worst.where(f"n_worse < {z}").selectExpr(
+        "'outlier' AS role", "int(n_worse + 1) AS place", "point_id", *PLANE, "1L AS n_points", "distance"
     )
-    extents = cluster_extents(left_out.join(assigned, ["point_id"], "left_anti"), "center_rank")
+    served = assigned.where(F.col("distance") < bar).unionByName(worst.where(f"n_worse >= {z}").drop("n_worse"))
+    extents, measured = materialize_measured(cluster_extents(served, "center_rank"), radius=F.max("radius"))
     center_rows = centers.join(extents, "center_rank").selectExpr(
         "'center' AS role", "center_rank AS place", "point_id", *PLANE, "n_points", "radius AS distance"
     )
-    radius = F.max(F.when(F.col("role") == "center", F.col("distance"))).over(Window.partitionBy())
-    return center_rows.unionByName(outlier_rows).withColumn("radius", radius)
-
-
-def _best_cover(sites: np.ndarray, weights: np.ndarray, k: int, z: int) -> list[int]:
-    """Bisect on the disc radius for each stretch, and keep the best centers seen on the way."""
-    apart = lengths(sites[:, :, None] - sites[:, None, :])
-    radii = np.unique(apart)
-    trials = []
-    for stretch in COVER_STRETCHES:
-        low, high = 0, len(radii) - 1
-        while low <= high:
-            middle = (low + high) // 2
-            chosen, uncovered = _greedy_cover(apart, weights, k, radii[middle], stretch)
-            trials.append(_complete(apart, weights, chosen, k, z))
-            low, high = (low, middle - 1) if uncovered <= z else (middle + 1, high)
-    return min(trials)[1]
-
-
-def _greedy_cover(
-    apart: np.ndarray, weights: np.ndarray, k: int, radius: float, stretch: float
-) -> tuple[list[int], float]:
-    """Take ``k`` times the disc with the most uncovered weight; also return the weight left over."""
-    in_disc = apart <= radius
-    uncovered = weights.copy()
-    gains = np.einsum("i,ij->j", uncovered, in_disc)
-    chosen = []
-    while len(chosen) < k and uncovered.any():
-        chosen.append(int(gains.argmax()))
-        covered = np.flatnonzero((apart[chosen[-1]] <= stretch * radius) & (uncovered > 0))
-        gains -= np.einsum("i,ij->j", uncovered[covered], in_disc[covered])
+    return center_rows.unionByName(outlier_rows).withColumn("radius", F.lit(measured["radius"]).cast("double"))
+
+
+def _too_small_exponent(points: DataFrame, k: int, z: int) -> int:
+    """A radius that cannot work: k such discs touch at most 4k cells twice as wide, and far more are occupied."""
+
+    def has_few_cells(exponent: int) -> bool:
+        cell = F.xxhash64(*(cell_index(axis, 2.0 ** (exponent + 1)) for axis in PLANE))
+        return points.agg(F.approx_count_distinct(cell)).first()[0] <= 1.3 * (4 * k + z)
+
+    return EXPONENTS[max(bisect_left(EXPONENTS, True, key=has_few_cells) - 1, 0)]
+
+
+def _snap(sites: DataFrame, side: float | Column, *by: str) -> DataFrame:
+    """One of the points of each cell, with the ``weight`` of all."""
+    cells = sites.groupBy(*by, *(cell_index(axis, side) for axis in PLANE))
+    merged = cells.agg(F.min(F.struct("point_id", *PLANE)).alias("first"), F.sum("weight").alias("weight"))
+    return merged.select(*by, "first.*", "weight")
+
+
+def _try_covers(sites: DataFrame, exponents: list[float], k: int) -> DataFrame:
+    """The greedy centers for each covering radius ``2 ** exponent`` and each stretch, and how much they cover."""
+    copies = sites.withColumn("exponent", each_of(exponents)).withColumn("stretch", each_of(COVER_STRETCHES))
+    copies = copies.withColumn("disc", F.expr("pow(2, exponent) / stretch"))
+    snapped = materialize(_snap(copies, F.col("disc") / CELLS_PER_RADIUS, *_TRIAL))
+    grid = SearchGrid(F.col("disc"))
+    in_discs = grid.pairs(snapped, snapped, _TRIAL)
+    discs = in_discs.groupBy(*_TRIAL, "point_id", *PLANE).agg(F.sum("other_weight").alias("gain"))
+    n_affected = math.ceil(math.pi * (CELLS_PER_RADIUS * (max(COVER_STRETCHES) + 1) + 2) ** 2)
+    heaviest = first_rows(discs, _TRIAL, [F.desc("gain"), "point_id"], k * n_affected)
+    members = (
+        grid.pairs(heaviest, snapped, _TRIAL)
+        .groupBy(*_TRIAL, *(F.col(f"other_{name}").alias(name) for name in ("point_id", *PLANE, "weight")))
+        .agg(F.expr("max(if(point_id = other_point_id, gain, 0)) AS gain"))
+    )
+    return spread(members, *_TRIAL).groupBy(*_TRIAL).applyInPandas(lambda trial: _greedy_cover(trial, k), _CENTERS)
+
+
+def _greedy_cover(trial: pd.DataFrame, k: int) -> pd.DataFrame:
+    trial = trial.sort_values("point_id")
+    sites, (disc, stretch) = coordinates(trial, PLANE), trial[["disc", "stretch"]].iloc[0]
+    gains, uncovered, chosen = trial["gain"].to_numpy(copy=True), trial["weight"].to_numpy(copy=True), []
+    while len(chosen) < k and gains.max() > 0:
+        chosen.append(gains.argmax())
+        away = lengths(sites - sites[:, chosen[-1], None])
+        covered, affected = np.flatnonzero(away <= stretch * disc), np.flatnonzero(away <= (stretch + 1.01) * disc)
+        gains[affected] -= (lengths(sites[:, affected, None] - sites[:, None, covered]) <= disc) @ uncovered[covered]
         uncovered[covered] = 0
-    return chosen, uncovered.sum()
-
-
-def _complete(apart: np.ndarray, weights: np.ndarray, chosen: list[int], k: int, z: int) -> tuple[float, list[int]]:
-    """Spend unused centers on the site that sets the radius; return that radius and the centers."""
-    while True:
-        nearest = apart[chosen].min(axis=0)
-        worst_first = np.argsort(-nearest, kind="stable")
-        kept = worst_first[np.cumsum(weights[worst_first]) > z]
-        radius = float(nearest[kept[0]]) if len(kept) else 0.0
-        if len(chosen) == k or radius == 0:
-            return radius, chosen
-        chosen = [*chosen, int(kept[0])]
+    centers = trial.iloc[chosen][["exponent", "stretch", "point_id", *PLANE]]
+    return centers.assign(n_covered=trial["weight"].sum() - uncovered.sum(), center_rank=np.arange(len(chosen)) + 1)

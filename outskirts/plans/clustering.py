@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import PLANE, has_position
-from outskirts.operators import cover, kcenter, robust_kcenter, tuning
+from outskirts.operators import cover, kcenter, robust_kcenter, silhouettes, tuning
 from outskirts.operators.assignment import assign_to_centers, covering_radii, covering_radius
 from outskirts.operators.novelty import NoveltyModel
 from outskirts.operators.outliers import exact_outliers
@@ -73,12 +73,10 @@ def kcenter_without_outliers(
     return kcenter.describe_clusters(inliers, kcenter.two_stage_centers(inliers, k, n_groups)).drop(*PLANE)
 
 
-def kcenter_with_outliers(
-    spark: SparkSession, data_dir: str, k: int = N_CENTERS, z: int = 100, n_groups: int = N_GROUPS
-) -> DataFrame:
+def kcenter_with_outliers(spark: SparkSession, data_dir: str, k: int = N_CENTERS, z: int = 100) -> DataFrame:
     """Choose ``k`` centers and ``z`` points to leave uncovered together, so that the rest lie close."""
     points = load_points(spark, data_dir)
-    centers = robust_kcenter.centers_with_outliers(points, k, z, n_groups)
+    centers = robust_kcenter.centers_with_outliers(points, k, z)
     return robust_kcenter.split_centers_and_outliers(points, centers, z)
 
 
@@ -130,6 +128,14 @@ def cluster_profile(
     )
 
 
+def cluster_silhouettes(spark: SparkSession, data_dir: str, k: int = N_CENTERS, n_groups: int = N_GROUPS) -> DataFrame:
+    """Judge how well separated each k-center cluster is from the others, which its radius cannot tell."""
+    points = load_points(spark, data_dir)
+    centers = kcenter.two_stage_centers(points, k, n_groups)
+    scores = silhouettes.cluster_silhouettes(assign_to_centers(points, centers, "center_rank"), "center_rank")
+    return centers.drop(*PLANE).join(scores, "center_rank")
+
+
 def kcenter_novelty_model(
     spark: SparkSession, data_dir: str, k: int = 64, n_groups: int = N_GROUPS, output_dir: str | None = None
 ) -> DataFrame:

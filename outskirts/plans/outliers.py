@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import has_position
 from outskirts.functions.times import HOUR_MICROS
-from outskirts.operators import ball_sizes, density, isolation, neighbors, outliers, peeling, tuning
+from outskirts.operators import ball_sizes, density, isolation, local_density, neighbors, outliers, peeling, tuning
 from outskirts.plans.defaults import MAX_NEIGHBORS, RADIUS, TOP_ROWS
 from outskirts.sources.tables import load_points, read_table
 
@@ -73,6 +73,12 @@ def most_isolated_points(
     return isolation.most_isolated(load_points(spark, data_dir), max_neighbors, limit)
 
 
+def local_outlier_factors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Score every point against the density of its own surroundings, for data that no single radius suits."""
+    scored = local_density.local_outlier_factors(load_points(spark, data_dir), k)
+    return scored.select("point_id", "k_distance", "outlier_factor")
+
+
 def radius_for_outlier_share(
     spark: SparkSession, data_dir: str, max_neighbors: int = MAX_NEIGHBORS, percent: float = 3
 ) -> DataFrame:

@@ -129,3 +129,23 @@ SELECT *, if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1,
        row_number() OVER (ORDER BY f1 DESC, radius, max_neighbors) = 1 AS is_best
 FROM scores
 """
+
+LOCAL_OUTLIER_FACTORS = f"""
+WITH {POINTS}, positions AS MATERIALIZED (SELECT x, y, min(point_id) AS id FROM points GROUP BY ALL),
+nearest AS MATERIALIZED (
+    SELECT id, unnest(ten) AS other FROM (
+        SELECT a.id, arg_min(b.id, ({distance()}, b.x, b.y), 10) AS ten
+        FROM positions a, positions b WHERE a.id != b.id GROUP BY a.id HAVING count(*) >= 10)),
+links AS (
+    SELECT nearest.id, other, {distance()} AS distance
+    FROM nearest JOIN positions a USING (id) JOIN positions b ON b.id = other),
+reaches AS (SELECT id, max(distance) AS k_distance FROM links GROUP BY id),
+spreads AS (
+    SELECT links.id, greatest(avg(greatest(distance, k_distance)), 1e-12) AS spread
+    FROM links JOIN reaches ON reaches.id = other GROUP BY links.id),
+factors AS (
+    SELECT links.id, avg(a.spread / b.spread) AS outlier_factor
+    FROM links JOIN spreads a USING (id) JOIN spreads b ON b.id = other GROUP BY links.id)
+SELECT point_id, k_distance, outlier_factor
+FROM points JOIN positions USING (x, y) LEFT JOIN reaches USING (id) LEFT JOIN factors USING (id)
+"""

@@ -1,5 +1,6 @@
 """The definitions, computed the slow way from a full distance table. Points are ``(id, *coordinates)``."""
 
+import math
 import random
 from itertools import combinations
 
@@ -48,3 +49,31 @@ def radius(points: list[tuple], centers: list[tuple], z: int = 0) -> float:
 def best_radius(points: list[tuple], k: int, z: int = 0) -> float:
     table = distances(points, points)
     return min(np.sort(table[list(chosen)].min(axis=0))[-1 - z] for chosen in combinations(range(len(points)), k))
+
+
+def grid_bounds(points: list[tuple], radius: float, max_neighbors: int) -> tuple[int, int]:
+    """``n_sure, n_uncertain``, with cell indexes as Python's unbounded integers."""
+    side = radius / (2 * math.sqrt(2))
+    cells = [(math.floor(x / side), math.floor(y / side)) for _, x, y in points]
+    steps = [[max(abs(i - other_i), abs(j - other_j)) for other_i, other_j in cells] for i, j in cells]
+    n_sure, n_open = (sum(sum(step <= reach for step in row) <= max_neighbors for row in steps) for reach in (3, 1))
+    return n_sure, n_open - n_sure
+
+
+def lowest_connected(points: list[tuple], radius: float) -> dict[int, int]:
+    """For each id the lowest one that steps of at most ``radius`` lead to."""
+    is_near, ids = distances(points, points) <= radius, np.array([point[0] for point in points])
+    while not np.array_equal(ids, lowest := np.where(is_near, ids, ids.max()).min(axis=1)):
+        ids = lowest
+    return dict(zip((point[0] for point in points), ids.tolist(), strict=True))
+
+
+def silhouettes(points: list[tuple], clusters: list[int]) -> dict[int, float]:
+    """The mean silhouette of each cluster."""
+    names, own, sizes = np.unique(clusters, return_inverse=True, return_counts=True)
+    is_member = own[:, None] == np.arange(len(names))
+    totals = np.concatenate([distances(points[at : at + 500], points) @ is_member for at in range(0, len(points), 500)])
+    inner = totals[is_member] / np.maximum(sizes[own] - 1, 1)
+    outer = np.where(is_member, np.inf, totals / sizes).min(axis=1)
+    scores = (outer - inner) / np.maximum(inner, outer) * (sizes[own] > 1)
+    return dict(zip(names.tolist(), scores @ is_member / sizes, strict=True))

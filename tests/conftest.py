@@ -44,11 +44,17 @@ def setting(spark):
         spark.conf.set(name, value)
 
 
+class TableFolders(dict):
+    """Looks for the sample tables only when a test asks for them."""
+
+    def __missing__(self, name):
+        return sample_dir({"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
-def table_dirs(tmp_path_factory):
+def table_dirs(spark, tmp_path_factory):
     """Folders of input tables: generated samples, hand-made awkward rows, and no rows at all."""
-    return {
-        "sample": sample_dir("sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ALL_SCHEMAS, ())),
-    }
+    return TableFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ALL_SCHEMAS, ())),
+    )

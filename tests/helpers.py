@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +23,9 @@ ALL_SCHEMAS = SCHEMAS | {
 
 
 def sample_dir(scale: str) -> str:
-    """One of the folders of sample tables, such as ``sf0.01``."""
+    """One of the folders of sample tables, such as ``sf0.01``. Skips the test if their place is not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

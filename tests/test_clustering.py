@@ -6,11 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from outskirts.operators import assignment, cover, kcenter, packing, robust_kcenter, traversal
+from outskirts.operators import assignment, kcenter, packing, robust_kcenter, silhouettes, traversal
 from outskirts.operators.novelty import NoveltyModel
 from outskirts.plans import clustering, clustering_sql
+from outskirts.sources.tables import load_points
 from tests import brute_force
-from tests.helpers import assert_matches_sql, frame, is_plausible, rows_of
+from tests.helpers import assert_matches_sql, frame, is_plausible, rows_of, write_tables
 
 POINTS = brute_force.awkward_points()
 PICK = ("center_rank", "point_id", "radius", "weight")
@@ -34,9 +35,10 @@ def test_shared_scans_agree_on_the_exact_traversal(spark):
     assert rows_of(picks, *PICK) == brute_force.traversal(points, 24)
 
 
-def test_small_and_large_groups_are_traversed_alike(spark, monkeypatch):
+@pytest.mark.parametrize("max_shared_values", [400, 10])
+def test_small_and_large_groups_are_traversed_alike(spark, monkeypatch, max_shared_values):
     monkeypatch.setattr(traversal, "MAX_TASK_ROWS", 100)
-    monkeypatch.setattr(traversal, "MAX_SHARED_VALUES", 400)
+    monkeypatch.setattr(traversal, "MAX_SHARED_VALUES", max_shared_values)
     groups = {"a": POINTS[:300], "b": POINTS[300:500], "c": POINTS[500:700], "small": POINTS[700:]}
     rows = [(name, *point) for name, points in groups.items() for point in points]
     picks = traversal.traverse_groups(frame(spark, rows, "name string, point_id bigint, x double, y double"), 6, "name")
@@ -87,20 +89,22 @@ def test_random_groups_are_even_and_repeatable_for_evenly_spaced_ids(spark):
     assert rows_of(kcenter.with_random_groups(points.repartition(5), 64)) == groups
 
 
-def test_cover_is_separated_complete_and_assigned_to_the_nearest(spark):
-    found = rows_of(cover.radius_cover(frame(spark, POINTS), 10), "point_id", "center_id", "distance")
-    centers = [point for point, row in zip(POINTS, found, strict=True) if row[0] == row[1]]
-    assert (brute_force.distances(centers, centers) <= 10).sum() == len(centers)
-    table = brute_force.distances(POINTS, centers)
+@pytest.mark.parametrize(("radius", "unit"), [(10, 1), (9e-5, 9e-6), (1e-9, 1e-10)])
+def test_cover_is_separated_complete_and_assigned_to_the_nearest(spark, tmp_path, radius, unit):
+    points = [(point_id, x * unit, y * unit) for point_id, x, y in POINTS] + [(10**6, 1e9, -1e9)]
+    found = rows_of(clustering.radius_cover(spark, write_tables(tmp_path, planar_points=points), radius))
+    centers = [point for point, row in zip(points, found, strict=True) if row[0] == row[1]]
+    assert (brute_force.distances(centers, centers) <= radius).sum() == len(centers)
+    table = brute_force.distances(points, centers)
     assert [row[1:] for row in found] == [(centers[row.argmin()][0], row.min()) for row in table]
-    assert table.min(axis=1).max() <= 10
+    assert table.min(axis=1).max() <= radius
 
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_centers_with_outliers_are_near_the_best(spark, seed):
     points = scatter(40, seed) + [(100, 900.0, 0.0), (101, 0.0, -700.0), (102, 1e9, 1e9)]
     table = frame(spark, points)
-    report = robust_kcenter.split_centers_and_outliers(table, robust_kcenter.centers_with_outliers(table, 3, 3, 2), 3)
+    report = robust_kcenter.split_centers_and_outliers(table, robust_kcenter.centers_with_outliers(table, 3, 3), 3)
     rows = rows_of(report, "role", "point_id", "x", "y", "n_points", "distance", "radius")
     centers = [row for row in rows if row[0] == "center"]
     assert [row[1] for row in rows if row[0] == "outlier"] == [100, 101, 102]
@@ -111,6 +115,49 @@ def test_centers_with_outliers_are_near_the_best(spark, seed):
     assert radius <= 2 * brute_force.best_radius(points, 3, z=3)
 
 
+def test_thousands_of_strays_are_left_out(spark):
+    rng = random.Random(4)
+    towns = [(0, 1_000.0 * number, 0.0) for number in range(4)]
+    points = [(number, towns[number % 4][1] + rng.uniform(-9, 9), rng.uniform(-9, 9)) for number in range(24_000)]
+    points += [(-number, rng.uniform(-1e5, 1e5), rng.uniform(1e3, 1e5)) for number in range(1, 5_001)]
+    table = frame(spark, points)
+    centers = robust_kcenter.centers_with_outliers(table, 4, 5_000)
+    report = robust_kcenter.split_centers_and_outliers(table, centers, 5_000)
+    rows = rows_of(report, "role", "place", "point_id", "radius")
+    assert [row[1] for row in rows] == [*range(1, 5), *range(1, 5_001)]
+    assert all(row[2] < 0 for row in rows[4:])
+    assert rows[0][3] <= 1.5 * brute_force.radius(points, towns, z=5_000)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_silhouettes_are_near_those_from_all_pairs(spark, table_dirs, tables):
+    points = rows_of(load_points(spark, table_dirs[tables]))
+    centers = rows_of(clustering.kcenter_centers(spark, table_dirs[tables]))
+    ranks = (brute_force.distances(points, [center[1:] for center in centers]).argmin(axis=1) + 1).tolist()
+    exact = brute_force.silhouettes(points, ranks)
+    expected = [(*center[:2], ranks.count(center[0]), pytest.approx(exact[center[0]], abs=0.003)) for center in centers]
+    assert rows_of(clustering.cluster_silhouettes(spark, table_dirs[tables])) == expected
+
+
+def test_one_far_member_lowers_the_silhouette_of_a_tight_cluster(spark, table_dirs):
+    rng = random.Random(5)
+    rows = [(number % 2, number % 2 * 300 + rng.gauss(0, 9), rng.gauss(0, 9)) for number in range(6_000)]
+    rows += [(0, -5e5, 0.0), (2, 0.0, 1e9)]
+    members = frame(spark, rows, "cluster int, x double, y double")
+    found = dict(rows_of(silhouettes.cluster_silhouettes(members, "cluster"), "cluster", "silhouette"))
+    assert found == pytest.approx(brute_force.silhouettes(rows, [row[0] for row in rows]), abs=0.003)
+    assert found[0] < 0.5 < found[1] and found[2] == 0
+    assert rows_of(silhouettes.cluster_silhouettes(members.where("cluster = 1"), "cluster")) == [(1, 3_000, 0)]
+    assert rows_of(clustering.cluster_silhouettes(spark, table_dirs["empty"])) == []
+
+
+@pytest.mark.parametrize("n_points", [0, 1, 3])
+def test_fewer_points_than_centers_are_all_centers(spark, tmp_path, n_points):
+    data_dir = write_tables(tmp_path, planar_points=[(number, float(number), 0.0) for number in range(n_points)])
+    found = rows_of(clustering.kcenter_with_outliers(spark, data_dir), "role", "point_id", "radius")
+    assert found == [("center", number, 0) for number in range(n_points)]
+
+
 def test_allowing_outliers_beats_dropping_them_from_plain_k_center(spark, table_dirs):
     joint = clustering.kcenter_with_outliers(spark, table_dirs["sample"]).where("role = 'center'")
     plain = rows_of(clustering.kcenter_centers(spark, table_dirs["sample"]), "point_id", "x", "y")

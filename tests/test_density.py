@@ -1,11 +1,13 @@
 """Clusters, groups and peeling, forced onto the paths that only large inputs take by themselves."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from outskirts.operators import components, density, peeling
+from outskirts.operators import components, density, peeling, tiles
 from outskirts.plans import outliers, outliers_sql
+from tests import brute_force
 from tests.helpers import assert_matches_sql, frame, rows_of
 
 
@@ -17,6 +19,35 @@ def test_clusters_across_tiles_and_crowded_cells(spark, table_dirs, monkeypatch,
     assert_matches_sql(found.toArrow(), outliers_sql.DENSITY_CLUSTERS, table_dirs["awkward"])
 
 
+def test_dense_tiles_are_linked_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_ROWS", 400)
+    link_cells = density._link_cells
+
+    def link_small_tile(tile, radius):
+        if len(tile) > 400:
+            raise MemoryError(f"{len(tile)} rows in one group")
+        return link_cells(tile, radius)
+
+    monkeypatch.setattr(density, "_link_cells", link_small_tile)
+    rng = random.Random(6)
+    points = [(number, rng.uniform(-9, 460), rng.uniform(-9, 460)) for number in range(2_500)]
+    core = density.density_clusters(frame(spark, points), 10, 1).where("kind = 'core'")
+    lowest, alone = brute_force.lowest_connected(points, 10), dict(brute_force.outliers(points, 10, 1))
+    assert rows_of(core, "point_id", "cluster_id") == [row for row in lowest.items() if row[0] not in alone]
+
+
+@pytest.mark.parametrize("radius", [9e-5, 2.6e-6, 1e-15])
+def test_clusters_and_groups_at_tiny_radii(spark, radius):
+    rng = random.Random(7)
+    points = [(number, rng.uniform(-9, 9) * radius, rng.uniform(-9, 9) * radius) for number in range(400)]
+    points += [(400, 1e9, 0.0), (401, 1e9, radius), (402, -1e9, 0.0), (403, 9e8, 0.0)]
+    lowest, alone = brute_force.lowest_connected(points, radius), dict(brute_force.outliers(points, radius, 1))
+    clusters = rows_of(density.density_clusters(frame(spark, points), radius, 1), "point_id", "cluster_id")
+    assert clusters == [(point_id, None if point_id in alone else first) for point_id, first in lowest.items()]
+    groups = rows_of(density.outlier_groups(frame(spark, points), radius), "group_id", "n_points")
+    assert dict(groups) == Counter(lowest.values())
+
+
 def test_peeling_across_tiles_and_shuffles(spark, table_dirs, monkeypatch):
     monkeypatch.setattr(peeling, "TILE_RADII", 8)
     monkeypatch.setattr(peeling, "PEELS_PER_SHUFFLE", 9)

@@ -18,7 +18,11 @@ STATEMENTS = {
 }
 
 # Sums of doubles depend on the order of addition.
-INEXACT_COLUMNS = {"cluster_profile": ["mean_distance"], "kmeans_from_kcenter": ["x", "y", "radius"]}
+INEXACT_COLUMNS = {
+    "cluster_profile": ["mean_distance"],
+    "kmeans_from_kcenter": ["x", "y", "radius"],
+    "local_outlier_factors": ["outlier_factor"],
+}
 
 
 @pytest.fixture(scope="module")

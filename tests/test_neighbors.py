@@ -8,12 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from outskirts.functions.strips import Strips
-from outskirts.operators import ball_sizes, box_tree, grid, isolation, vectors
+from outskirts.operators import ball_sizes, box_tree, grid, isolation, local_density, tiles, vector_search, vectors
 from outskirts.operators.box_tree import BoxTree
 from outskirts.operators.neighbors import fold_positions, radius_pairs
 from outskirts.operators.outliers import exact_outliers, top_outliers
+from outskirts.plans import grid as grid_jobs
+from outskirts.plans import outliers, outliers_sql
 from tests import brute_force
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_matches_sql, frame, rows_of, write_tables
 
 POINTS = brute_force.awkward_points()
 
@@ -94,13 +96,43 @@ def test_other_points_are_counted_against_tiles_and_crowds(spark, monkeypatch):
     assert rows_of(counts) == sorted({(x, y, size) for (_, x, y), size in zip(others, sizes, strict=True)})
 
 
-@pytest.mark.parametrize(("radius", "tolerance"), [(100, 0.1), (8, 0.02), (40, 1.0)])
-def test_estimated_ball_sizes_stay_within_the_tolerance(spark, radius, tolerance):
-    low, high = (brute_force.ball_sizes(POINTS, radius * (1 + sign * tolerance)) for sign in (-1, 1))
-    estimates = rows_of(ball_sizes.approx_ball_sizes(frame(spark, POINTS), radius, tolerance))
-    assert len(estimates) == len(POINTS)
-    assert all(low[point_id] <= estimate <= high[point_id] for point_id, _, _, estimate in estimates)
-    assert len({row[1:] for row in estimates}) == len({row[1:] for row in POINTS})
+@pytest.mark.parametrize(("radius", "tolerance"), [(100, 0.1), (8, 0.02), (40, 1.0), (9e-5, 0.1), (1e-12, 0.1)])
+def test_estimated_ball_sizes_stay_within_the_tolerance(spark, tmp_path, radius, tolerance):
+    points = POINTS + [(10**6 + number, x * radius / 9, y * radius / 9) for number, (_, x, y) in enumerate(NINE * 2)]
+    low, high = (brute_force.ball_sizes(points, radius * (1 + sign * tolerance)) for sign in (-1, 1))
+    data_dir = write_tables(tmp_path, planar_points=points)
+    estimates = rows_of(grid_jobs.approx_ball_sizes(spark, data_dir, radius, tolerance))
+    assert all(low[point_id] <= estimate <= high[point_id] for point_id, estimate in estimates)
+    by_position = {(*point[1:], estimate) for point, (_, estimate) in zip(points, estimates, strict=True)}
+    assert len(by_position) == len({point[1:] for point in points})
+
+
+def test_dense_tiles_are_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_ROWS", 500)
+    largest_groups, count_in_groups = [], ball_sizes._count_in_groups
+
+    def measured(rows, keys, radius):
+        largest_groups.append(rows.groupBy(*keys).count().groupBy().max("count").first()[0])
+        return count_in_groups(rows, keys, radius)
+
+    monkeypatch.setattr(ball_sizes, "_count_in_groups", measured)
+    rng = random.Random(6)
+    points = [(number, float(rng.randint(-20, 660)), float(rng.randint(-20, 660))) for number in range(6_000)]
+    stored, others = points[:5_000], points[5_000:]
+    counter = ball_sizes.BallCounter(frame(spark, stored), 10, stored=True)
+    for probes, counts in ((stored, counter.own_counts()), (others, counter.count_around(frame(spark, others)))):
+        sizes = (brute_force.distances(probes, stored) <= 10).sum(axis=1)
+        assert rows_of(counts) == sorted({(x, y, size) for (_, x, y), size in zip(probes, sizes, strict=True)})
+    assert max(largest_groups) <= 500
+
+
+def test_local_outlier_factors_across_many_small_blocks(spark, table_dirs, monkeypatch):
+    monkeypatch.setattr(box_tree, "BLOCK_LEVEL", 1)
+    monkeypatch.setattr(local_density, "VISITORS_PER_BLOCK", 20)
+    monkeypatch.setattr(local_density, "TABLE_PAIRS", 50)
+    found = outliers.local_outlier_factors(spark, table_dirs["awkward"]).toArrow()
+    assert_matches_sql(found, outliers_sql.LOCAL_OUTLIER_FACTORS, table_dirs["awkward"], ["outlier_factor"])
+    assert {row[3:] for row in rows_of(local_density.local_outlier_factors(frame(spark, NINE), 8))} == {(None, None)}
 
 
 @pytest.mark.parametrize(("k", "max_broadcast"), [(1, 10**6), (6, 0), (300, 10**6)])
@@ -119,6 +151,15 @@ def test_ranking_is_filled_up_with_points_of_reach_zero(spark):
     assert rows_of(isolation.most_isolated(points.where("point_id < 5"), 5, 3)) == []
 
 
+def test_narrowing_again_leaves_few_points_to_measure(spark, monkeypatch):
+    monkeypatch.setattr(isolation, "PILOT_POINTS", 20)
+    monkeypatch.setattr(isolation, "SURPLUS", 1)
+    reaches = np.sort(brute_force.distances(POINTS, POINTS), axis=1)[:, 5]
+    found = [row[0] for row in rows_of(isolation.largest_reaches(frame(spark, POINTS), len(POINTS), 5, 3), "reach")]
+    assert 3 <= len(found) <= 20
+    assert found == sorted(reaches)[-len(found) :]
+
+
 def test_a_misleading_pilot_does_not_change_the_radius_for_a_share(spark, monkeypatch):
     monkeypatch.setattr(isolation, "PILOT_POINTS", 1)
     monkeypatch.setattr(isolation, "uniform_sample", lambda points, *_, **__: points)
@@ -140,3 +181,28 @@ def test_vector_outliers_in_a_crowded_cell(spark, monkeypatch):
 def test_pairs_in_one_dimension(spark):
     line = frame(spark, [(1, -0.5), (2, 0.5), (3, 0.5), (4, 1.75)], "vector_id bigint, t double")
     assert rows_of(vectors.vector_pairs(line, 1, ["t"])) == [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 0.0)]
+
+
+def cloud(spark, n_vectors):
+    """One diffuse cloud in eight dimensions, with a tight knot and a much repeated vector in it."""
+    rng, axes = np.random.default_rng(7), list("abcdefgh")
+    coords = np.concatenate([rng.normal(0, 2, (n_vectors, 8)), rng.normal(1, 0.01, (60, 8)), np.zeros((40, 8))])
+    rows = [(number, *vector) for number, vector in enumerate(coords.tolist())]
+    return rows, frame(spark, rows, "vector_id bigint, " + ", ".join(f"{axis} double" for axis in axes)), axes
+
+
+def test_vector_joins_are_exact_when_cells_are_split(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_CELL_TARGETS", 30)
+    rows, table, axes = cloud(spark, 1_500)
+    apart = brute_force.distances(rows, rows)
+    pairs = [(a, b, apart[a, b]) for a, b in np.argwhere(apart <= 3) if a < b]
+    assert rows_of(vectors.vector_pairs(table, 3, axes)) == pairs
+    assert dict(rows_of(vectors.vector_ball_sizes(table, 3, axes))) == brute_force.ball_sizes(rows, 3)
+    assert rows_of(vectors.vector_outliers(table, 3, 5, axes)) == brute_force.outliers(rows, 3, 5)
+
+
+def test_a_diffuse_cloud_has_far_fewer_candidates_than_pairs(spark):
+    rows, table, axes = cloud(spark, 40_000)
+    cells = vector_search.split_cells(vector_search.fit_grid(table, 1.5, axes), table, table, 1.5, axes)
+    sizes = [side.groupBy("_cell").count().toDF("_cell", name) for side, name in zip(cells, "pt", strict=False)]
+    assert sizes[0].join(sizes[1], "_cell").selectExpr("sum(p * t)").first()[0] < len(rows) ** 2 / 10
