@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.params import Frequency
 from outskirts.plans import clustering, edits, files, grid, items, outliers, streams, vectors
 from outskirts.session import cluster_session
-from outskirts.sources.stored_table import publish
+from outskirts.sources.published import publish
 from outskirts.sources.streams import LineSource
 from outskirts.streaming.lines import StreamEndedError
 from outskirts.workspace import new_folder, scratch_scope
@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(sub: argparse.ArgumentParser, *names: str) -> None:
         meanings = {
-            "path": ("PATH", "a headerless x,y text file, or a folder of them"),
+            "path": ("PATH", "a headerless text file with one point per line, or a folder of them"),
             "radius": ("D", "the neighbor distance"),
             "max_neighbors": ("M", "the most points within D of an outlier, itself included"),
             "limit": ("K", "how many outliers and cells to list"),
@@ -79,6 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
     auto = command("auto-radius", files.auto_radius_outliers, "bound the outliers at the k-center radius")
     add(auto, "path", "max_neighbors", "k", "n_groups")
 
+    report = command("vector-report", files.vector_report, "report outliers and centers of points in any dimension")
+    add(report, "path", "radius", "max_neighbors", "k", "n_groups")
+    report.add_argument("--n-dims", help="the number of coordinates of a point; by default that of most lines")
+
+    load = command("load", files.load_point_files, "parse point files into a table, tracing each line to its file")
+    add(load, "path")
+    load.add_argument("--strict", action="store_true", help="fail at a bad line instead of quarantining it")
+
     clean = command("clean", files.clean_folder, "rewrite point files without bad lines and outliers")
     add(clean, "radius", "max_neighbors", "path")
 
@@ -90,12 +98,18 @@ def build_parser() -> argparse.ArgumentParser:
     frequent.add_argument("--idle-seconds", type=float, help="how long to wait for more lines before failing")
 
     ingest = command("ingest", streams.ingest_lines, "land the lines of a stream in a stored table")
-    ingest.add_argument("--follow", action="store_true", help="keep waiting for new files in the folder")
 
+    logs = command("frequent-logs", streams.frequent_log_items, "report the frequent items after each text log")
+    logs.add_argument("phi", type=float, help="the share from which an item is frequent")
+    logs.add_argument("folder", help="a folder of text files with one item per line, named in order of arrival")
+
+    for sub in (ingest, logs):
+        sub.add_argument("--follow", action="store_true", help="keep waiting for new files in the folder")
     for sub in (frequent, ingest):
         sub.add_argument("host", nargs="?", help="the host of a line socket")
         sub.add_argument("port", nargs="?", type=int, help="its port")
         sub.add_argument("--folder", help="a folder of item_batches files to read instead of a socket")
+    for sub in (frequent, ingest, logs):
         sub.add_argument("--max-files", type=int, help="files per micro-batch, oldest first; by default all")
 
     run = command("run", _run_table_job, "run a job on a folder of input tables")
@@ -117,7 +131,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             arguments["source"] = LineSource(**{field.name: arguments.pop(field.name) for field in fields(LineSource)})
         with scratch_scope(spark):
             result = publish(job(spark, output_dir=output_dir, **arguments), f"{output_dir}/result")
-    except (ValueError, FileNotFoundError, StreamEndedError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, StreamEndedError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     order = [name for name in ("kind", "method", "role", "place", "center_rank") if name in result.columns]
     result.orderBy(*order, result.columns[0]).show(n_shown, truncate=40)

@@ -68,9 +68,9 @@ class PointStore:
         origin = F.when(F.isnull("edit_id"), "kept").when(F.col("was_loaded"), "updated").otherwise("inserted")
         return self.table.read().where("x IS NOT NULL").select("point_id", *PLANE, origin.alias("origin"))
 
-    def last_changes(self) -> DataFrame:
-        """The rows that the latest write edited; none if it was a ``load``."""
-        return self.table.read().where(F.col("changed_in") == self.table.version)
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows that were edited after that version and after the latest ``load``."""
+        return self.table.read().where(F.col("changed_in") > version)
 
 
 def _moves(changes: DataFrame) -> DataFrame:
@@ -90,25 +90,35 @@ class _Follower(ABC):
         self.table = table
 
     def apply(self, edits: DataFrame) -> DataFrame:
-        """Merge ``edits`` into the store, follow them, and report what they changed here."""
-        self.refresh()
+        """Merge ``edits`` into the store, follow them, and report what changed here since the last report.
+
+        So a call that stopped between the store's write and this one can simply be repeated.
+        """
+        if self.table.version < 0:
+            self.refresh()
         self.store.apply(edits)
         return self.refresh()
 
     def refresh(self) -> DataFrame:
-        """Catch up with the store, also after a stop between its write and this one.
+        """Catch up with the store and report the difference; the first call builds the table and reports nothing.
 
-        One set of edits is patched in, and what it changed is returned. After a ``load``, or when
-        further behind, the table is rebuilt and nothing is reported.
+        One set of edits is patched in. After a ``load``, or when further behind, the table is rebuilt.
         """
         version, own_version = self.store.table.version, self.table.version
-        if own_version != version:
-            changes = self.store.last_changes()
-            if own_version == version - 1 >= 0 and not changes.isEmpty():
+        if own_version < 0 <= version:
+            self.table.replace(self._build(self.store.points().drop("origin")), version)
+        elif own_version != version:
+            changes = self.store.changes_since(own_version)
+            if own_version == version - 1 and not changes.isEmpty():
                 return self._patch(changes, version)
             self.table.replace(self._build(self.store.points().drop("origin")), version)
+            return materialize(self._compare(self.table.read(own_version), self.table.read(), changes))
         return self.store.spark.createDataFrame([], self.REPORT).limit(0)
 
+    @abstractmethod
+    def _compare(self, before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+        """The report on two states of the table, or of the same part of it."""
+
     @abstractmethod
     def _build(self, points: DataFrame) -> DataFrame:
         """The whole table for these points."""
@@ -131,6 +141,10 @@ class StoredCellCounts(_Follower):
     def _build(self, points: DataFrame) -> DataFrame:
         return count_cells(points, self._radius)
 
+    def _compare(self, before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+        both = before.toDF("i", "j", "size_before").join(after.toDF("i", "j", "size_after"), ["i", "j"], "full")
+        return both.fillna(0).where("size_before != size_after")
+
     def _patch(self, changes: DataFrame, version: int) -> DataFrame:
         steps = with_cells(_moves(changes), self._radius).groupBy("i", "j").agg(F.sum("step").alias("step"))
         report = materialize(
@@ -167,12 +181,16 @@ class StoredOutliers(_Follower):
             located = rows.withColumns({"i": cell_index("x", side), "j": cell_index("y", side)})
             return cells.join(located, ["i", "j"]).drop("i", "j")
 
-        after = self._build(materialize(nearby(self.store.points().drop("origin")))).where("is_affected")
-        before = nearby(self.table.read()).where("is_affected").selectExpr("point_id", "n_neighbors AS n_before")
-        compared = materialize(after.join(before, "point_id", "full"))
-        self.table.upsert(compared, version, delete_if=F.isnull("n_neighbors"))
+        after = materialize(self._build(materialize(nearby(self.store.points().drop("origin")))).where("is_affected"))
+        before = materialize(nearby(self.table.read()).where("is_affected"))
+        rows = after.join(before.select("point_id"), "point_id", "full")
+        self.table.upsert(rows, version, delete_if=F.isnull("n_neighbors"))
+        return self._compare(before, after, changes)
+
+    def _compare(self, before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
         return (
-            compared.where("n_neighbors IS NULL OR n_before IS NULL")
+            after.join(before.selectExpr("point_id", "n_neighbors AS n_before"), "point_id", "full")
+            .where("n_neighbors IS NULL OR n_before IS NULL")
             .join(changes.select("point_id", "edit_id"), "point_id", "left")
             .selectExpr(
                 "point_id",

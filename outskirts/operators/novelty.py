@@ -10,7 +10,7 @@ from outskirts.functions.geometry import PLANE
 from outskirts.operators.assignment import assign_to_centers
 from outskirts.operators.kcenter import describe_clusters, two_stage_centers
 from outskirts.operators.skew import lookup_join
-from outskirts.sources.stored_table import publish, read_published
+from outskirts.sources.published import publish, read_published
 
 
 @dataclass(frozen=True)

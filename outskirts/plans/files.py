@@ -1,4 +1,4 @@
-"""Jobs on raw point lines, from parsing to the two complete outlier reports."""
+"""Jobs on raw point lines, from parsing to the complete outlier reports."""
 
 from functools import partial, reduce
 
@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import PLANE, has_position
+from outskirts.functions.parsing import line_verdict, parse_fields
 from outskirts.operators import grid
 from outskirts.operators.assignment import covering_radius
 from outskirts.operators.kcenter import two_stage_centers
 from outskirts.operators.outliers import exact_outliers, top_outliers
-from outskirts.operators.skew import Lookup
+from outskirts.operators.skew import Lookup, lookup_join
 from outskirts.operators.traversal import traverse_groups
+from outskirts.operators.vectors import vector_outliers
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.plans.defaults import MAX_NEIGHBORS, RADIUS
 from outskirts.sources import point_files
-from outskirts.sources.stored_table import publish
-from outskirts.sources.tables import read_table
-from outskirts.workspace import materialize, materialize_measured, new_folder
+from outskirts.sources.published import publish
+from outskirts.sources.tables import read_table, unpack_vectors, vector_axes
+from outskirts.workspace import materialize, materialize_counted, materialize_measured, new_folder
 
 
 def _intake(lines: DataFrame, output_dir: str | None, n_partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -106,6 +108,84 @@ def auto_radius_outliers(
     )
 
 
+def vector_report(
+    spark: SparkSession,
+    path: str,
+    radius: float | str,
+    max_neighbors: int | str,
+    k: int | str,
+    n_groups: int | str,
+    n_dims: int | str | None = None,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """From point files of any dimension to one report over all axes: ``kind, place, axis, n, coordinate, radius``.
+
+    Points are the lines with ``n_dims`` numbers, by default as many as most numeric lines have; the others are
+    quarantined. The kinds ``points``, ``rejected`` and ``outliers`` give one total each. ``top_outlier`` lists
+    the ``k`` outliers with the smallest balls and ``center`` the ``k`` centers, each with one row per axis.
+    """
+    radius = positive_decimal("radius", radius)
+    max_neighbors = positive_int("max_neighbors", max_neighbors)
+    k = positive_int("k", k)
+    n_groups = positive_int("n_groups", n_groups)
+    points, axes, n_points, n_rejected = _vector_intake(point_files.read_lines(spark, path), n_dims, output_dir)
+
+    outliers, n_outliers = materialize_counted(vector_outliers(points, radius, max_neighbors, axes, "line_id"))
+    top = top_outliers(points.join(outliers, "line_id"), k, axes)
+    centers = two_stage_centers(points, k, n_groups, "line_id", axes, seed)
+    covering = F.lit(covering_radius(points, centers, axes)).cast("double")
+    listed = _numbered(top.selectExpr("'top_outlier' AS kind", "n_neighbors AS n", *axes)).unionByName(
+        centers.selectExpr("'center' AS kind", "center_rank AS place", *axes).withColumn("radius", covering),
+        allowMissingColumns=True,
+    )
+    by_axis = listed.selectExpr("*", f"posexplode(array({', '.join(axes)})) AS (offset, coordinate)")
+    totals = spark.range(1, numPartitions=1).selectExpr(
+        f"stack(3, 'points', {n_points}L, 'rejected', {n_rejected}L, 'outliers', {n_outliers}L) AS (kind, n)"
+    )
+    return by_axis.selectExpr("kind", "place", "offset + 1 AS axis", "n", "coordinate", "radius").unionByName(
+        totals.selectExpr("*", "1 AS place", "0 AS axis"), allowMissingColumns=True
+    )
+
+
+def _vector_intake(
+    lines: DataFrame, n_dims: int | str | None, output_dir: str | None
+) -> tuple[DataFrame, list[str], int, int]:
+    """The points with a column per axis, those axes, and the numbers of points and of quarantined lines."""
+    checked = lines.withColumn("verdict", line_verdict("line"))
+    checked = checked.withColumn("coords", F.when(F.expr("verdict = 'ok'"), parse_fields("line")))
+    parsed, n_lines = materialize_counted(checked)
+    if n_dims is None:
+        n_dims = parsed.agg(F.mode(F.array_size("coords"), deterministic=True)).first()[0] or 1
+    n_dims = positive_int("n_dims", n_dims)
+    rejects = parsed.where(~F.array_size("coords").eqNullSafe(n_dims)).replace("ok", "wrong_arity", "verdict")
+    publish(rejects.drop("coords"), f"{output_dir or new_folder(lines.sparkSession, 'intake')}/quarantine")
+    points, n_points = materialize_counted(unpack_vectors(parsed.select("line_id", "coords"), n_dims))
+    return points, vector_axes(n_dims), n_points, n_lines - n_points
+
+
+def load_point_files(spark: SparkSession, path: str, strict: bool = False, output_dir: str | None = None) -> DataFrame:
+    """Store the files at ``path`` as ``points`` of any dimension, and their other lines as ``quarantine``.
+
+    Returns ``file_name, line_no, axis, coordinate, verdict``: a row ``ok`` per coordinate, and a row with axis 0
+    per bad line, ``first_bad`` for a file's earliest and else ``bad``. With ``strict`` such a first bad line
+    raises ``BadLineError`` before anything is stored.
+    """
+    output_dir = output_dir or new_folder(spark, "parsed")
+    tables = point_files.split_points(point_files.read_numbered_lines(spark, path), strict=strict)
+    points, rejects = (
+        publish(rows.withColumnRenamed("line_id", "line_no"), f"{output_dir}/{name}")
+        for name, rows in zip(("points", "quarantine"), tables, strict=True)
+    )
+    coordinates = points.selectExpr("file_name", "line_no", "posexplode(coords) AS (offset, coordinate)")
+    firsts = rejects.groupBy("file_name").agg(F.min("line_no").alias("first_no"))
+    bad = lookup_join(rejects, firsts, ["file_name"]).selectExpr(
+        "file_name", "line_no", "0", "double(NULL)", "if(line_no = first_no, 'first_bad', 'bad')"
+    )
+    good = coordinates.selectExpr("file_name", "line_no", "offset + 1 AS axis", "coordinate", "'ok' AS verdict")
+    return good.union(bad)
+
+
 def clean_lines(lines: DataFrame, radius: float, max_neighbors: int, output_dir: str) -> point_files.PointFolder:
     """Write the lines' non-outliers as point files, one folder per source file, and return those.
 

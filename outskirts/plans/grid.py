@@ -7,7 +7,7 @@ from outskirts.functions.geometry import PLANE, bounding_box, has_position
 from outskirts.functions.parsing import decimal_argument, integer_argument
 from outskirts.operators import ball_sizes, grid, hot_spots
 from outskirts.plans.defaults import MAX_NEIGHBORS, RADIUS, TOP_ROWS
-from outskirts.sources.stored_table import publish
+from outskirts.sources.published import publish
 from outskirts.sources.tables import load_points, read_table
 from outskirts.workspace import new_folder
 

@@ -3,17 +3,23 @@
 Called again with the same ``output_dir``, a job resumes and reads only the files added since.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.frequent import with_place
 from outskirts.params import DEFAULT_SEED, Frequency
 from outskirts.plans.defaults import FREQUENCY, MAX_NEIGHBORS, N_CENTERS, PREFIX_PERCENT, RADIUS, SAMPLE_SIZE
-from outskirts.sources.streams import LineSource, table_pattern, table_stream
+from outskirts.sources.published import publish
+from outskirts.sources.streams import LineSource, table_pattern, table_stream, text_stream
 from outskirts.sources.tables import load_centers, load_items, load_points, read_table
 from outskirts.streaming.lines import FirstLinesJob, FrequentLinesJob, ItemCountsJob, LandLinesJob
 from outskirts.streaming.points import CenterRadiusJob, GridOutliersJob, KCenterJob, ScorePointsJob
 from outskirts.streaming.samples import HeavyHittersJob, ReservoirJob, StickyJob
+from outskirts.streaming.text_logs import TextLogsJob
 from outskirts.streaming.timed_outliers import DailyOutliersJob, RecentOutliersJob
 from outskirts.streaming.windowed_items import WindowFrequentItemsJob
 from outskirts.workspace import new_folder
@@ -26,11 +32,11 @@ def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "stream")
 
 
-def _default_length(spark: SparkSession, data_dir: str) -> int:
-    """The default share of all lines in the stored batches."""
+def _default_length(spark: SparkSession, data_dir: str, percent: int = PREFIX_PERCENT) -> int:
+    """That share of all lines in the stored batches."""
     batches = read_table(spark, data_dir, "item_batches")
     sizes = batches.selectExpr("batch_id", "array_size(array_compact(payload)) AS n")
-    return (sizes.distinct().agg(F.sum("n")).first()[0] or 0) * PREFIX_PERCENT // 100
+    return (sizes.distinct().agg(F.sum("n")).first()[0] or 0) * percent // 100
 
 
 def frequent_lines_report(
@@ -51,7 +57,7 @@ def frequent_lines_report(
     counting, reservoir sampling or sticky sampling reports. Raises ``StreamEndedError`` if there are
     fewer lines; with a folder, a later call on the same ``output_dir`` goes on from there.
     """
-    job = FrequentLinesJob(spark, _folder(spark, output_dir), n, Frequency(phi, epsilon, delta), seed)
+    job = FrequentLinesJob(spark, _folder(spark, output_dir), n, Frequency(phi, epsilon, delta), seed=seed)
     if source.is_socket:
         idle_seconds = idle_seconds or SOCKET_IDLE_SECONDS
     job.run(source.open(spark), idle_seconds)
@@ -76,6 +82,29 @@ def ingest_lines(
     return job.lines.read()
 
 
+def frequent_log_items(
+    spark: SparkSession,
+    phi: float,
+    folder: str,
+    *,
+    follow: bool = False,
+    max_files: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Land the text logs below ``folder``, one item per line, and report after each file what is frequent so far.
+
+    The rows are ``file_name, item, n_occurrences, n_total, n_distinct``. File names must sort in the order of
+    arrival. The folder is read up to the files that are there, or with ``follow`` until the query is stopped.
+    """
+    job = TextLogsJob(spark, _folder(spark, output_dir), phi)
+    stream = text_stream(spark, folder, max_files)
+    if follow:
+        job.start(stream).awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.frequent.read()
+
+
 def stream_frequent_items(
     spark: SparkSession,
     data_dir: str,
@@ -95,6 +124,32 @@ def stream_frequent_items(
     )
 
 
+def stream_method_summary(
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = None,
+    phi_permilles: Sequence[int] = (15, 200),
+    frequency: Frequency = FREQUENCY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give each method's structure size and its numbers of reported and false items, even if it reports none.
+
+    One stream of ``n`` lines, by default all, serves every threshold. The items are stored as ``reported``.
+    """
+    frequencies = {permille: replace(frequency, phi=permille / 1000) for permille in phi_permilles}
+    n = _default_length(spark, data_dir, percent=100) if n is None else n
+    job = FrequentLinesJob(spark, _folder(spark, output_dir), n, *frequencies.values())
+    job.run(table_stream(spark, data_dir, "item_batches"))
+    reported, summaries = [], []
+    for permille, setting in frequencies.items():
+        comparison, threshold = job.comparison(setting), f"{permille} AS phi_permille"
+        reported.append(comparison.labeled_items().selectExpr(threshold, "*"))
+        figures = [f"{n}L AS n", "structure_size", "n_reported", "n_false"]
+        summaries.append(comparison.summary().selectExpr(threshold, "method", *figures))
+    publish(reduce(DataFrame.union, reported), f"{job.folder}/reported")
+    return reduce(DataFrame.union, summaries)
+
+
 def read_item_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each streamed line once, with the batch that it came in."""
     return ingest_lines(spark, LineSource(table_pattern(data_dir, "item_batches")), output_dir=output_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators import embeddings, kcenter, vectors
 from outskirts.plans.defaults import EMBEDDING_DIMS, MAX_NEIGHBORS, N_CENTERS, N_GROUPS, VECTOR_DIMS
-from outskirts.sources.stored_table import publish
+from outskirts.sources.published import publish
 from outskirts.sources.tables import is_vector, read_table, unpack_vectors, vector_axes
 from outskirts.workspace import materialize, new_folder
 
@@ -21,6 +21,13 @@ def vector_radius_pairs(
     return vectors.vector_pairs(_load_vectors(spark, data_dir, n_dims), radius, vector_axes(n_dims))
 
 
+def vector_position_pairs(
+    spark: SparkSession, data_dir: str, radius: float = 1.5, n_dims: int = VECTOR_DIMS
+) -> DataFrame:
+    """List the pairs of positions within a distance. Folding equal vectors keeps a much repeated one listable."""
+    return vectors.position_pairs(_load_vectors(spark, data_dir, n_dims), radius, vector_axes(n_dims))
+
+
 def vector_neighbor_counts(
     spark: SparkSession, data_dir: str, radius: float = 4.0, n_dims: int = VECTOR_DIMS
 ) -> DataFrame:
@@ -42,6 +49,17 @@ def vector_outliers(
     return vectors.vector_outliers(_load_vectors(spark, data_dir, n_dims), radius, max_neighbors, vector_axes(n_dims))
 
 
+def outlier_axis_causes(
+    spark: SparkSession,
+    data_dir: str,
+    radius: float = 4.0,
+    max_neighbors: int = MAX_NEIGHBORS,
+    n_dims: int = VECTOR_DIMS,
+) -> DataFrame:
+    """Tell for each outlier whether one coordinate alone makes it odd, and what that would typically be."""
+    return vectors.axis_causes(_load_vectors(spark, data_dir, n_dims), radius, max_neighbors, vector_axes(n_dims))
+
+
 def vector_kcenter(
     spark: SparkSession, data_dir: str, k: int = N_CENTERS, n_groups: int = N_GROUPS, n_dims: int = VECTOR_DIMS
 ) -> DataFrame:

@@ -11,8 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Seen ids and exact counts outgrow the executors' heaps on a long stream.
-CLUSTER_SETTINGS = {
+# Seen ids and exact counts outgrow the executors' heaps on a long stream. Streaming jobs set these where unset.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,7 +28,7 @@ _LOCAL_JVM_OPTIONS = (
 
 def cluster_session(app_name: str = "outskirts") -> SparkSession:
     """A session whose master, resources and shared folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | CLUSTER_SETTINGS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "8g", settings: dict[str, str] | None = None) -> SparkSession:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -23,6 +24,40 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    files, location = _open(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(location)]
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    files, location = _open(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _open(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    files, location = _open(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path, which must not exist yet."""
+    (files, location), (_, new_location) = _open(spark, path), _open(spark, new_path)
+    files.mkdirs(new_location.getParent())
+    if files.exists(new_location) or not files.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     files, location = _open(spark, path)

@@ -3,15 +3,15 @@
 Lines travel as DataFrames of ``line_id, file_name, line``.
 """
 
-import posixpath
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import has_position
 from outskirts.functions.parsing import line_verdict, parse_fields, parse_pair
+from outskirts.operators.skew import lookup_join
 from outskirts.sources import filesystem
-from outskirts.sources.stored_table import StoredTable, current_folder
+from outskirts.sources.published import publish_files
+from outskirts.sources.text_lines import file_name_below, number_lines, with_origin
 
 
 class BadLineError(ValueError):
@@ -22,24 +22,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, of all files below a folder, or of those that match a pattern.
 
     ``file_name`` is relative to the folder. ``line_id`` is unique and rises within a file, but it is not
-    a line number. Of a ``PointFolder``, only the current version is read.
+    a line number.
     """
-    path = current_folder(spark, path) or path
-    if not (found := filesystem.glob(spark, path)):
-        raise FileNotFoundError(f"no point file or folder at {path}")
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _file_name_below(posixpath.commonpath(found)).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    file_name = file_name_below(spark, path, "point file or folder")
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return text.select(F.monotonically_increasing_id().alias("line_id"), file_name, F.col("value").alias("line"))
 
 
-def _file_name_below(root: str) -> Column:
-    """The path of a row's file below ``root``, or its bare name if ``root`` is that file."""
-    # The path is a URI, in which '+' stands for itself and not, as url_decode assumes, for a space.
-    parts = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/+")
-    first = F.least(F.lit(len(root.split("/")) + 1), F.size(parts))
-    return F.array_join(F.slice(parts, first, F.size(parts)), "/")
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but ``line_id`` is the line's number in its file, at the cost of one more pass.
+
+    Lines are counted as an editor does: LF, CRLF and CR each end one.
+    """
+    file_name = file_name_below(spark, path, "point file or folder")
+    lines = number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True), file_name))
+    return lines.selectExpr("line_no AS line_id", "file_name", "line")
 
 
 def with_pair(lines: DataFrame) -> DataFrame:
@@ -83,17 +80,32 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 
 class PointFolder:
-    """Published point files, with one subfolder of text per source file name. ``read_lines`` reads them."""
+    """Published point files, with one subfolder of text per source file name. ``read_lines`` reads them.
+
+    A subfolder is named by the plain characters at the end of that name and a hash of all of it, so that
+    any name fits any file system. The hidden table ``_names`` beside them leads back to the names.
+    """
+
+    _KEY = "concat(right(regexp_replace(file_name, '[^A-Za-z0-9.]+', '_'), 48), '-', left(sha2(file_name, 256), 32))"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, "x double, y double, file_name string", file_format="csv")
+        self._spark, self._path = spark, path
 
     def write(self, points: DataFrame) -> None:
         """Replace the content with ``file_name, x, y`` rows. Doubles are printed without loss."""
-        named = points.selectExpr("x", "y", "url_encode(file_name) AS file_name")
-        # Rebalancing gathers each file's points, yet splits a huge file over several tasks.
-        self._table.replace(named.hint("rebalance", "file_name"), partition_by=["file_name"])
+
+        def write_files(folder: str) -> None:
+            # Rebalancing gathers each file's points, yet splits a huge file over several tasks.
+            gathered = points.hint("rebalance", "file_name").selectExpr("x", "y", f"{self._KEY} AS file")
+            gathered.write.partitionBy("file").csv(folder)
+            names = points.select("file_name").distinct().selectExpr(f"{self._KEY} AS file", "file_name")
+            names.write.parquet(f"{folder}/_names/table")
+
+        publish_files(self._spark, self._path, write_files)
 
     def read(self) -> DataFrame:
         """``file_name, x, y`` as the files hold them."""
-        return self._table.read().selectExpr("url_decode(coalesce(file_name, '')) AS file_name", "x", "y")
+        folder = filesystem.escape_glob(self._path)
+        points = self._spark.read.schema("x double, y double, file string").csv(folder)
+        names = self._spark.read.schema("file string, file_name string").parquet(f"{folder}/_names/table")
+        return lookup_join(points, names, ["file"]).select("file_name", "x", "y")

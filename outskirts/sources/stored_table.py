@@ -3,6 +3,10 @@
 Every write goes to a new numbered subfolder, which counts only once Spark has marked it with
 ``_SUCCESS``. A stop midway therefore leaves the old content, and writing a version that already
 exists does nothing, which makes a replayed micro-batch harmless. A table has one writer at a time.
+
+When there are many subfolders, a write takes the newest ones into its own, going back only as long as they
+are not much larger than what it has gathered. So a row is rewritten a logarithmic number of times, and a large
+table only when the changes have caught up with it.
 """
 
 import uuid
@@ -15,35 +19,37 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from outskirts.sources import filesystem
 
-# After this many upserts the table is written out whole, so that reads stay cheap.
-MAX_PENDING_UPSERTS = 16
+# The content never lies in more subfolders than this.
+MAX_LIVE_FOLDERS = 16
 
-_FULL = "full"
-_CHANGE = "change"
+_WHOLE = -1
 _DELETED = "_deleted"
 
 
 class _Commit(NamedTuple):
+    """A subfolder with the changes of the versions from ``since`` to ``version``, or with the ``_WHOLE`` content."""
+
     version: int
-    kind: str
+    since: int
     mark: int
     token: str
 
     @property
     def name(self) -> str:
-        return f"v{self.version:010d}_{self.kind}_{self.mark}_{self.token}"
+        return f"v{self.version:010d}_{'full' if self.since == _WHOLE else self.since}_{self.mark}_{self.token}"
 
     @classmethod
     def parse(cls, name: str) -> "_Commit":
-        version, kind, mark, token = name.removeprefix("v").split("_")
-        return cls(int(version), kind, int(mark), token)
+        version, since, mark, token = name.removeprefix("v").split("_")
+        return cls(int(version), int({"full": _WHOLE, "change": version}.get(since, since)), int(mark), token)
 
 
 class StoredTable:
     """A versioned folder of data files. With a ``key`` it takes upserts, without one appends.
 
     Each write takes a ``version``, by default the next one. Appends and replacements also take a
-    ``mark``: a number stored atomically with the rows, such as how far a stream has been read.
+    ``mark``: a number stored atomically with the rows, such as how far a stream has been read. Files are
+    sorted by the columns ``cluster_by``, so that a filter on those skips most of them.
     """
 
     def __init__(
@@ -53,13 +59,13 @@ class StoredTable:
         schema: StructType | str,
         *,
         key: Sequence[str] = (),
-        file_format: str = "parquet",
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.file_format = file_format
+        self._cluster_by = list(cluster_by)
         self._written: list[_Commit] = []
 
     @property
@@ -78,48 +84,44 @@ class StoredTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those at version ``as_of``."""
-        live = self._live(as_of)
-        changes = [commit for commit in live if commit.kind == _CHANGE]
-        if not self.key or not changes:
-            return self._scan(live, self.schema)
-        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        latest = self._scan(changes, flagged)
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*flagged.names), F.col("_metadata.file_path"))
-            latest = latest.groupBy(*self.key).agg(newest.alias("_row")).select("_row.*")
-        base = self._scan([commit for commit in live if commit.kind == _FULL], self.schema)
-        return self._merge(base, latest)
-
-    def appended(self, version: int) -> DataFrame:
-        """The rows that one append added."""
-        return self._scan(self._commits(version), self.schema)
-
-    def replace(
-        self, rows: DataFrame, version: int | None = None, *, mark: int = 0, partition_by: Sequence[str] = ()
-    ) -> None:
+        return self._settled(self._net_effect(self._live(as_of)))
+
+    def replace(self, rows: DataFrame, version: int | None = None, *, mark: int = 0) -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows.select(*self.schema.names), _FULL, version, mark, partition_by)
+        self._write(rows.select(*self.schema.names), version, mark, is_whole=True)
 
     def append(self, rows: DataFrame, version: int | None = None, *, mark: int = 0) -> None:
         """Add ``rows`` to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        self._write(rows.select(*self.schema.names), _CHANGE, version, mark)
+        self._write(rows.select(*self.schema.names), version, mark)
 
     def upsert(self, rows: DataFrame, version: int | None = None, *, delete_if: Column | None = None) -> None:
         """Set the given rows, one per key, and remove the keys of those that satisfy ``delete_if``."""
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
         deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.select(*self.schema.names, deleted.alias(_DELETED))
-        if len(self._live(None)) > MAX_PENDING_UPSERTS:
-            self.replace(self._merge(self.read(), changes), version)
-        else:
-            self._write(changes, _CHANGE, version, mark=0)
+        self._write(rows.select(*self.schema.names, deleted.alias(_DELETED)), version, mark=0)
+
+    def _net_effect(self, commits: Sequence[_Commit]) -> DataFrame:
+        """What consecutive commits do together. With a key, that is one row per key and its ``_DELETED`` flag."""
+        if not self.key:
+            return self._scan(commits, self.schema)
+        changes = [commit for commit in commits if commit.since != _WHOLE]
+        base = self._scan(commits[: len(commits) - len(changes)], self.schema).withColumn(_DELETED, F.lit(False))
+        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
+        latest = self._scan(changes, flagged)
+        if len(changes) > 1:
+            values = [name for name in flagged.names if name not in self.key]
+            newest = F.max_by(F.struct(*values), F.col("_metadata.file_path"))
+            latest = latest.groupBy(*self.key).agg(newest.alias("_row")).select(*self.key, "_row.*")
+        return self._overlay(base, latest) if changes else base
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return (older.join(newer, self.key, "left_anti") if self.key else older).unionByName(newer)
 
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.where(~F.col(_DELETED)).drop(_DELETED)
-        return changed.unionByName(base.join(changes, self.key, "left_anti"))
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return (rows.where(~F.col(_DELETED)) if self.key else rows).select(*self.schema.names)
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
@@ -128,7 +130,7 @@ class StoredTable:
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         folders = [filesystem.escape_glob(self._folder(commit)) for commit in commits]
-        return self.spark.read.schema(schema).format(self.file_format).load(folders)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commits(self, version: int | None = None) -> list[_Commit]:
         number = "[0-9]*" if version is None else f"{version:010d}"
@@ -136,48 +138,41 @@ class StoredTable:
         return [_Commit.parse(marker.split("/")[-2]) for marker in filesystem.glob(self.spark, pattern)]
 
     def _live(self, as_of: int | None) -> list[_Commit]:
-        """The last whole copy and the changes after it."""
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        start = max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
-
-    def _write(
-        self, rows: DataFrame, kind: str, version: int | None, mark: int, partition_by: Sequence[str] = ()
-    ) -> None:
-        if version is None:
-            version = self.version + 1
-        elif self._commits(version):
+        """The commits that no later one has taken in, oldest first."""
+        live = []
+        for commit in reversed(self._commits()):
+            if as_of is None or commit.version <= as_of:
+                live.append(commit)
+                as_of = commit.since - 1
+        return live[::-1]
+
+    def _worth_merging(self, live: list[_Commit]) -> list[_Commit]:
+        sizes = [filesystem.size_of(self.spark, self._folder(commit)) for commit in live]
+        first = len(live) - 1
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
+    def _write(self, rows: DataFrame, version: int | None, mark: int, *, is_whole: bool = False) -> None:
+        live = self._live(None)
+        latest = live[-1].version if live else -1
+        version = latest + 1 if version is None else version
+        if version <= latest:
             return
-        commit = _Commit(version, kind, mark, uuid.uuid4().hex[:12])
-        rows.write.format(self.file_format).partitionBy(*partition_by).save(self._folder(commit))
+        since = _WHOLE if is_whole else version
+        if not is_whole and len(live) >= MAX_LIVE_FOLDERS:
+            merged = self._worth_merging(live)
+            rows, since = self._overlay(self._net_effect(merged), rows), merged[0].since
+            if merged == live:
+                rows, since = self._settled(rows), _WHOLE
+        commit = _Commit(version, since, mark, uuid.uuid4().hex[:12])
+        if self._cluster_by:
+            rows = rows.hint("rebalance", *self._cluster_by).sortWithinPartitions(*self._cluster_by)
+        rows.write.parquet(self._folder(commit))
         if self._commits(version) != [commit]:
             raise RuntimeError(f"{self.path} needs a single writer and _SUCCESS markers switched on")
-        self._written.append(commit)
-        self._drop_superseded()
-
-    def _drop_superseded(self) -> None:
-        """Remove what this object wrote before its last two whole copies; earlier runs' folders stay."""
-        copies = [place for place, commit in enumerate(self._written) if commit.kind == _FULL]
-        if len(copies) >= 2:
-            for commit in self._written[: copies[-2]]:
-                filesystem.remove(self.spark, self._folder(commit))
-            del self._written[: copies[-2]]
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the stored table at ``path`` with ``rows`` and return them as read back."""
-    table = StoredTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows, partition_by=partition_by)
-    return table.read().select(*rows.columns)
-
-
-def current_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder that the latest ``replace`` or ``publish`` at ``path`` wrote; None if there was none."""
-    return next(iter(StoredTable(spark, path, StructType()).folders()), None)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that were last published at ``path``."""
-    if not (folder := current_folder(spark, path)):
-        raise FileNotFoundError(f"nothing is published at {path}")
-    return spark.read.parquet(filesystem.escape_glob(folder))
+        # A replay still needs the previous version. Folders from earlier runs are never removed.
+        for own in self._written:
+            if own not in live:
+                filesystem.remove(self.spark, self._folder(own))
+        self._written = [*(own for own in self._written if own in live), commit]

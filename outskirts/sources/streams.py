@@ -1,4 +1,4 @@
-"""Streaming sources: folders of Parquet files with a declared schema, and line sockets."""
+"""Streaming sources: folders of Parquet files with a declared schema, folders of text, and line sockets."""
 
 from dataclasses import dataclass
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.sources import filesystem
 from outskirts.sources.tables import SCHEMAS
+from outskirts.sources.text_lines import file_name_below, with_origin
 
 # The lines of one socket micro-batch are packed into batches of this many.
 LINES_PER_BATCH = 4_096
@@ -26,6 +27,13 @@ def folder_stream(spark: SparkSession, folder: str, table: str, max_files: int |
     return reader.parquet(folder)
 
 
+def text_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """``file_name, split, line`` from the UTF-8 text files that arrive whole below ``folder``, oldest file first."""
+    file_name = file_name_below(spark, folder, "folder to stream from")
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    return with_origin(reader.text(folder, recursiveFileLookup=True), file_name)
+
+
 def table_pattern(data_dir: str, table: str) -> str:
     """The path of an input table as a pattern, which a stream accepts even if it is a single file."""
     return f"{filesystem.escape_glob(data_dir)}/{{{table}.parquet}}"

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from outskirts.session import STATE_SETTINGS
 from outskirts.sources import filesystem
 from outskirts.sources.stored_table import StoredTable
 from outskirts.workspace import materialize, scratch_scope
 
 
+class OutOfOrderError(RuntimeError):
+    """New rows belong before others that a job whose result depends on the order has already taken."""
+
+
 def once_per_id(stream: DataFrame, id_col: str, *same_in_copies: str) -> DataFrame:
     """Drop rows that are delivered again, however much later. Spark's state store keeps the seen ids.
 
@@ -61,6 +66,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the query; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         self._claim_folder()
+        for name, value in STATE_SETTINGS.items():
+            if stream.sparkSession.conf.get(name, None) is None:
+                stream.sparkSession.conf.set(name, value)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -85,8 +93,8 @@ class StreamJob(ABC):
         elif (earlier := posixpath.basename(markers[0])) != self._signature:
             raise ValueError(f"{self.folder} holds the state of {earlier}; {self._signature} needs a folder of its own")
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key=key)
+    def _table(self, name: str, schema: str, **layout: Sequence[str]) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
     def _on_batch(self, batch: DataFrame, version: int) -> None:
         with scratch_scope(self.spark):

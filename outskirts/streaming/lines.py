@@ -5,8 +5,8 @@ A socket delivers bare lines, which are packed into the same layout. Each ``batc
 """
 
 import time
-from abc import abstractmethod
-from dataclasses import asdict
+from dataclasses import astuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from outskirts.operators.estimates import MethodComparison
 from outskirts.operators.frequent import count_items
 from outskirts.operators.ordering import number_rows
+from outskirts.operators.skew import Lookup, lookup_join
 from outskirts.params import DEFAULT_SEED, Frequency, positive_int
+from outskirts.sources import filesystem
 from outskirts.sources.streams import pack_lines
-from outskirts.streaming.job import StreamJob, once_per_id
+from outskirts.sources.tables import SCHEMAS
+from outskirts.streaming.job import OutOfOrderError, StreamJob, once_per_id
 from outskirts.streaming.samples import ReservoirJob, StickyJob
 
 
@@ -28,38 +31,34 @@ def _is_bare(lines: DataFrame) -> bool:
     return lines.columns == ["value"]
 
 
-class _BatchedLinesJob(StreamJob):
-    """Hands its subclass each batch once, without null lines, whichever the source."""
+def _sizes(batches: DataFrame) -> DataFrame:
+    return batches.selectExpr("batch_id", "nvl(array_size(array_compact(payload)), 0) AS n_lines").distinct()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        self.stateful = not _is_bare(stream)
-        if _is_bare(stream):
-            return stream
-        return once_per_id(stream.withColumn("payload", F.array_compact("payload")), "batch_id")
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        batches = pack_lines(batch, version) if _is_bare(batch) else batch
-        self._absorb_batches(batches.where("payload IS NOT NULL"), version)
 
-    @abstractmethod
-    def _absorb_batches(self, batches: DataFrame, version: int) -> None:
-        """Store new ``batch_id, batch_time, payload`` rows as ``version``."""
-
-
-class LandLinesJob(_BatchedLinesJob):
+class LandLinesJob(StreamJob):
     """Appends every line once to the table ``lines``, with its batch and its number in it from 1."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lines = self._table("lines", "batch_id bigint, line_no int, batch_time timestamp, item string")
 
-    def _absorb_batches(self, batches: DataFrame, version: int) -> None:
-        lines = batches.select("batch_id", "batch_time", F.posexplode("payload").alias("offset", "item"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.stateful = not _is_bare(stream)
+        return stream if _is_bare(stream) else once_per_id(stream, "batch_id")
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        batches = pack_lines(batch, version) if _is_bare(batch) else batch
+        lines = batches.selectExpr("batch_id", "batch_time", "posexplode(array_compact(payload)) AS (offset, item)")
         self.lines.append(lines.withColumn("line_no", F.col("offset") + 1), version)
 
 
-class FirstLinesJob(_BatchedLinesJob):
-    """Lands exactly the first ``n`` lines in the table ``lines``, numbered from 0 in ``batch_id`` order."""
+class FirstLinesJob(StreamJob):
+    """Lands exactly the first ``n`` lines in the table ``lines``, numbered from 0 in ``batch_id`` order.
+
+    Of a folder only the ids are streamed. Payloads are then read from as few files as hold the first ``n``
+    lines, so a long backlog costs little. The table ``taken`` lists the batches that were used, and a new one
+    with a lower id than these is an ``OutOfOrderError``.
+    """
 
     POLL_SECONDS = 0.2
 
@@ -69,27 +68,56 @@ class FirstLinesJob(_BatchedLinesJob):
             raise ValueError(f"n must not be negative, got {n}")
         self.n = n
         self.lines = self._table("lines", "stream_index bigint, item string")
+        self.taken = self._table("taken", "batch_id bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream if _is_bare(stream) else stream.select("batch_id", "_metadata.file_path")
 
-    def _absorb_batches(self, batches: DataFrame, version: int) -> None:
-        n_before = self.lines.mark(as_of=version - 1)
-        if n_before >= self.n:
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        n_before = self.taken.mark(as_of=version - 1)
+        if (n_wanted := self.n - n_before) <= 0:
             return
+        batches = pack_lines(batch, version) if _is_bare(batch) else self._next_batches(batch, n_wanted, version)
         # Only the batches' sizes are sorted; the lines get their numbers where they are.
-        sizes = batches.select("batch_id", F.size("payload").alias("n_lines"))
-        starts, n_new = number_rows(sizes, ["batch_id"], "start", weight="n_lines")
+        starts, n_new = number_rows(_sizes(batches), ["batch_id"], "start", weight="n_lines")
+        wanted = starts.where(f"start < {n_wanted}")
         lines = (
-            batches.join(starts.where(f"start < {self.n - n_before}"), "batch_id")
-            .select("start", F.posexplode("payload").alias("offset", "item"))
+            lookup_join(batches, wanted, ["batch_id"])
+            .dropDuplicates(["batch_id"])
+            .selectExpr("start", "posexplode(array_compact(payload)) AS (offset, item)")
             .selectExpr(f"{n_before} + start + offset AS stream_index", "item")
-            .where(f"stream_index < {self.n}")
         )
-        self._land(lines, version, min(self.n, n_before + n_new))
-
-    def _land(self, lines: DataFrame, version: int, n_landed: int) -> None:
-        self.lines.append(lines, version, mark=n_landed)
+        self.lines.append(lines.where(f"stream_index < {self.n}"), version)
+        self._absorb_lines(self.lines.read(version).where(f"stream_index >= {n_before}"), version)
+        self.taken.append(wanted, version, mark=min(self.n, n_before + n_new))
+
+    def _absorb_lines(self, lines: DataFrame, version: int) -> None:
+        """What a subclass does with the lines that were just landed."""
+
+    def _next_batches(self, ids: DataFrame, n_wanted: int, version: int) -> DataFrame:
+        """All new batches up to some id: enough for ``n_wanted`` lines, from ever more of the files."""
+        is_new = F.lit(True)
+        taken = self.taken.read(version - 1)
+        if version > 0 and (reached := taken.agg(F.max("batch_id")).first()[0]) is not None:
+            is_new = F.col("batch_id") > reached
+            behind = Lookup(ids.where(~is_new).select("batch_id").distinct())
+            if straggler := behind.rows.join(behind.join(taken, ["batch_id"]), "batch_id", "left_anti").first():
+                raise OutOfOrderError(f"batch {straggler.batch_id} arrived after batch {reached}")
+
+        # Spark has listed the files of this micro-batch in one place already.
+        firsts = ids.where(is_new).groupBy("file_path").agg(F.min("batch_id")).collect()
+        files = sorted((first, filesystem.escape_glob(unquote(path))) for path, first in firsts)
+        reader, n_files = self.spark.read.schema(SCHEMAS["item_batches"]), 1
+        while n_files < len(files):
+            is_complete = F.col("batch_id") < files[n_files][0]
+            batches = reader.parquet(*(path for _, path in files[:n_files])).where(is_new & is_complete)
+            if (_sizes(batches).agg(F.sum("n_lines")).first()[0] or 0) >= n_wanted:
+                return batches
+            n_files *= 4
+        return reader.parquet(*(path for _, path in files)).where(is_new)
 
     def _n_done(self) -> int:
-        return self.lines.mark()
+        return self.taken.mark()
 
     def run(self, stream: DataFrame, idle_seconds: float | None = None) -> None:
         """Read until ``n`` lines are landed and stop the stream, or raise ``StreamEndedError``.
@@ -115,27 +143,28 @@ class FirstLinesJob(_BatchedLinesJob):
 
 
 class FrequentLinesJob(FirstLinesJob):
-    """Feeds the same first ``n`` lines to exact counting, a reservoir and a sticky table."""
-
-    def __init__(self, spark: SparkSession, folder: str, n: int, frequency: Frequency, seed: int = DEFAULT_SEED):
-        super().__init__(spark, folder, positive_int("n", n), seed=seed, **asdict(frequency))
-        self._frequency = frequency
-        self._reservoir = ReservoirJob(spark, folder, frequency.reservoir_size, seed)
-        self._sticky = StickyJob(spark, folder, frequency.admission_rate(self.n), seed)
-
-    def _land(self, lines: DataFrame, version: int, n_landed: int) -> None:
-        super()._land(lines, version, n_landed)
-        items = self.lines.appended(version).selectExpr("stream_index AS seq", "item")
-        self._reservoir.absorb(items, version)
-        self._sticky.absorb(items, version)
-
-    def _n_done(self) -> int:
-        return self.lines.mark(as_of=self._sticky.tracked.version)
-
-    def comparison(self) -> MethodComparison:
-        """What the three methods report, once ``run`` has returned."""
-        reservoir, sticky = self._reservoir.sample.read(), self._sticky.tracked.read()
-        return MethodComparison(self.lines.read(), reservoir, sticky, self.n, self._frequency)
+    """Feeds the same first ``n`` lines to exact counting, and to a reservoir and a sticky table per frequency."""
+
+    def __init__(self, spark: SparkSession, folder: str, n: int, *frequencies: Frequency, seed: int = DEFAULT_SEED):
+        super().__init__(spark, folder, positive_int("n", n), seed=seed, shares=tuple(map(astuple, frequencies)))
+        self._samplers = {
+            frequency: (
+                ReservoirJob(spark, f"{folder}/samples_{number}", frequency.reservoir_size, seed),
+                StickyJob(spark, f"{folder}/samples_{number}", frequency.admission_rate(self.n), seed),
+            )
+            for number, frequency in enumerate(frequencies)
+        }
+
+    def _absorb_lines(self, lines: DataFrame, version: int) -> None:
+        for samplers in self._samplers.values():
+            for sampler in samplers:
+                sampler.absorb(lines.withColumnRenamed("stream_index", "seq"), version)
+
+    def comparison(self, frequency: Frequency | None = None) -> MethodComparison:
+        """What the three methods report, by default at the first frequency, once ``run`` has returned."""
+        frequency = frequency or next(iter(self._samplers))
+        reservoir, sticky = self._samplers[frequency]
+        return MethodComparison(self.lines.read(), reservoir.sample.read(), sticky.tracked.read(), self.n, frequency)
 
 
 class ItemCountsJob(StreamJob):

@@ -16,7 +16,7 @@ from outskirts.operators.assignment import assign_to_centers, cluster_extents, c
 from outskirts.operators.ball_sizes import BallCounter
 from outskirts.operators.kcenter import two_stage_centers
 from outskirts.operators.skew import Lookup, balanced_join
-from outskirts.operators.tiles import TILE, cells_with_margin
+from outskirts.operators.tiles import TILE, cells_with_margin, in_regions_of, region_of
 from outskirts.params import DEFAULT_SEED, positive_decimal, positive_int
 from outskirts.sources.tables import SCHEMAS
 from outskirts.streaming.job import StreamJob, once_per_id
@@ -46,30 +46,39 @@ class GridOutliersJob(_FeedJob):
     """Keeps the size of every grid cell in ``cells``, and the sure and uncertain cells in ``flagged``.
 
     A batch upserts the cells that it touches, and only the tiles around those are classified again.
+    ``cells`` is sorted by region, so the files of other regions are not read.
     """
 
     # Tiles of 16 x 16 cells are the unit in which the classification is refreshed.
     TILE_BITS = 4
 
+    # A region has 512 x 512 cells.
+    REGION_WIDTH_BITS = 9
+
     def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int):
         super().__init__(spark, folder, radius=float(radius), max_neighbors=max_neighbors)
         self._radius = positive_decimal("radius", radius)
         self._max_neighbors = positive_int("max_neighbors", max_neighbors)
-        self.cells = self._table("cells", "i bigint, j bigint, size bigint", key=["i", "j"])
+        self.cells = self._table(
+            "cells", "region int, i bigint, j bigint, size bigint", key=["region", "i", "j"], cluster_by=["region"]
+        )
         self.flagged = self._table(
             "flagged", "i bigint, j bigint, size bigint, n3 bigint, n7 bigint, status string", key=["i", "j"]
         )
 
     def _absorb_points(self, points: DataFrame, version: int) -> None:
         added = materialize(grid.count_cells(points, self._radius).withColumnRenamed("size", "n_added"))
-        grown = added.join(self.cells.read(version - 1), ["i", "j"], "left")
+        touched = cells_with_margin(added, self.TILE_BITS, grid.OUTER_MARGIN).select(*TILE)
+        tiles = Lookup(grid.with_surrounding_ring(touched))
+        is_nearby = in_regions_of(tiles.rows, region_of(TILE, self.REGION_WIDTH_BITS - self.TILE_BITS))
+
+        added = added.withColumn("region", region_of(["i", "j"], self.REGION_WIDTH_BITS))
+        grown = added.join(self.cells.read(version - 1).where(is_nearby), self.cells.key, "left")
         self.cells.upsert(grown.withColumn("size", F.expr("coalesce(size, 0) + n_added")), version)
 
         tile = {"tile_i": F.shiftright("i", self.TILE_BITS), "tile_j": F.shiftright("j", self.TILE_BITS)}
-        touched = cells_with_margin(added, self.TILE_BITS, grid.OUTER_MARGIN).select(*TILE)
-        tiles = Lookup(grid.with_surrounding_ring(touched))
-        nearby = tiles.join(self.cells.read(version).withColumns(tile), TILE, "left_semi")
-        classified = grid.with_status(grid.with_block_sums(nearby.drop(*TILE)), self._max_neighbors)
+        nearby = tiles.join(self.cells.read(version).where(is_nearby).withColumns(tile), TILE, "left_semi")
+        classified = grid.with_status(grid.with_block_sums(nearby.drop(*TILE, "region")), self._max_neighbors)
         affected = classified.withColumns(tile).join(tiles.rows.where("is_affected"), TILE, "left_semi")
         self.flagged.upsert(affected, version, delete_if=F.expr("status = 'inlier'"))
 
@@ -77,13 +86,13 @@ class GridOutliersJob(_FeedJob):
 class ScorePointsJob(_FeedJob):
     """Appends to ``flagged`` the feed points that would be outliers among the ``stored_points``.
 
-    The stored points are indexed once per job object, not once per batch.
+    The stored points are indexed once per job object, and a batch reads only the regions that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored_points: DataFrame, radius: float, max_neighbors: int):
         super().__init__(spark, folder, radius=float(radius), max_neighbors=max_neighbors)
         self._max_neighbors = positive_int("max_neighbors", max_neighbors)
-        self._counter = BallCounter(stored_points, radius)
+        self._counter = BallCounter(stored_points, radius, stored=True)
         self.flagged = self._table("flagged", "feed_id bigint, x double, y double, n_neighbors bigint")
 
     def _absorb_points(self, points: DataFrame, version: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from outskirts.operators.frequent import frequent_items_and_total
 from outskirts.operators.sampling import advance_sticky_table, merge_samples, uniform_sample
 from outskirts.params import DEFAULT_SEED, positive_int, share
-from outskirts.streaming.job import StreamJob
+from outskirts.streaming.job import OutOfOrderError, StreamJob
 
 
 class _ItemJob(StreamJob):
@@ -35,7 +35,7 @@ class ReservoirJob(_ItemJob):
 
 
 class StickyJob(_ItemJob):
-    """Keeps in ``tracked`` the sticky-sampling table of a stream whose batches come in ``seq`` order."""
+    """Keeps in ``tracked`` the sticky-sampling table of a stream whose batches must come in ``seq`` order."""
 
     def __init__(self, spark: SparkSession, folder: str, rate: float, seed: int = DEFAULT_SEED):
         super().__init__(spark, folder, rate=rate, seed=seed)
@@ -44,8 +44,12 @@ class StickyJob(_ItemJob):
         self.tracked = self._table("tracked", "item string, admitted_seq bigint, est_count bigint")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
+        reached = self.tracked.mark(as_of=version - 1, default=-(2**63) - 1)
+        first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+        if first is not None and first <= reached:
+            raise OutOfOrderError(f"seq {first} arrived after seq {reached}")
         table = advance_sticky_table(self.tracked.read(version - 1), batch, self._rate, self._seed)
-        self.tracked.replace(table, version)
+        self.tracked.replace(table, version, mark=reached if last is None else last)
 
 
 class HeavyHittersJob(_ItemJob):

@@ -2,7 +2,7 @@
 
 Rows arrive in ``received_at`` order and count only if received at most an hour after ``observed_at``.
 So everything observed more than an hour before the latest arrival is complete and its results are
-final. Only the rows that may still be needed are kept, which also serves to recognize repeats.
+final. Only the rows that may still be needed are kept. Each ``feed_id`` is counted or set aside once.
 """
 
 from abc import abstractmethod
@@ -15,8 +15,8 @@ from outskirts.functions.times import DAY_MICROS, HOUR_MICROS, timing_fault, utc
 from outskirts.operators.outliers import exact_outliers, recent_outliers
 from outskirts.params import positive_decimal, positive_int
 from outskirts.sources.tables import SCHEMAS
-from outskirts.streaming.job import StreamJob
-from outskirts.workspace import materialize_measured, scratch_scope
+from outskirts.streaming.job import StreamJob, once_per_id
+from outskirts.workspace import scratch_scope
 
 MAX_DELAY_MICROS = HOUR_MICROS
 
@@ -33,6 +33,8 @@ class _TimedJob(StreamJob):
     RESULT: str
     STEP_MICROS: int
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, radius: float, max_neighbors: int, lookback_micros: int = 0):
         self._radius = positive_decimal("radius", radius)
         self._max_neighbors = positive_int("max_neighbors", max_neighbors)
@@ -47,6 +49,9 @@ class _TimedJob(StreamJob):
     def _evaluate(self, rows: DataFrame, is_due: Column) -> DataFrame:
         """The results for those ``rows`` that satisfy ``is_due``."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return once_per_id(stream, "feed_id", "received_at")
+
     def absorb(self, batch: DataFrame, version: int) -> None:
         observed = F.unix_micros("observed_at")
         closed_until = self.pending.mark(as_of=version - 1, default=_BEGINNING)
@@ -55,16 +60,14 @@ class _TimedJob(StreamJob):
             timing_fault("observed_at", "received_at", MAX_DELAY_MICROS),
             F.when(observed < closed_until, "already_closed"),
         )
-        batch, measured = materialize_measured(
-            batch.dropDuplicates(["feed_id"]).withColumn("reason", reason), latest=F.max(F.unix_micros("received_at"))
-        )
-        if measured["latest"] is None:
+        if (latest := batch.agg(F.max(F.unix_micros("received_at"))).first()[0]) is None:
             return
+        batch = batch.withColumn("reason", reason)
         self.set_aside.append(batch.where("reason IS NOT NULL"), version)
 
         earlier = self.pending.read(version - 1)
-        fresh = batch.where("reason IS NULL").join(earlier, "feed_id", "left_anti").select(*earlier.columns)
-        complete_until = (measured["latest"] - MAX_DELAY_MICROS) // self.STEP_MICROS * self.STEP_MICROS
+        fresh = batch.where("reason IS NULL").select(*earlier.columns)
+        complete_until = (latest - MAX_DELAY_MICROS) // self.STEP_MICROS * self.STEP_MICROS
         if complete_until <= closed_until:
             self.pending.append(fresh, version, mark=closed_until)
             return

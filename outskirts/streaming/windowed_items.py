@@ -1,8 +1,7 @@
 """Frequent items of sliding windows of sender time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.functions.times import HOUR_MICROS, timing_fault
 from outskirts.operators.skew import lookup_join
@@ -20,7 +19,7 @@ class WindowFrequentItemsJob(StreamJob):
 
     A row counts if it was received at most ``max_delay_hours`` after it was sent, so a watermark just
     beyond that delay closes a window only when it is complete. Its frequent items are then appended to
-    ``closed``, once. Late, early and untimed rows go to a folder of their own.
+    ``closed``, once. Late, early and untimed rows are appended to ``set_aside`` by the same query.
     """
 
     stateful = True
@@ -41,34 +40,30 @@ class WindowFrequentItemsJob(StreamJob):
         self._max_delay_hours = positive_int("max_delay_hours", max_delay_hours)
         self.closed = self._table("closed", _REPORT)
         self.still_open = self._table("still_open", _REPORT)
+        self.set_aside = self._table("set_aside", f"{SCHEMAS['item_log']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        fault = timing_fault("sent_at", "received_at", self._max_delay_hours * HOUR_MICROS)
+        checked = stream.withColumn("reason", fault)
         window = F.window("sent_at", f"{self._window_hours} hours", f"{self._slide_hours} hours")
-        return (
-            stream.where(self._fault().isNull() & F.isnotnull("item"))
+        counts = (
+            checked.where("reason IS NULL AND item IS NOT NULL")
             .withWatermark("sent_at", f"{self._max_delay_hours} hours 1 second")
             .groupBy(window, "item")
             .count()
         )
+        return counts.unionByName(checked.where("reason IS NOT NULL"), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        if not batch.isEmpty():
-            self.closed.append(self._frequent(batch), version)
-
-    def start_set_aside(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the companion query that stores the rows which do not count, each with its ``reason``."""
-        rows = stream.withColumn("reason", self._fault()).where("reason IS NOT NULL")
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{self.checkpoint}_set_aside")
-        return (writer.trigger(**trigger) if trigger else writer).start(f"{self.folder}/set_aside")
+        faulty, counts = batch.where("reason IS NOT NULL"), batch.where("reason IS NULL")
+        if not faulty.isEmpty():
+            self.set_aside.append(faulty, version)
+        if not counts.isEmpty():
+            self.closed.append(self._frequent(counts), version)
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Run both queries over what has arrived, and publish the windows that are still open."""
-        set_aside = self.start_set_aside(stream, availableNow=True)
-        try:
-            super().catch_up(stream)
-            set_aside.awaitTermination()
-        finally:
-            set_aside.stop()
+        """Process everything that has arrived, and publish the windows that are still open."""
+        super().catch_up(stream)
         self.publish_open_windows()
 
     def publish_open_windows(self) -> None:
@@ -84,13 +79,6 @@ class WindowFrequentItemsJob(StreamJob):
         closed = self.closed.read()
         return closed.unionByName(self.still_open.read().join(closed, "window_start", "left_anti"))
 
-    def set_aside(self) -> DataFrame:
-        """The rows that did not count, with their ``reason``."""
-        return self.spark.read.schema(f"{SCHEMAS['item_log']}, reason string").parquet(f"{self.folder}/set_aside")
-
-    def _fault(self) -> Column:
-        return timing_fault("sent_at", "received_at", self._max_delay_hours * HOUR_MICROS)
-
     def _frequent(self, window_counts: DataFrame) -> DataFrame:
         counts = window_counts.selectExpr("window.start AS window_start", "item", "count AS n_occurrences")
         totals = counts.groupBy("window_start").agg(F.sum("n_occurrences").alias("n_window"))

@@ -4,13 +4,11 @@ import pytest
 
 from outskirts import cli
 from outskirts.operators import grid
-from outskirts.operators.vectors import vector_outliers
-from outskirts.plans import files
+from outskirts.plans import clustering, files, vectors
 from outskirts.sources import point_files
-from outskirts.sources.stored_table import read_published
-from outskirts.sources.tables import unpack_vectors, vector_axes
+from outskirts.sources.published import read_published
 from tests import brute_force
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, write_tables
 
 # Made-up files with a header, a blank line and a corrupt number among nine points.
 TEXTS = {
@@ -88,11 +86,63 @@ def test_auto_radius_needs_more_positions_than_centers(spark, tmp_path, text, me
         files.auto_radius_outliers(spark, str(tmp_path / "few.csv"), 5, 2, 3)
 
 
-def test_outliers_of_files_with_three_dimensions(spark, tmp_path):
-    (tmp_path / "space.csv").write_text("0,0,0\n0,0,1\n0,0,100\n0,0\n")
-    points, _ = point_files.split_points(point_files.read_lines(spark, str(tmp_path)))
-    found = vector_outliers(unpack_vectors(points, 3), 1, 1, vector_axes(3), id_col="line_id")
-    assert rows_of(found) == [(2, 1)]
+def test_a_radius_so_small_that_cell_numbers_overflow(spark, tmp_path):
+    tiny = [(0.3, 0.0), (0.30000000000000004, 0.0), *((100.0 * step, 7.0 * step) for step in range(1, 16))]
+    tiny = [(number, *position) for number, position in enumerate([*tiny, *[tiny[-1]] * 5, *[tiny[0]] * 4])]
+    healthy = [(100 + number, float(number**2 % 31), float(number)) for number in range(40)]
+    lines = [(point_id, f"file {point_id // 100}", f"{x},{y}") for point_id, x, y in tiny + healthy]
+    data_dir = write_tables(tmp_path / "tables", point_lines=lines, planar_points=tiny)
+    radii = [brute_force.traversal(points, 16)[-1][2] for points in (tiny, healthy)]
+    expected = [(radius, *brute_force.grid_bounds(points, radius, 5)) for points, radius in zip((tiny, healthy), radii)]
+    assert radii[0] < 1e-16 and 0 < expected[0][1] < len(tiny)
+
+    figures = ("radius", "n_sure", "n_uncertain")
+    assert rows_of(files.auto_radius_per_file(spark, data_dir), *figures) == expected
+    assert rows_of(clustering.auto_radius_sweep(spark, data_dir).where("k = 16"), *figures) == expected[:1]
+    (tmp_path / "tiny.csv").write_text("".join(f"{x},{y}\n" for _, x, y in tiny))
+    report = files.auto_radius_outliers(spark, str(tmp_path / "tiny.csv"), 5, 16, 4)
+    assert set(rows_of(report, *figures)) == {expected[0]}
+
+
+def test_the_report_on_files_with_three_dimensions(spark, tmp_path):
+    (tmp_path / "space.csv").write_text("0,0,0\n0,0,0\n0,0,100\n0,0\nx,y,z\n")
+    report = files.vector_report(spark, f"{tmp_path}/space.csv", "1", "1", "3", "2", output_dir=f"{tmp_path}/out")
+    assert rows_of(report.where("kind != 'center'").drop("radius")) == [
+        ("outliers", 1, 0, 1, None),
+        ("points", 1, 0, 3, None),
+        ("rejected", 1, 0, 2, None),
+        *(("top_outlier", 1, axis, 1, value) for axis, value in enumerate([0, 0, 100], start=1)),
+    ]
+    assert rows_of(report.where("kind = 'center' AND axis = 3"), "coordinate", "radius") == [(0, 0), (100, 0)]
+    rejects = [("space.csv", "0,0", "wrong_arity"), ("space.csv", "x,y,z", "not_numeric")]
+    assert quarantined(spark, tmp_path / "out") == rejects
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "997")
+    lines = ["?" if number % 300 == 0 else f"{number},{-number}" for number in range(1, 1_001)]
+    ends = ["\n", "\r\n", "\r"]
+    path = tmp_path / "long.csv"
+    path.write_bytes(("\ufeff" + "".join(line + ends[place % 3] for place, line in enumerate(lines))).encode())
+    found = files.load_point_files(spark, str(path), output_dir=str(tmp_path / "out"))
+    good = [(number, number) for number in range(1, 1_001) if number % 300]
+    assert rows_of(found.where("axis = 1"), "line_no", "coordinate") == good
+    assert rows_of(found.where("axis = 0"), "line_no", "verdict") == [(300, "first_bad"), (600, "bad"), (900, "bad")]
+    assert rows_of(read_published(spark, f"{tmp_path}/out/points"), "line_no", "coords")[-1] == (1_000, [1_000, -1_000])
+    assert quarantined(spark, tmp_path / "out") == [("long.csv", "?", "not_numeric")] * 3
+    with pytest.raises(point_files.BadLineError, match="line 300 of long.csv"):
+        files.load_point_files(spark, str(path), strict=True)
+
+
+def test_rows_that_are_no_points_or_no_vectors_are_quarantined(spark, tmp_path):
+    lines = [(1, "a", "1,2,3"), (2, "a", None), (3, "b", "1e10,0"), (4, "b", "1;2")]
+    rows = [(1, [0.0] * 8), (2, None), (3, [0.0] * 7), (4, [float("nan")] * 8), (5, [None] * 8)]
+    data_dir = write_tables(tmp_path / "tables", point_lines=lines, vector_points=rows)
+    files.read_points(spark, data_dir, output_dir=str(tmp_path))
+    expected = [("a", None, "blank"), ("b", "1;2", "not_numeric"), ("b", "1e10,0", "out_of_range")]
+    assert quarantined(spark, tmp_path) == expected
+    assert rows_of(vectors.vector_outliers(spark, data_dir, output_dir=str(tmp_path))) == [(1, 1)]
+    assert rows_of(read_published(spark, f"{tmp_path}/quarantine"), "vector_id") == [(2,), (3,), (4,), (5,)]
 
 
 def test_strict_parsing_names_the_first_bad_line(spark, folder):
@@ -106,8 +156,10 @@ def test_cleaned_files_can_be_read_again_and_a_rerun_replaces_them(spark, folder
     assert rows_of(read_published(spark, f"{output_dir}/outliers"), "x") == [(-30,), (4,), (20,), (23,)]
 
     position = (0.1 + 0.2, -1.2345678901234567e-8)
-    lines = frame(spark, [(number, "new", f"{position[0]},{position[1]}") for number in range(2)], "point_lines")
-    files.clean_lines(lines, 5, 1, output_dir)
+    names = ["", "東京都渋谷区の測定地点データ" * 5 + ".csv"]
+    lines = frame(spark, [(*named, f"{position[0]},{position[1]}") for named in enumerate(names)], "point_lines")
+    assert rows_of(files.clean_lines(lines, 5, 1, output_dir).read()) == [(name, *position) for name in names]
+    assert spark.read.text(f"{output_dir}/points").count() == 2
     reread = point_files.planar_points(point_files.read_lines(spark, f"{output_dir}/points"))
     assert rows_of(reread, "x", "y") == [position] * 2
     assert quarantined(spark, output_dir) == []
@@ -129,6 +181,11 @@ def test_the_command_line_runs_a_job_with_options(spark, table_dirs, tmp_path, c
         ("frequent-items 9 0.1 0.1 0.1 --folder anywhere", "0 < epsilon < phi"),
         ("frequent-items 9 0.1 0.05 1 --folder anywhere", "0 < delta < 1"),
         ("frequent-items 9 0.1 0.05 0.1", "either a folder, or a host and a port"),
+        ("vector-report /no/such/points 4 5 20 64", "no point file or folder at /no/such/points"),
+        ("vector-report anywhere 4e0 5 20 64", "radius must be a positive plain decimal"),
+        ("load /no/such/points --strict", "no point file or folder at /no/such/points"),
+        ("frequent-logs 0.1 /no/such/logs", "no folder to stream from at /no/such/logs"),
+        ("frequent-logs 1.5 anywhere", "phi must be above 0 and at most 1"),
         ("run cell_counts anywhere side=3", "cell_counts has no option side"),
     ],
 )

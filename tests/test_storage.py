@@ -12,7 +12,8 @@ from outskirts.operators.edits import PointStore, StoredCellCounts, StoredOutlie
 from outskirts.operators.grid import count_cells
 from outskirts.plans import edits, edits_sql, grid
 from outskirts.plans.common_sql import USABLE
-from outskirts.sources import stored_table
+from outskirts.sources import filesystem, stored_table
+from outskirts.sources.published import publish, read_published
 from outskirts.sources.stored_table import StoredTable
 from outskirts.sources.tables import load_points, read_table
 from tests import brute_force
@@ -22,7 +23,7 @@ SCHEMA = "name string, amount bigint"
 
 
 def test_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(stored_table, "MAX_LIVE_FOLDERS", 3)
     table = StoredTable(spark, str(tmp_path / "odd [name] {1}"), SCHEMA, key=["name"])
     expected = {}
     for step in range(8):
@@ -35,6 +36,24 @@ def test_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):
     assert len(list(Path(table.path).iterdir())) < 8
 
 
+@pytest.mark.parametrize("key", [[], ["name"]], ids=["appends", "upserts"])
+def test_fifty_small_writes_keep_few_folders_and_leave_a_large_table_alone(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stored_table, "MAX_LIVE_FOLDERS", 6)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key=key)
+    table.replace(spark.range(100_000).selectExpr("string(id) AS name", "1L AS amount"))
+    [base] = table.folders()
+    for step in range(50):
+        rows = frame(spark, [(str(step), 0), ("always", step + 2)], SCHEMA)
+        if key:
+            table.upsert(rows, delete_if=F.expr("amount = 0"))
+        else:
+            table.append(rows)
+        assert len(table.folders()) <= 6 and len(list(tmp_path.iterdir())) <= 7
+    assert table.folders()[0] == base
+    expected = (99_951, 99_950 + 51) if key else (100_100, 100_000 + sum(range(2, 52)))
+    assert rows_of(table.read().selectExpr("count(*)", "sum(amount)")) == [expected]
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     for version, amount in ((0, 1), (0, 2), (1, 3)):
@@ -82,9 +101,54 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_labels_have_a_folder_per_status_and_a_rerun_replaces_them(spark, table_dirs, tmp_path):
     output = tmp_path / "labels"
     grid.label_points(spark, table_dirs["awkward"], output_dir=str(output))
-    assert {path.name for path in output.glob("*/status=*")} == {"status=inlier", "status=sure", "status=uncertain"}
+    assert {path.name for path in output.glob("status=*")} == {"status=inlier", "status=sure", "status=uncertain"}
     other_tables = write_tables(tmp_path / "tables", planar_points=[(1, -0.5, 0.5)])
     assert rows_of(grid.label_points(spark, other_tables, output_dir=str(output))) == [(1, -0.5, 0.5, -1, 0, "sure")]
+    assert rows_of(spark.read.parquet(str(output))) == [(1, -0.5, 0.5, -1, 0, "sure")]
+    assert spark.read.parquet(str(output), recursiveFileLookup=True).count() == 1
+
+
+def test_publishing_deletes_nothing_and_leaves_foreign_files_where_they_are(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    (tmp_path / "name=taken").mkdir()
+    publish(frame(spark, [("a", 1)], SCHEMA), str(tmp_path), ["name"])
+    [first] = (tmp_path / "name=a").glob("*.parquet")
+    publish(frame(spark, [("b", 2)], SCHEMA), str(tmp_path), ["name"])
+    with pytest.raises(FileExistsError, match="name=taken"):
+        publish(frame(spark, [("taken", 3)], SCHEMA), str(tmp_path), ["name"])
+    assert {path.name for path in tmp_path.glob("[a-z]*")} == {"notes.txt", "name=taken", "name=b"}
+    assert list(tmp_path.glob(f"_runs/*/replaced/name=a/{first.name}"))
+
+
+def test_publishing_that_stopped_midway_is_noticed_and_mended_by_a_rerun(spark, tmp_path, monkeypatch):
+    publish(frame(spark, [("old", 1)], SCHEMA), str(tmp_path))
+    move = filesystem.move
+
+    def crash_at_the_marker(session, path, new_path):
+        if new_path == f"{tmp_path}/_SUCCESS":
+            raise OSError("simulated crash")
+        move(session, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(filesystem, "move", crash_at_the_marker)
+        publish(frame(spark, [("unfinished", 2)], SCHEMA), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path))
+    assert rows_of(publish(frame(spark, [("new", 3)], SCHEMA), str(tmp_path))) == [("new", 3)]
+
+
+@pytest.mark.parametrize("applied_before_the_stop", ["true", "edit_id < 100"])
+def test_reports_are_whole_after_a_stop_between_the_two_writes(spark, table_dirs, tmp_path, applied_before_the_stop):
+    data_dir = table_dirs["awkward"]
+    store = PointStore(spark, str(tmp_path))
+    store.load(load_points(spark, data_dir))
+    StoredCellCounts(store, 10).refresh()
+    StoredOutliers(store, 10, 5).refresh()
+    store.apply(read_table(spark, data_dir, "point_edits").where(applied_before_the_stop))
+    for job in (edits.update_cell_counts, edits.update_outliers):
+        report = job(spark, data_dir, output_dir=str(tmp_path)).toArrow()
+        assert len(report) > 0
+        assert_matches_sql(report, getattr(edits_sql, job.__name__.upper()), data_dir)
 
 
 def test_applying_the_same_edits_again_changes_nothing(spark, table_dirs, tmp_path):

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,16 +13,18 @@ from pyspark.errors import StreamingQueryException
 
 from outskirts.operators import sampling
 from outskirts.operators.estimates import MethodComparison
+from outskirts.operators.tiles import region_of
 from outskirts.params import Frequency
 from outskirts.plans import streams, streams_sql
-from outskirts.sources.streams import LineSource, folder_stream
+from outskirts.sources.streams import LineSource, folder_stream, text_stream
 from outskirts.sources.tables import load_centers, load_items, load_points
 from outskirts.streaming import lines, points, samples
+from outskirts.streaming.text_logs import TextLogsJob
 from outskirts.streaming.timed_outliers import DailyOutliersJob, RecentOutliersJob
 from outskirts.streaming.windowed_items import WindowFrequentItemsJob
 from tests import awkward_tables, brute_force
 from tests.awkward_tables import HOUR, START
-from tests.helpers import arrow_table, assert_matches_sql, duck, frame, rows_of
+from tests.helpers import arrow_table, assert_matches_sql, duck, frame, is_plausible, rows_of
 
 TABLES = awkward_tables.build()
 BATCHES = {row[0]: row[2] or [] for row in TABLES["item_batches"]}
@@ -54,17 +57,17 @@ class Arrivals:
         """Stop just before the second batch is written to the table ``crash_on``, then resume in a new job."""
         stream = self.deliver(table)
         doomed, resumed = (job_class(self._spark, self.job_folder, *arguments) for _ in range(2))
-        crash_before_version_one(getattr(doomed, crash_on))
+        crash_before_version(getattr(doomed, crash_on), 1)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             doomed.catch_up(stream)
         resumed.catch_up(stream)
         return resumed
 
 
-def crash_before_version_one(table):
+def crash_before_version(table, fatal_version):
     def guarded(write):
         def attempt(rows, version, **options):
-            if version == 1:
+            if version == fatal_version:
                 raise OSError("simulated crash")
             write(rows, version, **options)
 
@@ -151,6 +154,57 @@ def test_a_short_stream_fails_and_can_be_resumed_up_to_the_cut(spark, arrivals):
         lines.FirstLinesJob(spark, arrivals.job_folder, 3).run(arrivals.deliver("item_batches", [], n_files=1))
 
 
+def test_payloads_beyond_the_first_lines_are_never_read(spark, arrivals):
+    interleaved = [(1, START, ["a"]), (3, START, ["c", "d"]), (2, START, ["b"]), (1, START, ["a"])]
+    arrivals.deliver("item_batches", interleaved, n_files=2)
+    arrivals.deliver("item_batches", [(4, START, ["e"]), (5, START, ["f"])], n_files=2)
+    # These files are corrupt on purpose: reading their payloads would fail.
+    for number in range(10, 30):
+        corrupt = arrow_table([(number, START, [0.5])], "batch_id bigint, batch_time timestamp, payload array<double>")
+        pq.write_table(corrupt, arrivals.folder / f"later {number}.parquet")
+    job = lines.FirstLinesJob(spark, arrivals.job_folder, 3)
+    job.run(folder_stream(spark, str(arrivals.folder), "item_batches"))
+    assert rows_of(job.lines.read()) == list(enumerate("abc"))
+
+
+def test_batches_out_of_order_are_refused(spark, arrivals):
+    stream = arrivals.deliver("item_batches", [(2, START, ["c", "d"]), (2, START, ["c", "d"]), (1, START, ["a", "b"])])
+    with pytest.raises(StreamingQueryException, match="batch 1 arrived after batch 2"):
+        lines.FirstLinesJob(spark, arrivals.job_folder, 3).run(stream)
+
+
+def test_occurrences_out_of_order_are_refused_by_sticky_sampling(spark, arrivals):
+    stream = arrivals.deliver("item_log", [(seq, "a", "here", START, START) for seq in (7, 5)], n_files=2)
+    with pytest.raises(StreamingQueryException, match="seq 5 arrived after seq 7"):
+        samples.StickyJob(spark, arrivals.job_folder, 0.5).catch_up(stream)
+
+
+@pytest.mark.parametrize(("max_files", "crash_on"), [(1, "counts"), (3, "totals")])
+def test_text_logs_are_reported_file_by_file(spark, arrivals, max_files, crash_on):
+    logs = [["a"] * 5 + ["", " a"], [], ["b", "", ""], ["c", "d"] * 4, ["a", "é"], ["a"] * 9 + ["b"]]
+    expected, landed, counts = [], [], Counter()
+    for number, items in enumerate(logs):
+        path = arrivals.folder / f"log {number}.txt"
+        path.write_text("".join(f"{item}\n" for item in items), encoding="utf-8")
+        os.utime(path, (1e9 + number,) * 2)
+        counts.update(items)
+        landed += [(path.name, *line) for line in enumerate(items, start=1)]
+        frequent = [entry for entry in counts.items() if items and entry[1] >= 0.28 * counts.total()]
+        expected += [(path.name, *entry, counts.total(), len(counts)) for entry in sorted(frequent)]
+
+    stream = text_stream(spark, str(arrivals.folder), max_files)
+    doomed, job = (TextLogsJob(spark, arrivals.job_folder, 0.28) for _ in range(2))
+    crash_before_version(getattr(doomed, crash_on), 2 if max_files == 1 else 1)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        doomed.catch_up(stream)
+    job.catch_up(stream)
+    assert (rows_of(job.frequent.read()), rows_of(job.lines.read())) == (expected, landed)
+
+    (arrivals.folder / "log 3b.txt").write_text("late\n")
+    with pytest.raises(StreamingQueryException, match="log 3b.txt arrived after log 5.txt"):
+        job.catch_up(stream)
+
+
 def test_bare_lines_as_from_a_socket_keep_their_order_until_it_falls_silent(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("outskirts.sources.streams.LINES_PER_BATCH", 4)
     sent = [str(number * 7 % 11) for number in range(10)] + [""]
@@ -178,6 +232,47 @@ def test_report_on_the_sample_stream(spark, table_dirs):
     assert sizes["exact"] == len(counts) and sizes["sticky"] <= 1.2 * 1_761
 
 
+def test_the_summary_has_every_method_and_agrees_with_the_reported_items(spark, table_dirs, tmp_path):
+    counts = Counter(dict(duck(table_dirs["sample"]).sql(streams_sql.STREAM_ITEM_COUNTS).fetchall()))
+    summary = rows_of(streams.stream_method_summary(spark, table_dirs["sample"], output_dir=str(tmp_path)))
+    reported = rows_of(spark.read.parquet(f"{tmp_path}/reported"))
+    assert [row[:3] for row in summary] == [
+        (permille, method, counts.total()) for permille in (15, 200) for method in ("exact", "reservoir", "sticky")
+    ]
+    for permille, method, n, size, n_reported, n_false in summary:
+        frequency = Frequency(permille / 1000, 0.005, 0.01)
+        frequent = {item for item, count in counts.items() if count >= frequency.phi * n}
+        items = {row[2] for row in reported if row[:2] == (permille, method)}
+        assert (n_reported, n_false) == (len(items), len(items - frequent))
+        if method == "sticky":
+            n_expected = sum(1 - (1 - frequency.admission_rate(n)) ** count for count in counts.values())
+            assert frequent <= items and is_plausible(size, n_expected)
+        else:
+            assert size == {"exact": len(counts), "reservoir": frequency.reservoir_size}[method]
+    assert summary[0][4] > 0 == summary[0][5] == summary[3][4]
+    with pytest.raises(ValueError, match="n must be a positive integer"):
+        streams.stream_method_summary(spark, table_dirs["empty"])
+
+
+def test_the_ready_made_summaries_of_a_whole_table(spark, data_dir):
+    items, counts = load_items(spark, data_dir), Counter(row[1] for row in TABLES["item_log"] if row[1] is not None)
+    sample = rows_of(streams.stream_reservoir_sample(spark, data_dir))
+    assert len(sample) == 1_000 and sample == rows_of(sampling.uniform_sample(items, 1_000), "seq", "item")
+
+    sticky = sampling.sticky_table(items, FREQUENCY.admission_rate(counts.total())).drop("n_occurrences")
+    assert rows_of(streams.stream_sticky_counts(spark, data_dir, frequency=FREQUENCY)) == rows_of(sticky)
+
+    heavy = {row[0] for row in rows_of(streams.stream_frequent_unknown_length(spark, data_dir))}
+    sure, allowed = ({item for item in counts if counts[item] >= phi * counts.total()} for phi in (0.015, 0.01))
+    assert set() < sure <= heavy <= allowed
+
+    feed = list({row[:3] for row in TABLES["point_feed"] if row[1:3] not in awkward_tables.BAD_POSITIONS})
+    centers = rows_of(streams.stream_kcenter(spark, data_dir))
+    assert len(centers) == 32 and centers[0][3] == len(feed)
+    covered = brute_force.radius(feed, [row[:3] for row in centers])
+    assert covered <= centers[0][4] <= 4 * brute_force.traversal(feed, 32)[-1][2]
+
+
 def test_streamed_reservoir_equals_that_of_the_table(spark, resumed, data_dir):
     job = resumed[samples.ReservoirJob].result()
     expected = sampling.uniform_sample(load_items(spark, data_dir), 50)
@@ -215,7 +310,36 @@ def test_each_window_is_written_once(resumed, data_dir):
     assert_matches_sql(job.result().toArrow(), streams_sql.STREAM_WINDOW_FREQUENT_ITEMS, data_dir)
     assert not job.closed.read().isEmpty() and not job.still_open.read().isEmpty()
     mistimed = [row[:1] for row in TABLES["item_log"] if row[3] is None or not row[3] <= row[4] <= row[3] + HOUR]
-    assert rows_of(job.set_aside(), "seq") == mistimed
+    assert rows_of(job.set_aside.read(), "seq") == mistimed
+
+
+def test_a_started_window_job_stores_late_rows(spark, arrivals):
+    job = WindowFrequentItemsJob(spark, arrivals.job_folder, 0.5)
+    rows = [(1, "a", "here", START, START), (2, "b", "here", START, START + 2 * HOUR)]
+    job.start(arrivals.deliver("item_log", rows, n_files=1), availableNow=True).awaitTermination()
+    assert rows_of(job.set_aside.read(), "seq", "reason") == [(2, "late")]
+
+
+def bytes_read(spark):
+    """What this process has read through Hadoop's local file system so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+
+def test_a_local_batch_reads_a_small_part_of_the_stored_cells(spark, tmp_path):
+    job = points.GridOutliersJob(spark, str(tmp_path), 10, 5)
+    columns = ["id DIV 64 AS i", "pmod(xxhash64(id), 512) + id % 64 * 512 AS j", "id AS size"]
+    cells = spark.range(2_000_000).selectExpr(*columns)
+    job.cells.replace(cells.withColumn("region", region_of(["i", "j"], job.REGION_WIDTH_BITS)), 0)
+    stored_bytes = sum(path.stat().st_size for path in Path(job.cells.path).rglob("*.parquet"))
+    before = bytes_read(spark)
+    job.absorb(frame(spark, [(1, -500.0, -500.0, START, START)], "point_feed"), 1)
+    assert 0 < bytes_read(spark) - before < stored_bytes / 4
+    assert rows_of(job.flagged.read(), "status") == [("sure",)]
+
+
+def test_seen_ids_are_kept_on_disk(resumed):
+    job = resumed[points.KCenterJob].result()
+    assert "RocksDBStateStoreProvider" in Path(job.checkpoint, "offsets", "0").read_text()
 
 
 def test_cells_that_fill_up_leave_the_flagged_table(resumed, data_dir):
@@ -253,7 +377,22 @@ def test_timed_outliers_are_exact_although_old_points_are_forgotten(resumed, dat
     job = resumed[job_class].result()
     assert_matches_sql(job.result().toArrow(), sql, data_dir)
     assert min(rows_of(job.pending.read(), "observed_at"))[0].day == 7
-    assert {("bad_position",), ("untimed",), ("early",), ("late",)} <= set(rows_of(job.set_aside.read(), "reason"))
+    assert {("bad_position",), ("untimed",), ("early",), ("late",)} == set(rows_of(job.set_aside.read(), "reason"))
+    unusable = {
+        (feed_id,)
+        for feed_id, x, y, observed, received in TABLES["point_feed"]
+        if (x, y) in awkward_tables.BAD_POSITIONS or observed is None or not observed <= received <= observed + HOUR
+    }
+    assert rows_of(job.set_aside.read(), "feed_id") == sorted(unusable)
+
+
+def test_rows_delivered_again_are_not_set_aside_again(spark, arrivals):
+    good, late = (1, 0.0, 0.0, START, START), (2, 0.0, 0.0, START, START + 2 * HOUR)
+    days_later, straggler = (3, 0.0, 0.0, *[START + 72 * HOUR] * 2), (4, 0.0, 0.0, START, START)
+    job = DailyOutliersJob(spark, arrivals.job_folder, 10, 5)
+    job.catch_up(arrivals.deliver("point_feed", [good, late, days_later, good, late, straggler], n_files=2))
+    assert rows_of(job.set_aside.read(), "feed_id", "reason") == [(2, "late"), (4, "already_closed")]
+    assert rows_of(job.result(), "feed_id") == [(1,), (3,)]
 
 
 def test_an_open_alert_is_withdrawn_by_a_neighbor_that_arrives_later(spark, arrivals):
