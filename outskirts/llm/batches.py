@@ -55,6 +55,11 @@ def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """The same as ``to_pylist``, several times faster."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """Consecutive ranges of ``values`` as lists."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from outskirts.llm.batches import offsets_of
+from outskirts.llm.batches import as_strings, offsets_of
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -24,7 +24,7 @@ class Characters:
 
     def __init__(self, texts: pa.Array, lower_case: bool = False):
         texts = pc.utf8_lower(texts.fill_null("")) if lower_case else texts.fill_null("")
-        strings = texts.to_numpy(zero_copy_only=False)
+        strings = as_strings(texts)
         self.codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
         self.offsets = offsets_of([len(text) + 1 for text in strings])
 

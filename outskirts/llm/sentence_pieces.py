@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from outskirts.llm.backtracking import BacktrackingSplitter
-from outskirts.llm.batches import PerWorker, as_lists, batch_function, offsets_of, sizes_of, text_bytes
-from outskirts.llm.word_cache import CALL_BYTES, WordCache, read_tokenizer_file
+from outskirts.llm.batches import PerWorker, as_lists, as_strings, batch_function, offsets_of, sizes_of, text_bytes
+from outskirts.llm.word_cache import CALL_BYTES, ID_LISTS, WordCache, read_tokenizer_file
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -53,7 +53,7 @@ class PieceCodec:
         self._is_visible = np.array([bool(surface) for surface in surfaces])
         self._stays_in_words = not any(" " in piece.lstrip(" ") for piece in scores)
         self._splitter = BacktrackingSplitter(scores)
-        self._cache = WordCache(lambda words: [self._encode_word(word) for word in words])
+        self._cache = WordCache(lambda words: pa.array(map(self._encode_word, as_strings(words)), ID_LISTS))
         if len(self._byte_ids) != 256 or self.encode(pa.array([_PROBE])).to_pylist() != [vocabulary.encode(_PROBE)]:
             raise ValueError("need a byte-pair model with byte fallback that only adds a leading space to its texts")
 
@@ -73,7 +73,7 @@ class PieceCodec:
         bounds = np.union1d(offsets, np.flatnonzero(~self._is_visible[ids]))
         ids = ids.copy()
         ids[visible[n_visible[:-1][np.diff(n_visible) > 0]]] += len(self._is_visible)
-        parts = _as_strings(pc.binary_join(as_lists(self._surfaces.take(ids), np.diff(bounds)), b""))
+        parts = _from_utf8(pc.binary_join(as_lists(self._surfaces.take(ids), np.diff(bounds)), b""))
         return pc.binary_join(as_lists(parts, np.diff(np.searchsorted(bounds, offsets))), "")
 
     def _encode_word(self, word: str) -> list[int]:
@@ -86,7 +86,7 @@ class PieceCodec:
         return ids
 
 
-def _as_strings(spelled: pa.Array) -> pa.Array:
+def _from_utf8(spelled: pa.Array) -> pa.Array:
     try:
         return spelled.cast(pa.string())
     except pa.ArrowInvalid:

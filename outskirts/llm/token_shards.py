@@ -6,8 +6,6 @@ Zstandard-compressed Parquet file per shard, whose single row holds a stretch of
 sequence. Spark writes both, so any shared store will do and a retried task leaves nothing half written.
 """
 
-import json
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,12 +13,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from outskirts.llm.batches import SLICE_SIZE, PerWorker, as_lists, cuts, offsets_of, sizes_of, text_bytes
+from outskirts.llm.batches import SLICE_SIZE, PerWorker, as_lists, cuts, offsets_of, sizes_of
 from outskirts.llm.text import identified
+from outskirts.llm.text_encoder import TextEncoder
 from outskirts.llm.wavelet import WaveletMatrix
-from outskirts.llm.word_cache import CALL_BYTES, WordCache, read_tokenizer_file
+from outskirts.llm.word_cache import CALL_BYTES, read_tokenizer_file
 from outskirts.operators.ordering import number_rows
 from outskirts.operators.skew import lookup_join
 from outskirts.params import positive_int
@@ -34,36 +32,6 @@ _SHARD = "shard bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bi
 _MANIFEST = "shard bigint, n_tokens bigint, start bigint"
 
 
-class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library, applied to Arrow arrays of texts."""
-
-    def __init__(self, definition: bytes):
-        # A task has one core, so the library's own threads would only wait for each other.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self._cache = WordCache(
-            lambda words: [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        )
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts.fill_null(""))
-        # Printable ASCII and the two-byte characters from U+00C0 on are certainly not white space.
-        last, second_last = np.roll(data, 1), np.roll(data, 2)
-        follows_ink = (last > 0x20) & (last < 0x7F) | (second_last >= 0xC3)
-        return self._cache.encode(data, offsets, (data == ord(" ")) & follows_ink & self._splits_at_spaces)
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token reaches from a visible character into a following space. Other tokenizers get whole texts."""
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    takes_spaces = any(" " in added["content"] or added["rstrip"] for added in definition.get("added_tokens") or ())
-    return is_plain and not (splitter.get("add_prefix_space") or definition.get("normalizer") or takes_spaces)
-
-
 class TokenShards:
     """The shards below ``path``. Each method is one pass over the shard files that it needs."""
 

@@ -6,17 +6,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from outskirts.llm.batches import as_texts
+from outskirts.llm.batches import as_lists, as_texts, offsets_of
 
 # What one Python worker remembers. The frequent words come early, so a full cache simply stays as it is.
 CACHE_BYTES = 16 * 2**20
 
-# The cache is hashed anew for each call, which pays only for this much text.
+# The whole cache is gone through for each call, which pays only for this much text.
 CALL_BYTES = 2**22
 
 ID_LISTS = pa.list_(pa.int32())
 
+_WORDS_AT_A_TIME = 2_048
+
 
 def read_tokenizer_file(path: str) -> bytes:
     """The content of a local tokenizer file. A relative path starts in the folder ``TOKENIZER_DIR``, if that is set."""
@@ -24,9 +27,9 @@ def read_tokenizer_file(path: str) -> bytes:
 
 
 class WordCache:
-    """The ids of words, from a function that maps a list of words to a list of id lists."""
+    """The ids of words, from a function that maps an array of words to one of ``ID_LISTS``."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], ID_LISTS)
@@ -36,12 +39,22 @@ class WordCache:
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, as_texts(data, bounds)]).dictionary_encode()
-        fresh = (coded.dictionary[first : first + 4096] for first in range(n_known, len(coded.dictionary), 4096))
-        new_ids = (self._encode_words(words.to_numpy(zero_copy_only=False).tolist()) for words in fresh)
-        ids = pa.concat_arrays([self._ids, *(pa.array(lists, ID_LISTS) for lists in new_ids)])
-        if ids.nbytes + coded.dictionary.nbytes <= CACHE_BYTES:
-            self._words, self._ids = coded.dictionary, ids
-        by_word = ids.take(coded.indices[n_known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(bounds, offsets)), by_word.values)
+        coded = as_texts(data, bounds).dictionary_encode()
+        ids = self._look_up(coded.dictionary)
+        numbers, firsts = coded.indices.to_numpy(), ids.offsets.to_numpy()
+        sizes = np.diff(firsts)[numbers]
+        ends = offsets_of(sizes)
+        places = np.repeat(firsts[numbers] - ends[:-1], sizes) + np.arange(ends[-1])
+        return as_lists(ids.values.to_numpy()[places], np.diff(ends[np.searchsorted(bounds, offsets)]))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        wanted_at = pc.index_in(self._words, value_set=distinct)
+        slots = np.full(len(distinct), -1)
+        slots[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
+        fresh = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
+        parts = (fresh[first : first + _WORDS_AT_A_TIME] for first in range(0, len(fresh), _WORDS_AT_A_TIME))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, parts)])
+        if self._words.nbytes + fresh.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
+        return ids.take(slots)

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from outskirts.llm.token_shards import TOKENIZER_FILE, TextEncoder, TokenShards, write_token_shards
+from outskirts.llm.text_encoder import TextEncoder
+from outskirts.llm.token_shards import TOKENIZER_FILE, TokenShards, write_token_shards
 from outskirts.llm.wavelet import WaveletMatrix
 from outskirts.llm.word_cache import read_tokenizer_file
 from tests.helpers import rows_of
@@ -53,10 +54,11 @@ def test_the_matrix_answers_like_the_plain_sequence(length, n_tokens):
         assert np.array_equal(matrix.select(token, np.arange(matrix.count(token))), np.flatnonzero(tokens == token))
 
 
-_FRAGMENTS = st.sampled_from([*" \t\n\x85\xa0\x1c  　aZé7!'日", "  ", "'s", "'ll", "<|endoftext|>"])
+_SPACES = " \t\r\n\x85\xa0\x1c\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+_FRAGMENTS = st.sampled_from([*_SPACES, *"aZé×÷ж7!.,'[{@日", "  ", "\n\n", "'s", "'ll", "<|endoftext|>"])
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=600, deadline=None)
 @given(texts=st.lists(st.one_of(st.text(), st.lists(_FRAGMENTS, max_size=20).map("".join)), max_size=6))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder_and_library, texts):
     encoder, library = encoder_and_library
