@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training. Nothing else in the library depends on this package.
 
 Operators take documents as ``doc_id, text`` and ignore other columns, whatever their names. A null text
-is an empty text. Rows that share a ``doc_id`` are taken to be copies of one row.
+is an empty text. Rows that share a ``doc_id`` are taken to be copies of one row, and a row without one is
+still a document.
 """

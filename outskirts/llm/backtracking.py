@@ -21,7 +21,7 @@ class BacktrackingSplitter:
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
-        self._are_compatible = lru_cache(REMEMBERED_PAIRS)(lambda left, right: self.merge(left + right) == [left, right])
+        self._are_compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         pieces = {piece for piece in scores if len(piece) > 1 and self.merge(piece) == [piece]}
         self._next_shorter = {
             piece: next((piece[:end] for end in range(len(piece) - 1, 1, -1) if piece[:end] in pieces), piece[0])
@@ -61,3 +61,6 @@ class BacktrackingSplitter:
                 piece = pieces.pop()
                 position -= len(piece)
         return pieces
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        return self.merge(left + right) == [left, right]

@@ -10,7 +10,7 @@ the rest are verified on the words themselves. Hashes thus only ever propose can
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.llm.text import identified, places, without, words_of
+from outskirts.llm.text import document_key, places, without, words_of
 from outskirts.operators.skew import balanced_join, lookup_join
 from outskirts.params import positive_int, share
 from outskirts.workspace import materialize, materialize_measured
@@ -37,13 +37,13 @@ def find_contamination(
     ``item_ids`` names each item with an occurring window once, sorted as strings.
 
     Null and empty texts have no words, and so neither hit nor are hit. An item without an id hits but is
-    not named. Repeated document rows get the same result each, and those without a ``doc_id`` are left out.
+    not named. Document rows that are repeated or have no ``doc_id`` are judged like any other.
     """
     windows, lengths, hits = _search(documents, benchmark, window_words, shingle_words, containment)
-    named = balanced_join(hits.select("doc_id", "window").distinct(), windows, ["window"])
-    items = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = _merge_spans(hits).join(items, "doc_id")
-    return lengths.join(found, "doc_id", "left").selectExpr(
+    named = balanced_join(hits.select("key", "window").distinct(), windows, ["window"])
+    items = named.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = _merge_spans(hits).join(items, "key")
+    return lengths.join(found, "key", "left").selectExpr(
         "doc_id",
         "bigint(n_words) AS n_words",
         "nvl(n_hit, 0L) AS n_hit",
@@ -61,13 +61,13 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     _, _, hits = _search(documents, benchmark, window_words, shingle_words, containment)
-    return without(documents, hits.select("doc_id").distinct())
+    return without(documents, hits.select("key").distinct())
 
 
 def _search(
     documents: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, containment: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows ``item_id, window``, ``doc_id, n_words`` and, for each occurrence, ``doc_id, start, length, window``."""
+    """The rows ``item_id, window``, ``doc_id, key, n_words`` and, per occurrence, ``key, start, length, window``."""
     item_windows = materialize(_item_windows(benchmark, positive_int("window_words", window_words)))
     windows, measured = materialize_measured(
         _describe(item_windows, positive_int("shingle_words", shingle_words), share("containment", containment)),
@@ -77,13 +77,13 @@ def _search(
     own_hashes = F.coalesce(*(F.when(F.col("width") == width, _shingle_hashes(width)) for width in widths))
     shingles = windows.select("window", "length", "width", "n_needed", F.posexplode(own_hashes).alias("at", "shingle"))
 
-    texts = identified(documents).select("doc_id", "text")
+    texts = documents.select("doc_id", document_key(), "text")
     lengths, matches = _scan(texts, shingles, widths)
     candidates = (
         balanced_join(matches, materialize(_prefixes(shingles, matches)), ["shingle"])
         .withColumn("start", F.col("position") - F.col("at"))
         .where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-        .groupBy("doc_id")
+        .groupBy("key")
         .agg(F.collect_set(F.struct("start", "length", "width", "n_needed", "window")).alias("candidates"))
     )
     return item_windows, lengths, materialize(_verify(texts, materialize(candidates)))
@@ -115,16 +115,16 @@ def _shingle_hashes(width: int) -> Column:
 
 def _scan(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> tuple[DataFrame, DataFrame]:
     """From one pass over the corpus, each row's number of words and the places of all benchmark shingles."""
-    worded = texts.select("doc_id", words_of("text", WORD).alias("words"))
+    worded = texts.select("doc_id", "key", words_of("text", WORD).alias("words"))
     by_width = F.posexplode_outer(F.array(*map(_shingle_hashes, widths))).alias("series", "hashes")
-    every_shingle = worded.select("doc_id", F.size("words").alias("n_words"), by_width).select(
-        "doc_id", "n_words", "series", F.posexplode_outer("hashes").alias("position", "shingle")
+    every_shingle = worded.select("doc_id", "key", F.size("words").alias("n_words"), by_width).select(
+        "doc_id", "key", "n_words", "series", F.posexplode_outer("hashes").alias("position", "shingle")
     )
     wanted = shingles.select("shingle", F.lit(1).alias("wanted")).distinct()
     is_first = "series = 0 AND nvl(position, 0) = 0"
     scanned = materialize(lookup_join(every_shingle, wanted, ["shingle"], "left").where(f"wanted = 1 OR {is_first}"))
-    matches = scanned.where("wanted = 1").select("doc_id", "n_words", "position", "shingle")
-    return scanned.where(is_first).select("doc_id", "n_words"), matches
+    matches = scanned.where("wanted = 1").select("key", "n_words", "position", "shingle")
+    return scanned.where(is_first).select("doc_id", "key", "n_words"), matches
 
 
 def _prefixes(shingles: DataFrame, matches: DataFrame) -> DataFrame:
@@ -137,29 +137,29 @@ def _prefixes(shingles: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that hold on the words. Only documents that have some are split into words again."""
-    suspects = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "left_semi").join(candidates, "doc_id")
-    worded = suspects.select("doc_id", "candidates", F.explode(F.array(words_of("text", WORD))).alias("words"))
-    stretches = "inline(transform(candidates, c -> struct(c AS candidate, slice(words, c.start + 1, c.length) AS seen)))"
+    suspects = lookup_join(texts, candidates.select("key"), ["key"], "left_semi").join(candidates, "key")
+    worded = suspects.select("key", "candidates", F.explode(F.array(words_of("text", WORD))).alias("words"))
+    stretches = "transform(candidates, c -> struct(c AS candidate, slice(words, c.start + 1, c.length) AS seen))"
     n_shared = "size(filter(sequence(1, length - width + 1), i -> slice(seen, i, width) = slice(sought, i, width)))"
     return (
-        worded.selectExpr("doc_id", stretches)
-        .selectExpr("doc_id", "seen", "candidate.*", "split(candidate.window, ' ') AS sought")
+        worded.selectExpr("key", f"inline({stretches})")
+        .selectExpr("key", "seen", "candidate.*", "split(candidate.window, ' ') AS sought")
         .where(f"seen = sought OR {n_shared} >= n_needed")
-        .select("doc_id", "start", "length", "window")
+        .select("key", "start", "length", "window")
     )
 
 
 def _merge_spans(hits: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        hits.selectExpr("doc_id", "start", "start + length AS end")
+        hits.selectExpr("key", "start", "start + length AS end")
         .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "span")
+        .groupBy("key", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    return spans.groupBy("doc_id").agg(
+    return spans.groupBy("key").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
     )

@@ -5,13 +5,14 @@ truly frequent ones are broadcast. Only the other digests are shuffled, and none
 1 / (``counters`` + 1) of the rows. Everything runs in built-in functions.
 
 Texts are equal if they are identical after lower-casing A-Z, and null equals empty. Of equal texts the one
-with the largest ``doc_id`` stays. Rows without a ``doc_id`` are left out.
+with the largest ``doc_id`` stays. A row without a ``doc_id`` stays only if none of its equals has one,
+and then ``keep_id`` is null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.llm.text import boxed, identified, lower_ascii, once_each, without
+from outskirts.llm.text import boxed, document_key, lower_ascii, once_each, without
 from outskirts.params import positive_int
 from outskirts.workspace import materialize, materialize_measured
 
@@ -35,35 +36,35 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of each group of equal texts, with all its columns, even if that row is itself repeated."""
     digests, winners = _digests_and_winners(documents, counters)
-    beaten = (F.col("digest") == F.col("frequent")) & (F.col("doc_id") != F.col("keep_id"))
+    beaten = F.expr("digest = frequent AND doc_id IS DISTINCT FROM keep_id")
     frequent = F.broadcast(winners.withColumnRenamed("digest", "frequent"))
-    thinned = boxed(documents, _digest()).join(frequent, beaten, "left_anti").select("row.*")
-    kept = without(thinned, _settle_rare(digests, winners).where("doc_id != keep_id"))
+    thinned = boxed(documents, "doc_id", _digest()).join(frequent, beaten, "left_anti").select("row.*")
+    kept = without(thinned, _settle_rare(digests, winners).where("doc_id IS DISTINCT FROM keep_id"))
     return once_each(kept, digests)
 
 
-def misra_gries(keys: DataFrame, n_blocks: int, counters: int) -> DataFrame:
-    """At most ``counters`` rows ``key, weight`` that summarize the rows ``block, key``.
+def misra_gries(items: DataFrame, n_blocks: int, counters: int) -> DataFrame:
+    """At most ``counters`` rows ``item, weight`` that summarize the rows ``block, item``.
 
-    A weight falls short of its key's count by at most 1 / (``counters`` + 1) of all rows, so every more
-    frequent key is there. Each block, numbered from 0, is summarized by one task, and summaries are merged
+    A weight falls short of its item's count by at most 1 / (``counters`` + 1) of all rows, so every more
+    frequent item is there. Each block, numbered from 0, is summarized by one task, and summaries are merged
     up a tree by the same rule (Agarwal et al., 2012): add the counters, then lower them all by the largest
     one that has no room.
     """
-    summaries = keys.select("block", "key", F.lit(1).alias("weight"))
+    summaries = items.select("block", "item", F.lit(1).alias("weight"))
     block = Window.partitionBy("block").orderBy(F.desc("weight"))
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     decrement = F.max(F.when(F.col("place") > counters, F.col("weight")).otherwise(0)).over(whole_block)
     while True:
         summaries = (
             summaries.repartition("block")
-            .groupBy("block", "key")
+            .groupBy("block", "item")
             .agg(F.sum("weight").alias("weight"))
             .withColumn("place", F.row_number().over(block))
             .where(F.col("place") <= counters + 1)
             .withColumn("weight", F.col("weight") - decrement)
             .where("weight > 0")
-            .selectExpr(f"block DIV {FAN_IN} AS block", "key", "weight")
+            .selectExpr(f"block DIV {FAN_IN} AS block", "item", "weight")
         )
         if n_blocks <= 1:
             return summaries.drop("block")
@@ -75,18 +76,18 @@ def _digest() -> Column:
 
 
 def _digests_and_winners(documents: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, digest`` of all rows, and ``digest, keep_id, group_size`` of at most ``counters`` frequent texts."""
+    """``doc_id, key, digest`` of all rows, and ``digest, keep_id, group_size`` of at most ``counters`` texts."""
     counters = positive_int("counters", counters)
     digests, measured = materialize_measured(
-        identified(documents).select("doc_id", _digest(), F.spark_partition_id().alias("block")),
+        documents.select("doc_id", document_key(), _digest(), F.spark_partition_id().alias("block")),
         n_rows=F.count("*"),
         n_blocks=F.max("block") + 1,
     )
     # Eight bytes of a digest are enough for the summary, since its candidates are verified in full.
-    keyed = digests.withColumn("key", F.xxhash64("digest"))
-    candidates = misra_gries(keyed, measured["n_blocks"] or 1, counters)
+    shortened = digests.withColumn("item", F.xxhash64("digest"))
+    candidates = misra_gries(shortened, measured["n_blocks"] or 1, counters)
     winners = (
-        keyed.join(F.broadcast(candidates), "key", "left_semi")
+        shortened.join(F.broadcast(candidates), "item", "left_semi")
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(1, measured["n_rows"] // (counters + 1)))

@@ -102,7 +102,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its equals that stays and how many they are."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "lower(hex(digest)) AS text_sha256"
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256"
     )
 
 
@@ -121,7 +121,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARD
         )
     )
     placed = sharding.balanced_shards(profiles.drop("digest"), sharding.equality_links(profiles, "digest"), n_shards)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ stretches AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::varchar)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + length)) AS word FROM stretches JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + length)) AS word
+          FROM stretches JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,

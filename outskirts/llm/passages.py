@@ -12,8 +12,8 @@ _N_KINDS = 8
 _LONGEST_WORD = 16
 _WORD_BITS = 6
 
-# Pairs of character kinds, word lengths, hashed words, two kinds of repetition and two lengths.
-N_FEATURES = _N_KINDS**2 + _LONGEST_WORD + 2**_WORD_BITS + 4
+# Pairs of character kinds, word lengths, hashed words, three kinds of repetition and two lengths.
+N_FEATURES = _N_KINDS**2 + _LONGEST_WORD + 2**_WORD_BITS + 5
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,14 +34,14 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = characters.hashes(starts, ends)
     text_of_word = np.repeat(text, n_words)
     own_words = words * MIXER + text_of_word.view(np.uint64)
-    is_repeated_phrase = np.zeros(len(words), bool)
+    is_stutter, is_repeated_phrase = np.zeros((2, len(words)), bool)
+    is_stutter[1:] = own_words[1:] == own_words[:-1]
     is_repeated_phrase[2:] = _seen_before((own_words[:-2] * MIXER + own_words[1:-1]) * MIXER + own_words[2:])
     features = [
         _root_shares(np.roll(kinds, 1) * _N_KINDS + kinds, _N_KINDS**2, sizes),
         _root_shares(np.minimum(ends - starts, _LONGEST_WORD) - 1, _LONGEST_WORD, n_words),
         _root_shares(bucket_of(words, _WORD_BITS), 2**_WORD_BITS, n_words),
-        _root_shares(_seen_before(own_words), 2, n_words)[:, 1],
-        _root_shares(is_repeated_phrase, 2, n_words)[:, 1],
+        *(_root_shares(flags, 2, n_words)[:, 1] for flags in (is_stutter, _seen_before(own_words), is_repeated_phrase)),
         np.log(sizes) / 10,
         np.log(text_sizes[text]) / 10,
     ]

@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from outskirts.llm.backtracking import BacktrackingSplitter
 from outskirts.llm.batches import PerWorker, as_lists, as_strings, batch_function, offsets_of, sizes_of, text_bytes
+from outskirts.llm.text import or_empty
 from outskirts.llm.word_cache import CALL_BYTES, ID_LISTS, WordCache, read_tokenizer_file
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -23,7 +24,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 
 # Spacing, case and compatibility characters that any other normalisation would change.
-_PROBE = " Unrepresentative  ﬁndings,\tＡnd é \U0001f9ea \n"
+_PROBE = " Unrepresentative  ﬁndings,\tＡnd e\N{COMBINING ACUTE ACCENT} \N{TEST TUBE} \n"
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -122,5 +123,9 @@ class SentencePieces:
 
 
 def encode_documents(documents: DataFrame, model_path: str = MODEL_FILE) -> DataFrame:
-    """Every row, whatever is null or repeated in it, with the ``ids`` of its text in place of any column so named."""
-    return documents.withColumn("ids", SentencePieces(documents.sparkSession, model_path).encode("text"))
+    """Every row, whatever is null or repeated in it, with the ``ids`` of its text and whether they ``round_trip``.
+
+    Decoding gives every text back but one with the space mark U+2581. Columns with those two names are replaced.
+    """
+    pieces = SentencePieces(documents.sparkSession, model_path).round_trip("text")
+    return documents.withColumns({"ids": pieces["ids"], "round_trip": pieces["decoded"] == or_empty("text")})

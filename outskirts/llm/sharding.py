@@ -10,13 +10,14 @@ each pair of shards.
 import heapq
 import math
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.functions.literals import integer_at
 from outskirts.functions.randomness import random_bits, uniform
-from outskirts.llm.text import boxed, identified
+from outskirts.llm.text import boxed
 from outskirts.operators.ordering import number_rows
 from outskirts.operators.skew import HotKeys, balanced_join
 from outskirts.params import DEFAULT_SEED, positive_int
@@ -37,7 +38,7 @@ LOTS_PER_SHARD = 256
 
 def equality_links(documents: DataFrame, key: str) -> DataFrame:
     """Links ``a, b`` from each document to the first with the same non-null ``key``: a star, not all pairs."""
-    members = identified(documents).select(F.col("doc_id").alias("a"), F.col(key).alias("key"))
+    members = documents.select(F.col("doc_id").alias("a"), F.col(key).alias("key"))
     hubs = members.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     return balanced_join(members, hubs, ["key"]).where("a != b").select("a", "b")
 
@@ -55,12 +56,12 @@ def balanced_shards(
     ``links`` has rows ``a, b`` of ids. No move takes a shard beyond the mean size plus the share ``slack``,
     so a group that is larger than that is split. Allow some slack if nearly all documents have links.
 
-    A null size is 0. Repeated rows share a shard and get a slot each, and rows without a ``doc_id`` are
-    left out. Links count once, and not at all if an end is null, unknown or the other end. Columns named
+    A null size is 0. Repeated rows share a shard and get a slot each, and so do rows without a
+    ``doc_id``. Links count once, and not at all if an end is null, unknown or the other end. Columns named
     ``shard`` or ``slot`` are replaced. The rows are read several times and sorted, so leave the texts out.
     """
     n_shards = positive_int("n_shards", n_shards)
-    rows = boxed(documents, F.coalesce(F.col("size").cast("bigint"), F.lit(0)).alias("size"))
+    rows = boxed(documents, "doc_id", F.coalesce(F.col("size").cast("bigint"), F.lit(0)).alias("size"))
     capacity = math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / n_shards * (1 + slack))
     both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbor)")
     edges, n_edges = materialize_counted(both_ways.distinct())
@@ -73,7 +74,8 @@ def balanced_shards(
     hubs = HotKeys(edges, ["neighbor"])
     for step in range(max_steps):
         applicants = _applicants(placed, edges, hubs, [capacity - load for load in loads], seed + step)
-        queues = applicants.groupBy("shard", "target", "turn").agg(F.sum("size").alias("size"), F.sum("gain").alias("gain"))
+        totals = [F.sum(name).alias(name) for name in ("size", "gain")]
+        queues = applicants.groupBy("shard", "target", "turn").agg(*totals)
         last_turns, gain = _admit(queues.collect(), loads, capacity)
         if gain:
             moves = applicants.where(F.col("turn") <= integer_at(last_turns, F.col("target")))
@@ -154,11 +156,8 @@ def _admit(queues: list[Row], loads: list[int], capacity: int) -> tuple[list[int
 def _with_slots(rows: DataFrame) -> DataFrame:
     """Number each shard's rows by a range sort, since a whole shard is too much for one task."""
     counts = dict(rows.groupBy("shard").count().collect())
-    firsts = [0]
-    for shard in range(max(counts, default=0)):
-        firsts.append(firsts[-1] + counts.get(shard, 0))
+    firsts = list(accumulate((counts.get(shard, 0) for shard in range(max(counts, default=0))), initial=0))
     numbered, _ = number_rows(rows, ["shard", "doc_id"], "place")
     slot = F.col("place") - integer_at(firsts, F.col("shard"))
-    return numbered.select(F.col("row").withField("shard", F.col("shard")).withField("slot", slot).alias("row")).select(
-        "row.*"
-    )
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
+    return numbered.withColumn("row", placed).select("row.*")

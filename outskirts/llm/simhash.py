@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.batches import batch_function, offsets_of, sizes_of
 from outskirts.llm.bit_slices import close_pairs
-from outskirts.llm.text import identified, once_each, places, without, words_of
+from outskirts.llm.text import document_key, once_each, places, without, words_of
 from outskirts.operators.components import merge_pieces, unite
 from outskirts.operators.skew import balanced_join, crowded_keys, shuffle_width, spread
 from outskirts.params import positive_int
@@ -36,10 +36,10 @@ _BITS = 64
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint``: the bits that are set in over half of the XXH64 hashes of the word shingles.
+    """``doc_id, key, fingerprint``: the bits that are set in over half of the XXH64 hashes of the word shingles.
 
     Shingles are lower-cased in A-Z and count as often as they occur. A shorter text is one shingle, and a
-    null or blank one has the fingerprint 0. Rows without a ``doc_id`` are left out.
+    null or blank one has the fingerprint 0.
     """
     steps = range(positive_int("shingle_words", shingle_words))
 
@@ -48,15 +48,18 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     n_shingles = F.greatest(F.size("words") - steps[-1], F.least(F.size("words"), F.lit(1)))
     fingerprint = batch_function(_majority_bits, "bigint", 2**16)(F.transform(places(n_shingles), shingle_hash))
-    worded = identified(documents).select("doc_id", words_of("text", WORD).alias("words"))
-    return worded.select("doc_id", fingerprint.alias("fingerprint"))
+    worded = documents.select("doc_id", document_key(), words_of("text", WORD).alias("words"))
+    return worded.select("doc_id", "key", fingerprint.alias("fingerprint"))
 
 
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row that ``fingerprints`` returns, repeated ones too."""
-    return link_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance)
+    """``doc_id, fingerprint, component_id`` for every row, repeated ones too.
+
+    A group is named by its smallest ``doc_id``, or by a ``document_key`` if none of its rows has an id.
+    """
+    return link_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance).drop("key")
 
 
 def drop_near_duplicates(
@@ -64,21 +67,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest ``doc_id``, with all its columns."""
     printed = materialize(fingerprints(documents, shingle_words))
-    copies = link_fingerprints(printed, max_distance).where("doc_id != component_id")
+    copies = link_fingerprints(printed, max_distance).where("key != component_id")
     return once_each(without(documents, copies), printed)
 
 
 def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Add to ``doc_id, fingerprint`` the smallest id that steps of at most ``max_distance`` bits lead to."""
+    """Add ``component_id``: the smallest ``key`` that steps of at most ``max_distance`` bits lead to."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}, got {max_distance!r}")
-    printed = printed.select("doc_id", "fingerprint")
-    distinct, n_distinct = materialize_counted(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct, n_distinct = materialize_counted(printed.groupBy("fingerprint").agg(F.min("key").alias("first_id")))
     tiles = spread(_tiles(distinct, n_distinct, max_distance), "task").groupBy("task")
     pieces = tiles.applyInArrow(lambda rows: _pieces(rows, max_distance), "fingerprint bigint, piece bigint")
     components = distinct.join(merge_pieces(pieces, ["fingerprint"]), "fingerprint", "left")
     named = components.select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return balanced_join(printed, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return balanced_join(printed, named, ["fingerprint"]).select(*printed.columns, "component_id")
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
@@ -116,7 +118,8 @@ def _tiles(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame
     n_tasks = max(4 * shuffle_width(distinct), (n_distinct * len(masks) + n_copies) // SLICE_ROWS)
     return (
         crowded.join(entries, ["bucket"], "left")
-        .selectExpr("*", f"pmod(xxhash64(fingerprint), {n_slices}) AS own", f"explode(sequence(0, {n_slices} - 1)) AS mate")
+        .withColumn("own", F.expr(f"pmod(xxhash64(fingerprint), {n_slices})"))
+        .withColumn("mate", F.expr(f"explode(sequence(0, {n_slices} - 1))"))
         .selectExpr(
             "fingerprint",
             "first_id",

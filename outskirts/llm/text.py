@@ -31,26 +31,30 @@ def places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def identified(documents: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``. Operators that relate documents to each other can name no others."""
-    return documents.where(F.col("doc_id").isNotNull())
+def document_key() -> Column:
+    """What identifies a document inside an operator: its ``doc_id``, or else a stand-in hashed from its text.
 
+    Stand-ins lie at the very top of the range, and texts that differ only in the case of A-Z share one.
+    """
+    stand_in = (2**63 - 1) - F.shiftrightunsigned(F.xxhash64(lower_ascii("text")), 4)
+    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("key")
 
-def boxed(documents: DataFrame, *extra: Column) -> DataFrame:
-    """``doc_id``, the ``extra`` columns and the whole ``row`` as a struct, where its names clash with none."""
-    return identified(documents).select("doc_id", *extra, F.struct("*").alias("row"))
+
+def boxed(documents: DataFrame, *beside: Column | str) -> DataFrame:
+    """Each whole ``row`` as a struct, where its names cannot clash with those of the columns ``beside`` it."""
+    return documents.select(*beside, F.struct("*").alias("row"))
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``. No text is shuffled while those ids fit a broadcast."""
-    return Lookup(unwanted.select("doc_id")).join(boxed(documents), ["doc_id"], "left_anti").select("row.*")
+    """The documents whose ``key`` is not in ``unwanted``. No text is shuffled while those keys fit a broadcast."""
+    return Lookup(unwanted.select("key")).join(boxed(documents, document_key()), ["key"], "left_anti").select("row.*")
 
 
-def once_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row per ``doc_id``. ``ids`` has that column with the same repeats, so only repeated rows are shuffled."""
-    repeated = crowded_keys(ids, ["doc_id"], 1)
+def once_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per ``key``. ``keys`` has that column with the same repeats, so only repeated rows are shuffled."""
+    repeated = crowded_keys(keys, ["key"], 1)
     if repeated.is_empty:
         return documents
-    rows = boxed(documents)
-    folded = repeated.join(rows, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    return repeated.join(rows, ["doc_id"], "left_anti").unionByName(folded).select("row.*")
+    rows = boxed(documents, document_key())
+    folded = repeated.join(rows, ["key"], "left_semi").dropDuplicates(["key"])
+    return repeated.join(rows, ["key"], "left_anti").unionByName(folded).select("row.*")

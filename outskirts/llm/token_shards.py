@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.llm.batches import SLICE_SIZE, PerWorker, as_lists, cuts, offsets_of, sizes_of
-from outskirts.llm.text import identified
 from outskirts.llm.text_encoder import TextEncoder
 from outskirts.llm.wavelet import WaveletMatrix
 from outskirts.llm.word_cache import CALL_BYTES, read_tokenizer_file
@@ -28,7 +27,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # A shard ends with the document that takes it to so many ids.
 SHARD_TOKENS = 2**22
 
-_SHARD = "shard bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, alphabet array<int>, planes binary"
+_SHARD = """shard bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,
+    alphabet array<int>, planes binary"""
 _MANIFEST = "shard bigint, n_tokens bigint, start bigint"
 
 
@@ -41,12 +41,13 @@ class TokenShards:
 
     def documents(self, packed: bool = False) -> DataFrame:
         """``doc_id, start, n_tokens, ids``; if ``packed``, the ids are bytes: unsigned 32 bits, little-endian."""
+        as_column = _as_bytes if packed else as_lists
 
         def unpack(shard: pa.StructScalar, matrix: WaveletMatrix, start: int) -> Iterator[list]:
             doc_ids, lengths = shard["doc_ids"].values, shard["lengths"].values.to_numpy()
             tokens, offsets = matrix.tokens(), offsets_of(lengths)
             for rows in cuts(lengths, SLICE_SIZE):
-                ids = (_as_bytes if packed else as_lists)(tokens[offsets[rows.start] : offsets[rows.stop]], lengths[rows])
+                ids = as_column(tokens[offsets[rows.start] : offsets[rows.stop]], lengths[rows])
                 yield [doc_ids[rows], start + offsets[rows], lengths[rows], ids]
 
         columns = {"doc_id": "bigint", "start": "bigint", "n_tokens": "bigint"}
@@ -112,7 +113,7 @@ def write_token_shards(
     """Tokenize every whole text without special tokens, append ``end_id``, and write new shards below ``path``.
 
     A null or empty text is the end id alone. Repeated rows are written as often as they occur, and rows
-    without a ``doc_id``, which have no place in the order, are left out.
+    without a ``doc_id`` come first.
     """
     spark, shard_tokens = documents.sparkSession, positive_int("shard_tokens", shard_tokens)
     encoder = PerWorker(spark, TextEncoder, read_tokenizer_file(tokenizer_path))
@@ -123,7 +124,7 @@ def write_token_shards(
         for number, members in enumerate(_fill_shards(encoded, shard_tokens)):
             yield _shard_row(TaskContext.get().partitionId() << 32 | number, members, end_id)
 
-    ordered = identified(documents).select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id")
+    ordered = documents.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(pack, _SHARD).write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
     sizes = spark.read.schema(_SHARD).parquet(f"{path}/shards").select("shard", "n_tokens")
     manifest, _ = number_rows(sizes, ["shard"], "start", weight="n_tokens")
@@ -149,9 +150,9 @@ def _fill_shards(encoded: Iterable[pa.Table], shard_tokens: int) -> Iterator[pa.
 def _shard_row(shard: int, members: pa.Table, end_id: int) -> pa.RecordBatch:
     sizes = sizes_of(members["ids"])
     matrix = WaveletMatrix.of(np.insert(members["ids"].combine_chunks().flatten().to_numpy(), np.cumsum(sizes), end_id))
-    lists = {"doc_ids": members["doc_id"].to_numpy(), "lengths": sizes + 1, "alphabet": matrix.alphabet}
-    row = {"shard": shard, "n_tokens": matrix.length, **lists, "planes": matrix.to_bytes()}
-    return pa.record_batch({name: [value] for name, value in row.items()})
+    lists = {"doc_ids": members["doc_id"].combine_chunks(), "lengths": sizes + 1, "alphabet": matrix.alphabet}
+    one_each = {name: as_lists(values, [len(values)]) for name, values in lists.items()}
+    return pa.record_batch({"shard": [shard], "n_tokens": [matrix.length], **one_each, "planes": [matrix.to_bytes()]})
 
 
 def _as_bytes(tokens: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -89,7 +89,7 @@ class ToxicityModel(NamedTuple):
         return batch_function(kernel, "double")(text)
 
 
-def counterfactual_pairs(texts: DataFrame, terms: Sequence[str] = IDENTITY_TERMS, seed: int = DEFAULT_SEED) -> DataFrame:
+def counterfactual_pairs(texts: DataFrame, terms: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``sentence, swapped``: each sentence of a ``text`` that has identity terms, and copies with others instead."""
     any_term = r"(?iU)\b(?:" + ("|".join(map(re.escape, terms)) or "(?!)") + r")\b"
     sentences = texts.select(F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("sentence"))
@@ -127,8 +127,8 @@ def fit_toxicity_model(
     if not len(cues):
         return ToxicityModel(cues, weights, bias.item())
 
-    pairs = counterfactual_pairs(sample, identity_terms, seed).orderBy(F.xxhash64("sentence", "swapped")).limit(max_rows)
-    pairs = pairs.select(found("sentence").alias("sentence"), found("swapped").alias("swapped")).toArrow()
+    pairs = counterfactual_pairs(sample, identity_terms, seed).orderBy(F.xxhash64("sentence", "swapped"))
+    pairs = pairs.limit(max_rows).select(*(found(name).alias(name) for name in pairs.columns)).toArrow()
     texts, originals, swaps = (_Cues.of(column.combine_chunks()) for column in (examples["cues"], *pairs.columns))
     optimizer = Adam([weights, bias], LEARNING_RATE, N_STEPS)
     for _ in range(N_STEPS):

@@ -90,8 +90,8 @@ def fit_template_tree(
     )
     # Each path carries the totals and the prior of its template's parent.
     inherited = {"n": "all_n", "bad": "all_bad", "prior": "all_prior"}
-    paths = paths.withColumns({"all_n": F.lit(measured["n"]), "all_bad": F.lit(measured["bad"]), "all_prior": F.lit(0.5)})
-    levels = []
+    overall = measured | {"prior": 0.5}
+    paths, levels = paths.withColumns({column: F.lit(overall[name]) for name, column in inherited.items()}), []
     for depth in range(measured["depth"] or 0):
         is_open = F.size("segments") > depth
         parents = _pool(paths.where(is_open), ["template"], smoothing).drop("purity").withColumnsRenamed(inherited)

@@ -30,7 +30,8 @@ ODD_TEXTS = [
     "mixed case ÄÖÜ İstanbul ΣΊΣΥΦΟΣ K",
     "mixed case äöü İstanbul ΣΊΣΥΦΟΣ k",
     "東京都の天気は晴れです。 한국어 \U0001f9ea\U0001f600 \U0010ffff",
-    "nul\x00inside, marks ▁▁ ﻿ �, é and no break  space 　 end",
+    "nul\x00inside, marks ▁▁ \N{BYTE ORDER MARK} \N{REPLACEMENT CHARACTER}, e\N{COMBINING ACUTE ACCENT}",
+    "no\N{NO-BREAK SPACE}break\N{LINE SEPARATOR} space \N{IDEOGRAPHIC SPACE} end",
     "<s> </s> <unk> <0x41> x \n <|endoftext|> it's  they'll\r\n\r\n1234567890",
     "12 34 ?!",
     "=" * 301 + " " * 77 + "aaaaaaaaaaaaaaaaaaaaaaaaa",

@@ -92,7 +92,8 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
 
 
 @pytest.mark.parametrize(
-    ("fit", "without_labels", "with_three_ones"), [(fit_quality_model, 1 / 2, 4 / 5), (fit_toxicity_model, 1 / 3, 4 / 6)]
+    ("fit", "without_labels", "with_three_ones"),
+    [(fit_quality_model, 1 / 2, 4 / 5), (fit_toxicity_model, 1 / 3, 4 / 6)],
 )
 def test_scores_are_the_smoothed_share_unless_both_labels_occur(spark, fit, without_labels, with_three_ones):
     untrained = fit(documents_of(spark, []), labels_of(spark, []))

@@ -137,7 +137,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
     good, distinct, dissimilar, clean = kept
     assert len(texts) > len(good) > len(distinct) > len(dissimilar) > len(clean)
-    assert [(doc_id,) for doc_id in good] == rows_of(jobs.quality_scores(spark, sample).where("predicted = 1"), "doc_id")
+    assert good == sorted(row.doc_id for row in jobs.quality_scores(spark, sample).collect() if row.predicted)
     assert distinct == sorted({lower_ascii(texts[doc_id]): doc_id for doc_id in good}.values())
     groups = plain_components([(doc_id, plain_fingerprint(texts[doc_id])) for doc_id in distinct])
     assert dissimilar == sorted({component for _, _, component in groups})

@@ -71,7 +71,7 @@ def test_hits_equal_trying_every_place(spark, rows, items, monkeypatch, setting,
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     benchmark = documents_of(spark, items, SCHEMAS["benchmark"])
-    found = find_contamination(documents_of(spark, [*rows, (None, "zebra")]), benchmark)
+    found = find_contamination(documents_of(spark, rows), benchmark)
     assert spelled_out(found) == plain_contamination(rows, items)
 
 
@@ -86,9 +86,11 @@ def test_a_longer_prefix_finds_windows_that_are_only_partly_there(spark, rows, i
 
 def test_only_documents_with_hits_go_however_late_the_hit(spark):
     passage = "which of these rivers is longer than all the other ones"
-    rows = [(1, f"{long_text()} {passage}"), (2, long_text()), (3, None), (3, None), (4, passage[:30])]
-    documents = documents_of(spark, rows)
-    kept = drop_contaminated(documents, frame(spark, [(1, passage)], SCHEMAS["benchmark"]))
+    rows = [(1, f"{long_text()} {passage}"), (2, long_text()), (3, None), (3, None), (None, passage[:30])]
+    documents = documents_of(spark, [*rows, (None, passage)])
+    benchmark = frame(spark, [(1, passage)], SCHEMAS["benchmark"])
+    assert rows_of(find_contamination(documents, benchmark), "doc_id", "n_hit")[-2:] == [(None, 0), (None, 11)]
+    kept = drop_contaminated(documents, benchmark)
     assert kept.dtypes == documents.dtypes
     assert rows_of(kept, "doc_id", "text") == rows[1:]
 

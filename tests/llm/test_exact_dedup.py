@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, long_text, lower_ascii
 def rows():
     """A third of the rows share one text. One row that stays and one that goes are repeated."""
     rng = random.Random(4)
-    texts = [rng.choice(["Hot text", "HOT TEXT"]) for _ in range(200)] + [f"Text {rng.randrange(250)}" for _ in range(400)]
+    texts = [rng.choice(["Hot text", "HOT TEXT"]) for _ in range(200)]
+    texts += [f"Text {rng.randrange(250)}" for _ in range(400)]
     rows = list(enumerate([*texts, *ODD_TEXTS, long_text(), long_text().upper(), long_text() + "."], start=-100))
     return [*rows, rows[0], rows[-1]]
 
@@ -29,7 +30,7 @@ def groups_of(rows):
 
 @pytest.mark.parametrize("counters", [1, 8, 10_000])
 def test_groups_do_not_depend_on_which_digests_are_broadcast(spark, rows, counters):
-    found = exact_duplicates(documents_of(spark, [*rows, (None, "Hot text")]), counters)
+    found = exact_duplicates(documents_of(spark, rows), counters)
     expected = [(doc_id, digest, max(ids), len(ids)) for digest, ids in groups_of(rows).items() for doc_id in ids]
     assert rows_of(found) == sorted(expected)
 
@@ -45,11 +46,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark, rows, monkeypatch,
     assert rows_of(kept, "doc_id", "text") == sorted({row for row in rows if row[0] in winners})
 
 
+@pytest.mark.parametrize("counters", [1, 100])
+def test_a_row_without_an_id_stays_only_if_no_equal_has_one(spark, counters):
+    documents = documents_of(spark, [(None, "a"), (-5, "a"), (None, "b"), (None, "B"), (None, None)])
+    found = rows_of(exact_duplicates(documents, counters), "doc_id", "keep_id", "group_size")
+    assert found == [(-5, -5, 2), (None, -5, 2), (None, None, 1), (None, None, 2), (None, None, 2)]
+    kept = drop_exact_duplicates(documents, counters).selectExpr("doc_id", "lower(text)")
+    assert rows_of(kept) == [(-5, "a"), (None, "b"), (None, None)]
+
+
 def test_the_summary_keeps_its_guarantee_through_several_merges(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "FAN_IN", 3)
     rng, counters = random.Random(5), 12
     rows = [(rng.randrange(20), int(rng.paretovariate(0.5))) for _ in range(6_000)]
-    summary = dict(rows_of(misra_gries(frame(spark, rows, "block int, key bigint"), 20, counters), "key", "weight"))
+    summary = dict(rows_of(misra_gries(frame(spark, rows, "block int, item bigint"), 20, counters)))
     assert 0 < len(summary) <= counters
     for key, count in Counter(key for _, key in rows).items():
         assert count - len(rows) / (counters + 1) <= summary.get(key, 0) <= count

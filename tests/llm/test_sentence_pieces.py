@@ -79,7 +79,8 @@ def test_documents_are_encoded_whatever_is_odd_about_them(spark, library):
     rows = [*enumerate([*ODD_TEXTS, long_text(), "x" * 50_000]), (4, "a"), (None, "no id")]
     documents = documents_of(spark, rows)
     encoded = encode_documents(documents)
-    assert encoded.columns == documents.columns
+    assert encoded.columns == [*documents.columns, "round_trip"]
+    assert all(is_same == ("▁" not in (text or "")) for text, is_same in rows_of(encoded, "text", "round_trip"))
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     assert rows_of(encoded, "doc_id", "ids") == [*sorted(expected[:-1]), expected[-1]]
     assert encode_documents(documents_of(spark, [])).collect() == []

@@ -12,7 +12,7 @@ def place(spark, sizes, links, n_shards, **options):
     placed = balanced_shards(documents, frame(spark, links, "a bigint, b bigint"), n_shards, **options)
     assert placed.columns == [*documents.columns, "slot"]
     rows = rows_of(placed, "shard", "slot", "doc_id", "size")
-    assert Counter(row[2:] for row in rows) == Counter(row for row in sizes if row[0] is not None)
+    assert Counter(row[2:] for row in rows) == Counter(sizes)
     slots, loads = defaultdict(list), [0] * n_shards
     for shard, slot, _, size in rows:
         slots[shard].append(slot)

@@ -43,7 +43,8 @@ def printed():
         values.append(flipped(rng, values[-1], 4))
     for number in range(200):
         values += [first := rng.getrandbits(64), flipped(rng, first, 4 + number % 2)]
-    return list(zip(rng.sample(range(10**6), len(values)), np.array(values, np.uint64).view(np.int64).tolist(), strict=True))
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    return list(zip(rng.sample(range(10**6), len(signed)), signed, strict=True))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 30, 63])
@@ -62,7 +63,7 @@ def test_no_link_is_lost(spark, printed, monkeypatch, as_if_large):
         monkeypatch.setattr(simhash, "BUCKET_ROWS", 0.01)
         monkeypatch.setattr(simhash, "SLICE_ROWS", 40)
         monkeypatch.setattr(components, "MAX_TASK_EDGES", 200)
-    found = link_fingerprints(frame(spark, printed, "doc_id bigint, fingerprint bigint"))
+    found = link_fingerprints(frame(spark, printed, "key bigint, fingerprint bigint"))
     assert rows_of(found) == plain_components(printed)
 
 
@@ -78,7 +79,7 @@ def test_texts_are_grouped_as_defined(spark):
     originals = [prose(rng, 600) for _ in range(12)]
     texts = [*ODD_TEXTS, long_text(), *originals, *(text + " Thanks" for text in originals), "a b c d e", "a b c"]
     rows = [*enumerate(texts), (0, None), (5, texts[5])]
-    documents = documents_of(spark, [*rows, (None, originals[0])])
+    documents = documents_of(spark, rows)
     expected = plain_components([(doc_id, plain_fingerprint(text)) for doc_id, text in rows])
     assert rows_of(near_duplicates(documents)) == expected
 
@@ -89,6 +90,13 @@ def test_texts_are_grouped_as_defined(spark):
     assert rows_of(kept, "doc_id", "text") == [(doc_id, texts[doc_id]) for doc_id in firsts]
 
 
+def test_rows_without_an_id_are_grouped_like_the_others(spark):
+    documents = documents_of(spark, [(None, "a b"), (7, "a  b"), (None, "c d"), (None, "c  d")])
+    (_, named), (_, joined), (_, first), (_, second) = rows_of(near_duplicates(documents), "doc_id", "component_id")
+    assert named == joined == 7 != first == second
+    assert rows_of(drop_near_duplicates(documents).selectExpr("doc_id", "left(text, 1)")) == [(7, "a"), (None, "c")]
+
+
 def test_an_empty_table_has_no_groups(spark):
     documents = documents_of(spark, [])
     assert near_duplicates(documents).collect() == drop_near_duplicates(documents).collect() == []

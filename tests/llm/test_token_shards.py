@@ -34,7 +34,7 @@ def written(spark, tmp_path_factory):
     rows = list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
     rows.append(rows[5])
     folder = tmp_path_factory.mktemp("tokens")
-    write_token_shards(documents_of(spark, [*rows, (None, "no id")]), str(folder), END, shard_tokens=1_500)
+    write_token_shards(documents_of(spark, rows), str(folder), END, shard_tokens=1_500)
     rows.sort(key=lambda row: row[0])
     return folder, [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, END]) for doc_id, text in rows]
 
@@ -98,6 +98,11 @@ def test_tokens_are_accessed_counted_and_located_across_shards(spark, written):
     assert rows_of(shards.occurrences(13)) == [(at, *place[1:]) for at, place in enumerate(places) if place[0] == 13]
 
 
+def test_rows_without_an_id_come_first(spark, tmp_path):
+    shards = write_token_shards(documents_of(spark, [(1, None), (None, "a")]), str(tmp_path), END, shard_tokens=1)
+    assert rows_of(shards.documents()) == [(1, 2, 1, [END]), (None, 0, 2, [64, END])]
+
+
 def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     shards = write_token_shards(documents_of(spark, []), str(tmp_path), END)
     assert shards.documents().collect() == shards.counts([END]).collect() == shards.occurrences(END).collect() == []

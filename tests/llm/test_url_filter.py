@@ -72,6 +72,7 @@ def test_numbers_and_ids_are_told_from_names_and_deep_paths_count_to_their_end(s
 
 def test_every_row_is_judged_and_none_is_invented(spark):
     tree = fit(spark, [("http://a.example/x", True)] * 30)
-    pages = documents_of(spark, [(1, "http://a.example/y")] * 2 + [(None, "http://a.example/z")], "page_id int, url string")
+    rows = [(1, "http://a.example/y")] * 2 + [(None, "http://a.example/z")]
+    pages = documents_of(spark, rows, "page_id int, url string")
     assert rows_of(judge_urls(pages, tree), "page_id", "verdict") == [(1, "block"), (1, "block"), (None, "block")]
     assert judged(spark, tree, []) == []
