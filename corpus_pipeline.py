@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids``, their number, and whether they decode to it again."""
     return encode_documents(docs).drop("text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
