@@ -26,6 +26,13 @@ _LOCAL_JVM_OPTIONS = (
 )
 
 
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def cluster_session(app_name: str = "outskirts") -> SparkSession:
     """A session whose master, resources and shared folder come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outskirts.session import STATE_SETTINGS
+from outskirts.session import STATE_SETTINGS, set_defaults
 from outskirts.sources import filesystem
 from outskirts.sources.stored_table import StoredTable
 from outskirts.workspace import materialize, scratch_scope
@@ -66,9 +66,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the query; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         self._claim_folder()
-        for name, value in STATE_SETTINGS.items():
-            if stream.sparkSession.conf.get(name, None) is None:
-                stream.sparkSession.conf.set(name, value)
+        set_defaults(stream.sparkSession, STATE_SETTINGS)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
