@@ -7,7 +7,7 @@ where the stretch would lie, bounds on length and position discard those that do
 the rest are verified on the words themselves. Hashes thus only ever propose candidates.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.llm.text import document_key, places, without, words_of
@@ -15,8 +15,8 @@ from outskirts.operators.skew import balanced_join, lookup_join
 from outskirts.params import positive_int, share
 from outskirts.workspace import materialize, materialize_measured
 
-# Digits, lower-case letters and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and lower-case letters.
+SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
@@ -74,8 +74,8 @@ def _search(
         widths=F.collect_set("width"),
     )
     widths = sorted(measured["widths"]) or [shingle_words]
-    own_hashes = F.coalesce(*(F.when(F.col("width") == width, _shingle_hashes(width)) for width in widths))
-    shingles = windows.select("window", "length", "width", "n_needed", F.posexplode(own_hashes).alias("at", "shingle"))
+    shingles = _shingles(windows, widths).where("span = width AND shingle IS NOT NULL")
+    shingles = shingles.drop("span").withColumnRenamed("position", "at")
 
     texts = documents.select("doc_id", document_key(), "text")
     lengths, matches = _scan(texts, shingles, widths)
@@ -90,7 +90,7 @@ def _search(
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), words_of("text", WORD).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string"), words_of("text", SEPARATOR).alias("words"))
     n_windows = F.greatest(F.size("words") - window_words + 1, F.least(F.size("words"), F.lit(1)))
     windows = F.transform(places(n_windows), lambda start: F.array_join(F.slice("words", start + 1, window_words), " "))
     return items.select("item_id", F.explode(windows).alias("window")).distinct()
@@ -108,20 +108,25 @@ def _describe(item_windows: DataFrame, shingle_words: int, containment: float) -
     )
 
 
-def _shingle_hashes(width: int) -> Column:
-    starts = places(F.size("words") - width + 1)
-    return F.transform(starts, lambda start: F.xxhash64(*(F.get("words", start + step) for step in range(width))))
+def _shingles(worded: DataFrame, widths: list[int]) -> DataFrame:
+    """In place of ``words``, a row per ``position`` and ``span`` out of ``widths`` with the hash of that ``shingle``.
+
+    The hash is null where the text ends too soon, and a text without words has the position null.
+    """
+    following = (F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in range(max(widths)))
+    # Zipping and exploding stays in generated code, where a lambda over the positions would be interpreted.
+    rows = worded.select("*", F.posexplode_outer(F.arrays_zip(*following)).alias("position", "ahead")).drop("words")
+    words = [f"ahead.word_{step}" for step in range(max(widths))]
+    spans = (f"({span} AS span, nvl2({words[span - 1]}, xxhash64({', '.join(words[:span])}), NULL))" for span in widths)
+    return rows.selectExpr("*", f"inline(array({', '.join(spans)})) AS (span, shingle)").drop("ahead")
 
 
 def _scan(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> tuple[DataFrame, DataFrame]:
     """From one pass over the corpus, each row's number of words and the places of all benchmark shingles."""
-    worded = texts.select("doc_id", "key", words_of("text", WORD).alias("words"))
-    by_width = F.posexplode_outer(F.array(*map(_shingle_hashes, widths))).alias("series", "hashes")
-    every_shingle = worded.select("doc_id", "key", F.size("words").alias("n_words"), by_width).select(
-        "doc_id", "key", "n_words", "series", F.posexplode_outer("hashes").alias("position", "shingle")
-    )
+    worded = texts.select("doc_id", "key", words_of("text", SEPARATOR).alias("words"))
+    every_shingle = _shingles(worded.withColumn("n_words", F.size("words")), widths)
     wanted = shingles.select("shingle", F.lit(1).alias("wanted")).distinct()
-    is_first = "series = 0 AND nvl(position, 0) = 0"
+    is_first = f"span = {widths[0]} AND nvl(position, 0) = 0"
     scanned = materialize(lookup_join(every_shingle, wanted, ["shingle"], "left").where(f"wanted = 1 OR {is_first}"))
     matches = scanned.where("wanted = 1").select("key", "n_words", "position", "shingle")
     return scanned.where(is_first).select("doc_id", "key", "n_words"), matches
@@ -138,7 +143,7 @@ def _prefixes(shingles: DataFrame, matches: DataFrame) -> DataFrame:
 def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that hold on the words. Only documents that have some are split into words again."""
     suspects = lookup_join(texts, candidates.select("key"), ["key"], "left_semi").join(candidates, "key")
-    worded = suspects.select("key", "candidates", F.explode(F.array(words_of("text", WORD))).alias("words"))
+    worded = suspects.select("key", "candidates", F.explode(F.array(words_of("text", SEPARATOR))).alias("words"))
     stretches = "transform(candidates, c -> struct(c AS candidate, slice(words, c.start + 1, c.length) AS seen))"
     n_shared = "size(filter(sequence(1, length - width + 1), i -> slice(seen, i, width) = slice(sought, i, width)))"
     return (

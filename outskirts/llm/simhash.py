@@ -21,7 +21,7 @@ from outskirts.operators.skew import balanced_join, crowded_keys, shuffle_width,
 from outskirts.params import positive_int
 from outskirts.workspace import materialize, materialize_counted
 
-WORD = r"[^\x20\x09-\x0D]+"
+SEPARATOR = r"[\x20\x09-\x0D]+"
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -48,7 +48,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     n_shingles = F.greatest(F.size("words") - steps[-1], F.least(F.size("words"), F.lit(1)))
     fingerprint = batch_function(_majority_bits, "bigint", 2**16)(F.transform(places(n_shingles), shingle_hash))
-    worded = documents.select("doc_id", document_key(), words_of("text", WORD).alias("words"))
+    worded = documents.select("doc_id", document_key(), words_of("text", SEPARATOR).alias("words"))
     return worded.select("doc_id", "key", fingerprint.alias("fingerprint"))
 
 

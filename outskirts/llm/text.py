@@ -21,9 +21,9 @@ def lower_ascii(text: Column | str) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def words_of(text: Column | str, word_pattern: str) -> Column:
-    """The matches of ``word_pattern`` in ``lower_ascii(text)``."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(word_pattern), 0)
+def words_of(text: Column | str, separator: str) -> Column:
+    """The non-empty parts of ``lower_ascii(text)`` between matches of the pattern ``separator``."""
+    return F.array_remove(F.split(lower_ascii(text), separator), "")
 
 
 def places(count: Column) -> Column:
