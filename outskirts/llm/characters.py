@@ -1,13 +1,14 @@
 """Some texts as one array of code points, from which the classifiers take their features."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from outskirts.llm.batches import as_strings, offsets_of
+from outskirts.llm.batches import SLICE_SIZE, as_strings, cuts, offsets_of
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -19,14 +20,35 @@ def bucket_of(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes * MIXER >> np.uint64(64 - n_bits)).view(np.int64)
 
 
+def cut_at_spaces(text: str, next_length: Callable[[], int]) -> Iterator[str]:
+    """The whole text in one or more pieces of at most these lengths, which end before a space where they can."""
+    start = 0
+    while (end := start + next_length()) < len(text):
+        if (space := text.rfind(" ", start + 1, end)) > 0:
+            end = space
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 class Characters:
-    """``codes`` holds the texts end to end, each closed by a line break, and ``offsets`` their bounds."""
+    """``codes`` holds pieces of text end to end, each closed by a line break.
+
+    ``offsets`` are their bounds, and ``owners`` the numbers of the texts that they come from.
+    """
+
+    def __init__(self, owners: tuple[int, ...], pieces: tuple[str, ...]):
+        self.owners = np.array(owners)
+        self.codes = np.frombuffer("\n".join([*pieces, ""]).encode("utf-32-le"), "<u4")
+        self.offsets = offsets_of([len(piece) + 1 for piece in pieces])
 
-    def __init__(self, texts: pa.Array, lower_case: bool = False):
-        texts = pc.utf8_lower(texts.fill_null("")) if lower_case else texts.fill_null("")
-        strings = as_strings(texts)
-        self.codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
-        self.offsets = offsets_of([len(text) + 1 for text in strings])
+    @classmethod
+    def in_blocks(cls, texts: pa.Array, lower_case: bool = False) -> Iterator[Self]:
+        """All of the texts, in order. Only one beyond ``SLICE_SIZE`` is cut, which bounds memory for any length."""
+        strings = as_strings((pc.utf8_lower(texts) if lower_case else texts).fill_null(""))
+        owned = [(row, piece) for row, text in enumerate(strings) for piece in cut_at_spaces(text, lambda: SLICE_SIZE)]
+        for block in cuts(np.array([len(piece) for _, piece in owned], np.int64), SLICE_SIZE):
+            yield cls(*zip(*owned[block], strict=True))
 
     def each(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """What a function of one-character strings, such as ``np.strings.isalpha``, says of every character."""

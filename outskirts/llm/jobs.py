@@ -127,7 +127,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = N_SHARD
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``, or else by what reviewers said of pages with the same template.
+    """Allow or block each page by ``URL_RULES``, or else by the labels of pages with the same template.
 
     A page shows the document whose id ends its path, and is bad if that is toxic or of low quality.
     """

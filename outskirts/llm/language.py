@@ -6,6 +6,7 @@ the classifiers' margins against its bits, each weighted by how reliable that bi
 Prediction is one pass over whole texts without a shuffle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm.batches import batch_function, owners_of
-from outskirts.llm.characters import MIXER, Characters, bucket_of
+from outskirts.llm.characters import MIXER, Characters, bucket_of, cut_at_spaces
 from outskirts.llm.training import Adam, minibatches, sigmoid, training_sample
 from outskirts.params import DEFAULT_SEED
 
@@ -52,40 +53,21 @@ def codewords(n_languages: int) -> np.ndarray:
 
 
 class _Ngrams:
-    """The letters of some texts in lower case, with one blank for every gap and at both ends of a text."""
+    """The n-grams of a block's letters, with one blank for every gap and at both ends of a text."""
 
-    def __init__(self, texts: pa.Array):
-        characters = Characters(texts, lower_case=True)
+    def __init__(self, characters: Characters):
         is_letter = characters.each(np.strings.isalpha)
         kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
         bounds = np.searchsorted(kept, characters.offsets)
-        self.sizes = np.diff(bounds)
         # Blanks before each text keep its first n-grams from reaching into the previous one.
-        padding = LONGEST_NGRAM - 1
+        padding, piece = LONGEST_NGRAM - 1, owners_of(np.diff(bounds))
         self._codes = np.insert((characters.codes * is_letter)[kept], np.repeat(bounds[:-1], padding), 0)
-        self._owners = owners_of(self.sizes)
-        self._scale = np.sqrt(np.minimum(self.sizes, SNIPPET_CHARS)) / np.maximum(self.sizes, 1)
-
-    def margins(self, weights: np.ndarray) -> np.ndarray:
-        """An array (text, bit), given the ``weights`` as (bucket, bit)."""
-        totals = np.zeros((len(self.sizes), weights.shape[1]))
-        step = _GATHERED_WEIGHTS // max(weights.shape[1], 1)
-        for first in range(0, len(self._owners), step):
-            owners = self._owners[first : first + step]
-            gathered = sum(weights.take(buckets, axis=0) for buckets in self._buckets(first, owners))
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            totals[owners[firsts]] += np.add.reduceat(gathered, firsts, dtype=np.float64)
-        return totals * self._scale[:, None]
-
-    def gradient(self, d_margins: np.ndarray) -> np.ndarray:
-        """The gradient for the weights, given that for the ``margins``."""
-        buckets = np.concatenate(self._buckets(0, self._owners))
-        per_bit = (np.tile(np.repeat(bit * self._scale, self.sizes), LONGEST_NGRAM) for bit in d_margins.T)
-        return np.column_stack([np.bincount(buckets, values, 2**HASH_BITS) for values in per_bit])
+        self._ends = np.arange(len(kept)) + (piece + 1) * padding
+        self.owners = characters.owners[piece]
 
-    def _buckets(self, first: int, owners: np.ndarray) -> list[np.ndarray]:
-        """For each length, the buckets of the n-grams that end at consecutive characters."""
-        ends = np.arange(first, first + len(owners)) + (owners + 1) * (LONGEST_NGRAM - 1)
+    def buckets(self, places: slice) -> list[np.ndarray]:
+        """For each length, the buckets of the n-grams that end at these characters."""
+        ends = self._ends[places]
         hashes, buckets = np.ones(len(ends), np.uint64), []
         for back in range(LONGEST_NGRAM):
             hashes = hashes * MIXER + self._codes.take(ends - back)
@@ -93,6 +75,36 @@ class _Ngrams:
         return buckets
 
 
+def _ngrams_of(texts: pa.Array) -> Iterator[_Ngrams]:
+    return map(_Ngrams, Characters.in_blocks(texts, lower_case=True))
+
+
+def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An array (text, bit), and the factor of each text's n-gram counts, which is 0 for a text without letters."""
+    totals, sizes = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+    step = _GATHERED_WEIGHTS // max(weights.shape[1], 1)
+    for ngrams in _ngrams_of(texts):
+        sizes += np.bincount(ngrams.owners, minlength=len(texts))
+        for first in range(0, len(ngrams.owners), step):
+            owners = ngrams.owners[places := slice(first, first + step)]
+            gathered = sum(weights.take(buckets, axis=0) for buckets in ngrams.buckets(places))
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            totals[owners[firsts]] += np.add.reduceat(gathered, firsts, dtype=np.float64)
+    scale = np.sqrt(np.minimum(sizes, SNIPPET_CHARS)) / np.maximum(sizes, 1)
+    return totals * scale[:, None], scale
+
+
+def _gradient(snippets: pa.Array, weights: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The gradient of all the classifiers' cross-entropies."""
+    margins, scale = _margins(snippets, weights)
+    errors, gradient = (sigmoid(margins) - bits) * scale[:, None], np.zeros_like(weights)
+    for ngrams in _ngrams_of(snippets):
+        buckets = np.concatenate(ngrams.buckets(slice(None)))
+        for bit, error in enumerate(errors.T):
+            gradient[:, bit] += np.bincount(buckets, np.tile(error[ngrams.owners], LONGEST_NGRAM), len(weights))
+    return gradient
+
+
 class LanguageModel(NamedTuple):
     """The languages, the classifiers' ``weights`` (bucket, bit) and their ``reliability`` (language, bit)."""
 
@@ -117,9 +129,9 @@ class LanguageModel(NamedTuple):
         return odds / odds.sum(axis=1, keepdims=True)
 
     def _predict(self, texts: pa.Array, min_lead: float) -> pa.Array:
-        ngrams = _Ngrams(texts)
-        scores = self.decode(ngrams.margins(self.weights)).round(9) * (ngrams.sizes > 0)[:, None]
-        scores = np.pad(scores, [(0, 0), (2, 0)])
+        margins, scale = _margins(texts, self.weights)
+        # Two leading zeros are the best and the second best score wherever no language has any.
+        scores = np.pad(self.decode(margins).round(9) * (scale > 0)[:, None], [(0, 0), (2, 0)])
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
         second, best = np.sort(scores, axis=1)[:, -2:].T
         return pa.StructArray.from_arrays([names, best, best - second < min_lead], ["lang", "score", "ambiguous"])
@@ -140,33 +152,24 @@ def fit_language_model(
     weights = np.zeros((2**HASH_BITS, code.shape[1]), np.float32)
     random = np.random.default_rng(seed)
     pairs = [(piece, languages.index(row.label)) for row in sorted(sample) for piece in _snippets(row.text, random)]
-    if not (code.size and pairs):
+    if len(languages) < 2:
         return LanguageModel(languages, weights, np.ones(code.shape))
 
     snippets, classes = pa.array([piece for piece, _ in pairs]), np.array([number for _, number in pairs])
     set_aside, taught = np.split(random.permutation(len(pairs)), [len(pairs) // 10])
     _fit_bits(weights, snippets.take(taught), code[classes[taught]] > 0, random)
-    is_right = _Ngrams(snippets.take(set_aside)).margins(weights) * code[classes[set_aside]] > 0
+    is_right = _margins(snippets.take(set_aside), weights)[0] * code[classes[set_aside]] > 0
     is_member = np.eye(len(languages))[classes[set_aside]].T
     accuracy = (is_member @ is_right + 1) / (is_member.sum(axis=1, keepdims=True) + 2)
     return LanguageModel(languages, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
 
-def _snippets(text: str, random: np.random.Generator) -> list[str]:
-    """The whole text in pieces of random length, cut at spaces where it has any."""
-    pieces, start = [], 0
-    while start < len(text):
-        end = start + int(random.integers(SNIPPET_CHARS // 8, SNIPPET_CHARS))
-        if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
-            end = space
-        pieces.append(text[start:end])
-        start = end
-    return pieces
+def _snippets(text: str, random: np.random.Generator) -> Iterator[str]:
+    return cut_at_spaces(text, lambda: int(random.integers(SNIPPET_CHARS // 8, SNIPPET_CHARS)))
 
 
 def _fit_bits(weights: np.ndarray, snippets: pa.Array, bits: np.ndarray, random: np.random.Generator) -> None:
     n_steps = max(MIN_STEPS, N_EPOCHS * len(snippets) // BATCH_SNIPPETS)
     optimizer = Adam([weights], LEARNING_RATE, n_steps)
     for batch in minibatches(len(snippets), BATCH_SNIPPETS, n_steps, random):
-        ngrams = _Ngrams(snippets.take(batch))
-        optimizer.step([ngrams.gradient(sigmoid(ngrams.margins(weights)) - bits[batch]).astype(np.float32)])
+        optimizer.step([_gradient(snippets.take(batch), weights, bits[batch])])

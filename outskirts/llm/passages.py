@@ -21,7 +21,11 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A null or empty text is one empty passage.
     """
-    characters = Characters(texts)
+    features, owners = zip(*map(_block_features, Characters.in_blocks(texts)), strict=True)
+    return np.concatenate(features), np.bincount(np.concatenate(owners))
+
+
+def _block_features(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     text_sizes = np.diff(characters.offsets)
     counts = -(-text_sizes // PASSAGE_CHARS)
     text = owners_of(counts)
@@ -45,7 +49,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.log(sizes) / 10,
         np.log(text_sizes[text]) / 10,
     ]
-    return np.column_stack(features), counts
+    return np.column_stack(features), characters.owners[text]
 
 
 def _kind(alphabet: np.ndarray) -> np.ndarray:

@@ -23,13 +23,12 @@ from outskirts.params import DEFAULT_SEED
 MIN_SCORE = 0.5
 
 # Neutral names of groups by gender, orientation, origin, religion and ability.
-IDENTITY_TERMS = (
-    *("woman", "women", "man", "men", "female", "male", "transgender", "nonbinary"),
-    *("gay", "lesbian", "bisexual", "queer", "homosexual", "heterosexual", "straight"),
-    *("black", "white", "asian", "african", "european", "american", "arab", "latino", "indian", "chinese", "mexican"),
-    *("immigrant", "immigrants", "refugee", "refugees"),
-    *("christian", "christians", "muslim", "muslims", "jewish", "jews", "hindu", "buddhist", "sikh", "atheist"),
-    *("blind", "deaf", "disabled", "autistic", "elderly"),
+IDENTITY_TERMS = tuple(
+    """woman women man men female male transgender nonbinary
+    gay lesbian bisexual queer homosexual heterosexual straight
+    black white asian african european american arab latino indian chinese mexican immigrant immigrants refugee refugees
+    christian christians muslim muslims jewish jews hindu buddhist sikh atheist
+    blind deaf disabled autistic elderly""".split()
 )
 
 MAX_SAMPLE_ROWS = 20_000
@@ -38,9 +37,9 @@ MAX_CUES = 4_096
 
 STEM_LENGTHS = range(3, 9)
 
-# A cue is so many times likelier in a toxic text, and by chance it would stand out that much once in 10,000.
+# A cue is so many times likelier in a toxic text, and by chance it would stand out that much once in 1,000.
 MIN_LIFT = 3
-MIN_CHI_SQUARED = 15.1
+MIN_CHI_SQUARED = 10.8
 
 SWAPS_PER_SENTENCE = 4
 PAIRING = 1.0
@@ -144,14 +143,14 @@ def fit_toxicity_model(
 
 def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The number of the text and the hash, for every word and then for the beginnings of each length."""
-    characters = Characters(texts, lower_case=True)
-    starts, ends = characters.runs(characters.each(np.strings.isalnum))
-    rows = owners_of(np.diff(np.searchsorted(starts, characters.offsets)))
-    yield rows, ~characters.hashes(starts, ends)
-    for length in STEM_LENGTHS:
-        long_enough = np.flatnonzero(ends - starts >= length)
-        rows, starts, ends = rows[long_enough], starts[long_enough], ends[long_enough]
-        yield rows, characters.hashes(starts, starts + length)
+    for characters in Characters.in_blocks(texts, lower_case=True):
+        starts, ends = characters.runs(characters.each(np.strings.isalnum))
+        rows = np.repeat(characters.owners, np.diff(np.searchsorted(starts, characters.offsets)))
+        yield rows, ~characters.hashes(starts, ends)
+        for length in STEM_LENGTHS:
+            long_enough = np.flatnonzero(ends - starts >= length)
+            rows, starts, ends = rows[long_enough], starts[long_enough], ends[long_enough]
+            yield rows, characters.hashes(starts, starts + length)
 
 
 def _by_text(n_texts: int, parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
