@@ -4,11 +4,10 @@ Fingerprints are stored vertically: a block of 64 becomes 64 words, one per bit
 is one lane of these words. The 64 distances to a probe are counted in the same lanes of a few more words.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from outskirts.llm.batches import cuts, places_within
+from outskirts.operators.components import unite
 
 LANES = 64
 ALL_LANES = np.uint64(2**LANES - 1)
@@ -27,27 +26,38 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view(np.uint64)
 
 
-def close_pairs(
-    fingerprints: np.ndarray, low: np.ndarray, high: np.ndarray, radius: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In batches, the indexes i and j with ``low[i] <= j < high[i]`` that differ in at most ``radius`` bits."""
-    planes = bit_planes(fingerprints)
+def connect(fingerprints: np.ndarray, low: np.ndarray, high: np.ndarray, radius: int) -> np.ndarray:
+    """Each fingerprint's lowest connected index. Each i is linked to those of ``low[i]:high[i]`` within the radius.
+
+    Lanes that are known to be connected with a probe are not compared, so a dense crowd costs little.
+    """
+    planes, roots = bit_planes(fingerprints), np.arange(len(fingerprints))
     probes = np.flatnonzero(low < high)
     n_blocks = (high[probes] - 1) // LANES - low[probes] // LANES + 1
     for batch in cuts(n_blocks, BATCH):
         probe = np.repeat(probes[batch], n_blocks[batch])
         block = low[probe] // LANES + places_within(n_blocks[batch])
         lanes = _lanes_from(low[probe] - LANES * block) & ~_lanes_from(high[probe] - LANES * block)
-        survivors, lanes = _compare(planes, fingerprints[probe], block, lanes, radius)
+        main_root, main_lanes = _main_groups(roots)
+        lanes &= ~(main_lanes[block] * (main_root[block] == roots[probe]))
+        survivors, lanes = compare(planes, fingerprints[probe], block, lanes, radius)
         found, lane = np.divmod(np.flatnonzero(np.unpackbits(lanes.view(np.uint8), bitorder="little")), LANES)
-        yield probe[survivors[found]], LANES * block[survivors[found]] + lane
+        roots = unite(roots, probe[survivors[found]], LANES * block[survivors[found]] + lane)
+    return roots
+
+
+def _main_groups(roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's lowest root, which in a crowd is soon that of most lanes, and the lanes that have it."""
+    by_block = np.pad(roots, (0, -len(roots) % LANES), "edge").reshape(-1, LANES)
+    lowest = by_block.min(axis=1)
+    return lowest, np.packbits(by_block == lowest[:, None], bitorder="little").view(np.uint64)
 
 
 def _lanes_from(first: np.ndarray) -> np.ndarray:
     return ALL_LANES << np.clip(first, 0, LANES).astype(np.uint64)
 
 
-def _compare(
+def compare(
     planes: np.ndarray, probe: np.ndarray, block: np.ndarray, alive: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The comparisons in which some of the ``alive`` lanes stay within the radius, and those lanes."""
@@ -57,6 +67,11 @@ def _compare(
     digits = [np.full(len(probe), ALL_LANES if head_start >> digit & 1 else 0, np.uint64) for digit in range(n_digits)]
     survivors = np.arange(len(probe))
     for stride in range(0, len(planes), STRIDE):
+        undecided = np.flatnonzero(alive)
+        survivors, probe, block, alive = survivors[undecided], probe[undecided], block[undecided], alive[undecided]
+        digits = [digit[undecided] for digit in digits]
+        if not len(survivors):
+            break
         for plane in range(stride, stride + STRIDE, 2):
             first, second = (planes[bit][block] ^ -(probe >> bit & 1) for bit in (plane, plane + 1))
             # A carry-save adder takes in two planes, and only its carry moves on to the higher digits.
@@ -65,9 +80,4 @@ def _compare(
             for digit in range(1, n_digits):
                 digits[digit], carry = digits[digit] ^ carry, digits[digit] & carry
             alive = alive & ~carry
-        undecided = np.flatnonzero(alive)
-        survivors, probe, block, alive = survivors[undecided], probe[undecided], block[undecided], alive[undecided]
-        digits = [digit[undecided] for digit in digits]
-        if not len(survivors):
-            break
-    return survivors, alive
+    return survivors[alive != 0], alive[alive != 0]

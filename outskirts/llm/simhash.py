@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm.batches import batch_function, offsets_of, sizes_of
-from outskirts.llm.bit_slices import close_pairs
+from outskirts.llm.bit_slices import connect
 from outskirts.llm.text import document_key, once_each, places, without, words_of
-from outskirts.operators.components import merge_pieces, unite
+from outskirts.operators.components import merge_pieces
 from outskirts.operators.skew import balanced_join, crowded_keys, shuffle_width, spread
 from outskirts.params import positive_int
 from outskirts.workspace import materialize, materialize_counted
@@ -137,9 +137,7 @@ def _pieces(rows: pa.Table, max_distance: int) -> pa.Table:
     start, end = np.searchsorted(tile, tile, "left"), np.searchsorted(tile, tile, "right")
     n_left = offsets_of(side < 0)
     low = np.select([side < 0, side > 0], [start + n_left[end] - n_left[start], end], np.arange(len(rows)) + 1)
-    roots = np.arange(len(rows))
-    for pair in close_pairs(values.view(np.uint64), low, end, max_distance):
-        roots = unite(roots, *pair)
+    roots = connect(values.view(np.uint64), low, end, max_distance)
     lowest = ids.astype(np.int64)
     np.minimum.at(lowest, roots, ids)
     is_linked = np.bincount(roots)[roots] > 1

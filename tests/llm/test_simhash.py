@@ -20,12 +20,16 @@ def plain_fingerprint(text):
     return value - (value >> 63 << 64)
 
 
+def lowest_linked(ids, is_linked):
+    while not np.array_equal(ids, lowest := np.where(is_linked, ids, ids[:, None]).min(axis=1)):
+        ids = lowest
+    return ids
+
+
 def plain_components(printed):
     """``doc_id, fingerprint, component_id`` by comparing all pairs."""
     ids, values = np.array(printed, np.int64).T
-    is_linked = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4
-    while not np.array_equal(ids, lowest := np.where(is_linked, ids, ids.max()).min(axis=1)):
-        ids = lowest
+    ids = lowest_linked(ids, np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= 4)
     return sorted((*row, component) for row, component in zip(printed, ids.tolist(), strict=True))
 
 
@@ -48,13 +52,25 @@ def printed():
 
 
 @pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 30, 63])
-def test_bit_sliced_comparison_equals_counting_bits(printed, radius, monkeypatch):
-    monkeypatch.setattr(bit_slices, "BATCH", 500)
+def test_bit_sliced_comparison_equals_counting_bits(printed, radius):
+    values = np.array([value for _, value in printed[:960]]).view(np.uint64)
+    probe, block = np.divmod(np.arange(960 * 15), 15)
+    lanes = np.full(len(probe), bit_slices.ALL_LANES)
+    survivors, close = bit_slices.compare(bit_slices.bit_planes(values), values[probe], block, lanes, radius)
+    expected = np.packbits(np.bitwise_count(values[:, None] ^ values) <= radius, bitorder="little").view(np.uint64)
+    assert np.array_equal(survivors, np.flatnonzero(expected))
+    assert np.array_equal(close, expected[survivors])
+
+
+@pytest.mark.parametrize("radius", [0, 2, 4, 7, 20])
+def test_skipping_connected_lanes_loses_no_link(printed, radius, monkeypatch):
+    monkeypatch.setattr(bit_slices, "BATCH", 100)
     values = np.array([value for _, value in printed]).view(np.uint64)
     low, high = np.random.default_rng(radius).integers(len(values) + 1, size=(2, len(values)))
-    found = np.concatenate([np.column_stack(pair) for pair in bit_slices.close_pairs(values, low, high, radius)])
-    in_range = (low[:, None] <= np.arange(len(values))) & (np.arange(len(values)) < high[:, None])
-    assert np.array_equal(found, np.argwhere(in_range & (np.bitwise_count(values[:, None] ^ values) <= radius)))
+    places = np.arange(len(values))
+    is_linked = (low[:, None] <= places) & (places < high[:, None])
+    is_linked &= np.bitwise_count(values[:, None] ^ values) <= radius
+    assert np.array_equal(bit_slices.connect(values, low, high, radius), lowest_linked(places, is_linked | is_linked.T))
 
 
 @pytest.mark.parametrize("as_if_large", [False, True])
