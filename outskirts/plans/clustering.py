@@ -129,7 +129,7 @@ def cluster_profile(
 
 
 def cluster_silhouettes(spark: SparkSession, data_dir: str, k: int = N_CENTERS, n_groups: int = N_GROUPS) -> DataFrame:
-    """Judge how well separated each k-center cluster is from the others, which its radius cannot tell."""
+    """Tell how well separated each k-center cluster is from the others, which its radius does not show."""
     points = load_points(spark, data_dir)
     centers = kcenter.two_stage_centers(points, k, n_groups)
     scores = silhouettes.cluster_silhouettes(assign_to_centers(points, centers, "center_rank"), "center_rank")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outskirts.operators.frequent import count_items
-from outskirts.operators.skew import Lookup
+from outskirts.operators.skew import Lookup, lookup_join
 from outskirts.params import share
 from outskirts.sources.text_lines import number_lines
 from outskirts.streaming.job import OutOfOrderError, StreamJob
@@ -50,12 +50,15 @@ class TextLogsJob(StreamJob):
         # An item that is frequent already stays in the reports for a while, even if no new file has it.
         carried = known.where(F.col("n_known") >= self._phi * n_total).select(F.lit(first_file), "item", F.lit(0))
         steps = added.union(carried).repartition("item").groupBy("item", "file_name")
+        steps = steps.agg(F.sum("n_occurrences").alias("n_added"))
         in_order = Window.partitionBy("item").orderBy("file_name")
         running = {
             "n_occurrences": F.coalesce("n_known", F.lit(0)) + F.sum("n_added").over(in_order),
             "next_file": F.lead("file_name").over(in_order),
         }
-        return steps.agg(F.sum("n_occurrences").alias("n_added")).join(known, "item", "left").withColumns(running)
+        # Only the stored counts of these items are shuffled.
+        needed = lookup_join(known, steps.select("item").distinct(), ["item"], "left_semi")
+        return steps.join(needed, "item", "left").withColumns(running)
 
     @staticmethod
     def _running_totals(history: DataFrame, n_total: int, n_distinct: int) -> Lookup:
