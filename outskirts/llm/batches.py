@@ -1,5 +1,6 @@
 """Arrow batches inside tasks, cut to a size at which NumPy's temporaries stay small."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -9,9 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.session import set_defaults
+
 # Bytes of text, or list elements, that a kernel sees at a time.
 SLICE_SIZE = 2**19
 
+# Spark's default lets a batch of texts grow to 64 MB, of which the JVM and the worker each hold several copies.
+BATCH_BYTES = 2**22
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own."""
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
 
 def cuts(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive ranges whose ``sizes`` add up to at most ``budget`` plus their last one."""
@@ -75,7 +86,9 @@ def batch_function(
             # Every row also costs something, however short it is.
             for rows in cuts(sizes_of(batch) + 64, budget):
                 yield kernel(batch[rows])
+            pa.default_memory_pool().release_unused()
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, return_type)
 
 
@@ -89,5 +102,7 @@ class PerWorker[T]:
     def get(self) -> T:
         shared = self._shared.value
         if "built" not in shared:
+            # What an earlier job built in this worker may be garbage by now, and is large.
+            gc.collect()
             shared["built"] = self._build(shared["model"])
         return shared["built"]

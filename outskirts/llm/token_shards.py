@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.llm.batches import SLICE_SIZE, PerWorker, as_lists, cuts, offsets_of, sizes_of
+from outskirts.llm.batches import SLICE_SIZE, PerWorker, as_lists, cuts, offsets_of, prefer_small_batches, sizes_of
 from outskirts.llm.text_encoder import TextEncoder
 from outskirts.llm.wavelet import WaveletMatrix
 from outskirts.llm.word_cache import CALL_BYTES, read_tokenizer_file
@@ -124,6 +124,7 @@ def write_token_shards(
         for number, members in enumerate(_fill_shards(encoded, shard_tokens)):
             yield _shard_row(TaskContext.get().partitionId() << 32 | number, members, end_id)
 
+    prefer_small_batches(spark)
     ordered = documents.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
     ordered.mapInArrow(pack, _SHARD).write.option("maxRecordsPerFile", 1).parquet(f"{path}/shards", compression="zstd")
     sizes = spark.read.schema(_SHARD).parquet(f"{path}/shards").select("shard", "n_tokens")

@@ -14,7 +14,7 @@ from outskirts.llm.batches import as_lists, as_texts, offsets_of
 CACHE_BYTES = 16 * 2**20
 
 # The whole cache is gone through for each call, which pays only for this much text.
-CALL_BYTES = 2**22
+CALL_BYTES = 2**21
 
 ID_LISTS = pa.list_(pa.int32())
 
