@@ -26,9 +26,10 @@ from outskirts.workspace import materialize, materialize_counted
 MAX_STEPS = 12
 
 # Propagation has converged when a step mends less than this share of the links.
-MIN_PROGRESS = 0.005
+MIN_PROGRESS = 0.0001
 
-# Applicants queue in classes of gain per byte, and in random lots within a class.
+# Applicants queue in classes of gain per byte, and in random lots within a class. A link to a hub counts less the
+# more links that hub has, so groups that fit into a shard are completed before one that does not takes the room.
 GAIN_CLASSES = 8
 QUEUE_LOTS = 8
 
@@ -65,9 +66,8 @@ def balanced_shards(
     capacity = math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / n_shards * (1 + slack))
     both_ways = links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbor)")
     edges, n_edges = materialize_counted(both_ways.distinct())
-    linked = materialize(
-        rows.join(edges.select("doc_id").distinct(), "doc_id").groupBy("doc_id").agg(F.sum("size").alias("size"))
-    )
+    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+    linked = materialize(rows.join(degrees, "doc_id").groupBy("doc_id", "degree").agg(F.sum("size").alias("size")))
 
     loads = [0] * n_shards
     placed = linked.withColumn("shard", _deal(linked, loads, seed))
@@ -80,7 +80,7 @@ def balanced_shards(
         if gain:
             moves = applicants.where(F.col("turn") <= integer_at(last_turns, F.col("target")))
             moved = placed.join(moves.select("doc_id", "target"), "doc_id", "left")
-            placed = materialize(moved.selectExpr("doc_id", "size", "nvl(target, shard) AS shard"))
+            placed = materialize(moved.selectExpr("doc_id", "degree", "size", "nvl(target, shard) AS shard"))
         if gain <= MIN_PROGRESS * n_edges / 2:
             break
 
@@ -107,24 +107,25 @@ def _deal(rows: DataFrame, loads: list[int], seed: int) -> Column:
 
 def _applicants(placed: DataFrame, edges: DataFrame, hubs: HotKeys, room: list[int], seed: int) -> DataFrame:
     """``doc_id, size, shard, target, gain, turn`` of the documents that would cut ``gain`` fewer links by moving."""
-    neighbors = hubs.join(edges, placed.selectExpr("doc_id AS neighbor", "shard AS target"))
-    votes = neighbors.groupBy("doc_id", "target").count().join(placed, "doc_id")
-    best = F.max(F.struct("count", integer_at(room, F.col("target")).alias("room"), "target"))
+    neighbors = hubs.join(edges, placed.selectExpr("doc_id AS neighbor", "shard AS target", "degree"))
+    votes = neighbors.groupBy("doc_id", "target").agg(F.count("*").alias("count"), F.min("degree").alias("crowd"))
+    best = F.max(F.struct("count", integer_at(room, F.col("target")).alias("room"), "target", "crowd"))
     urgency = F.struct(
         F.expr("size <= best.room AS fits"), F.expr("gain / degree AS share"), random_bits("move", "doc_id", seed)
     )
     wishes = materialize(
-        votes.groupBy("doc_id", "size", "shard")
-        .agg(best.alias("best"), F.expr("sum(if(target = shard, count, 0)) AS at_home"), F.sum("count").alias("degree"))
+        votes.join(placed, "doc_id")
+        .groupBy("doc_id", "degree", "size", "shard")
+        .agg(best.alias("best"), F.expr("sum(if(target = shard, count, 0)) AS at_home"))
         .withColumn("gain", F.expr("best.count - at_home"))
         .where("gain > 0")
-        .select("doc_id", "size", "shard", "best.target", "gain", urgency.alias("urgency"))
+        .select("doc_id", "size", "shard", "best.target", "best.crowd", "gain", urgency.alias("urgency"))
     )
     # Neighbors who set out for each other's shards would only change places, so the less urgent one waits.
     visits = hubs.join(edges, wishes.selectExpr("doc_id AS neighbor", "target AS shard", "urgency"))
     awaited = visits.groupBy("doc_id", "shard").agg(F.max("urgency").alias("visitor"))
     leaving = wishes.join(awaited, ["doc_id", "shard"], "left").where("visitor IS NULL OR visitor < urgency")
-    gain_class = F.expr(f"least(floor(log(8, 1 + size / gain)), {GAIN_CLASSES - 1})")
+    gain_class = F.expr(f"least(floor(log(8, 1 + size / gain * crowd)), {GAIN_CLASSES - 1})")
     lot = gain_class * QUEUE_LOTS + F.pmod(random_bits("queue", "doc_id", seed), F.lit(QUEUE_LOTS))
     return leaving.select("doc_id", "size", "shard", "target", "gain", (lot * len(room) + F.col("shard")).alias("turn"))
 

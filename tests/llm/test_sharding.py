@@ -42,7 +42,9 @@ def test_small_groups_end_up_together_in_even_shards(spark):
 
 def test_a_group_with_a_third_of_all_rows_fills_one_shard_and_no_more(spark):
     links = [(doc_id, 0) for doc_id in range(1, 2_000)]
-    shards, loads = place(spark, [(doc_id, 10) for doc_id in range(6_000)], links, 10)
+    small_groups = [(doc_id, doc_id // 10 * 10) for doc_id in range(2_000, 2_400)]
+    shards, loads = place(spark, [(doc_id, 10) for doc_id in range(6_000)], links + small_groups, 10)
+    assert n_cut(shards, small_groups) == 0
     assert max(loads) - min(loads) <= 10
     assert len(links) - n_cut(shards, links) > 500
 
