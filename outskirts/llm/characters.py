@@ -52,8 +52,12 @@ class Characters:
 
     def each(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """What a function of one-character strings, such as ``np.strings.isalpha``, says of every character."""
-        alphabet = np.arange(self.codes.max(initial=0) + 1, dtype="<u4")
-        return function(alphabet.view("<U1")).take(self.codes)
+        is_used = np.zeros(self.codes.max() + 1, bool)
+        is_used[self.codes] = True
+        answers = function(np.flatnonzero(is_used).astype("<u4").view("<U1"))
+        by_code = np.zeros(len(is_used), answers.dtype)
+        by_code[is_used] = answers
+        return by_code.take(self.codes)
 
     @staticmethod
     def runs(is_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ["row", "words", "digest", "count", "score", "label", "weight", "ids", "shard", "_shard", "a.b"]
+CLASHING_NAMES = ["row", "key", "words", "digest", "count", "score", "label", "weight", "ids", "shard", "_shard", "a.b"]
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
