@@ -120,11 +120,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self._n_bytes == 0
 
-    def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``large``, on the left, with this table."""
+    def join(self, large: DataFrame, keys: Sequence[str], how: str = "inner", *, unique: bool = False) -> DataFrame:
+        """Join ``large``, on the left, with this table. If its keys are ``unique``, no hot ones are looked for."""
         if self._n_bytes <= MAX_BROADCAST_BYTES:
             return large.join(F.broadcast(self.rows), list(keys), how)
-        return balanced_join(large, self.rows, keys, how)
+        return large.join(self.rows, list(keys), how) if unique else balanced_join(large, self.rows, keys, how)
 
 
 def lookup_join(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
