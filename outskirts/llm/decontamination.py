@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.llm.text import document_key, places, without, words_of
-from outskirts.operators.skew import balanced_join, lookup_join
+from outskirts.operators.skew import Lookup, balanced_join
 from outskirts.params import positive_int, share
 from outskirts.workspace import materialize, materialize_measured
 
@@ -21,6 +21,10 @@ SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
 
+# The corpus passes a broadcast Bloom filter of at most 2**20 words of 64 bits, whatever the benchmark's size. With ten
+# million benchmark shingles it still stops about 19 of 20 others.
+SIEVE_BITS = 20
+
 
 def find_contamination(
     documents: DataFrame,
@@ -122,13 +126,17 @@ def _shingles(worded: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _scan(texts: DataFrame, shingles: DataFrame, widths: list[int]) -> tuple[DataFrame, DataFrame]:
-    """From one pass over the corpus, each row's number of words and the places of all benchmark shingles."""
+    """From one pass over the corpus, each row's number of words and the shingles that may be the benchmark's."""
     worded = texts.select("doc_id", "key", words_of("text", SEPARATOR).alias("words"))
     every_shingle = _shingles(worded.withColumn("n_words", F.size("words")), widths)
-    wanted = shingles.select("shingle", F.lit(1).alias("wanted")).distinct()
+    slot = F.shiftrightunsigned("shingle", 64 - SIEVE_BITS).alias("slot")
+    bits = " | ".join(f"shiftleft(1L, int((shingle >> {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = materialize(shingles.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS mask")))
+    sieved = every_shingle.withColumn("slot", slot).join(F.broadcast(sieve), "slot", "left")
+    sieved = sieved.withColumn("passes", F.expr(f"(({bits}) & ~mask) = 0")).drop("slot", "mask")
     is_first = f"span = {widths[0]} AND nvl(position, 0) = 0"
-    scanned = materialize(lookup_join(every_shingle, wanted, ["shingle"], "left").where(f"wanted = 1 OR {is_first}"))
-    matches = scanned.where("wanted = 1").select("key", "n_words", "position", "shingle")
+    scanned = materialize(sieved.where(f"passes OR {is_first}"))
+    matches = scanned.where("passes").select("key", "n_words", "position", "shingle")
     return scanned.where(is_first).select("doc_id", "key", "n_words"), matches
 
 
@@ -142,7 +150,7 @@ def _prefixes(shingles: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that hold on the words. Only documents that have some are split into words again."""
-    suspects = lookup_join(texts, candidates.select("key"), ["key"], "left_semi").join(candidates, "key")
+    suspects = Lookup(candidates.select("key")).join(texts, ["key"], "left_semi", unique=True).join(candidates, "key")
     worded = suspects.select("key", "candidates", F.explode(F.array(words_of("text", SEPARATOR))).alias("words"))
     stretches = "transform(candidates, c -> struct(c AS candidate, slice(words, c.start + 1, c.length) AS seen))"
     n_shared = "size(filter(sequence(1, length - width + 1), i -> slice(seen, i, width) = slice(sought, i, width)))"

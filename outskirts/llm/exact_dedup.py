@@ -83,7 +83,7 @@ def _digests_and_winners(documents: DataFrame, counters: int) -> tuple[DataFrame
         n_rows=F.count("*"),
         n_blocks=F.max("block") + 1,
     )
-    # Eight bytes of a digest are enough for the summary, since its candidates are verified in full.
+    # The summary moves only eight bytes per row, evenly spread, since its candidates are verified in full.
     shortened = digests.withColumn("item", F.xxhash64("digest"))
     candidates = misra_gries(shortened, measured["n_blocks"] or 1, counters)
     winners = (

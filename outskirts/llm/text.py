@@ -47,7 +47,8 @@ def boxed(documents: DataFrame, *beside: Column | str) -> DataFrame:
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in ``unwanted``. No text is shuffled while those keys fit a broadcast."""
-    return Lookup(unwanted.select("key")).join(boxed(documents, document_key()), ["key"], "left_anti").select("row.*")
+    rows = boxed(documents, document_key())
+    return Lookup(unwanted.select("key")).join(rows, ["key"], "left_anti", unique=True).select("row.*")
 
 
 def once_each(documents: DataFrame, keys: DataFrame) -> DataFrame:

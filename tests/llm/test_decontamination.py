@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from outskirts.llm import decontamination
 from outskirts.llm.decontamination import drop_contaminated, find_contamination
 from outskirts.operators import skew
 from tests.helpers import frame, rows_of
@@ -65,8 +66,9 @@ def rows(items):
     return [*rows, rows[0], rows[20]]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_hits_equal_trying_every_place(spark, rows, items, monkeypatch, setting, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "sieve_bits"), [(0, 1), (2**20, 20)])
+def test_hits_equal_trying_every_place(spark, rows, items, monkeypatch, setting, broadcast_bytes, sieve_bits):
+    monkeypatch.setattr(decontamination, "SIEVE_BITS", sieve_bits)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
