@@ -27,8 +27,9 @@ MAX_GRID_AXES = 8
 MAX_SLAB_COLLISIONS = 0.25
 SLAB_BUCKETS = 4_096
 
-# A cell with more targets than this is halved along so many axes at once.
+# A cell with both more targets and more probes than this is halved along so many axes at once.
 MAX_CELL_TARGETS = 256
+MAX_CELL_PROBES = 64
 SPLIT_AXES = 4
 
 _CELL = ["_cell"]
@@ -121,7 +122,9 @@ def split_cells(
 
     settled_probes, settled_targets, enclosed = [], [], []
     while True:
-        crowded = Lookup(targets.groupBy(_CELL).agg(F.count("*").alias("count"), *box, *means).where(is_crowded))
+        full = targets.groupBy(_CELL).agg(F.count("*").alias("count"), *box, *means).where(is_crowded)
+        busy = probes.groupBy(_CELL).count().where(F.col("count") > MAX_CELL_PROBES)
+        crowded = Lookup(full.join(busy, _CELL, "left_semi"))
         if crowded.is_empty:
             break
         settled_probes.append(crowded.join(probes, _CELL, "left_anti"))
