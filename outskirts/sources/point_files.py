@@ -10,7 +10,7 @@ from outskirts.functions.geometry import has_position
 from outskirts.functions.parsing import line_verdict, parse_fields, parse_pair
 from outskirts.operators.skew import lookup_join
 from outskirts.sources import filesystem
-from outskirts.sources.published import publish_files
+from outskirts.sources.published import publish_files, read_published
 from outskirts.sources.text_lines import file_name_below, number_lines, with_origin
 
 
@@ -105,7 +105,6 @@ class PointFolder:
 
     def read(self) -> DataFrame:
         """``file_name, x, y`` as the files hold them."""
-        folder = filesystem.escape_glob(self._path)
-        points = self._spark.read.schema("x double, y double, file string").csv(folder)
-        names = self._spark.read.schema("file string, file_name string").parquet(f"{folder}/_names/table")
+        points = read_published(self._spark, self._path, "x double, y double, file string", "csv")
+        names = self._spark.read.parquet(f"{filesystem.escape_glob(self._path)}/_names/table")
         return lookup_join(points, names, ["file"]).select("file_name", "x", "y")

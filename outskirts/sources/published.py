@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from outskirts.sources import filesystem
 
@@ -20,8 +21,7 @@ def publish_files(spark: SparkSession, path: str, write: Callable[[str], None])
     run = f"{path}/_runs/{uuid.uuid4().hex}"
     write(f"{run}/new")
     names, present = filesystem.names_in(spark, f"{run}/new"), set(filesystem.names_in(spark, path))
-    records = filesystem.glob(spark, f"{filesystem.escape_glob(path)}/_runs/*/names")
-    earlier = {name for record in records for name in filesystem.read_text(spark, record).split("/")}
+    earlier = _own_names(spark, path)
     if foreign := sorted(present.intersection(names) - earlier):
         raise FileExistsError(f"{path} holds {', '.join(foreign)} from elsewhere; choose another folder")
 
@@ -35,11 +35,21 @@ def publish_files(spark: SparkSession, path: str, write: Callable[[str], None])
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return them as read back."""
     publish_files(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path)).select(*rows.columns)
+    return read_published(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that were last published at ``path``, provided that this was completed."""
-    if not filesystem.glob(spark, f"{filesystem.escape_glob(path)}/{_MARKER}"):
+def read_published(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows that were last published at ``path``, provided that this was completed, and no foreign ones."""
+    folder = filesystem.escape_glob(path)
+    if not filesystem.glob(spark, f"{folder}/{_MARKER}"):
         raise FileNotFoundError(f"nothing is published at {path}")
-    return spark.read.parquet(filesystem.escape_glob(path))
+    names = _own_names(spark, path).intersection(filesystem.names_in(spark, path))
+    parts = [f"{folder}/{filesystem.escape_glob(name)}" for name in sorted(names) if not name.startswith("_")]
+    return spark.read.load(parts, file_format, schema, basePath=path)
+
+
+def _own_names(spark: SparkSession, path: str) -> set[str]:
+    records = filesystem.glob(spark, f"{filesystem.escape_glob(path)}/_runs/*/names")
+    return {name for record in records for name in filesystem.read_text(spark, record).split("/")}

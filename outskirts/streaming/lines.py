@@ -8,7 +8,8 @@ import time
 from dataclasses import astuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.estimates import MethodComparison
@@ -71,7 +72,11 @@ class FirstLinesJob(StreamJob):
         self.taken = self._table("taken", "batch_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream if _is_bare(stream) else stream.select("batch_id", "_metadata.file_path")
+        """The ids and their files, if the stream comes from files of batches."""
+        try:
+            return stream if _is_bare(stream) else stream.select("batch_id", "_metadata.file_path")
+        except AnalysisException:
+            return stream
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         n_before = self.taken.mark(as_of=version - 1)
@@ -94,16 +99,21 @@ class FirstLinesJob(StreamJob):
     def _absorb_lines(self, lines: DataFrame, version: int) -> None:
         """What a subclass does with the lines that were just landed."""
 
-    def _next_batches(self, ids: DataFrame, n_wanted: int, version: int) -> DataFrame:
-        """All new batches up to some id: enough for ``n_wanted`` lines, from ever more of the files."""
-        is_new = F.lit(True)
+    def _is_new(self, ids: DataFrame, version: int) -> Column:
+        """Whether a batch comes after those that were taken, having checked that all others are repeats."""
         taken = self.taken.read(version - 1)
-        if version > 0 and (reached := taken.agg(F.max("batch_id")).first()[0]) is not None:
-            is_new = F.col("batch_id") > reached
-            behind = Lookup(ids.where(~is_new).select("batch_id").distinct())
-            if straggler := behind.rows.join(behind.join(taken, ["batch_id"]), "batch_id", "left_anti").first():
-                raise OutOfOrderError(f"batch {straggler.batch_id} arrived after batch {reached}")
+        if version == 0 or (reached := taken.agg(F.max("batch_id")).first()[0]) is None:
+            return F.lit(True)
+        behind = Lookup(ids.where(F.col("batch_id") <= reached).select("batch_id").distinct())
+        if straggler := behind.rows.join(behind.join(taken, ["batch_id"]), "batch_id", "left_anti").first():
+            raise OutOfOrderError(f"batch {straggler.batch_id} arrived after batch {reached}")
+        return F.col("batch_id") > reached
 
+    def _next_batches(self, ids: DataFrame, n_wanted: int, version: int) -> DataFrame:
+        """All new batches up to some id: enough for ``n_wanted`` lines, from ever more of the files."""
+        is_new = self._is_new(ids, version)
+        if "payload" in ids.columns:
+            return ids.where(is_new)
         # Spark has listed the files of this micro-batch in one place already.
         firsts = ids.where(is_new).groupBy("file_path").agg(F.min("batch_id")).collect()
         files = sorted((first, filesystem.escape_glob(unquote(path))) for path, first in firsts)

@@ -120,6 +120,15 @@ def test_publishing_deletes_nothing_and_leaves_foreign_files_where_they_are(spar
     assert list(tmp_path.glob(f"_runs/*/replaced/name=a/{first.name}"))
 
 
+@pytest.mark.parametrize("partition_by", [[], ["name"]])
+def test_foreign_files_are_not_read_back(spark, tmp_path, partition_by):
+    path = tmp_path / "odd [name] {1}"
+    publish(frame(spark, [("nested", 0)], SCHEMA), f"{path}/other table")
+    (path / "notes.txt").write_text("mine")
+    for rows in ([("a*", 1)], [], [("b", 2)]):
+        assert rows_of(publish(frame(spark, rows, SCHEMA), str(path), partition_by)) == rows
+
+
 def test_publishing_that_stopped_midway_is_noticed_and_mended_by_a_rerun(spark, tmp_path, monkeypatch):
     publish(frame(spark, [("old", 1)], SCHEMA), str(tmp_path))
     move = filesystem.move

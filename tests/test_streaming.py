@@ -167,6 +167,13 @@ def test_payloads_beyond_the_first_lines_are_never_read(spark, arrivals):
     assert rows_of(job.lines.read()) == list(enumerate("abc"))
 
 
+def test_first_lines_of_a_stream_that_names_no_files(spark, arrivals):
+    stream = arrivals.deliver("item_batches", [(1, START, ["a"]), (2, START, ["b", "c"])], n_files=2)
+    job = lines.FirstLinesJob(spark, arrivals.job_folder, 2)
+    job.run(stream.union(stream))
+    assert rows_of(job.lines.read()) == list(enumerate("ab"))
+
+
 def test_batches_out_of_order_are_refused(spark, arrivals):
     stream = arrivals.deliver("item_batches", [(2, START, ["c", "d"]), (2, START, ["c", "d"]), (1, START, ["a", "b"])])
     with pytest.raises(StreamingQueryException, match="batch 1 arrived after batch 2"):
