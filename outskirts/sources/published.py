@@ -35,7 +35,7 @@ def publish_files(spark: SparkSession, path: str, write: Callable[[str], None])
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return them as read back."""
     publish_files(rows.sparkSession, path, rows.write.partitionBy(*partition_by).parquet)
-    return read_published(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    return read_published(rows.sparkSession, path, rows.schema).select(*(f"`{name}`" for name in rows.columns))
 
 
 def read_published(
