@@ -21,6 +21,7 @@ from outskirts.llm.text import boxed
 from outskirts.operators.ordering import number_rows
 from outskirts.operators.skew import HotKeys, balanced_join
 from outskirts.params import DEFAULT_SEED, positive_int
+from outskirts.sources.published import publish
 from outskirts.workspace import materialize, materialize_counted
 
 MAX_STEPS = 12
@@ -88,6 +89,17 @@ def balanced_shards(
     return _with_slots(rows.withColumn("shard", F.coalesce("shard", _deal(rows.where("shard IS NULL"), loads, seed))))
 
 
+def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> DataFrame:
+    """Publish the documents in one folder per shard of ``balanced_shards``, and return them as read back.
+
+    A shard is cut into files by ranges of ``doc_id``, so they hold its slots in order. A column ``shard`` is replaced.
+    """
+    shards = placement.select(F.col("doc_id").alias("placed_id"), "shard").distinct()
+    rows = boxed(documents, "doc_id").join(shards, F.col("doc_id").eqNullSafe(F.col("placed_id")))
+    labelled = rows.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+    return publish(labelled.orderBy("shard", "doc_id"), path, partition_by=["shard"])
+
+
 def _deal(rows: DataFrame, loads: list[int], seed: int) -> Column:
     """A shard for each row such that ``loads``, to which the rows are added, end up as even as they can.
 

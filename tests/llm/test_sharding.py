@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
-from outskirts.llm.sharding import balanced_shards, equality_links
+import pyarrow.parquet as pq
+
+from outskirts.llm.sharding import balanced_shards, equality_links, write_shards
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents_of
 
@@ -65,5 +67,16 @@ def test_odd_rows_and_links_are_placed_as_documented(spark):
     assert shards[1] == shards[2]
 
 
+def test_each_shard_is_written_in_the_order_of_its_slots(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id}", 7) for doc_id in [None, 5, *range(60)]]
+    documents = documents_of(spark, rows, "doc_id bigint, text string, size int")
+    placement = balanced_shards(documents.select("doc_id", "size"), equality_links(documents, "text"), 4)
+    read_back = write_shards(documents, placement, str(tmp_path))
+    assert rows_of(read_back, "doc_id", "text") == rows_of(documents, "doc_id", "text")
+    files = sorted(tmp_path.glob("shard=*/*.parquet"))
+    written = [doc_id for path in files for doc_id in pq.ParquetFile(path).read()["doc_id"].to_pylist()]
+    assert written == [doc_id for _, _, doc_id in rows_of(placement, "shard", "slot", "doc_id")]
+
+
 def test_an_empty_table_fills_no_shard(spark):
     assert place(spark, [], [], 3) == ({}, [0, 0, 0])
