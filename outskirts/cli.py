@@ -109,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("host", nargs="?", help="the host of a line socket")
         sub.add_argument("port", nargs="?", type=int, help="its port")
         sub.add_argument("--folder", help="a folder of item_batches files to read instead of a socket")
+        sub.add_argument("--text", action="store_true", help="the folder holds text files with one item per line")
     for sub in (frequent, ingest, logs):
         sub.add_argument("--max-files", type=int, help="files per micro-batch, oldest first; by default all")
 

@@ -3,7 +3,7 @@
 The greedy disc cover of Charikar et al. (2001) takes k times the disc with the most uncovered points. It is
 tried for many radii side by side, closing in on the smallest that leaves at most z uncovered. For each radius
 the points are snapped to a grid, and a join weighs all discs. A choice changes only the discs nearby, so the
-heaviest few hundred per center are all that the greedy steps have to see, however large z is.
+heaviest thousand or so per center are all that the greedy steps have to see, however large z is.
 """
 
 import math

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.operators.ordering import number_rows
 from outskirts.sources import filesystem
 from outskirts.sources.tables import SCHEMAS
-from outskirts.sources.text_lines import file_name_below, with_origin
+from outskirts.sources.text_lines import file_name_below, number_lines, with_origin
 
-# The lines of one socket micro-batch are packed into batches of this many.
+# The bare lines of one micro-batch are packed into batches of this many.
 LINES_PER_BATCH = 4_096
-_BATCH_BITS = 20
+_BATCH_BITS = 36
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -55,12 +56,16 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineSource:
-    """Where item lines come from: a ``folder`` of ``item_batches`` files, or a socket's ``host`` and ``port``."""
+    """Where item lines come from: a ``folder``, or a socket's ``host`` and ``port``.
+
+    The folder holds ``item_batches`` files, or with ``text`` plain files of one item per line.
+    """
 
     folder: str | None = None
     host: str | None = None
     port: int | None = None
     max_files: int | None = None
+    text: bool = False
 
     def __post_init__(self) -> None:
         if (self.host is not None, self.port is not None) != (self.is_socket, self.is_socket):
@@ -75,15 +80,23 @@ class LineSource:
         """The streaming DataFrame."""
         if self.is_socket:
             return socket_stream(spark, self.host, self.port)
+        if self.text:
+            return text_stream(spark, self.folder, self.max_files)
         return folder_stream(spark, self.folder, "item_batches", self.max_files)
 
 
 def pack_lines(lines: DataFrame, micro_batch: int) -> DataFrame:
-    """One micro-batch of a socket's lines in the layout of ``item_batches``, with rising batch ids."""
-    # The socket delivers one partition, within which these ids count the lines from 0.
-    numbered = lines.coalesce(1).withColumn("number", F.monotonically_increasing_id())
-    batch_id = F.expr(f"{micro_batch << _BATCH_BITS}L + number DIV {LINES_PER_BATCH}")
-    return numbered.groupBy(batch_id.alias("batch_id")).agg(
-        F.current_timestamp().alias("batch_time"),
-        F.expr("sort_array(collect_list(struct(number, value))).value AS payload"),
+    """One micro-batch of a socket or a ``text_stream`` in the layout of ``item_batches``, with rising batch ids.
+
+    Files that arrive together are taken in the order of their names.
+    """
+    if "file_name" in lines.columns:
+        numbered = number_lines(lines)
+    else:
+        # The socket delivers one partition, within which these ids count the lines.
+        numbered = lines.selectExpr("'' AS file_name", "monotonically_increasing_id() AS line_no", "value AS line")
+    batches = numbered.groupBy("file_name", F.expr(f"line_no DIV {LINES_PER_BATCH} AS part")).agg(
+        F.expr("sort_array(collect_list(struct(line_no, line))).line AS payload")
     )
+    ordered, _ = number_rows(batches, ["file_name", "part"], "place")
+    return ordered.selectExpr(f"{micro_batch << _BATCH_BITS}L + place AS batch_id", "now() AS batch_time", "payload")

@@ -1,7 +1,7 @@
 """Jobs over a stream of item lines, as a ``LineSource`` opens it.
 
 A folder delivers rows ``batch_id, batch_time, payload``, whose non-null payload entries are the lines.
-A socket delivers bare lines, which are packed into the same layout. Each ``batch_id`` counts once.
+A socket or text files deliver bare lines, which are packed into the same layout. Each ``batch_id`` counts once.
 """
 
 import time
@@ -29,7 +29,7 @@ class StreamEndedError(RuntimeError):
 
 
 def _is_bare(lines: DataFrame) -> bool:
-    return lines.columns == ["value"]
+    return "batch_id" not in lines.columns
 
 
 def _sizes(batches: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ class LandLinesJob(StreamJob):
 class FirstLinesJob(StreamJob):
     """Lands exactly the first ``n`` lines in the table ``lines``, numbered from 0 in ``batch_id`` order.
 
-    Of a folder only the ids are streamed. Payloads are then read from as few files as hold the first ``n``
+    Of files of batches only the ids are streamed. Payloads are then read from as few as hold the first ``n``
     lines, so a long backlog costs little. The table ``taken`` lists the batches that were used, and a new one
     with a lower id than these is an ``OutOfOrderError``.
     """
@@ -189,7 +189,7 @@ class ItemCountsJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if _is_bare(stream):
-            return count_items(stream.withColumnRenamed("value", "item"))
+            return count_items(stream.withColumnRenamed(stream.columns[-1], "item"))
         batches = once_per_id(stream.select("batch_id", "payload"), "batch_id")
         return count_items(batches.select(F.explode("payload").alias("item")).where("item IS NOT NULL"))
 

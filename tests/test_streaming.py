@@ -212,6 +212,24 @@ def test_text_logs_are_reported_file_by_file(spark, arrivals, max_files, crash_o
         job.catch_up(stream)
 
 
+def test_text_files_feed_the_jobs_on_lines(spark, arrivals, monkeypatch):
+    monkeypatch.setattr("outskirts.sources.streams.LINES_PER_BATCH", 3)
+    source, sent = LineSource(str(arrivals.folder), text=True), list("abacadae") + ["", " a"]
+    first_lines = lines.FirstLinesJob(spark, f"{arrivals.job_folder}/first", 9)
+    for name, part in (("2.log", sent[4:7]), ("1.log", sent[:4])):
+        (arrivals.folder / name).write_text("".join(f"{line}\n" for line in part))
+    with pytest.raises(lines.StreamEndedError, match="after 7 of 9 lines"):
+        first_lines.run(source.open(spark))
+    (arrivals.folder / "3.log").write_text("".join(f"{line}\n" for line in sent[7:]))
+    first_lines.run(source.open(spark))
+    assert rows_of(first_lines.lines.read()) == list(enumerate(sent[:9]))
+
+    assert [row[2] for row in rows_of(streams.ingest_lines(spark, source), "batch_id", "line_no", "item")] == sent
+    counter = lines.ItemCountsJob(spark, f"{arrivals.job_folder}/counts")
+    counter.catch_up(source.open(spark))
+    assert dict(rows_of(counter.counts.read())) == Counter(sent)
+
+
 def test_bare_lines_as_from_a_socket_keep_their_order_until_it_falls_silent(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("outskirts.sources.streams.LINES_PER_BATCH", 4)
     sent = [str(number * 7 % 11) for number in range(10)] + [""]
