@@ -20,25 +20,25 @@ def bucket_of(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes * MIXER >> np.uint64(64 - n_bits)).view(np.int64)
 
 
-def cut_at_spaces(text: str, next_length: Callable[[], int]) -> Iterator[str]:
-    """The whole text in one or more pieces of at most these lengths, which end before a space where they can."""
+def cut_at_spaces(text: str, next_length: Callable[[], int]) -> Iterator[tuple[int, str]]:
+    """The whole text in pieces of at most these lengths, each with its start. They end before a space if they can."""
     start = 0
     while (end := start + next_length()) < len(text):
         if (space := text.rfind(" ", start + 1, end)) > 0:
             end = space
-        yield text[start:end]
+        yield start, text[start:end]
         start = end
-    yield text[start:]
+    yield start, text[start:]
 
 
 class Characters:
     """``codes`` holds pieces of text end to end, each closed by a line break.
 
-    ``offsets`` are their bounds, and ``owners`` the numbers of the texts that they come from.
+    ``offsets`` are their bounds, ``owners`` the numbers of their texts, and ``origins`` their places in those.
     """
 
-    def __init__(self, owners: tuple[int, ...], pieces: tuple[str, ...]):
-        self.owners = np.array(owners)
+    def __init__(self, owners: tuple[int, ...], origins: tuple[int, ...], pieces: tuple[str, ...]):
+        self.owners, self.origins = np.array(owners), np.array(origins)
         self.codes = np.frombuffer("\n".join([*pieces, ""]).encode("utf-32-le"), "<u4")
         self.offsets = offsets_of([len(piece) + 1 for piece in pieces])
 
@@ -46,8 +46,8 @@ class Characters:
     def in_blocks(cls, texts: pa.Array, lower_case: bool = False) -> Iterator[Self]:
         """All of the texts, in order. Only one beyond ``SLICE_SIZE`` is cut, which bounds memory for any length."""
         strings = as_strings((pc.utf8_lower(texts) if lower_case else texts).fill_null(""))
-        owned = [(row, piece) for row, text in enumerate(strings) for piece in cut_at_spaces(text, lambda: SLICE_SIZE)]
-        for block in cuts(np.array([len(piece) for _, piece in owned], np.int64), SLICE_SIZE):
+        owned = [(row, *piece) for row, text in enumerate(strings) for piece in cut_at_spaces(text, lambda: SLICE_SIZE)]
+        for block in cuts(np.array([len(piece) for _, _, piece in owned], np.int64), SLICE_SIZE):
             yield cls(*zip(*owned[block], strict=True))
 
     def each(self, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

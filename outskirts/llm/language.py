@@ -164,8 +164,8 @@ def fit_language_model(
     return LanguageModel(languages, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
 
-def _snippets(text: str, random: np.random.Generator) -> Iterator[str]:
-    return cut_at_spaces(text, lambda: int(random.integers(SNIPPET_CHARS // 8, SNIPPET_CHARS)))
+def _snippets(text: str, random: np.random.Generator) -> list[str]:
+    return [piece for _, piece in cut_at_spaces(text, lambda: int(random.integers(SNIPPET_CHARS // 8, SNIPPET_CHARS)))]
 
 
 def _fit_bits(weights: np.ndarray, snippets: pa.Array, bits: np.ndarray, random: np.random.Generator) -> None:

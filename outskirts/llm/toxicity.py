@@ -1,14 +1,15 @@
 """Toxicity by a sparse logistic model with counterfactual logit pairing (Garg et al., 2019).
 
 The cues are words and their beginnings, which carry over to unseen forms of a word. Spark counts them and
-keeps those that lean towards toxic texts. Group names lean that way too, since abuse mentions its targets.
-So each labelled sentence that names a group is paired with copies that name other groups, and the fit is
-penalised for scoring a pair differently. Scoring is one pass over whole texts without a shuffle.
+keeps those that lean towards toxic texts. A text scores as its worst passage, so weak cues do not add up over
+a long one. Group names lean towards toxic texts too, since abuse mentions its targets. So each labelled
+sentence that names a group is paired with copies that name other groups, and the fit is penalised for scoring
+a pair differently. Scoring is one pass over whole texts without a shuffle.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ MAX_SAMPLE_BYTES = 64 * 2**20
 MAX_CUES = 4_096
 
 STEM_LENGTHS = range(3, 9)
+PASSAGE_CHARS = 4_096
 
 # A cue is so many times likelier in a toxic text, and by chance it would stand out that much once in 1,000.
 MIN_LIFT = 3
@@ -51,25 +53,30 @@ LEARNING_RATE = 0.3
 _SIEVE_BITS = 20
 
 
-class _Cues(NamedTuple):
-    """A sparse matrix (text, cue) whose values grow with the logarithm of a cue's count."""
+class _Cues:
+    """A sparse matrix (passage, cue) from ``_occurrences``, whose values grow with the logarithm of a cue's count."""
 
-    n_texts: int
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+    def __init__(self, occurrences: pa.Array):
+        self._n_texts = len(occurrences)
+        cells, counts = np.unique(owners_of(sizes_of(occurrences)) << 32 | occurrences.flatten(), return_counts=True)
+        passages, self._rows = np.unique(cells // MAX_CUES, return_inverse=True)
+        self._columns, self._values, self._owners = cells % MAX_CUES, np.log2(1 + counts), passages * MAX_CUES >> 32
 
-    @classmethod
-    def of(cls, occurrences: pa.Array) -> Self:
-        cells = owners_of(sizes_of(occurrences)) * MAX_CUES + occurrences.flatten().to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-        return cls(len(occurrences), *np.divmod(cells, MAX_CUES), np.log2(1 + counts))
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        """For each text, the weighted cues of its worst passage."""
+        return self._weigh(weights)[0]
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_texts)
+    def gradient(self, weights: np.ndarray, d_evidence: np.ndarray) -> np.ndarray:
+        """The gradient for the weights, given that for the ``evidence``. Equally bad passages share it."""
+        by_text, by_passage = self._weigh(weights)
+        is_worst = by_passage == by_text[self._owners]
+        shares = is_worst * d_evidence[self._owners] / np.bincount(self._owners, is_worst)[self._owners]
+        return np.bincount(self._columns, self._values * shares[self._rows], len(weights))
 
-    def transposed_times(self, per_text: np.ndarray, n_cues: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_text[self.rows], n_cues)
+    def _weigh(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_text, by_passage = np.zeros(self._n_texts), np.bincount(self._rows, self._values * weights[self._columns])
+        np.maximum.at(by_text, self._owners, by_passage)
+        return by_text, by_passage
 
 
 class ToxicityModel(NamedTuple):
@@ -83,7 +90,7 @@ class ToxicityModel(NamedTuple):
         """The chance, from 0 to 1, that the text is toxic. A null or empty text gets the lowest score."""
 
         def kernel(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_Cues.of(_occurrences(texts, self.cues)).times(self.weights) + self.bias))
+            return pa.array(sigmoid(_Cues(_occurrences(texts, self.cues)).evidence(self.weights) + self.bias))
 
         return batch_function(kernel, "double")(text)
 
@@ -118,7 +125,7 @@ def fit_toxicity_model(
     """
     sample = training_sample(documents, labels, max_rows, max_bytes, seed).withColumn("label", F.expr("double(label)"))
     cues = _select_cues(sample)
-    found = batch_function(lambda texts: _occurrences(texts, cues), "array<smallint>")
+    found = batch_function(lambda texts: _occurrences(texts, cues), "array<int>")
     examples = sample.select("doc_id", "label", "weight", found("text").alias("cues")).toArrow().sort_by("doc_id")
     targets, importance = examples["label"].to_numpy(), examples["weight"].to_numpy()
     n_toxic = importance @ targets
@@ -128,29 +135,31 @@ def fit_toxicity_model(
 
     pairs = counterfactual_pairs(sample, identity_terms, seed).orderBy(F.xxhash64("sentence", "swapped"))
     pairs = pairs.limit(max_rows).select(*(found(name).alias(name) for name in pairs.columns)).toArrow()
-    texts, originals, swaps = (_Cues.of(column.combine_chunks()) for column in (examples["cues"], *pairs.columns))
+    texts, originals, swaps = (_Cues(column.combine_chunks()) for column in (examples["cues"], *pairs.columns))
     optimizer = Adam([weights, bias], LEARNING_RATE, N_STEPS)
     for _ in range(N_STEPS):
-        errors = importance * (sigmoid(texts.times(weights) + bias) - targets)
-        gaps = 2 * pairing * (originals.times(weights) - swaps.times(weights))
-        gradient = texts.transposed_times(errors, len(cues)) + SPARSITY + SHRINKAGE * weights
-        gradient += originals.transposed_times(gaps, len(cues)) - swaps.transposed_times(gaps, len(cues))
+        errors = importance * (sigmoid(texts.evidence(weights) + bias) - targets)
+        gaps = 2 * pairing * (originals.evidence(weights) - swaps.evidence(weights))
+        gradient = texts.gradient(weights, errors) + SPARSITY + SHRINKAGE * weights
+        gradient += originals.gradient(weights, gaps) - swaps.gradient(weights, gaps)
         optimizer.step([gradient, errors.sum(keepdims=True)])
-        # No word excuses abuse elsewhere, so padding a toxic passage with clean text cannot hide it.
+        # No word excuses abuse, so mixing it with clean text cannot hide it.
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias.item())
 
 
-def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The number of the text and the hash, for every word and then for the beginnings of each length."""
+def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The numbers of text and passage and the hash, for every word and then for the beginnings of each length."""
     for characters in Characters.in_blocks(texts, lower_case=True):
         starts, ends = characters.runs(characters.each(np.strings.isalnum))
-        rows = np.repeat(characters.owners, np.diff(np.searchsorted(starts, characters.offsets)))
-        yield rows, ~characters.hashes(starts, ends)
+        piece = owners_of(np.diff(np.searchsorted(starts, characters.offsets)))
+        rows = characters.owners[piece]
+        passages = (starts + (characters.origins - characters.offsets[:-1])[piece]) // PASSAGE_CHARS
+        yield rows, passages, ~characters.hashes(starts, ends)
         for length in STEM_LENGTHS:
             long_enough = np.flatnonzero(ends - starts >= length)
-            rows, starts, ends = rows[long_enough], starts[long_enough], ends[long_enough]
-            yield rows, characters.hashes(starts, starts + length)
+            rows, passages, starts, ends = (values[long_enough] for values in (rows, passages, starts, ends))
+            yield rows, passages, characters.hashes(starts, starts + length)
 
 
 def _by_text(n_texts: int, parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
@@ -159,22 +168,22 @@ def _by_text(n_texts: int, parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa
 
 
 def _occurrences(texts: pa.Array, cues: np.ndarray) -> pa.Array:
-    """For each text the places in ``cues`` of its cues, as often as they occur."""
+    """For each text, every occurrence of a cue as its passage times ``MAX_CUES`` plus its place in ``cues``."""
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[bucket_of(cues, _SIEVE_BITS)] = True
 
-    def known(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def known(rows: np.ndarray, passages: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         likely = np.flatnonzero(sieve[bucket_of(hashes, _SIEVE_BITS)])
         places = np.searchsorted(cues[:-1], hashes[likely])
         is_cue = cues[places] == hashes[likely]
-        return rows[likely[is_cue]], places[is_cue].astype(np.int16)
+        return rows[likely[is_cue]], (passages[likely] * MAX_CUES + places)[is_cue].astype(np.int32)
 
     return _by_text(len(texts), (known(*part) for part in _all_cues(texts)))
 
 
 def _select_cues(sample: DataFrame) -> np.ndarray:
     def every_cue(texts: pa.Array) -> pa.Array:
-        return _by_text(len(texts), ((rows, hashes.view(np.int64)) for rows, hashes in _all_cues(texts)))
+        return _by_text(len(texts), ((rows, hashes.view(np.int64)) for rows, _, hashes in _all_cues(texts)))
 
     n_toxic, n_clean = map(float, sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
     counts = (

@@ -181,3 +181,12 @@ def test_pairing_clears_neutral_mentions_of_groups_and_still_finds_abuse(spark):
 
     odd = applied(spark, paired.score, [*ODD_TEXTS, long_text()])
     assert all(odd[0] <= score < 0.5 for score in odd) and 0 < odd[0] == odd[1]
+
+
+def test_weak_cues_add_up_within_a_passage_but_not_over_a_long_text(spark):
+    rng = random.Random(16)
+    # Here one rude word is tolerated, and only several together are toxic.
+    pairs = [(f"{prose(rng, 40)} {' '.join(rng.sample(INSULTS, n))}", int(n > 1)) for n in [0] * 300 + [1, 3] * 40]
+    model = fit_toxicity_model(*examples(spark, pairs))
+    scattered, together = applied(spark, model.score, [f" {prose(rng, 2_000)} ".join(INSULTS), " ".join(INSULTS)])
+    assert scattered < 0.5 < together
