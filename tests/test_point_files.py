@@ -171,6 +171,21 @@ def test_the_command_line_runs_a_job_with_options(spark, table_dirs, tmp_path, c
     assert "|size|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "condition", "n_rows"),
+    [
+        ("vector-report {} 5 3 2 4", "kind = 'outliers' AND n = 4", 1),
+        ("load {}", "verdict = 'first_bad'", 2),
+        ("frequent-logs 0.1 {}", "n_total = 7", 7),
+        ("frequent-items 7 0.1 0.05 0.1 --folder {} --text", "method = 'exact'", 7),
+        ("ingest --folder {} --text", "true", 12),
+    ],
+)
+def test_the_commands_on_text_files(spark, folder, tmp_path, command, condition, n_rows):
+    cli.main([*command.format(folder).split(), "--output-dir", f"{tmp_path}/out"], spark)
+    assert read_published(spark, f"{tmp_path}/out/result").where(condition).count() == n_rows
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [
