@@ -41,7 +41,7 @@ def find_contamination(
     ``item_ids`` names each item with an occurring window once, sorted as strings.
 
     Null and empty texts have no words, and so neither hit nor are hit. An item without an id hits but is
-    not named. Document rows that are repeated or have no ``doc_id`` are judged like any other.
+    not named. Document rows that are repeated, share a ``doc_id`` or have none are each judged by their own text.
     """
     windows, lengths, hits = _search(documents, benchmark, window_words, shingle_words, containment)
     named = balanced_join(hits.select("key", "window").distinct(), windows, ["window"])

@@ -6,7 +6,7 @@ truly frequent ones are broadcast. Only the other digests are shuffled, and none
 
 Texts are equal if they are identical after lower-casing A-Z, and null equals empty. Of equal texts the one
 with the largest ``doc_id`` stays. A row without a ``doc_id`` stays only if none of its equals has one,
-and then ``keep_id`` is null.
+and then ``keep_id`` is null. Different texts that share a ``doc_id`` are judged each on its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,10 +36,10 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of each group of equal texts, with all its columns, even if that row is itself repeated."""
     digests, winners = _digests_and_winners(documents, counters)
-    beaten = F.expr("digest = frequent AND doc_id IS DISTINCT FROM keep_id")
+    beaten = F.expr("digest = frequent AND key != keep_key")
     frequent = F.broadcast(winners.withColumnRenamed("digest", "frequent"))
-    thinned = boxed(documents, "doc_id", _digest()).join(frequent, beaten, "left_anti").select("row.*")
-    kept = without(thinned, _settle_rare(digests, winners).where("doc_id IS DISTINCT FROM keep_id"))
+    thinned = boxed(documents, document_key(), _digest()).join(frequent, beaten, "left_anti").select("row.*")
+    kept = without(thinned, _settle_rare(digests, winners).where("key != keep_key"))
     return once_each(kept, digests)
 
 
@@ -75,8 +75,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2(lower_ascii("text"), 256)).alias("digest")
 
 
+def _outcome() -> dict[str, Column]:
+    """Aggregates over a group of equal texts."""
+    keep_key = F.max_by("key", F.struct("doc_id", "key"))
+    return {"keep_id": F.max("doc_id"), "keep_key": keep_key, "group_size": F.count("*")}
+
+
 def _digests_and_winners(documents: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, key, digest`` of all rows, and ``digest, keep_id, group_size`` of at most ``counters`` texts."""
+    """``doc_id, key, digest`` of all rows, and ``digest`` and ``_outcome`` of at most ``counters`` texts."""
     counters = positive_int("counters", counters)
     digests, measured = materialize_measured(
         documents.select("doc_id", document_key(), _digest(), F.spark_partition_id().alias("block")),
@@ -89,7 +95,7 @@ def _digests_and_winners(documents: DataFrame, counters: int) -> tuple[DataFrame
     winners = (
         shortened.join(F.broadcast(candidates), "item", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(*(value.alias(name) for name, value in _outcome().items()))
         .where(F.col("group_size") > max(1, measured["n_rows"] // (counters + 1)))
     )
     return digests.drop("block"), materialize(winners)
@@ -98,4 +104,4 @@ def _digests_and_winners(documents: DataFrame, counters: int) -> tuple[DataFrame
 def _settle_rare(digests: DataFrame, winners: DataFrame) -> DataFrame:
     group = Window.partitionBy("digest")
     rare = digests.join(F.broadcast(winners), "digest", "left_anti")
-    return rare.withColumns({"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)})
+    return rare.withColumns({name: value.over(group) for name, value in _outcome().items()})

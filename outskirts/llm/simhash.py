@@ -57,9 +57,11 @@ def near_duplicates(
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row, repeated ones too.
 
-    A group is named by its smallest ``doc_id``, or by a ``document_key`` if none of its rows has an id.
+    A group is named by its smallest ``doc_id``, or by a stand-in if none of its rows has one. Sharing a ``doc_id``
+    links no texts, so two groups can have the same name.
     """
-    return link_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance).drop("key")
+    printed = materialize(fingerprints(documents, shingle_words).withColumn("key", F.col("key.id")))
+    return link_fingerprints(printed, max_distance).drop("key")
 
 
 def drop_near_duplicates(
@@ -75,11 +77,14 @@ def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """Add ``component_id``: the smallest ``key`` that steps of at most ``max_distance`` bits lead to."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}, got {max_distance!r}")
-    distinct, n_distinct = materialize_counted(printed.groupBy("fingerprint").agg(F.min("key").alias("first_id")))
+    distinct, n_distinct = materialize_counted(printed.groupBy("fingerprint").agg(F.min("key").alias("first_key")))
     tiles = spread(_tiles(distinct, n_distinct, max_distance), "task").groupBy("task")
     pieces = tiles.applyInArrow(lambda rows: _pieces(rows, max_distance), "fingerprint bigint, piece bigint")
-    components = distinct.join(merge_pieces(pieces, ["fingerprint"]), "fingerprint", "left")
-    named = components.select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
+    grouped = materialize(distinct.join(merge_pieces(pieces, ["fingerprint"]), "fingerprint", "left"))
+    linked = grouped.where("component IS NOT NULL")
+    names = linked.groupBy("component").agg(F.min("first_key").alias("component_id"))
+    alone = grouped.where("component IS NULL").selectExpr("fingerprint", "first_key AS component_id")
+    named = balanced_join(linked, names, ["component"]).select(alone.columns).unionByName(alone)
     return balanced_join(printed, named, ["fingerprint"]).select(*printed.columns, "component_id")
 
 
@@ -111,7 +116,7 @@ def _tiles(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame
     """
     masks = _key_masks(n_distinct, max_distance)
     buckets = ", ".join(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
-    entries = distinct.selectExpr("fingerprint", "first_id", f"explode(array({buckets})) AS bucket")
+    entries = distinct.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket")
     crowded = crowded_keys(entries, ["bucket"], SLICE_ROWS)
     n_slices = f"nvl(ceil(count / {SLICE_ROWS}), 1)"
     n_copies = 0 if crowded.is_empty else crowded.rows.selectExpr(f"sum(count * {n_slices})").first()[0]
@@ -122,7 +127,6 @@ def _tiles(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame
         .withColumn("mate", F.expr(f"explode(sequence(0, {n_slices} - 1))"))
         .selectExpr(
             "fingerprint",
-            "first_id",
             "xxhash64(bucket, least(own, mate), greatest(own, mate)) AS tile",
             "tinyint(sign(own - mate)) AS side",
         )
@@ -131,15 +135,15 @@ def _tiles(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame
 
 
 def _pieces(rows: pa.Table, max_distance: int) -> pa.Table:
-    """The linked fingerprints of some tiles, each with the smallest id that it is connected to in its tile."""
+    """The linked fingerprints of some tiles, each with the smallest one that it is connected to in its tile."""
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
-    values, ids, tile, side = (rows[name].to_numpy() for name in ("fingerprint", "first_id", "tile", "side"))
+    values, tile, side = (rows[name].to_numpy() for name in ("fingerprint", "tile", "side"))
     start, end = np.searchsorted(tile, tile, "left"), np.searchsorted(tile, tile, "right")
     n_left = offsets_of(side < 0)
     low = np.select([side < 0, side > 0], [start + n_left[end] - n_left[start], end], np.arange(len(rows)) + 1)
     roots = connect(values.view(np.uint64), low, end, max_distance)
-    lowest = ids.astype(np.int64)
-    np.minimum.at(lowest, roots, ids)
+    lowest = values.copy()
+    np.minimum.at(lowest, roots, values)
     is_linked = np.bincount(roots)[roots] > 1
     members = np.unique(np.stack([values[is_linked], lowest[roots[is_linked]]]), axis=1)
     return pa.table(list(members), ["fingerprint", "piece"])

@@ -32,12 +32,14 @@ def places(count: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What identifies a document inside an operator: its ``doc_id``, or else a stand-in hashed from its text.
+    """What identifies a document inside an operator: its ``id``, and a hash that tells texts with one id apart.
 
-    Stand-ins lie at the very top of the range, and texts that differ only in the case of A-Z share one.
+    The ``id`` is the ``doc_id``, or else a stand-in at the very top of the range. Texts that differ only in the
+    case of A-Z share their stand-in.
     """
     stand_in = (2**63 - 1) - F.shiftrightunsigned(F.xxhash64(lower_ascii("text")), 4)
-    return F.coalesce(F.col("doc_id").cast("bigint"), stand_in).alias("key")
+    number = F.coalesce(F.col("doc_id").cast("bigint"), stand_in)
+    return F.struct(number.alias("id"), F.xxhash64("text").alias("text_hash")).alias("key")
 
 
 def boxed(documents: DataFrame, *beside: Column | str) -> DataFrame:

@@ -26,13 +26,15 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
 
     ``labels`` has rows ``doc_id, label``; those with a null or without a document are ignored. The labels
     share both bounds equally, so a rare one is kept in full. ``weight`` is the number of labelled documents
-    that a row stands for. The ids are chosen first and broadcast, so no text is shuffled.
+    that a row stands for. A repeated ``doc_id`` counts once for each of its labels, with the last of its texts in
+    sorted order. The ids are chosen first and broadcast, so only their texts are shuffled.
     """
-    ids = documents.select("doc_id").join(labels.select("doc_id", "label").dropna(), "doc_id")
+    ids = labels.select("doc_id", "label").dropna().distinct().join(documents.select("doc_id").distinct(), "doc_id")
     ids = materialize(ids.withColumn("weight", F.lit(1.0)))
     chosen = _thin(ids, F.lit(1), positive_int("max_rows", max_rows), uniform("rows", "doc_id", seed))
-    sample = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen.distinct()), "doc_id")
-    sample = materialize(sample.where(F.octet_length("text") <= positive_int("max_bytes", max_bytes) // 4))
+    sample = documents.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = sample.where(F.octet_length("text") <= positive_int("max_bytes", max_bytes) // 4)
+    sample = materialize(sample.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text")))
     return _thin(sample, F.octet_length("text"), max_bytes, uniform("bytes", "doc_id", seed))
 
 
