@@ -2,8 +2,10 @@
 
 Equal fingerprints are folded first. The bits are dealt into blocks, and two fingerprints within the distance
 agree on all but that many blocks, so they meet in the bucket of one such choice (Manku et al., 2007). A
-crowded bucket is cut into slices that meet two at a time in different tasks. No link is lost, yet none is
-listed: a task reports only which of its fingerprints hang together.
+crowded bucket is cut into slices, each first compared with itself. That already joins most of a crowd of near
+copies into one *core*, whose members need not meet again. Only slices of the rest then meet the other slices,
+two at a time in different tasks. No link is lost, yet none is listed: a task reports only which of its
+fingerprints hang together.
 """
 
 from itertools import combinations
@@ -17,7 +19,7 @@ from outskirts.llm.batches import batch_function, offsets_of, sizes_of
 from outskirts.llm.bit_slices import connect
 from outskirts.llm.text import document_key, once_each, places, without, words_of
 from outskirts.operators.components import merge_pieces
-from outskirts.operators.skew import balanced_join, crowded_keys, shuffle_width, spread
+from outskirts.operators.skew import Lookup, balanced_join, crowded_keys, shuffle_width, spread
 from outskirts.params import positive_int
 from outskirts.workspace import materialize, materialize_counted
 
@@ -29,7 +31,10 @@ MAX_DISTANCE = 4
 # Keys are made long enough for a bucket of unrelated fingerprints to stay below this size.
 BUCKET_ROWS = 1_024
 
-# Larger buckets are cut into slices of about this size.
+# A larger bucket is crowded, and its core is sought in slices of about this size.
+CROWD_ROWS = 4_096
+
+# Slices that meet others are larger, so that fewer copies of their rows are shuffled.
 SLICE_ROWS = 16_384
 
 _BITS = 64
@@ -78,9 +83,7 @@ def link_fingerprints(printed: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must lie between 0 and {_BITS - 1}, got {max_distance!r}")
     distinct, n_distinct = materialize_counted(printed.groupBy("fingerprint").agg(F.min("key").alias("first_key")))
-    tiles = spread(_tiles(distinct, n_distinct, max_distance), "task").groupBy("task")
-    pieces = tiles.applyInArrow(lambda rows: _pieces(rows, max_distance), "fingerprint bigint, piece bigint")
-    grouped = materialize(distinct.join(merge_pieces(pieces, ["fingerprint"]), "fingerprint", "left"))
+    grouped = materialize(distinct.join(_components(distinct, n_distinct, max_distance), "fingerprint", "left"))
     linked = grouped.where("component IS NOT NULL")
     names = linked.groupBy("component").agg(F.min("first_key").alias("component_id"))
     alone = grouped.where("component IS NULL").selectExpr("fingerprint", "first_key AS component_id")
@@ -109,33 +112,68 @@ def _key_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, n_blocks - max_distance)]
 
 
-def _tiles(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame:
-    """Each fingerprint in every ``tile`` where it is compared, and tiles bundled into a ``task``.
-
-    A tile is a slice of a bucket with itself (``side`` 0) or with another slice (``side`` -1 and 1).
-    """
+def _components(distinct: DataFrame, n_distinct: int, max_distance: int) -> DataFrame:
+    """``fingerprint, component`` of the fingerprints that have a link."""
     masks = _key_masks(n_distinct, max_distance)
     buckets = ", ".join(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
     entries = distinct.selectExpr("fingerprint", f"explode(array({buckets})) AS bucket")
-    crowded = crowded_keys(entries, ["bucket"], SLICE_ROWS)
-    n_slices = f"nvl(ceil(count / {SLICE_ROWS}), 1)"
-    n_copies = 0 if crowded.is_empty else crowded.rows.selectExpr(f"sum(count * {n_slices})").first()[0]
-    n_tasks = max(4 * shuffle_width(distinct), (n_distinct * len(masks) + n_copies) // SLICE_ROWS)
-    return (
-        crowded.join(entries, ["bucket"], "left")
-        .withColumn("own", F.expr(f"pmod(xxhash64(fingerprint), {n_slices})"))
-        .withColumn("mate", F.expr(f"explode(sequence(0, {n_slices} - 1))"))
+    crowded = crowded_keys(entries, ["bucket"], CROWD_ROWS)
+    own = f"pmod(xxhash64(bucket, fingerprint), nvl(ceil(count / {CROWD_ROWS}), 1))"
+    slices = crowded.join(entries, ["bucket"], "left")
+    tiles = slices.selectExpr("fingerprint", f"xxhash64(bucket, {own}) AS tile", "0Y AS side")
+    components = merge_pieces(_compare(tiles, n_distinct * len(masks), max_distance), ["fingerprint"])
+    if crowded.is_empty:
+        return components
+
+    known = materialize(components.withColumnRenamed("component", "piece"))
+    members = crowded.join(entries, ["bucket"], "left_semi").join(known, "fingerprint", "left")
+    tiles, n_rows = _tiles_across(materialize(members.withColumn("piece", F.coalesce("piece", "fingerprint"))))
+    return merge_pieces(_compare(tiles, n_rows, max_distance).unionByName(known), ["fingerprint"])
+
+
+def _tiles_across(members: DataFrame) -> tuple[DataFrame, int]:
+    """The tiles in which rows ``fingerprint, bucket, piece`` can still find a new link, and their number of rows.
+
+    A bucket's core is its largest piece. Its slices are numbered after those of the rest, and meet only those.
+    """
+    pieces = members.groupBy("bucket", "piece").count()
+    cores = Lookup(
+        pieces.groupBy("bucket").agg(
+            F.expr("max_by(piece, struct(count, piece)) AS core"),
+            F.expr("max(count) AS n_core"),
+            F.expr("sum(count) - max(count) AS n_rest"),
+        )
+    )
+    core_slices, rest_slices = (f"ceil({size} / {SLICE_ROWS})" for size in ("n_core", "n_rest"))
+    n_copies = f"n_rest * ({rest_slices} + {core_slices}) + n_core * {rest_slices}"
+    own = f"if(piece = core, {rest_slices} + pmod(draw, {core_slices}), pmod(draw, {rest_slices}))"
+    tiles = (
+        cores.join(members, ["bucket"])
+        .where("n_rest > 0")
+        .withColumn("draw", F.xxhash64("fingerprint"))
+        .withColumn("own", F.expr(own))
+        .withColumn("mate", F.expr(f"explode(sequence(0, {rest_slices} + if(piece = core, 0, {core_slices}) - 1))"))
         .selectExpr(
             "fingerprint",
             "xxhash64(bucket, least(own, mate), greatest(own, mate)) AS tile",
             "tinyint(sign(own - mate)) AS side",
         )
-        .withColumn("task", F.pmod("tile", F.lit(n_tasks)))
     )
+    return tiles, cores.rows.selectExpr(f"sum({n_copies})").first()[0]
+
+
+def _compare(tiles: DataFrame, n_rows: int, max_distance: int) -> DataFrame:
+    """The ``_pieces`` of all tiles, which are bundled into tasks of about ``SLICE_ROWS`` of their ``n_rows``."""
+    n_tasks = max(4 * shuffle_width(tiles), n_rows // SLICE_ROWS)
+    tasks = spread(tiles.withColumn("task", F.pmod("tile", F.lit(n_tasks))), "task").groupBy("task")
+    return tasks.applyInArrow(lambda rows: _pieces(rows, max_distance), "fingerprint bigint, piece bigint")
 
 
 def _pieces(rows: pa.Table, max_distance: int) -> pa.Table:
-    """The linked fingerprints of some tiles, each with the smallest one that it is connected to in its tile."""
+    """The linked fingerprints of some tiles, each with the smallest one that it is connected to in its tile.
+
+    A ``tile`` is one slice, compared with itself (``side`` 0), or two, compared with each other (``side`` -1 and 1).
+    """
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
     values, tile, side = (rows[name].to_numpy() for name in ("fingerprint", "tile", "side"))
     start, end = np.searchsorted(tile, tile, "left"), np.searchsorted(tile, tile, "right")
@@ -145,5 +183,5 @@ def _pieces(rows: pa.Table, max_distance: int) -> pa.Table:
     lowest = values.copy()
     np.minimum.at(lowest, roots, values)
     is_linked = np.bincount(roots)[roots] > 1
-    members = np.unique(np.stack([values[is_linked], lowest[roots[is_linked]]]), axis=1)
-    return pa.table(list(members), ["fingerprint", "piece"])
+    members = pa.table({"fingerprint": values[is_linked], "piece": lowest[roots[is_linked]]})
+    return members.group_by(members.column_names, use_threads=False).aggregate([])

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -77,17 +78,43 @@ def test_skipping_connected_lanes_loses_no_link(printed, radius, monkeypatch):
 def test_no_link_is_lost(spark, printed, monkeypatch, as_if_large):
     if as_if_large:
         monkeypatch.setattr(simhash, "BUCKET_ROWS", 0.01)
+        monkeypatch.setattr(simhash, "CROWD_ROWS", 10)
         monkeypatch.setattr(simhash, "SLICE_ROWS", 40)
         monkeypatch.setattr(components, "MAX_TASK_EDGES", 200)
     found = link_fingerprints(frame(spark, printed, "key bigint, fingerprint bigint"))
     assert rows_of(found) == plain_components(printed)
 
 
-def test_a_crowded_bucket_is_spread_over_small_tiles(spark, monkeypatch):
+def test_a_crowded_bucket_is_spread_over_small_tiles_and_its_core_is_compared_once(spark, monkeypatch):
+    compared, compare = [], simhash._compare
+
+    def record(tiles, n_rows, max_distance):
+        sizes = [size for _, size in tiles.groupBy("tile").count().collect()]
+        assert sum(sizes) == n_rows
+        compared.extend(sizes)
+        return compare(tiles, n_rows, max_distance)
+
+    monkeypatch.setattr(simhash, "CROWD_ROWS", 100)
     monkeypatch.setattr(simhash, "SLICE_ROWS", 100)
-    distinct = spark.range(4_096).selectExpr("id AS fingerprint", "id AS first_id")
-    sizes = simhash._tiles(distinct, 4_096, 4).groupBy("tile").count()
-    assert sizes.groupBy().max("count").first()[0] <= 300
+    monkeypatch.setattr(simhash, "_compare", record)
+    found = link_fingerprints(spark.range(4_096).selectExpr("id AS fingerprint", "id AS key"))
+    assert rows_of(found, "component_id") == [(0,)] * 4_096
+    assert max(compared) <= 300
+    assert sum(compared) == 5 * 4_096
+
+
+def test_all_of_a_crowded_bucket_meet_but_the_members_of_its_core(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE_ROWS", 10)
+    members = spark.range(90).selectExpr("id AS fingerprint", "7L AS bucket", "if(id < 60, 0, id DIV 2) AS piece")
+    tiles, n_rows = simhash._tiles_across(members)
+    rows = rows_of(tiles, "tile", "side", "fingerprint")
+    met = [
+        tuple(sorted((one, other)))
+        for (tile, side, one), (other_tile, other_side, other) in combinations(rows, 2)
+        if tile == other_tile and side == -other_side
+    ]
+    assert len(rows) == n_rows
+    assert sorted(met) == [pair for pair in combinations(range(90), 2) if pair[1] >= 60]
 
 
 def test_texts_are_grouped_as_defined(spark):
