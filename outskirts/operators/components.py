@@ -41,9 +41,12 @@ def merge_pieces(pieces: DataFrame, node: Sequence[str]) -> DataFrame:
     pieces, measured = materialize_measured(
         pieces.withColumn("lowest", lowest), n_links=F.expr("count_if(piece != lowest)")
     )
-    links = pieces.where("piece != lowest").selectExpr("piece AS a", "lowest AS b")
+    links, n_links = pieces.where("piece != lowest").selectExpr("piece AS a", "lowest AS b"), measured["n_links"]
+    if n_links > MAX_TASK_EDGES:
+        # Large pieces overlap in many nodes, which all give the same link.
+        links, n_links = materialize_counted(links.distinct())
     once_each = pieces.where("piece = lowest").select(*node, "piece").distinct()
-    return _relabel(once_each, _finish(links, measured["n_links"]))
+    return _relabel(once_each, _finish(links, n_links))
 
 
 def _label_edges(edges: pd.DataFrame) -> pd.DataFrame:
