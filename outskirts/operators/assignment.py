@@ -6,6 +6,8 @@ All three give the same results.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from outskirts.functions.arrays import coordinates, gather, lengths
 from outskirts.functions.geometry import PLANE, distance_sql
 from outskirts.functions.literals import each_of
 from outskirts.operators.box_tree import BoxTree
+from outskirts.workspace import materialize
 
 MAX_LITERAL_VALUES = 64
 MAX_BROADCAST_VALUES = 200_000
@@ -26,6 +29,9 @@ BLOCK_PAIRS = 32_768
 # Points are assigned this many at a time: enough for the narrowing to pay, while results keep flowing.
 ASSIGNED_ROWS = 30_000
 
+# Sets of centers that cannot be broadcast are searched this many at a time, which bounds the copies of a point.
+SETS_PER_SCAN = 8
+
 
 def nearest_in_array(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point the index of its nearest center (ties: lowest), and the distance to it.
@@ -106,27 +112,30 @@ def covering_radii(
 ) -> DataFrame:
     """Per set of centers its covering ``radius``, and as ``farthest_id`` the lowest id at that distance.
 
-    One scan of the points serves all sets. Without points there are no rows.
+    One scan of the points serves all sets if they can be broadcast. Without points there are no rows.
     """
+
+    def extents(served: DataFrame) -> DataFrame:
+        farthest = F.min_by(id_col, F.struct(-F.col("distance"), id_col))
+        return served.groupBy(set_col).agg(F.max("distance").alias("radius"), farthest.alias("farthest_id"))
+
     points = points.select(id_col, *axes)
     known = _collect_if_small(centers.select(set_col, *axes), axes)
     if known is None:
         sites = centers.groupBy(set_col, *axes).agg(F.lit(0).alias("_site"), F.count("*").alias("weight"))
-        # Every point is measured against every set, so the sets are few however large they are.
-        names = [row[0] for row in centers.select(set_col).distinct().collect()]
-        served = BoxTree(sites, "_site", axes, [set_col]).kth_nearest(points.withColumn(set_col, each_of(names)))
-    else:
-        sets = {name: coordinates(rows, axes) for name, rows in known.groupby(set_col)}
-
-        def worst_served(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in gather(batches, ASSIGNED_ROWS):
-                ids, coords = chunk[id_col].to_numpy(), coordinates(chunk, axes)
-                for name, sites in sets.items():
-                    _, distances = nearest_in_array(coords, sites)
-                    radius = distances.max()
-                    yield pd.DataFrame([{set_col: name, id_col: ids[distances == radius].min(), "distance": radius}])
-
-        set_type = centers.schema[set_col].dataType.simpleString()
-        served = points.mapInPandas(worst_served, f"{set_col} {set_type}, {id_col} bigint, distance double")
-    farthest = F.min_by(id_col, F.struct(-F.col("distance"), id_col))
-    return served.groupBy(set_col).agg(F.max("distance").alias("radius"), farthest.alias("farthest_id"))
+        tree = BoxTree(sites, "_site", axes, [set_col])
+        names = (row[0] for row in centers.select(set_col).distinct().toLocalIterator())
+        copies = (points.withColumn(set_col, each_of(group)) for group in batched(names, SETS_PER_SCAN))
+        return reduce(DataFrame.unionByName, (materialize(extents(tree.kth_nearest(rows))) for rows in copies))
+    sets = {name: coordinates(rows, axes) for name, rows in known.groupby(set_col)}
+
+    def worst_served(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in gather(batches, ASSIGNED_ROWS):
+            ids, coords = chunk[id_col].to_numpy(), coordinates(chunk, axes)
+            for name, sites in sets.items():
+                _, distances = nearest_in_array(coords, sites)
+                radius = distances.max()
+                yield pd.DataFrame([{set_col: name, id_col: ids[distances == radius].min(), "distance": radius}])
+
+    set_type = centers.schema[set_col].dataType.simpleString()
+    return extents(points.mapInPandas(worst_served, f"{set_col} {set_type}, {id_col} bigint, distance double"))

@@ -58,6 +58,7 @@ def test_packing_loses_nothing_when_a_task_must_write_early(spark, monkeypatch,
 @pytest.mark.parametrize("job", ["nearest_center", "kcenter_radius", "kcenter_novelty_model"])
 def test_centers_too_many_to_broadcast_give_the_same_result(spark, table_dirs, monkeypatch, job):
     monkeypatch.setattr(assignment, "MAX_BROADCAST_VALUES", 2)
+    monkeypatch.setattr(assignment, "SETS_PER_SCAN", 2)
     found = getattr(clustering, job)(spark, table_dirs["awkward"])
     assert_matches_sql(found.toArrow(), getattr(clustering_sql, job.upper()), table_dirs["awkward"])
 
