@@ -27,10 +27,16 @@ from outskirts.workspace import materialize, materialize_counted, materialize_me
 PROJECTIONS = 24
 CURVES_PER_SWEEP = 4
 
-# Blocks double with each sweep up to the largest size, whose distance table takes 128 MB.
+# Vectors are placed on the curves so many at a time, since interleaving takes a byte for every bit.
+PLACED_ROWS = 1_024
+
+# Blocks double with each sweep up to the largest size.
 FIRST_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 4_096
 
+# Distances are ranked about so many at a time (2 MB), so a larger block or list takes no larger table.
+TABLE_PAIRS = 262_144
+
 # Another sweep follows only if the last one left at most this share of the audit's misses.
 SWEEP_PROGRESS = 0.7
 
@@ -130,8 +136,7 @@ class _ListIndex:
         def meet(guests: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
             if guests.empty or members.empty:
                 return pd.DataFrame()
-            step = max(1, MAX_BLOCK_ROWS**2 // (4 * len(members)))
-            return pd.concat(_nearest_among(guests[at : at + step], members, k) for at in range(0, len(guests), step))
+            return _nearest_among(guests, members, k)
 
         *sides, keys = split_both(materialize(self._in_lists(visitors, ranks)), self._members, ["list"], GROUP_ROWS)
         guests, members = (spread(side, *keys).groupBy(*keys) for side in sides)
@@ -148,15 +153,18 @@ class _ListIndex:
 
 
 def _nearest_lists(vectors: np.ndarray, centroids: np.ndarray, ranks: slice) -> np.ndarray:
-    parts = np.array_split(vectors, math.ceil(len(vectors) / 1_024))
-    return np.concatenate([np.argsort(_ranking(part, centroids), axis=1)[:, ranks].astype(np.int32) for part in parts])
+    tables = _rankings(vectors, centroids)
+    return np.concatenate([np.argsort(table, axis=1)[:, ranks].astype(np.int32) for table in tables])
 
 
-def _ranking(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The squared distances, less a term that is the same for all rows of ``right``."""
+def _rankings(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+    """For a few rows of ``left`` at a time, the squared distances less a term that is the same for all of ``right``."""
     origin = np.median(right, axis=0)
     centered = right - origin
-    return (centered * centered).sum(axis=1) - 2 * (left - origin) @ centered.T
+    squares = (centered * centered).sum(axis=1)
+    step = max(1, TABLE_PAIRS // len(right))
+    for at in range(0, len(left), step):
+        yield squares - 2 * (left[at : at + step] - origin) @ centered.T
 
 
 def _matrix(frame: pd.DataFrame) -> np.ndarray:
@@ -167,13 +175,14 @@ def _nearest_among(probes: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     """For each probe its ``k + 1`` nearest rows of ``block``, less itself, with exact distances."""
     left, right = _matrix(probes), _matrix(block)
     n_kept = min(k + 1, len(block))
-    columns = np.argpartition(_ranking(left, right), n_kept - 1, axis=1)[:, :n_kept].ravel()
-    rows = np.repeat(np.arange(len(probes)), n_kept)
+    # Without the copy, each slice would keep its whole table alive.
+    kept = [np.argpartition(table, n_kept - 1, axis=1)[:, :n_kept].copy() for table in _rankings(left, right)]
+    columns = np.concatenate(kept)
     found = pd.DataFrame(
         {
-            "vec_id": probes["vec_id"].to_numpy()[rows],
-            "distance": lengths((left[rows] - right[columns]).T),
-            "neighbor_id": block["vec_id"].to_numpy()[columns],
+            "vec_id": probes["vec_id"].to_numpy().repeat(n_kept),
+            "distance": np.column_stack([lengths((left - right[column]).T) for column in columns.T]).ravel(),
+            "neighbor_id": block["vec_id"].to_numpy()[columns.ravel()],
         }
     )
     return found[found["vec_id"] != found["neighbor_id"]]
@@ -200,12 +209,16 @@ def _on_curves(vectors: DataFrame, sample: np.ndarray, rng: np.random.Generator)
     medians = np.median(sample @ directions, axis=0)
     spreads = np.median(np.abs(sample @ directions - medians), axis=0)
 
-    @F.pandas_udf("binary")
-    def all_positions(coords: pd.Series) -> pd.Series:
-        angles = np.arctan2(np.stack(coords.to_numpy()) @ directions - medians, spreads)
+    def positions(coords: np.ndarray) -> np.ndarray:
+        angles = np.arctan2(np.stack(coords) @ directions - medians, spreads)
         levels = ((angles / np.pi + 0.5) * 65_535).astype(">u2").reshape(-1, CURVES_PER_SWEEP, PROJECTIONS, 1)
         bit_planes = np.unpackbits(levels.view(np.uint8), axis=-1).swapaxes(-1, -2)
-        return pd.Series([row.tobytes() for row in np.packbits(bit_planes.reshape(len(coords), -1), axis=1)])
+        return np.packbits(bit_planes.reshape(len(coords), -1), axis=1)
+
+    @F.pandas_udf("binary")
+    def all_positions(coords: pd.Series) -> pd.Series:
+        parts = np.array_split(coords.to_numpy(), math.ceil(len(coords) / PLACED_ROWS))
+        return pd.Series([row.tobytes() for part in parts for row in positions(part)])
 
     placed = materialize(vectors.withColumn("position", all_positions("coords")))
     n_bytes = 2 * PROJECTIONS
@@ -224,4 +237,5 @@ def _block_neighbors(on_curves: DataFrame, n_vectors: int, block_rows: int, k: i
 
     order = ["curve", "position", "vec_id"]
     n_tasks = min(shuffle_width(on_curves), 1 + CURVES_PER_SWEEP * n_vectors // (4 * block_rows))
-    return on_curves.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).mapInPandas(search, _FOUND)
+    in_order = on_curves.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return in_order.drop("position").mapInPandas(search, _FOUND)

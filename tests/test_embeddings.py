@@ -1,6 +1,9 @@
 """Approximate isolation scores against the exact ones."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from outskirts.operators import embeddings
@@ -49,6 +52,24 @@ def test_the_index_takes_over_where_vectors_have_no_structure(spark, tmp_path, m
     assert_accurate(spark, write_tables(tmp_path, embeddings=enumerate(vectors.tolist())))
 
 
+def test_the_largest_block_is_searched_exactly_in_little_memory():
+    vectors = np.random.default_rng(2).standard_normal((embeddings.MAX_BLOCK_ROWS, 64))
+    block = pd.DataFrame({"vec_id": np.arange(len(vectors)), "coords": list(vectors)})
+    tracemalloc.start()
+    try:
+        found = embeddings._nearest_among(block, block, 3)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 10 * vectors.nbytes
+    assert len(found) == 3 * len(vectors)
+    for vec_id in range(0, len(vectors), 63):
+        distances = np.linalg.norm(vectors - vectors[vec_id], axis=1)
+        own = found[found["vec_id"] == vec_id].sort_values("distance")
+        assert own["neighbor_id"].tolist() == np.argsort(distances)[1:4].tolist()
+        assert own["distance"].tolist() == pytest.approx(np.sort(distances)[1:4], rel=1e-12)
+
+
 @pytest.mark.parametrize(("count", "expected"), [(3, [None] * 3), (4, [24.0, 16.0, 16.0, 24.0])])
 def test_the_fewest_vectors_that_have_a_score(spark, tmp_path, count, expected):
     data_dir = write_tables(tmp_path, embeddings=[(number, [float(number)] * 64) for number in range(count)])
