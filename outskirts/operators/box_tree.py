@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.geometry import PLANE, bounding_box, distance_across_box, distance_to_box
 from outskirts.functions.literals import each_of
 from outskirts.operators.ordering import number_rows
-from outskirts.operators.skew import balanced_join, spread
+from outskirts.operators.skew import balanced_join, lookup_join, spread
 from outskirts.workspace import materialize, materialize_measured
 
 FANOUT_BITS = 4
@@ -29,6 +29,9 @@ BLOCK_LEVEL = 3
 # A level with more entries than this is joined by a salted shuffle instead of a broadcast.
 MAX_BROADCAST_ENTRIES = 250_000
 
+# The Z curve fills the square of the coordinates that are smaller than this in size.
+_CURVE_EXTENT = 2**30
+
 # Shifting by these amounts and masking, in turn, moves bit b of a 32-bit number to bit 2b.
 _BIT_SPREAD = {
     16: 0x0000FFFF0000FFFF,
@@ -41,7 +44,7 @@ _BIT_SPREAD = {
 
 def _with_z_order(points: DataFrame, x: str, y: str) -> DataFrame:
     """Add ``_z_whole`` and ``_z_fraction``: the interleaved bits of the coordinates' two parts."""
-    parts = {f"_{name}_whole": f"floor({axis}) + {2**30}" for name, axis in (("x", x), ("y", y))}
+    parts = {f"_{name}_whole": f"floor({axis}) + {_CURVE_EXTENT}" for name, axis in (("x", x), ("y", y))}
     parts |= {f"_{name}_fraction": f"floor({axis} * {2**31}) & {2**31 - 1}" for name, axis in (("x", x), ("y", y))}
     rows = points.selectExpr("*", *(f"{value} AS {name}" for name, value in parts.items()))
     for shift, mask in _BIT_SPREAD.items():
@@ -73,6 +76,7 @@ class BoxTree:
         self._sizes = [self.n_positions]
         self.members = numbered.selectExpr(id_col, *axes, "weight", f"_entry >> {BLOCK_LEVEL * FANOUT_BITS} AS block")
         self.blocks = self.members.drop(id_col)
+        self._numbered = numbered
 
         levels = range(1, max(self._depth, BLOCK_LEVEL + 1))
         boxes, sizes = materialize_measured(
@@ -138,6 +142,30 @@ class BoxTree:
             frontier = in_reach.select(*probes.columns, F.col("_entry").alias("_parent"))
         return frontier.withColumnRenamed("_parent", "block")
 
+    def reaching_out(self, members: DataFrame, reach: str) -> DataFrame:
+        """Those ``members`` that may have a position of another ``block`` within the distance in column ``reach``.
+
+        The Z curve passes all of a square after its lowest corner and before its highest. If it passes both
+        between the ends of one block, the square holds no position of any other.
+        """
+        place = F.struct(*self._by, "_z_whole", "_z_fraction")
+        block_bits = BLOCK_LEVEL * FANOUT_BITS
+        ends = (
+            self._numbered.where(f"(_entry + 1) % {2**block_bits} <= 1 OR _entry = {self.n_positions - 1}")
+            .groupBy(F.expr(f"_entry >> {block_bits}").alias("block"))
+            .agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        )
+        plane = self._axes[0], self._axes[-1]
+        # The square is a little wider than the ball, to allow for rounding and underflow in distances.
+        half_side = f"({reach} * 1.000001d + 1e-100d)"
+        is_on_curve = " AND ".join(f"abs({axis}) + {half_side} < {_CURVE_EXTENT}" for axis in plane)
+        squares = members
+        for name, sign in (("_lowest", "-"), ("_highest", "+")):
+            corner = [f"if({is_on_curve}, {axis} {sign} {half_side}, 0d)" for axis in plane]
+            squares = _with_z_order(squares, *corner).select(*squares.columns, place.alias(name))
+        is_inside = F.expr(f"{is_on_curve} AND _first < _lowest AND _highest < _last")
+        return lookup_join(squares, ends, ["block"]).where(~is_inside).select(*members.columns)
+
     def _at_roots(self, probes: DataFrame, depth: int) -> DataFrame:
         last_root = max(self.n_positions - 1, 0) // FANOUT**depth
         return probes.withColumn("_parent", F.expr(f"explode(sequence(0L, {last_root}L))"))

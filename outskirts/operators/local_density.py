@@ -2,9 +2,11 @@
 
 Positions are cut into the blocks of a ``BoxTree``, which have a fixed size wherever they lie. Searching its
 own block tells a position how far it has to look, and it then visits only the other blocks within that reach.
+What it finds there joins its block's *rim*. A block and its rim hold all neighbors of the block's positions, so
+each later step finds the links again inside a task. That is cheaper than moving ``k`` links per position.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,24 +28,32 @@ VISITORS_PER_BLOCK = 50_000
 # Below this many pairs, comparing them all is faster than narrowing further.
 TABLE_PAIRS = 16_384
 
-_LINKS = "id bigint, x double, y double, block bigint, other bigint, other_x double, other_y double, distance double"
+_POSITIONS = "x double, y double, block bigint"
+_LINKS = "x double, y double, home bigint, other_x double, other_y double, distance double"
 
+# Takes the rows of a block followed by those of its rim, and for each of the former the row numbers of its
+# neighbors and the distances to them, nearest first. Gives one value for each position of the block.
+_Measure = Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]
 
-def nearest_positions(tree: BoxTree, k: int) -> DataFrame:
-    """``id, other, distance`` for the ``k`` nearest other positions of each one; ties go to the lowest x, then y."""
-    hosts = tree.members.drop("weight")
-    blocks = spread(hosts, "block").groupBy("block")
-    at_home = materialize(blocks.applyInPandas(lambda block: _links(block.assign(reach=np.inf), block, k), _LINKS))
-    # A position is its own nearest, so it takes k + 1 links to bound the search.
-    reaches = at_home.groupBy("id", *PLANE, F.col("block").alias("home")).agg(
-        F.expr(f"if(count(*) > {k}, max(distance), double('inf')) AS reach")
-    )
-    visitors = materialize(tree.blocks_within(reaches, "reach").where("block != home"))
+
+def block_rims(tree: BoxTree, k: int) -> DataFrame:
+    """``x, y, block``: the positions outside each block that may be among the ``k`` nearest of one inside.
+
+    A rim has at most ``k`` positions for each one of its block, and usually far fewer than the block.
+    """
+
+    def with_reach(block: pd.DataFrame) -> pd.DataFrame:
+        return block.assign(reach=_neighbors(block, len(block), k)[1][:, -1] if len(block) > k else np.inf)
+
+    hosts = tree.members.select(*PLANE, "block")
+    reaches = spread(hosts, "block").groupBy("block").applyInPandas(with_reach, f"{_POSITIONS}, reach double")
+    leaving = tree.reaching_out(reaches, "reach").withColumnRenamed("block", "home")
+    visitors = materialize(tree.blocks_within(leaving, "reach").where("block != home"))
     *sides, keys = split_groups(visitors, hosts, ["block"], VISITORS_PER_BLOCK)
     visitors, hosts = (spread(side, *keys).groupBy(*keys) for side in sides)
     abroad = visitors.cogroup(hosts).applyInPandas(lambda probes, block: _links(probes, block, k), _LINKS)
-    links = at_home.union(abroad).where("id != other")
-    return first_rows(links, ["id"], ["distance", "other_x", "other_y"], k).select("id", "other", "distance")
+    nearest = first_rows(abroad, PLANE, ["distance", "other_x", "other_y"], k)
+    return nearest.selectExpr("other_x AS x", "other_y AS y", "home AS block").distinct()
 
 
 def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
@@ -52,36 +62,74 @@ def local_outlier_factors(points: DataFrame, k: int) -> DataFrame:
     A position's spread is the mean distance to its ``k`` neighbors, each taken as at least that neighbor's own
     ``k_distance``. Its factor is the mean ratio of its spread to theirs: near 1 inside any even crowd.
     """
-    tree = BoxTree(fold_positions(points).withColumnRenamed("point_id", "id"), "id")
+    tree = BoxTree(fold_positions(points), "point_id")
     if tree.n_positions <= positive_int("k", k):
         return points.selectExpr("*", "double(NULL) AS k_distance", "double(NULL) AS outlier_factor")
 
-    def mean(values: str) -> str:
-        # Adding in sorted order makes the result independent of the partitioning, to the last bit.
-        return f"aggregate(sort_array(collect_list({values})), 0d, (total, value) -> total + value) / {k}"
+    rims = materialize(block_rims(tree, k))
+    reaches = materialize(_measured(tree.members.select(*PLANE, "block"), rims, k, k_distance=_k_distances))
+    spreads = materialize(_measured(reaches, rims, k, spread=_spreads))
+    factors = _measured(spreads, rims, k, k_distance=_k_distances, outlier_factor=_factors)
+    return balanced_join(points, factors.drop("block"), PLANE)
+
+
+def _measured(positions: DataFrame, rims: DataFrame, k: int, **measures: _Measure) -> DataFrame:
+    """``x, y, block`` and the named ``measures``, which see all columns of a position and of its neighbors."""
+    names = [*PLANE, "block"]
+
+    def measure_block(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("on_rim", kind="stable")
+        own = rows.loc[~rows["on_rim"], names]
+        neighbors, distances = _neighbors(rows, len(own), k)
+        return own.assign(**{name: measure(rows, neighbors, distances) for name, measure in measures.items()})
+
+    if set(positions.columns) != set(names):
+        # A position lies on each rim at most once, so this join has no hot keys.
+        rims = rims.join(positions.drop("block"), list(PLANE))
+    rows = positions.withColumn("on_rim", F.lit(False)).unionByName(rims.withColumn("on_rim", F.lit(True)))
+    schema = ", ".join([_POSITIONS, *(f"{name} double" for name in measures)])
+    return spread(rows, "block").groupBy("block").applyInPandas(measure_block, schema)
+
 
-    # In the plane a position is among the k nearest of at most 6k others, so these joins have no hot keys.
-    links = materialize(nearest_positions(tree, k))
-    reaches = links.groupBy(F.col("id").alias("other")).agg(F.max("distance").alias("reach"))
-    own_spread = F.expr(f"greatest({mean('greatest(distance, reach)')}, {MIN_SPREAD}d) AS spread")
-    spreads = materialize(links.join(reaches, "other").groupBy("id").agg(own_spread))
-    factors = (
-        links.join(spreads.toDF("other", "other_spread"), "other")
-        .join(spreads, "id")
-        .groupBy("id")
-        .agg(F.max("distance").alias("k_distance"), F.expr(f"{mean('spread / other_spread')} AS outlier_factor"))
-    )
-    return balanced_join(points, tree.members.select("id", *PLANE).join(factors, "id").drop("id"), PLANE)
+def _k_distances(rows: pd.DataFrame, neighbors: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    return distances[:, -1]
+
+
+def _spreads(rows: pd.DataFrame, neighbors: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    return np.maximum(_means(np.maximum(distances, rows["k_distance"].to_numpy()[neighbors])), MIN_SPREAD)
+
+
+def _factors(rows: pd.DataFrame, neighbors: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    spreads = rows["spread"].to_numpy()
+    return _means(spreads[: len(neighbors), None] / spreads[neighbors])
+
+
+def _means(values: np.ndarray) -> np.ndarray:
+    # Adding one by one in sorted order makes the result the same on any machine, to the last bit.
+    return np.sort(values, axis=1).cumsum(axis=1)[:, -1] / values.shape[1]
+
+
+def _neighbors(positions: pd.DataFrame, n_probes: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and distances of the ``k`` nearest others of the first positions; ties go to the lowest x, then y."""
+    sites = coordinates(positions, PLANE)
+    by_place = np.lexsort(sites[::-1])
+    found = _nearest(sites[:, :n_probes], np.full(n_probes, np.inf), sites.take(by_place, axis=1), k)
+    rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
+    others = by_place[columns]
+    # Each probe's finds come in the order of the sites, which this sort keeps among ties. The probe itself goes first.
+    order = np.lexsort((np.where(others == rows, -1, distances), rows))
+    kept = order[np.searchsorted(rows[order], np.arange(n_probes))[:, None] + np.arange(1, k + 1)]
+    return others[kept], distances[kept]
 
 
 def _links(probes: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each probe's ``k + 1`` nearest positions of a block, and those tied with them, as far as its ``reach``."""
+    """Each probe's ``k`` nearest positions of another block, and those tied with them, as far as its ``reach``."""
     if probes.empty:
         return pd.DataFrame()
-    found = _nearest(coordinates(probes, PLANE), probes["reach"].to_numpy(), coordinates(block, PLANE), k)
+    found = _nearest(coordinates(probes, PLANE), probes["reach"].to_numpy(), coordinates(block, PLANE), k - 1)
     rows, columns, distances = map(np.concatenate, zip(*found, strict=True))
-    others = {new: block[old].to_numpy()[columns] for new, old in (("other", "id"), ("other_x", "x"), ("other_y", "y"))}
-    return probes[["id", *PLANE, "block"]].iloc[rows].assign(**others, distance=distances)
+    others = {f"other_{axis}": block[axis].to_numpy()[columns] for axis in PLANE}
+    return probes[[*PLANE, "home"]].iloc[rows].assign(**others, distance=distances)
 
 
 def _nearest(probes: np.ndarray, reaches: np.ndarray, sites: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -89,7 +137,7 @@ def _nearest(probes: np.ndarray, reaches: np.ndarray, sites: np.ndarray, k: int)
     pending = [(np.arange(probes.shape[1]), np.arange(sites.shape[1]))]
     while pending:
         rows, rivals = pending.pop()
-        own, other = probes[:, rows], sites[:, rivals]
+        own, other = probes.take(rows, axis=1), sites.take(rivals, axis=1)
         low, high = own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True)
         limit = min(reaches[rows].max(), _kth(lengths(np.maximum(other - low, high - other)), k))
         rivals = rivals[lengths(np.maximum(np.maximum(low - other, other - high), 0)) <= limit]
@@ -97,7 +145,7 @@ def _nearest(probes: np.ndarray, reaches: np.ndarray, sites: np.ndarray, k: int)
             order = np.argsort(own[(high - low).argmax()])
             pending += [(rows[half], rivals) for half in np.array_split(order, 2)]
         else:
-            table = lengths(own[:, :, None] - sites[:, None, rivals])
+            table = lengths(own[:, :, None] - sites.take(rivals, axis=1)[:, None])
             row, column = np.nonzero(table <= np.minimum(reaches[rows], _kth(table, k))[:, None])
             yield rows[row], rivals[column], table[row, column]
 

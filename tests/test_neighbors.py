@@ -135,6 +135,35 @@ def test_local_outlier_factors_across_many_small_blocks(spark, table_dirs, monke
     assert {row[3:] for row in rows_of(local_density.local_outlier_factors(frame(spark, NINE), 8))} == {(None, None)}
 
 
+def test_local_outlier_factors_store_no_row_per_neighbor(spark, tmp_path, monkeypatch):
+    n_stored, materialize = [], local_density.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(local_density, "materialize", counted)
+    # Whole coordinates make many ties, also across the borders of blocks.
+    places = random.Random(8).sample(range(150**2), 10_000)
+    points = [(number, place // 150 - 70.0, place % 150 - 70.0) for number, place in enumerate(places)]
+    data_dir = write_tables(tmp_path, planar_points=points)
+    found = outliers.local_outlier_factors(spark, data_dir).toArrow()
+    assert_matches_sql(found, outliers_sql.LOCAL_OUTLIER_FACTORS, data_dir, ["outlier_factor"])
+    assert sum(n_stored) < 3 * len(points)
+
+
+@pytest.mark.parametrize("reach", [0.0, 1.0, 10.0, float("inf")])
+def test_every_member_near_another_block_reaches_out(spark, monkeypatch, reach):
+    monkeypatch.setattr(box_tree, "BLOCK_LEVEL", 1)
+    tree = BoxTree(fold_positions(frame(spark, POINTS)), "point_id")
+    members = rows_of(tree.members, "point_id", "x", "y", "block")
+    positions, blocks = [row[:3] for row in members], np.array([row[3] for row in members])
+    is_near = ((brute_force.distances(positions, positions) <= reach) & (blocks[:, None] != blocks)).any(axis=1)
+    found = tree.reaching_out(tree.members.selectExpr("*", f"double('{reach}') AS reach"), "reach")
+    assert set(rows_of(found, "point_id")) >= {row[:1] for row, near in zip(members, is_near, strict=True) if near}
+
+
 @pytest.mark.parametrize(("k", "max_broadcast"), [(1, 10**6), (6, 0), (300, 10**6)])
 def test_tree_finds_the_kth_nearest_however_far(spark, monkeypatch, k, max_broadcast):
     monkeypatch.setattr(box_tree, "MAX_BROADCAST_ENTRIES", max_broadcast)
