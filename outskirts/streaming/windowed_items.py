@@ -1,17 +1,27 @@
-"""Frequent items of sliding windows of sender time."""
+"""Frequent items of sliding windows of sender time.
 
-from pyspark.sql import DataFrame, SparkSession
+Time is cut into *panes*, the longest stretches that no window begins or ends within. A row is counted once, in
+its pane, however many windows overlap there. The counts lie in a stored table, which is written and read in
+bulk: most items are rare, and a state store would look up, write and evict each of them on its own.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.times import HOUR_MICROS, timing_fault
-from outskirts.operators.skew import lookup_join
+from outskirts.operators.skew import Lookup, lookup_join
 from outskirts.params import positive_int, share
-from outskirts.sources import filesystem
 from outskirts.sources.tables import SCHEMAS
 from outskirts.streaming.job import StreamJob
 from outskirts.workspace import materialize, scratch_scope
 
 _REPORT = "window_start timestamp, item string, n_occurrences bigint, n_window bigint"
+_COUNTS = "pane timestamp, item string, n_occurrences bigint"
+
+_SECOND_MICROS = 1_000_000
+_EARLIEST = -(2**63)
 
 
 class WindowFrequentItemsJob(StreamJob):
@@ -20,9 +30,9 @@ class WindowFrequentItemsJob(StreamJob):
     A row counts if it was received at most ``max_delay_hours`` after it was sent, so a watermark just
     beyond that delay closes a window only when it is complete. Its frequent items are then appended to
     ``closed``, once. Late, early and untimed rows are appended to ``set_aside`` by the same query.
-    """
 
-    stateful = True
+    ``pending`` holds the exact counts that open windows still need. Its mark is the start of the first open window.
+    """
 
     def __init__(
         self,
@@ -33,33 +43,42 @@ class WindowFrequentItemsJob(StreamJob):
         slide_hours: int = 6,
         max_delay_hours: int = 1,
     ):
-        super().__init__(spark, folder, phi=phi, window=window_hours, slide=slide_hours, delay=max_delay_hours)
         self._phi = share("phi", phi)
         self._window_hours = positive_int("window_hours", window_hours)
         self._slide_hours = positive_int("slide_hours", slide_hours)
         self._max_delay_hours = positive_int("max_delay_hours", max_delay_hours)
+        if slide_hours > window_hours:
+            raise ValueError(f"slide_hours must be at most window_hours, got {slide_hours} and {window_hours}")
+        self._pane_hours = math.gcd(window_hours, slide_hours)
+        super().__init__(
+            spark, folder, phi=phi, window=window_hours, slide=slide_hours, delay=max_delay_hours, pane=self._pane_hours
+        )
+        self.pending = self._table("pending", _COUNTS)
         self.closed = self._table("closed", _REPORT)
         self.still_open = self._table("still_open", _REPORT)
         self.set_aside = self._table("set_aside", f"{SCHEMAS['item_log']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        fault = timing_fault("sent_at", "received_at", self._max_delay_hours * HOUR_MICROS)
-        checked = stream.withColumn("reason", fault)
-        window = F.window("sent_at", f"{self._window_hours} hours", f"{self._slide_hours} hours")
-        counts = (
-            checked.where("reason IS NULL AND item IS NOT NULL")
-            .withWatermark("sent_at", f"{self._max_delay_hours} hours 1 second")
-            .groupBy(window, "item")
-            .count()
-        )
-        return counts.unionByName(checked.where("reason IS NOT NULL"), allowMissingColumns=True)
+        return stream.withColumn("reason", timing_fault("sent_at", "received_at", self._max_delay_hours * HOUR_MICROS))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        faulty, counts = batch.where("reason IS NOT NULL"), batch.where("reason IS NULL")
-        if not faulty.isEmpty():
-            self.set_aside.append(faulty, version)
-        if not counts.isEmpty():
-            self.closed.append(self._frequent(counts), version)
+        is_counted = F.expr("reason IS NULL AND item IS NOT NULL")
+        n_faulty, newest = batch.agg(F.count("reason"), F.max(F.when(is_counted, F.unix_micros("sent_at")))).first()
+        if n_faulty:
+            self.set_aside.append(batch.where("reason IS NOT NULL"), version)
+        if newest is None:
+            return
+
+        was_open, now_open = self.pending.mark(version - 1, _EARLIEST), self._first_open(newest)
+        pane = F.window("sent_at", f"{self._pane_hours} hours").start
+        fresh = batch.where(is_counted).select(pane.alias("pane"), "item", F.expr("1L AS n_occurrences"))
+        if now_open <= was_open:
+            self.pending.append(_summed(fresh, "pane", "item"), version, mark=was_open)
+            return
+        counts = materialize(_summed(fresh.union(self.pending.read(version - 1)), "pane", "item"), session=self.spark)
+        closes_now = F.unix_micros("window_start").between(was_open, now_open - 1)
+        self.closed.append(self._frequent(counts, closes_now), version)
+        self.pending.replace(counts.where(F.unix_micros("pane") >= now_open), version, mark=now_open)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and publish the windows that are still open."""
@@ -67,21 +86,41 @@ class WindowFrequentItemsJob(StreamJob):
         self.publish_open_windows()
 
     def publish_open_windows(self) -> None:
-        """Replace ``still_open`` with the provisional result of the windows in the state store."""
-        if not filesystem.glob(self.spark, f"{filesystem.escape_glob(self.checkpoint)}/commits/[0-9]*"):
+        """Replace ``still_open`` with the provisional result of the windows that have not closed."""
+        if (version := self.pending.version) < 0:
             return
-        state = self.spark.read.format("statestore").load(self.checkpoint)
+        is_open = F.unix_micros("window_start") >= self.pending.mark(version)
         with scratch_scope(self.spark):
-            self.still_open.replace(self._frequent(materialize(state.select("key.*", "value.*"))))
+            counts = materialize(_summed(self.pending.read(version), "pane", "item"))
+            self.still_open.replace(self._frequent(counts, is_open))
 
     def result(self) -> DataFrame:
         """``window_start, item, n_occurrences, n_window`` of the closed and the published open windows."""
         closed = self.closed.read()
         return closed.unionByName(self.still_open.read().join(closed, "window_start", "left_anti"))
 
-    def _frequent(self, window_counts: DataFrame) -> DataFrame:
-        counts = window_counts.selectExpr("window.start AS window_start", "item", "count AS n_occurrences")
-        totals = counts.groupBy("window_start").agg(F.sum("n_occurrences").alias("n_window"))
-        return lookup_join(counts, totals, ["window_start"]).where(
+    def _first_open(self, newest: int) -> int:
+        """In microseconds, the start of the first window that is still open after the ``newest`` sender time."""
+        watermark = newest - self._max_delay_hours * HOUR_MICROS - _SECOND_MICROS
+        slide = self._slide_hours * HOUR_MICROS
+        return ((watermark - self._window_hours * HOUR_MICROS) // slide + 1) * slide
+
+    def _frequent(self, counts: DataFrame, is_wanted: Column) -> DataFrame:
+        """The report for the wanted windows, from one count per pane and item."""
+        window = F.window("pane", f"{self._window_hours} hours", f"{self._slide_hours} hours")
+
+        def per_window(rows: DataFrame, *keys: str) -> DataFrame:
+            return _summed(rows.withColumn("window_start", window.start).where(is_wanted), "window_start", *keys)
+
+        # An item that is frequent in a window is frequent in one of its panes. A lower bar allows for rounding.
+        panes = Lookup(counts.groupBy("pane").agg(F.sum("n_occurrences").alias("n_pane")))
+        leading = panes.join(counts, ["pane"]).where(F.col("n_occurrences") >= F.col("n_pane") * self._phi * (1 - 1e-9))
+        candidates = lookup_join(counts, leading.select("item").distinct(), ["item"])
+        totals = per_window(panes.rows.toDF("pane", "n_occurrences")).toDF("window_start", "n_window")
+        return lookup_join(per_window(candidates, "item"), totals, ["window_start"]).where(
             F.col("n_occurrences") >= F.col("n_window") * self._phi
         )
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n_occurrences").alias("n_occurrences"))

@@ -345,6 +345,41 @@ def test_a_started_window_job_stores_late_rows(spark, arrivals):
     assert rows_of(job.set_aside.read(), "seq", "reason") == [(2, "late")]
 
 
+def test_a_row_is_kept_once_however_many_windows_it_falls_in(spark, arrivals):
+    job = WindowFrequentItemsJob(spark, arrivals.job_folder, 0.5)
+    rows = [(number, str(max(number, 49)), "here", START, START) for number in range(100)]
+    job.catch_up(arrivals.deliver("item_log", rows, n_files=1))
+    assert rows_of(job.result(), "item", "n_occurrences", "n_window") == [("49", 50, 100)] * 4
+    assert not Path(job.checkpoint, "state").exists()
+    assert job.pending.read().count() == 51
+
+    later = START + 26 * HOUR
+    job.catch_up(arrivals.deliver("item_log", [(100, "new", "here", later, later)], n_files=1))
+    assert rows_of(job.closed.read(), "item", "n_occurrences", "n_window") == [("49", 50, 100)] * 4
+    assert rows_of(job.pending.read(), "item") == [("new",)]
+
+
+def test_a_stop_after_windows_have_closed_counts_no_row_twice(spark, arrivals):
+    rng = random.Random(3)
+    hours = [(hour - rng.randint(0, 1), hour) for hour in [*range(30), *[29] * 15, *range(29, 44)] for _ in range(3)]
+    items = rng.choices(["7", "07", "", "8"], k=len(hours))
+    epoch = START.replace(year=1970, month=1, day=1)
+    rows = [(seq, items[seq], "here", *(epoch + hour * HOUR for hour in pair)) for seq, pair in enumerate(hours)]
+    stream = arrivals.deliver("item_log", rows, n_files=4)
+    doomed, job = (WindowFrequentItemsJob(spark, arrivals.job_folder, 0.3, 10, 4) for _ in range(2))
+    crash_before_version(doomed.pending, 1)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        doomed.catch_up(stream)
+    job.catch_up(stream)
+
+    expected = []
+    for start in range(-8, 44, 4):
+        counts = Counter(item for item, (sent, _) in zip(items, hours, strict=True) if start <= sent < start + 10)
+        window_start, total = (epoch + start * HOUR).replace(tzinfo=None), counts.total()
+        expected += [(window_start, item, count, total) for item, count in counts.items() if count >= 0.3 * total]
+    assert rows_of(job.result()) == sorted(expected)
+
+
 def bytes_read(spark):
     """What this process has read through Hadoop's local file system so far."""
     return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
